@@ -26,7 +26,8 @@ MIN_ACTIVE_MONTHS = 4
 # Months from the closure within which a school's first payment to a vendor counts as taking it over.
 HANDOVER_MONTHS = (-2, 18)
 
-# A candidate must take over this much vendor weight, both outright and as a share of the program's.
+# A candidate must take over this many vendors and this much weight, both outright and as a share of the program's.
+MIN_VENDORS = 2
 MIN_WEIGHT = 0.25
 MIN_SHARE = 0.1
 
@@ -137,7 +138,7 @@ def _takeovers(orphaned: DataFrame, customers: DataFrame) -> DataFrame:
         .where(_in_handover())
         .groupBy("program", "entity_id", "needed", "all_weight")
         .agg(F.sum("weight").alias("taken"), F.count("*").alias("shared_vendors"))
-        .where(F.col("taken") >= F.col("needed"))
+        .where((F.col("taken") >= F.col("needed")) & (F.col("shared_vendors") >= MIN_VENDORS))
         .withColumn("vendor_share", F.col("taken").cast("double") / F.col("all_weight"))
     )
 

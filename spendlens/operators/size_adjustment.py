@@ -74,18 +74,21 @@ def _newton_factors(cells: DataFrame, categories: list[str | None], observed: np
         .groupBy("slots")
         .agg(F.sum("spend").cast("double").alias("spend"))
     )
-    factors = start
+    factors, scale, last_error = start, np.sqrt(observed), np.inf
     for _ in range(MAX_PASSES):
         moments = _share_moments(patterns, factors)
         fitted = moments.sum(axis=1)
-        if np.abs(fitted / observed - 1).max() <= TOLERANCE:
-            return slots.select("category", F.lit(factors.tolist())[F.col("slot")].alias("factor"))
-        scale = np.sqrt(observed)
         curvature = (np.diag(fitted) - moments) / np.outer(scale, scale)
         step = np.linalg.solve(curvature + 1e-13 * np.eye(len(scale)), (observed - fitted) / scale) / scale
-        # This damping guarantees progress (Sun and Tran-Dinh, "Generalized Self-Concordant Functions", 2019).
-        spread = max(np.ptp(step), 1e-300)
+        # Damping by the widest move between two categories of one entity guarantees progress
+        # (Sun and Tran-Dinh, "Generalized Self-Concordant Functions", 2019).
+        spread = max(np.abs(step[:, None] - step)[moments > 0].max(), 1e-300)
         factors = factors * np.exp((step - step.mean()) * np.log1p(spread) / spread)
+        error = np.abs(fitted / observed - 1).max()
+        # A step leaves an error of about its square. Once the margins stop improving, only rounding is left.
+        if spread**2 <= TOLERANCE or last_error <= error <= TOLERANCE:
+            return slots.select("category", F.lit(factors.tolist())[F.col("slot")].alias("factor"))
+        last_error = error
     raise RuntimeError("The category factors did not converge")
 
 

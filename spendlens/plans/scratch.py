@@ -7,6 +7,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(named or _temporary_folder(context.master))
+            folder = named or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
     return named or context.getCheckpointDir()
 
 
@@ -46,11 +49,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the folders that :func:`new_folder` made in this process, once their results are consumed."""
-    while _own_folders:
-        system, path = filesystem.resolve(spark, _own_folders.pop())
-        system.delete(path, True)
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove the folders that :func:`new_folder` made during the block, and nothing else.
+
+    Results are lazy and read from those folders, so consume them inside the block.
+    """
+    earlier = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > earlier:
+            system, path = filesystem.resolve(spark, _own_folders.pop())
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel blocks. The lines are landed once, and a line's number is its
     place in its block plus the size of the blocks before, so no file passes through a single task.
     """
-    files = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("file_name").cast("string") if "file_name" in files.columns else _decoded("_metadata.file_name")
+    files, name = spark.read.text(path, lineSep="\n"), _decoded("_metadata.file_name")
+    if "file_name" in files.columns:
+        files, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), F.col("file_name")
     line = F.col("value")
     landed = materialize(
         files.select(
