@@ -31,19 +31,16 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def repaired_field(fields: Column, position: int, width: int, absorbing: int) -> Column:
-    """The field at ``position`` once surplus fields are folded back into the one at ``absorbing``.
+def fit_to_width(fields: Column, width: int, absorbing: int) -> Column:
+    """Exactly ``width`` fields, any surplus rejoined with commas into the one at 0-based position ``absorbing``.
 
-    Positions count from 0. Lines with fewer than ``width`` fields give null.
+    Too few fields give null.
     """
     surplus = F.size(fields) - width
-    if position < absorbing:
-        field = F.get(fields, position)
-    elif position == absorbing:
-        field = F.array_join(F.slice(fields, absorbing + 1, surplus + 1), ",")
-    else:
-        field = F.get(fields, surplus + position)
-    return F.when(surplus >= 0, field)
+    after = width - absorbing - 1
+    rejoined = F.array(F.array_join(F.slice(fields, absorbing + 1, surplus + 1), ","))
+    repaired = F.concat(F.slice(fields, 1, absorbing), rejoined, F.slice(fields, surplus + absorbing + 2, after))
+    return F.when(surplus == 0, fields).when(surplus > 0, repaired)
 
 
 def has_fields(fields: Column, count: int) -> Column:

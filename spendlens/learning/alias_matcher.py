@@ -18,6 +18,7 @@ from spendlens.operators.attribution import Books, alias_targets
 from spendlens.operators.matching import closest_entities, programs_without_alias
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
+from spendlens.plans.sizing import spread
 
 # A word that more roster names than this have, such as "elementary", does not identify a building.
 MAX_NAMES_PER_CLUE = 25
@@ -37,9 +38,9 @@ def match_names(books: Books, folds: int = 3, min_confidence: float = MIN_CONFID
     roster = materialize(
         books.roster().groupBy(_plain(F.col("entity")).alias("entity")).agg(F.min("entity_id").alias("entity_id"))
     )
-    pairs = lookup(_candidates(names, roster).join(names, "program"), roster, ["entity_id"])
+    pairs = materialize(lookup(_candidates(names, roster).join(names, "program"), roster, ["entity_id"]))
     examples = materialize(
-        pairs.select(
+        spread(pairs).select(
             "program",
             "entity_id",
             (F.col("entity_id") == F.col("known_entity_id")).cast("double").alias("label"),

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import size_band
-from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
@@ -22,7 +21,7 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
     """For each aspect, the context that a payment is judged in and the value that is judged."""
     category = F.col("category")
     return {
-        "vendor": (F.col("payee"), category),
+        "vendor": (F.col("vendor"), category),
         "category": (F.col("entity_id"), category),
         "timing": (category, F.col("month_num")),
         "amount": (category, size_band(F.col("amount"))),
@@ -36,7 +35,7 @@ def anomaly_scores(books: Books) -> DataFrame:
     month and the amount's size are for the category. A surprise is the value's information in bits
     beyond the average in its context, so 0 is ordinary and each further bit is twice as rare.
     """
-    payments = materialize(books.payments().select(*SHOWN, F.xxhash64(signature(F.col("vendor"))).alias("payee")))
+    payments = books.payments().select(*SHOWN)
     contexts = {name: F.xxhash64(F.lit(name), context) for name, (context, _) in _aspects().items()}
     cells = {name: F.xxhash64(contexts[name], value) for name, (_, value) in _aspects().items()}
     observations = [

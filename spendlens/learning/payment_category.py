@@ -52,7 +52,9 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
 
     model = materialize(_class_counts(counts, labels))
     values = {f"{feature}_value": value for feature, (_, value) in _features().items()}
-    joined = with_columns_once(rows.withColumn("band", band), values)
+    # The rows to predict cluster in the newest files, so they are dealt out before the costly part.
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    joined = with_columns_once(dealt.withColumn("band", band), values)
     for feature in BACK_OFF_ROWS:
         table = model.where(F.col("feature") == feature).select("value", "evidence").toDF(f"{feature}_value", feature)
         joined = lookup(joined, table, [f"{feature}_value"], "left")

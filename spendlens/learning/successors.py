@@ -49,7 +49,7 @@ def infer_successors(books: Books) -> DataFrame:
     current = programs.where(F.col("is_current") & F.col("entity").isNotNull()).select("program", "entity_id")
 
     first_paid = dated.groupBy("program", "vendor").agg(F.min("month").alias("since"))
-    ties = materialize(first_paid.withColumn("vendor", signature(F.col("vendor"))).where(F.col("vendor") != ""))
+    ties = materialize(first_paid.withColumn("vendor", signature(F.col("vendor")))).where(F.col("vendor") != "")
     customers = materialize(
         lookup(ties, current, ["program"]).groupBy("vendor", "entity_id").agg(F.min("since").alias("since"))
     )

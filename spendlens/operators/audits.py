@@ -9,7 +9,8 @@ from spendlens.functions.dates import fiscal_index, is_month, month_index, parse
 from spendlens.functions.money import ratio
 from spendlens.operators.attribution import Books, roll_up, tally
 from spendlens.operators.roster import failed_checks
-from spendlens.plans.joins import join_null_safe
+from spendlens.plans.hot_keys import hot_key_test, route_by_heat
+from spendlens.plans.joins import join_null_safe, lookup
 from spendlens.plans.ordering import distribution, last_before, middle_values, top_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
@@ -40,21 +41,40 @@ def ledger_issues(ledger: DataFrame) -> DataFrame:
     checks = _row_checks()
     combinations = tally(with_entry_date(ledger), "year", *(holds.alias(name) for name, holds in checks.items()))
     flawed = combinations.select("year", failed_checks({name: F.col(name) for name in checks}), "payments", "total")
+    repeated = _repeated_lines(ledger).withColumn("issue", F.lit("repeated_key"))
+    return roll_up(flawed.unionByName(repeated), "year", "issue").withColumnRenamed("payments", "row_count")
 
-    lines = tally(ledger, *LINE_KEY, "year")
-    deliveries = F.sum("payments").over(Window.partitionBy(*LINE_KEY))
-    repeated = lines.withColumn("deliveries", deliveries).where(F.col("deliveries") > 1)
-    issues = flawed.unionByName(repeated.select("year", F.lit("repeated_key").alias("issue"), "payments", "total"))
-    return roll_up(issues, "year", "issue").withColumnRenamed("payments", "row_count")
+
+def _repeated_lines(ledger: DataFrame) -> DataFrame:
+    """Partial tallies by year of the rows whose line key occurs more than once."""
+    year = F.when(F.min("year") == F.max("year"), F.min("year"))
+    repeated = materialize(
+        ledger.groupBy(*LINE_KEY)
+        .agg(year.alias("year"), F.count("*").alias("payments"), F.sum("amount").alias("total"))
+        .where(F.col("payments") > 1)
+    )
+    # Only the rare keys that span years need their rows fetched again.
+    spanning = lookup(ledger, repeated.where(F.col("year").isNull()).select(*LINE_KEY), LINE_KEY, "left_semi")
+    return repeated.dropna(subset="year").drop(*LINE_KEY).unionByName(tally(spanning, "year"))
 
 
 def duplicate_payments(ledger: DataFrame, max_days: int = 7) -> DataFrame:
     """Charges that follow one for the same vendor, program and amount, under another voucher, within ``max_days``."""
-    bill = ["vendor", "program", "amount"]
+    bill, order = ["vendor", "program", "amount"], ["day", "voucher"]
     paid = ledger.where(F.col("amount") > 0).dropna(subset=["vendor", "program"])
-    charges = with_entry_date(paid).dropna(subset="entered_on").groupBy(*bill, "voucher")
-    dated = charges.agg(F.min("entered_on").alias("day"))
-    chained = last_before(dated, bill, ["day", "voucher"], F.struct("day", "voucher"), "earlier", probe=paid)
+    dated = with_entry_date(paid).dropna(subset="entered_on")
+
+    def charges(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*bill, "voucher").agg(F.min("entered_on").alias("day"))
+
+    def chain_in_one_shuffle(rows: DataFrame) -> DataFrame:
+        earlier = F.lag(F.struct(*order)).over(Window.partitionBy(*bill).orderBy(*order))
+        return charges(rows.repartition(*bill)).withColumn("earlier", earlier)
+
+    def chain_in_slices(rows: DataFrame) -> DataFrame:
+        return last_before(charges(rows), bill, order, F.struct(*order), "earlier")
+
+    chained = route_by_heat(dated, hot_key_test(paid, bill), chain_in_one_shuffle, chain_in_slices)
     return chained.select(
         *bill,
         "voucher",

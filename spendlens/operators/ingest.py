@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.delimited import has_fields, parse_field, repaired_field, split_fields
+from spendlens.functions.delimited import fit_to_width, has_fields, parse_field, split_fields
 from spendlens.functions.money import parse_amount, sum_if
 from spendlens.plans.ordering import latest_rows, top_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
+from spendlens.plans.sizing import spread
 from spendlens.schemas import LEDGER_FIELDS, LINE_KEY, LINE_POSITION, MONEY, ROSTER_FIELDS
 
 # Where the wide roster export keeps the fields that are loaded, counting from 0.
@@ -41,35 +42,37 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return with_columns_once(data_lines(lines), {"fields": split_fields(F.col("line"))})
 
 
-def ledger_text(name: str) -> Column:
-    """A ledger column's text in a split line. Unquoted commas are taken to belong to the vendor."""
+def ledger_texts(lines: DataFrame) -> DataFrame:
+    """The data lines with their ``field_count`` and the 16 ledger fields as text, null in a short line.
+
+    Unquoted commas are taken to belong to the vendor's name.
+    """
     names = list(LEDGER_FIELDS)
-    return repaired_field(F.col("fields"), names.index(name), len(names), names.index("vendor"))
+    fitted = split_lines(spread(lines)).select(
+        *lines.columns,
+        F.size("fields").alias("field_count"),
+        fit_to_width(F.col("fields"), len(names), names.index("vendor")).alias("fields"),
+    )
+    return fitted.withColumns({name: F.get("fields", position) for position, name in enumerate(names)}).drop("fields")
 
 
 def judge_ledger_lines(lines: DataFrame) -> DataFrame:
     """Type every data line and give the ``reason`` it cannot be loaded, null if it can. Works on streams too."""
-    texts = {name: parse_field(ledger_text(name), kind) for name, kind in LEDGER_FIELDS.items() if kind == "string"}
-    numbers = {
-        name: parse_amount(ledger_text(name)) if kind == MONEY else parse_field(ledger_text(name), kind)
+    values = {
+        name: parse_amount(F.col(name)) if kind == MONEY else parse_field(F.col(name), kind)
         for name, kind in LEDGER_FIELDS.items()
-        if name not in texts
     }
-    is_short = F.size("fields") < len(LEDGER_FIELDS)
-    bad_column = F.when(~is_short, F.coalesce(*(F.when(F.col(name).isNull(), name) for name in numbers)))
+    numbers = [name for name, kind in LEDGER_FIELDS.items() if kind != "string"]
+    surplus = F.col("field_count") - len(LEDGER_FIELDS)
+    bad_column = F.when(surplus >= 0, F.coalesce(*(F.when(F.col(name).isNull(), name) for name in numbers)))
     reason = (
         F.when(F.coalesce("line", F.lit("")) == "", "blank")
-        .when(is_short, "short")
-        .when(bad_column == "amount", "bad_amount")
-        .when(bad_column.isNotNull(), "bad_integer")
+        .when(surplus < 0, "short")
+        .when(F.col("bad_column") == "amount", "bad_amount")
+        .when(F.col("bad_column").isNotNull(), "bad_integer")
     )
-    verdict = {
-        "field_count": F.size("fields"),
-        "repaired": F.size("fields") > len(LEDGER_FIELDS),
-        "reason": reason,
-        "bad_column": bad_column,
-    }
-    return with_columns_once(split_lines(lines), numbers).withColumns({**texts, **verdict}).drop("fields")
+    typed = with_columns_once(ledger_texts(lines), values)
+    return typed.withColumn("bad_column", bad_column).withColumns({"reason": reason, "repaired": surplus > 0})
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from spendlens.plans.components import with_components
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import top_rows
 from spendlens.plans.scratch import materialize
+from spendlens.plans.sizing import spread
 
 MIN_FUZZY_LENGTH = 8
 
@@ -79,7 +80,7 @@ def _one_edit_links(signatures: DataFrame) -> DataFrame:
     text, cut = F.col("signature"), F.col("cut")
     pattern = F.concat(F.left(text, F.shiftright(cut, 1)), F.lit("*"), F.substr(text, F.shiftright(cut + 3, 1)))
     return (
-        signatures.repartition("node")
+        spread(signatures)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
         .select("node", pattern.alias("pattern"))
         .groupBy(F.xxhash64("pattern"), F.xxhash64(F.lit(1), "pattern"))

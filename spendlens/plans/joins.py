@@ -4,67 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES_SETTING = "spark.spendlens.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-HOT_KEY_ROWS_SETTING = "spark.spendlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# A key that is not among this many heaviest holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-SAMPLED_ROWS_PER_HOT_KEY = 50
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's uncompressed size and compare it with the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 2)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for keys with too many rows for one task, or None if there are none.
-
-    The keys are found in a sample. They only choose a row's route, never the result.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+from spendlens.plans.hot_keys import hot_key_test, route_by_heat
+from spendlens.plans.sizing import automatic_broadcast_bytes, fits_broadcast, planned_bytes
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``table`` (inner, left, left_semi or left_anti) without piling up a hot key.
 
-    A table measured to be small is broadcast. Otherwise the facts with hot keys stay where they
-    are and meet a broadcast of just their partners, and only the evenly spread rest is shuffled.
+    A table known or measured to be small is broadcast. Otherwise the facts with hot keys stay where
+    they are and meet a broadcast of just their partners, and only the evenly spread rest is shuffled.
     """
     keys = list(keys)
-    broadcasts_allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if broadcasts_allowed and fits_broadcast(table):
+    automatic = automatic_broadcast_bytes(facts)
+    if planned_bytes(table) <= automatic:
+        return facts.join(table, keys, how)
+    if automatic >= 0 and fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+
     is_hot = hot_key_test(facts, keys)
-    if is_hot is None or not fits_broadcast(table.where(is_hot)):
-        # A key that is heavy on both sides is split by adaptive execution.
-        return facts.join(table, keys, how)
-    hot = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return hot.unionByName(facts.where(~is_hot).join(table, keys, how))
+    if is_hot is not None and not fits_broadcast(table.where(is_hot)):
+        # A key that is heavy on both sides is left to adaptive execution, which splits both.
+        is_hot = None
+    return route_by_heat(
+        facts,
+        is_hot,
+        ordinary=lambda rows: rows.join(table, keys, how),
+        hot=lambda rows: rows.join(F.broadcast(table.where(is_hot)), keys, how),
+    )
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join (inner, left, left_semi or left_anti) on ``keys`` with null equal to null."""
+    """Join (inner, left, left_semi or left_anti) on ``keys`` with null equal to null.
+
+    Adaptive execution broadcasts a side that turns out small, and otherwise splits a hot key.
+    """
     twins = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

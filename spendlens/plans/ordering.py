@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
-from spendlens.plans.joins import hot_key_test, join_null_safe
+from spendlens.plans.hot_keys import hot_key_test, route_by_heat
+from spendlens.plans.joins import join_null_safe
 from spendlens.plans.scratch import freeze
 
 Order = Sequence[Column | str]
@@ -73,7 +74,7 @@ def sum_before(
         folded = _fold_slices(part, by, order, value, F.sum)
         return folded.select(*part.columns, (or_zero("_inside") + or_zero("_carried")).alias(name))
 
-    return _route(rows, by, probe, windowed, sliced)
+    return sliced(rows) if probe is None else route_by_heat(rows, hot_key_test(probe, by), windowed, sliced)
 
 
 def last_before(
@@ -89,7 +90,7 @@ def last_before(
         folded = _fold_slices(part, by, order, placed, F.max)
         return folded.select(*part.columns, F.coalesce("_inside.value", "_carried.value").alias(name))
 
-    return _route(rows, by, probe, windowed, sliced)
+    return sliced(rows) if probe is None else route_by_heat(rows, hot_key_test(probe, by), windowed, sliced)
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -124,18 +125,3 @@ def _fold_slices(
         .select(*piece, fold(F.col("_summary")).over(_earlier(by, ["_slice"])).alias("_carried"))
     )
     return join_null_safe(sliced.withColumn("_inside", fold(value).over(_earlier(piece, ["_id"]))), carried, piece)
-
-
-def _route(
-    rows: DataFrame,
-    by: Sequence[str],
-    probe: DataFrame | None,
-    windowed: Callable[[DataFrame], DataFrame],
-    sliced: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    if probe is None:
-        return sliced(rows)
-    is_hot = hot_key_test(probe, by)
-    if is_hot is None:
-        return windowed(rows)
-    return windowed(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))

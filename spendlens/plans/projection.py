@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that later filters read instead of recomputing.
+    """Add or replace columns that later filters read instead of recomputing.
 
     Spark pushes a filter below a projection by pasting the projected expression into every place
     that mentions it. A generator of exactly one row yields the same columns and is left intact.
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(record)))

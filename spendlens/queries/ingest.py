@@ -62,8 +62,8 @@ FROM typed_lines WHERE repaired"""
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the amount text of every ledger line beside its value, which is null if it cannot be read."""
-    text = ingest.ledger_text("amount")
-    lines = ingest.split_lines(read_table(spark, data_dir, "ledger_lines"))
+    text = F.col("amount")
+    lines = ingest.ledger_texts(read_table(spark, data_dir, "ledger_lines"))
     return present(lines.select(*LINE_POSITION, text.alias("amount_text"), parse_amount(text).alias("amount")))
 
 

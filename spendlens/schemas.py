@@ -27,6 +27,9 @@ LEDGER_FIELDS = {
     "amount": MONEY,
 }
 
+# The stored ledger also records when each row was delivered.
+LEDGER_COLUMNS = {**LEDGER_FIELDS, "loaded_at": "timestamp_ntz"}
+
 ROSTER_FIELDS = {
     "entity_id": "bigint",
     "entity": "string",
@@ -53,7 +56,7 @@ def ddl(fields: Mapping[str, str]) -> str:
 TEXT_LINES = "file_name string, line_no bigint, line string"
 
 TABLES = {
-    "ledger": f"{ddl(LEDGER_FIELDS)}, loaded_at timestamp_ntz",
+    "ledger": ddl(LEDGER_COLUMNS),
     "ledger_lines": TEXT_LINES,
     "entities": ddl(ROSTER_FIELDS),
     "roster_lines": TEXT_LINES,

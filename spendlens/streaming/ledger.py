@@ -9,11 +9,15 @@ from spendlens.functions.dates import week_start
 from spendlens.functions.money import sum_if
 from spendlens.operators import ingest
 from spendlens.operators.audits import with_entry_date
-from spendlens.schemas import LEDGER_FIELDS, LINE_KEY, LINE_POSITION, MONEY, MONEY_TOTAL, TABLES, TEXT_LINES, ddl
+from spendlens.schemas import LEDGER_COLUMNS, LEDGER_FIELDS, LINE_KEY, LINE_POSITION, MONEY_TOTAL, TEXT_LINES, ddl
 from spendlens.sources.stored_tables import AppendTable, KeyedTable, empty_table
 from spendlens.streaming.job import StreamingJob, accumulate
 
 
+def _ledger_schema(columns: tuple[str, ...]) -> str:
+    return ddl({name: LEDGER_COLUMNS[name] for name in columns})
+
+
 class LedgerIngest(StreamingJob):
     """Sends each export line exactly once to the typed table or to the quarantine."""
 
@@ -24,16 +28,13 @@ class LedgerIngest(StreamingJob):
         rejected = f"{TEXT_LINES}, field_count int, reason string, bad_column string"
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejected)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return ingest.judge_ledger_lines(stream)
-
     def store(self, batch: DataFrame, tag: str) -> None:
-        batch.persist()
+        judged = ingest.judge_ledger_lines(batch).persist()
         try:
-            self.typed.append(ingest.accepted(batch), tag)
-            self.quarantine.append(ingest.rejected(batch), tag)
+            self.typed.append(ingest.accepted(judged), tag)
+            self.quarantine.append(ingest.rejected(judged), tag)
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
     def read(self) -> DataFrame:
         """Every stored line with its ``status``, and the main values of the accepted ones."""
@@ -54,10 +55,7 @@ class LatestLines(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        schema = (
-            "voucher string, voucher_line int, distribution_line int, "
-            f"loaded_at timestamp_ntz, amount {MONEY}, deliveries bigint, corrected boolean"
-        )
+        schema = f"{_ledger_schema(self.INPUT_COLUMNS)}, deliveries bigint, corrected boolean"
         self.lines = KeyedTable(f"{folder}/lines", LINE_KEY, empty_table(spark, schema))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,6 +81,7 @@ class WeeklySpend(StreamingJob):
     """
 
     KEY = ("dept_name", "week_start")
+    INPUT_COLUMNS = (*LINE_KEY, "entered", "dept_name", "amount", "loaded_at")
     FIGURES = {"on_time_rows": "bigint", "on_time_total": MONEY_TOTAL, "late_rows": "bigint", "late_total": MONEY_TOTAL}
 
     def __init__(self, spark: SparkSession, folder: str, days_open: int = 21):
@@ -90,10 +89,10 @@ class WeeklySpend(StreamingJob):
         self.days_open = days_open
         schema = f"dept_name string, week_start string, {ddl(self.FIGURES)}"
         self.weeks = KeyedTable(f"{folder}/weeks", self.KEY, empty_table(spark, schema))
-        self.undated = AppendTable(spark, f"{folder}/undated", TABLES["ledger"])
+        self.undated = AppendTable(spark, f"{folder}/undated", _ledger_schema(self.INPUT_COLUMNS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_entry_date(stream)
+        return with_entry_date(stream.select(*self.INPUT_COLUMNS))
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.undated.append(batch.where(F.col("entered_on").isNull()), tag)

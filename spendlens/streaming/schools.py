@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import rounded_quotient
+from spendlens.functions.money import rounded_quotient, sum_if
 from spendlens.operators.attribution import Books, roll_up, tally
 from spendlens.operators.matching import unmatched_reason
 from spendlens.operators.roster import has_pupils
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import sum_before
+from spendlens.plans.scratch import materialize
 from spendlens.schemas import MONEY_TOTAL
 from spendlens.sources.stored_tables import AppendTable, KeyedTable, empty_table
 from spendlens.streaming.job import StreamingJob, accumulate
@@ -133,23 +134,29 @@ class SpendAlerts(SchoolJob):
         payments = self.books.with_ledger(batch).payments("headcount").where(has_pupils())
         self.moments.append(tally(payments, *self.KEY, "loaded_at", "headcount"), tag)
 
-        touched = self.moments.read(tag).select(*self.KEY, "headcount").distinct()
-        earliest = touched.agg(F.min("fiscal_year")).first()[0]
-        if earliest is None:
-            return
-        recent = self.moments.read().where(F.col("fiscal_year") >= earliest).drop("headcount")
-        history = lookup(recent, touched, self.KEY).groupBy(*self.KEY, "headcount", "loaded_at")
-        totals = history.agg(F.sum("total").alias("total"))
-        running = F.col("before") + F.col("total")
-        is_over = running > F.col("headcount").cast("bigint") * self.limit_per_head
-        judged = (
-            sum_before(totals, self.KEY, ["loaded_at"], F.col("total"), "before", probe=recent)
-            .withColumn("over_at", F.when(is_over, F.col("loaded_at")))
+        arrived = self.moments.read(tag)
+        earliest = arrived.agg(F.min("fiscal_year")).first()[0]
+        if earliest is not None:
+            history = self.moments.read().where(F.col("fiscal_year") >= earliest)
+            self.report.upsert(self._judge(arrived, history), remove_if=F.col("crossed_at").isNull(), tag=tag)
+
+    def _judge(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
+        """The alert row of each touched entity-year that could have one, with a null ``crossed_at`` if it has not."""
+        total, limit = F.col("total"), F.col("limit")
+        touched = arrived.groupBy(*self.KEY).agg((F.max("headcount").cast("bigint") * self.limit_per_head).alias("limit"))
+        # No running total exceeds the sum of the gains, which spares most entity-years the sort.
+        gains = history.groupBy(*self.KEY).agg(sum_if(total > 0, "total").alias("gains"))
+        at_risk = materialize(touched.join(gains, list(self.KEY)).where(F.col("gains") > limit))
+
+        totals = lookup(history, at_risk, self.KEY).groupBy(*self.KEY, "limit", "loaded_at").agg(F.sum(total).alias("total"))
+        running = F.col("before") + total
+        return (
+            sum_before(totals, self.KEY, ["loaded_at"], total, "before", probe=history)
+            .withColumn("over_at", F.when(running > limit, F.col("loaded_at")))
             .groupBy(*self.KEY)
             .agg(
                 F.min("over_at").alias("crossed_at"),
                 F.min_by(running, "over_at").alias("crossing_total"),
-                F.sum("total").alias("final_total"),
+                F.sum(total).alias("final_total"),
             )
         )
-        self.report.upsert(judged, remove_if=F.col("crossed_at").isNull(), tag=tag)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from spendlens.plans.joins import HOT_KEY_ROWS_SETTING
+from spendlens.plans.hot_keys import HOT_KEY_ROWS_SETTING
 from spendlens.session import build_session
 
 

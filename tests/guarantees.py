@@ -203,7 +203,7 @@ def forecast_monthly_spend(result: Result) -> None:
 
 def payment_anomaly_scores(result: Result) -> None:
     aspects = {
-        "vendor": (sql_signature("vendor"), "category"),
+        "vendor": ("vendor", "category"),
         "category": ("entity_id", "category"),
         "timing": ("category", "month_num"),
         "amount": ("category", "sign(amount) * len(bin(abs(amount * 100)::BIGINT))"),
@@ -241,7 +241,7 @@ def infer_successor_schools(result: Result) -> None:
                 SELECT program, max(part) AS part
                 FROM (SELECT program, sum(weight) / all_weight AS part FROM orphaned JOIN customers USING (payee)
                       WHERE since - closure BETWEEN -2 AND 18 GROUP BY program, entity_id, all_weight
-                      HAVING sum(weight) >= greatest(0.25, 0.1 * all_weight) - 1e-12)
+                      HAVING sum(weight) >= greatest(0.25, 0.1 * all_weight) - 1e-12 AND count(*) >= 2)
                 GROUP BY program)
             FROM result LEFT JOIN best USING (program)
             WHERE basis IS DISTINCT FROM 'crosswalk' AND abs(coalesce(vendor_share, 0) - coalesce(part, 0)) > 1e-9"""

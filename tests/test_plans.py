@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.plans import joins, ordering, scratch
+from spendlens.plans import joins, ordering, scratch, sizing
 from spendlens.plans.components import with_components
 from spendlens.plans.proximity import sums_within
 from spendlens.plans.set_similarity import similar_sets
@@ -34,10 +34,15 @@ def test_lookup_keeps_hot_keys_out_of_the_shuffle(large_scale_spark, how):
     assert rows_of(joined) == rows_of(facts.join(table, "key", how))
 
 
+def test_lookup_finds_the_partners_of_a_hot_key_of_another_integer_type(large_scale_spark):
+    facts = large_scale_spark.range(100).select((F.col("id") % 2).cast("int").alias("id"))
+    assert joins.lookup(facts, large_scale_spark.range(5), ["id"]).count() == 100
+
+
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    session.conf.set(joins.BROADCAST_BYTES_SETTING, "2000")
+    session.conf.set(sizing.BROADCAST_BYTES_SETTING, "2000")
     facts = session.range(1000)
     assert "Broadcast" in physical_plan(joins.lookup(facts, session.range(10), ["id"]))
     assert "Broadcast" not in physical_plan(joins.lookup(facts, session.range(500), ["id"]))
