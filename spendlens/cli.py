@@ -49,6 +49,8 @@ def reports(spark: SparkSession, args: Namespace) -> None:
         department=args.department,
         blocked_terms=args.block,
         run_id=args.run_id,
+        strict=args.strict,
+        ids_by_position=args.ids_by_position,
         single_file=args.single_file,
     )
     _print_locations(publication, list(LAYOUTS))
@@ -138,6 +140,8 @@ def build_parser() -> ArgumentParser:
         "block": {"nargs": "*", "default": SCHOOLS.blocked_terms, "metavar": "TERM", "help": "marks of central offices"},
         "run-id": {"help": "name of this run; repeat it to finish a stopped one"},
         "single-file": {"action": "store_true", "help": "write each report as one file"},
+        "strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
+        "ids-by-position": {"action": "store_true", "help": "number a roster without ids from 0 in name order"},
         "lenient": {"action": "store_true", "help": "quarantine bad lines instead of failing"},
         "interval": {"help": "keep running with a batch per interval, such as '5 minutes'"},
     }
@@ -153,7 +157,8 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--format", choices=WRITERS, default="parquet")
         return command
 
-    add(reports, "ledger", "roster", "crosswalk", "output", "department", "block", "run-id", "single-file")
+    switches = ["strict", "ids-by-position", "single-file"]
+    add(reports, "ledger", "roster", "crosswalk", "output", "department", "block", "run-id", *switches)
     add(verify, "reports")
     add(charts, "reports")
     add(load, "ledger", "output", "lenient")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from spendlens.operators import ingest
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.scratch import tidied
 from spendlens.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -34,12 +34,9 @@ def load_exports(lines: DataFrame, output: str, strict: bool = True) -> tuple[Da
 
     In strict mode a rejected line fails the job before anything is stored.
     """
-    judged = ingest.parsed_once(ingest.judge_ledger_lines(lines))
-    if strict:
-        ingest.require_all_accepted(judged)
-    steps = [
-        lambda: store(ingest.accepted(judged), f"{output}/ledger"),
-        lambda: quarantine(ingest.rejected(judged), f"{output}/quarantine"),
-    ]
-    typed, set_aside = run_together(lines.sparkSession, lambda step: step(), steps)
-    return typed, set_aside
+    with tidied(lines.sparkSession):
+        judged = ingest.parsed_once(ingest.judge_ledger_lines(lines))
+        if strict:
+            ingest.require_all_accepted(judged)
+        set_aside = quarantine(ingest.rejected(judged), f"{output}/quarantine")
+        return store(ingest.accepted(judged), f"{output}/ledger"), set_aside

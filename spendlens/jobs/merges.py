@@ -9,14 +9,14 @@ from spendlens.jobs.loading import quarantine
 from spendlens.operators import ingest, revisions
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import latest_rows
-from spendlens.plans.scratch import materialize
-from spendlens.schemas import LEDGER_FIELDS, LINE_KEY, LINE_POSITION, ROSTER_FIELDS
+from spendlens.plans.scratch import materialize, tidied
+from spendlens.schemas import LEDGER_COLUMNS, LINE_KEY, LINE_POSITION, ROSTER_FIELDS
 from spendlens.sources.stored_tables import KeyedTable
 
 
 def stored_ledger(path: str, initial: DataFrame) -> KeyedTable:
-    """A stored ledger of the 16 export fields, keyed by voucher line."""
-    return KeyedTable(path, LINE_KEY, initial.select(*LEDGER_FIELDS))
+    """A stored ledger, keyed by voucher line."""
+    return KeyedTable(path, LINE_KEY, initial.select(*LEDGER_COLUMNS))
 
 
 def stored_roster(path: str, initial: DataFrame) -> KeyedTable:
@@ -30,16 +30,17 @@ def stored_crosswalk(path: str, initial: DataFrame) -> KeyedTable:
 
 
 def merge_exports(ledger: KeyedTable, lines: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Upsert export lines, the last in file order winning per key. Only those rows are written.
+    """Upsert export lines, the last in file order winning per key. Only those rows are written, as loaded now.
 
     Returns the stored rows, each with the ``outcome`` of this merge: kept, replaced or inserted.
     """
-    reason = F.coalesce("reason", F.when(F.col("voucher").isNull(), "no_voucher"))
-    judged = ingest.parsed_once(ingest.judge_ledger_lines(lines).withColumn("reason", reason))
-    quarantine(ingest.rejected(judged), quarantine_folder)
-
     before = ledger.version()
-    ledger.upsert(latest_rows(ingest.accepted(judged), LINE_KEY, LINE_POSITION))
+    reason = F.coalesce("reason", F.when(F.col("voucher").isNull(), "no_voucher"))
+    with tidied(ledger.spark):
+        judged = ingest.parsed_once(ingest.judge_ledger_lines(lines).withColumn("reason", reason))
+        quarantine(ingest.rejected(judged), quarantine_folder)
+        winners = latest_rows(ingest.accepted(judged), LINE_KEY, LINE_POSITION)
+        ledger.upsert(winners.withColumn("loaded_at", F.localtimestamp()))
     return ledger.read_with_outcomes(since=before)
 
 

@@ -12,7 +12,7 @@ from spendlens.operators import ratios, reports
 from spendlens.operators.attribution import Books, roll_up
 from spendlens.operators.roster import numbered_roster
 from spendlens.plans.concurrency import run_together
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import MONEY, MONEY_TOTAL, ROSTER_FIELDS, ddl
 from spendlens.sources.report_files import read_csv, read_json, write_csv, write_json_lines
 from spendlens.sources.versions import VersionedFolder
@@ -81,8 +81,9 @@ class Publication:
         same id completes a stopped run. Without an id every report is replaced.
         """
         due = [name for name in names if run_id is None or not self.folder(name).has(run_id)]
-        recipes = _recipes(books, due)
-        run_together(self.spark, lambda name: self.write(name, recipes[name](), run_id, inspect), due)
+        with tidied(self.spark):
+            recipes = _recipes(books, due)
+            run_together(self.spark, lambda name: self.write(name, recipes[name](), run_id, inspect), due)
         return due
 
 

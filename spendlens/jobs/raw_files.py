@@ -13,7 +13,8 @@ from spendlens.jobs.publication import Publication
 from spendlens.operators import ingest
 from spendlens.operators.attribution import SCHOOLS, Books, Scope
 from spendlens.operators.profiling import ledger_profile
-from spendlens.plans.scratch import materialize
+from spendlens.plans.concurrency import run_together
+from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import TABLES
 from spendlens.sources.report_files import read_csv
 from spendlens.sources.text_files import read_lines
@@ -31,24 +32,32 @@ def run_spending_reports(
     output: str,
     department: str = SCHOOLS.department,
     blocked_terms: Sequence[str] = SCHOOLS.blocked_terms,
+    *,
     run_id: str | None = None,
+    strict: bool = False,
+    ids_by_position: bool = False,
     single_file: bool = False,
 ) -> Publication:
     """Turn raw exports into the cleaned roster, all six spending reports and a quarantine under ``output``.
 
-    The crosswalk is Parquet, or CSV if its path ends in ``.csv``. Repeat a ``run_id`` to finish a stopped run.
+    Args:
+        crosswalk_path: A table of ``alias`` and ``entity_id``: Parquet, or CSV if the path ends in ``.csv``.
+        run_id: Names the run. Repeat it to finish a stopped run without redoing finished reports.
+        strict: Fail on a ledger line that cannot be loaded, instead of quarantining it.
+        ids_by_position: For a roster without ids: a building's id is its position, from 0, in name order.
+        single_file: Write each report as one file.
     """
-    if crosswalk_path.endswith(".csv"):
-        crosswalk = read_csv(spark, crosswalk_path, TABLES["crosswalk"], line_ending=None)
-    else:
-        crosswalk = spark.read.schema(TABLES["crosswalk"]).parquet(crosswalk_path)
-    entities = materialize(ingest.current_entities(ingest.load_roster(read_lines(spark, roster_path))))
-    judged = _judge_exports(spark, ledger_path)
-    quarantine(ingest.rejected(judged), f"{output}/quarantine")
-
-    books = Books(_reported_rows(judged), crosswalk, entities, Scope(department, tuple(blocked_terms)))
     publication = Publication(spark, output, single_file)
-    publication.publish(books, run_id=run_id)
+    with tidied(spark):
+        steps = [lambda: _judge_exports(spark, ledger_path), lambda: _load_entities(spark, roster_path, ids_by_position)]
+        judged, entities = run_together(spark, lambda step: step(), steps)
+        if strict:
+            ingest.require_all_accepted(judged)
+        quarantine(ingest.rejected(judged), f"{output}/quarantine")
+
+        scope = Scope(department, tuple(blocked_terms))
+        books = Books(_reported_rows(judged), _read_crosswalk(spark, crosswalk_path), entities, scope)
+        publication.publish(books, run_id=run_id)
     return publication
 
 
@@ -65,6 +74,17 @@ def preview_roster(spark: SparkSession, path: str, rows: int = 10) -> DataFrame:
     return ingest.preview(ingest.load_roster(read_lines(spark, path)), rows)
 
 
+def _read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".csv"):
+        return read_csv(spark, path, TABLES["crosswalk"], line_ending=None)
+    return spark.read.schema(TABLES["crosswalk"]).parquet(path)
+
+
+def _load_entities(spark: SparkSession, path: str, ids_by_position: bool) -> DataFrame:
+    loaded = ingest.load_roster(read_lines(spark, path))
+    return materialize(ingest.entities_by_position(loaded) if ids_by_position else ingest.current_entities(loaded))
+
+
 def _judge_exports(spark: SparkSession, path: str) -> DataFrame:
     return ingest.parsed_once(ingest.judge_ledger_lines(read_lines(spark, path)), REPORTED_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.attribution import Books, roll_up
 from spendlens.plans.joins import lookup
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import MONEY_TOTAL
 from spendlens.sources.stored_tables import KeyedTable, empty_table
 
@@ -40,9 +40,10 @@ def refresh_yearly_report(report: KeyedTable, ledger: KeyedTable, books: Books,
         return
 
     withdrawn = lookup(ledger.read(reflected), restated.keys, ledger.keys, "left_semi")
-    moves = materialize(yearly(restated.rows).unionByName(yearly(withdrawn, sign=-1)))
-    revised = roll_up(report.read().join(moves, KEY, "left_semi").unionByName(moves), *KEY)
-    report.upsert(revised, remove_if=F.col("payments") == 0, tag=str(target))
+    with tidied(report.spark):
+        moves = materialize(yearly(restated.rows).unionByName(yearly(withdrawn, sign=-1)))
+        revised = roll_up(report.read().join(moves, KEY, "left_semi").unionByName(moves), *KEY)
+        report.upsert(revised, remove_if=F.col("payments") == 0, tag=str(target))
 
 
 def yearly_changes(report: KeyedTable, since: int) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.delimited import fit_to_width, has_fields, parse_field, split_fields
-from spendlens.functions.money import parse_amount, sum_if
-from spendlens.plans.ordering import latest_rows, top_rows
+from spendlens.functions.money import or_zero, parse_amount, sum_if
+from spendlens.functions.names import clean_name
+from spendlens.plans.ordering import first_rows, latest_rows, number_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
 from spendlens.plans.sizing import spread
@@ -117,12 +118,12 @@ def audit_export_files(lines: DataFrame) -> DataFrame:
     )
     # Every keyed line is superseded except the last of its key, which lies in the key's last file.
     last_lines = judged.where(keyed).groupBy(*LINE_KEY).agg(F.max("file_name").alias("file_name"))
-    parts = controls.unionByName(last_lines.select("file_name", F.lit(-1).alias("superseded")), True).unionByName(
-        lines.where(F.col("line_no") == 1).select("file_name"), True
-    )
+    standing = last_lines.select("file_name", F.lit(-1).alias("superseded"))
+    headers = lines.where(F.col("line_no") == 1).select("file_name")
+    parts = controls.unionByName(standing, allowMissingColumns=True).unionByName(headers, allowMissingColumns=True)
     additive = ["data_lines", "accepted", "rejected", "repaired", "superseded", "total"]
     return parts.groupBy("file_name").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in additive),
+        *(or_zero(F.sum(name)).alias(name) for name in additive),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),
     )
@@ -151,6 +152,12 @@ def current_entities(loaded: DataFrame) -> DataFrame:
     return latest_rows(loaded.where(is_identified()), ["entity_id"], LINE_POSITION).select(*ROSTER_FIELDS)
 
 
+def entities_by_position(loaded: DataFrame) -> DataFrame:
+    """Every named roster row, with its position from 0 in the order of cleaned names as its id."""
+    order = [clean_name(F.col("entity")), *LINE_POSITION]
+    return number_rows(loaded.dropna(subset="entity"), order, "entity_id", start=0).select(*ROSTER_FIELDS)
+
+
 def preview(loaded: DataFrame, rows: int = 10) -> DataFrame:
     """The first loaded rows in file order, numbered as ``sort_pos``."""
-    return top_rows(loaded, [], LINE_POSITION, rows, "sort_pos").select("sort_pos", *loaded.columns)
+    return first_rows(loaded, LINE_POSITION, rows, "sort_pos").select("sort_pos", *loaded.columns)

@@ -14,9 +14,12 @@ from spendlens.operators.profiling import program_totals
 from spendlens.operators.roster import clean_roster, has_pupils
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import top_rows
+from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
 from spendlens.plans.set_similarity import similar_sets
 
+MIN_SIMILARITY = Fraction(2, 5)
+
 
 def unmatched_reason() -> Column:
     """Why a program that went through :meth:`Books.trace` reaches no building; null if it does."""
@@ -98,7 +101,7 @@ def programs_without_alias(books: Books) -> DataFrame:
 
 
 def closest_entities(
-    programs: DataFrame, entities: DataFrame, choices: int = 3, threshold: Fraction = Fraction(2, 5)
+    programs: DataFrame, entities: DataFrame, choices: int = 3, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
     """For each distinct ``program``, the entities whose names share the most trigrams with it. The search is exact."""
     wanted = materialize(programs.select("program", trigrams(F.col("program")).alias("query_set")))
@@ -111,6 +114,24 @@ def closest_entities(
     return lookup(wanted, materialize(best), ["query_set"]).select("program", "choice", "entity_id", "similarity")
 
 
+def suspect_aliases(crosswalk: DataFrame, entities: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """The aliases that do not resemble the building they point at, each with the building it does resemble, if any.
+
+    A mistyped target silently credits one school with another's spending, and no total reveals it.
+    """
+    aliases = lookup(crosswalk, entities.select("entity_id", "entity"), ["entity_id"])
+    own, target = trigrams(F.col("alias")), trigrams(F.col("entity"))
+    sizes = {"shared": F.size(F.array_intersect(own, target)), "either": F.size(F.array_union(own, target))}
+    shared, either = F.col("shared"), F.col("either")
+    unlike = materialize(
+        with_columns_once(aliases, sizes).where(shared * threshold.denominator < either * threshold.numerator)
+    )
+    closest = closest_entities(unlike.select(F.col("alias").alias("program")), entities, 1, threshold)
+    better = closest.drop("choice").toDF("alias", "likelier_entity_id", "likelier_similarity")
+    suspects = clean_roster(unlike).select("alias", "entity_id", "entity", (shared / either).alias("similarity"))
+    return suspects.join(better, "alias", "left")
+
+
 def multi_building_summary(ledger: DataFrame, entities: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:
     """Spend per head of schools listed as several buildings, which the ledger books under the school's own name."""
     schools = (

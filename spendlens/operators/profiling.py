@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import magnitude, or_zero, round_whole, sum_if
 from spendlens.operators.attribution import SCHOOLS, Scope, tally
-from spendlens.plans.ordering import number_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.ordering import first_rows, number_rows
 
 # A page that ends by this position is cut from a top-k; a deeper one from a distributed sort.
 SHALLOW_PAGE_END = 10_000
@@ -32,9 +31,8 @@ def program_page(ledger: DataFrame, start: int, end: int, scope: Scope = SCHOOLS
     if not 0 <= start <= end:
         raise ValueError(f"A page needs 0 <= start <= end, not {start} and {end}")
     if end <= SHALLOW_PAGE_END:
-        leading = program_totals(scope.narrow(ledger)).orderBy("program").limit(end)
-        position = F.row_number().over(Window.orderBy("program")).cast("bigint") - 1
-        listed = leading.select("program", position.alias("sort_pos"), "payments", "total")
+        leading = first_rows(program_totals(scope.narrow(ledger)), ["program"], end, "place")
+        listed = leading.select("program", (F.col("place").cast("bigint") - 1).alias("sort_pos"), "payments", "total")
     else:
         listed = program_list(ledger, scope)
     return listed.where((F.col("sort_pos") >= start) & (F.col("sort_pos") < end))
@@ -70,18 +68,20 @@ def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:
     keys = [name for names in sections.values() for name in names]
     sets = [["inside", "program"], sections["period"], ["inside", *sections["magnitude"]]]
     section = F.coalesce(*(F.when(F.grouping(names[0]) == 0, name) for name, names in sections.items()))
-    counted = materialize(
+    counted = (
         ledger.withColumns({"inside": scope.in_department(), **_amount_classes()})
         .groupingSets(sets, "inside", *keys)
         .agg(section.alias("section"), F.count("*").alias("payments"), round_whole(F.sum("amount")).alias("total"))
         .where(F.col("inside") | (F.col("section") == "period"))
     )
-
-    def rows_of(name: str) -> DataFrame:
-        return counted.where(F.col("section") == name)
-
-    counts = amount_counts(rows_of("magnitude")).unpivot([], None, "section", "payments")
-    parts = [number_rows(rows_of(name), names, "sort_pos") for name, names in sections.items()]
-    stacked = reduce(DataFrame.unionByName, parts).unionByName(counts.withColumn("sort_pos", F.lit(1)), True)
-    program_total = F.when(F.col("section") == "program", F.col("total")).alias("total")
-    return stacked.select("section", "sort_pos", *keys, "payments", program_total)
+    numbered = number_rows(counted, ["section", *keys], "position")
+    starts = F.broadcast(numbered.groupBy("section").agg(F.min("position").alias("start")))
+    listed = numbered.join(starts, "section").select(
+        "section",
+        (F.col("position") - F.col("start") + 1).alias("sort_pos"),
+        *keys,
+        "payments",
+        F.when(F.col("section") == "program", F.col("total")).alias("total"),
+    )
+    counts = amount_counts(numbered.where(F.col("section") == "magnitude")).unpivot([], None, "section", "payments")
+    return listed.unionByName(counts.withColumn("sort_pos", F.lit(1)), allowMissingColumns=True)

@@ -24,9 +24,13 @@ def summarize(yearly_spend: DataFrame) -> DataFrame:
     )
 
 
-def entity_summary(books: Books) -> DataFrame:
-    """Each entity's spend in total, per head, per payment and per year with a payment."""
-    return summarize(books.spend("year"))
+def entity_summary(books: Books, unknown_per_head: int | None = None) -> DataFrame:
+    """Each entity's spend in total, per head, per payment and per year with a payment.
+
+    Without a positive headcount ``per_head`` is null, or the placeholder ``unknown_per_head``.
+    """
+    summary = summarize(books.spend("year"))
+    return summary if unknown_per_head is None else summary.fillna({"per_head": unknown_per_head})
 
 
 def yearly_totals(books: Books) -> DataFrame:

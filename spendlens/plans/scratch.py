@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from spendlens.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_own_folders: list[str] = []
+_to_tidy: ContextVar[list[str] | None] = ContextVar("folders_to_tidy", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,22 +46,25 @@ def _temporary_folder(master: str) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named path inside the shared folder."""
     path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    _own_folders.append(path)
+    if (made := _to_tidy.get()) is not None:
+        made.append(path)
     return path
 
 
 @contextmanager
 def tidied(spark: SparkSession) -> Iterator[None]:
-    """Afterwards remove the folders that :func:`new_folder` made during the block, and nothing else.
+    """Afterwards remove the folders that :func:`new_folder` made for this block, and nothing else.
 
     Results are lazy and read from those folders, so consume them inside the block.
     """
-    earlier = len(_own_folders)
+    made: list[str] = []
+    token = _to_tidy.set(made)
     try:
         yield
     finally:
-        while len(_own_folders) > earlier:
-            system, path = filesystem.resolve(spark, _own_folders.pop())
+        _to_tidy.reset(token)
+        for folder in made:
+            system, path = filesystem.resolve(spark, folder)
             system.delete(path, True)
 
 

@@ -136,6 +136,20 @@ LEFT JOIN (SELECT * FROM department ANTI JOIN crosswalk ON program = alias) AS m
 GROUP BY alias, entity_id"""
 
 
+def _sql_grams(names: str) -> str:
+    """SQL that defines ``grams``: the distinct trigrams of the selected names and of all roster names."""
+    return f"""
+name_words AS (
+    SELECT name, unnest(regexp_extract_all({sql_lowered("name")}, '[a-z0-9]+')) AS word
+    FROM ({names} UNION SELECT entity FROM entities)),
+grams AS (
+    SELECT name, gram, count(*) OVER (PARTITION BY name) AS size
+    FROM (SELECT name, unnest(list_transform(range(1, len(word) - 1), lambda i: substr(word, i, 3))) AS gram
+          FROM name_words
+          WHERE word NOT IN ('school', 'elementary', 'middle', 'high', 'academy', 'center', 'early', 'years', 'house'))
+    GROUP BY name, gram)"""
+
+
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the three most similar roster names for each program without an alias."""
     books = Books.open(spark, data_dir)
@@ -145,15 +159,7 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 SUGGEST_ALIASES_SQL = f"""
 WITH {BOOKS},
 programs AS (SELECT DISTINCT program FROM scoped ANTI JOIN crosswalk ON program = alias),
-name_words AS (
-    SELECT name, unnest(regexp_extract_all({sql_lowered("name")}, '[a-z0-9]+')) AS word
-    FROM (SELECT program AS name FROM programs UNION SELECT entity FROM entities)),
-grams AS (
-    SELECT name, gram, count(*) OVER (PARTITION BY name) AS size
-    FROM (SELECT name, unnest(list_transform(range(1, len(word) - 1), lambda i: substr(word, i, 3))) AS gram
-          FROM name_words
-          WHERE word NOT IN ('school', 'elementary', 'middle', 'high', 'academy', 'center', 'early', 'years', 'house'))
-    GROUP BY name, gram),
+{_sql_grams("SELECT program AS name FROM programs")},
 compared AS (
     SELECT program, entity_id, count(*) AS shared, p.size + e.size - count(*) AS in_either
     FROM programs JOIN grams p ON p.name = program JOIN grams e USING (gram) JOIN entities ON e.name = entity
@@ -163,6 +169,28 @@ SELECT program, (row_number() OVER (PARTITION BY program ORDER BY shared / in_ei
 FROM compared WHERE shared * 5 >= in_either * 2 QUALIFY choice <= 3"""
 
 
+def suspect_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find aliases that may point at the wrong school, because they do not resemble its name."""
+    return matching.suspect_aliases(read_table(spark, data_dir, "crosswalk"), read_table(spark, data_dir, "entities"))
+
+
+SUSPECT_ALIASES_SQL = f"""
+WITH {BOOKS}, {_sql_grams("SELECT alias AS name FROM crosswalk")},
+compared AS (
+    SELECT alias, entities.entity_id, count(*) / (a.size + e.size - count(*)) AS similarity
+    FROM crosswalk JOIN grams a ON a.name = alias JOIN grams e USING (gram) JOIN entities ON e.name = entity
+    GROUP BY alias, entities.entity_id, a.size, e.size),
+best AS (
+    SELECT alias, entity_id AS likelier_entity_id, similarity AS likelier_similarity FROM compared
+    WHERE similarity >= 0.4 QUALIFY row_number() OVER (PARTITION BY alias ORDER BY similarity DESC, entity_id) = 1)
+SELECT alias, entity_id, roster.entity, coalesce(compared.similarity, 0) AS similarity,
+       likelier_entity_id, likelier_similarity
+FROM crosswalk JOIN roster USING (entity_id) JOIN entities USING (entity_id)
+LEFT JOIN compared USING (alias, entity_id) LEFT JOIN best USING (alias)
+WHERE coalesce(compared.similarity, 0) < 0.4
+  AND (alias IN (SELECT name FROM grams) OR entities.entity IN (SELECT name FROM grams))"""
+
+
 def multi_building_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend per head for schools in several buildings, which the crosswalk leaves out."""
     ledger, entities = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "entities")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.plans.joins import join_null_safe
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, tidied
 from spendlens.sources.stored_tables import KeyedTable
 
 # State is never evicted, so it belongs on disk instead of the heap. A session's own choices take precedence.
@@ -44,31 +44,45 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an ``interval`` such as ``"5 minutes"`` the job stops once it has caught up."""
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. Without an ``interval`` such as ``"5 minutes"`` the job stops once it has caught up.
+
+        The state keeps for good the number of ``partitions`` of its first start, by default the session's.
+        """
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
+            .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with _starting, _defaults(stream.sparkSession, STATE_DEFAULTS):
+        with _starting, _temporarily(spark, settings):
             return writer.start()
 
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        with tidied(batch.sparkSession):
+            self.store(batch, f"batch{number}")
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream copies the session's settings when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment; a stream copies the session's settings when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def accumulate(table: KeyedTable, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> None:
