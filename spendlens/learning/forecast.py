@@ -20,7 +20,9 @@ MAX_MEDIAN_MONTHS = 8
 
 # With this many payments a school's own seasonal pattern weighs as much as the common one.
 OWN_SEASON_PAYMENTS = 1500
-GROWTH_RANGE = (0.8, 1.25)
+
+# Growth and the allowance for outsized months are each kept within these factors.
+FACTOR_RANGE = (0.8, 1.2)
 
 
 def forecast_months(books: Books, year: int = OPEN_YEAR - 1) -> DataFrame:
@@ -31,12 +33,12 @@ def forecast_months(books: Books, year: int = OPEN_YEAR - 1) -> DataFrame:
     dated = books.where(is_month(F.col("month_num")) & F.col("year").between(year - HISTORY_YEARS, year))
     age = (year * 12 - 1 - month_index(F.col("year"), F.col("month_num"))).cast("int")
     schools = materialize(_histories(dated.spend("month_num", age.alias("age"))))
-    season, growth = _common_pattern(schools)
+    season, growth, uplift = _common_pattern(schools)
 
     # What a school of level 1 would have spent, with recent months weighted up, since each possible first month.
     ages = np.arange(HISTORY_YEARS * 12)
     exposure = np.cumsum(0.5 ** (ages / HALF_LIFE_MONTHS) * season[11 - ages % 12] * growth ** -(ages // 12 + 1.0))
-    level = F.col("weighted") / F.lit(exposure.tolist())[F.col("first_age")]
+    level = F.col("weighted") * uplift / F.lit(exposure.tolist())[F.col("first_age")]
 
     month = F.col("month")
     own_weight = F.when(F.col("own_season").isNotNull(), F.col("payments") / (F.col("payments") + OWN_SEASON_PAYMENTS))
@@ -70,6 +72,7 @@ def _histories(months: DataFrame) -> DataFrame:
             sum_if(age.between(0, 11), "tamed").alias("last_year"),
             sum_if(age.between(12, 23), "tamed").alias("year_before"),
             sum_if(age.between(0, 23), "payments").alias("payments"),
+            sum_if(age.between(0, 23), "total").alias("untamed"),
             F.sum(F.col("tamed") * F.pow(0.5, age / HALF_LIFE_MONTHS)).alias("weighted"),
             F.max(age).alias("first_age"),
             F.min(F.when(age >= 0, age)).alias("last_age"),
@@ -81,16 +84,22 @@ def _histories(months: DataFrame) -> DataFrame:
     return histories.withColumn("own_season", F.when(is_established, F.transform("two_years", lambda total: total / mean_month)))
 
 
-def _common_pattern(schools: DataFrame) -> tuple[np.ndarray, float]:
-    """The mean seasonal indexes and the median yearly growth of established schools; flat without any."""
-    *indexes, growth = (
+def _common_pattern(schools: DataFrame) -> tuple[np.ndarray, float, float]:
+    """What established schools have in common; all 1 without any.
+
+    That is their mean seasonal indexes, their median yearly growth, and the uplift that hands the
+    money cut from outsized months back to everyone, so that the forecasts add up.
+    """
+    *indexes, growth, uplift = (
         schools.dropna(subset="own_season")
         .agg(
             *((F.sum(F.col("own_season")[month]) + 1) / (F.count("*") + 1) for month in range(12)),
-            F.median(F.round(F.least(ratio(F.col("last_year"), F.col("year_before")), F.lit(GROWTH_RANGE[1])), 3)),
+            # Rounding leaves the median few distinct values to keep.
+            F.median(F.round(F.least(ratio(F.col("last_year"), F.col("year_before")), F.lit(FACTOR_RANGE[1])), 3)),
+            ratio(F.sum("untamed"), F.sum(F.col("last_year") + F.col("year_before"))),
         )
         .first()
     )
     if growth is None:
-        return np.ones(12), 1.0
-    return np.array(indexes), max(growth, GROWTH_RANGE[0])
+        return np.ones(12), 1.0, 1.0
+    return np.round(indexes, 6), *np.clip([growth, uplift], *FACTOR_RANGE).round(6).tolist()

@@ -1,13 +1,16 @@
 """Which current school took over from a program that stopped spending.
 
 A successor gives itself away by starting to pay the closed program's vendors soon after the closure.
-A vendor weighs one over the number of current schools that pay it, so a local caterer is strong
-evidence and a supplier of everyone next to none.
+A vendor weighs one over the number of current schools that pay it, so a local caterer counts for much
+and a supplier of everyone for next to nothing. Large schools pick up new vendors all the time, so the
+schools with enough weight are then judged by how unlikely their overlap would be by chance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import is_month, month_index, month_of, year_of
@@ -31,16 +34,15 @@ MIN_VENDORS = 2
 MIN_WEIGHT = 0.25
 MIN_SHARE = 0.1
 
-# A confident inference has this share, this many vendors and twice the share of the runner-up.
-CONFIDENT_SHARE = 0.4
-CONFIDENT_VENDORS = 3
+# The chance that a true successor takes over any one vendor.
+TAKEOVER_RATE = 0.5
 
 
 def infer_successors(books: Books) -> DataFrame:
-    """One row per closed program, with its likeliest successor if there is one.
+    """One row per closed program, with its likeliest successor, if any, and the ``probability`` of that.
 
     ``basis`` is ``crosswalk`` where the program's own building goes on under another name, and
-    ``vendors`` where the successor is inferred. Only ``confident`` rows are fit to join histories unchecked.
+    ``vendors`` where the successor is inferred.
     """
     dated = books.in_scope().where(is_month(F.col("month_num"))).dropna(subset="program")
     dated = dated.withColumn("month", month_index(F.col("year"), F.col("month_num")))
@@ -54,15 +56,10 @@ def infer_successors(books: Books) -> DataFrame:
         lookup(ties, current, ["program"]).groupBy("vendor", "entity_id").agg(F.min("since").alias("since"))
     )
     orphaned = lookup(ties, closed.select("program", "last_month"), ["program"]).drop("since").distinct()
-    inferred = _leading_candidates(_takeovers(orphaned, customers))
-
     continuing = current.select("entity_id", F.lit(True).alias("continues")).distinct()
+    inferred = _likeliest(_takeovers(orphaned, customers), schools=continuing.count())
+
     is_renamed = F.col("continues").isNotNull()
-    is_clear = (
-        (F.col("vendor_share") >= CONFIDENT_SHARE)
-        & (F.col("shared_vendors") >= CONFIDENT_VENDORS)
-        & (F.col("vendor_share") >= 2 * F.col("runner_up_share"))
-    )
     return (
         closed.join(continuing, "entity_id", "left")
         .join(inferred, "program", "left")
@@ -74,14 +71,15 @@ def infer_successors(books: Books) -> DataFrame:
             F.when(is_renamed, F.col("entity_id")).otherwise(F.col("candidate_id")).alias("successor_entity_id"),
             F.when(is_renamed, "crosswalk").when(F.col("candidate_id").isNotNull(), "vendors").alias("basis"),
             *(F.when(~is_renamed, F.col(name)).alias(name) for name in ("shared_vendors", "vendor_share")),
-            F.coalesce(is_renamed | is_clear, F.lit(False)).alias("confident"),
+            F.when(is_renamed, 1.0).otherwise(F.col("probability")).alias("probability"),
         )
     )
 
 
-def extend_crosswalk(crosswalk: DataFrame, successors: DataFrame) -> DataFrame:
-    """The crosswalk with each confidently succeeded program pointing at its successor, which joins their histories."""
-    moved = successors.where(F.col("confident")).select("program", "successor_entity_id").toDF("alias", "entity_id")
+def extend_crosswalk(crosswalk: DataFrame, successors: DataFrame, min_probability: float = 0.95) -> DataFrame:
+    """The crosswalk with closed programs pointing at their near-certain successors, which joins their histories."""
+    certain = successors.where(F.col("probability") >= min_probability)
+    moved = certain.select("program", "successor_entity_id").toDF("alias", "entity_id")
     return crosswalk.join(moved, "alias", "left_anti").unionByName(moved)
 
 
@@ -89,11 +87,11 @@ def _program_lives(dated: DataFrame) -> DataFrame:
     """Per program, its last month and whether it ``is_current`` or ``is_closed``; a sporadic one is neither."""
     months = materialize(tally(dated, "program", "month").drop("total"))
     # The ledger ends with its last well-filled month, so that a mistyped year does not close every program.
-    volumes = months.groupBy("month").agg(F.sum("payments").alias("payments"))
-    well_filled = volumes.where(F.col("payments") * 100 >= volumes.agg(F.max("payments")).scalar())
+    active = months.groupBy("month").count()
+    well_filled = active.where(F.col("count") * 20 >= active.agg(F.max("count")).scalar())
     silence = F.lit(well_filled.agg(F.max("month")).first()[0]) - F.col("last_month")
     missed = silence * F.col("payments") / (F.col("last_month") - F.col("first_month") + 1)
-    is_closed = (silence >= SILENT_MONTHS) & (missed >= MISSED_PAYMENTS) & (F.col("active_months") >= MIN_ACTIVE_MONTHS)
+    is_missed = (missed >= MISSED_PAYMENTS) & (F.col("active_months") >= MIN_ACTIVE_MONTHS)
     return (
         months.groupBy("program")
         .agg(
@@ -102,57 +100,65 @@ def _program_lives(dated: DataFrame) -> DataFrame:
             F.count("*").alias("active_months"),
             F.sum("payments").alias("payments"),
         )
-        .withColumns({"is_current": silence < SILENT_MONTHS, "is_closed": is_closed})
+        .withColumns({"is_current": silence < SILENT_MONTHS, "is_closed": (silence >= SILENT_MONTHS) & is_missed})
     )
 
 
-def _in_handover() -> Column:
-    return (F.col("since") - F.col("last_month")).between(*HANDOVER_MONTHS)
-
-
 def _takeovers(orphaned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every closed program and school that took over enough of its vendors' weight, with the exact share.
+    """Every closed program and school that took over enough of its vendors, with the log odds against chance.
 
     The lightest vendors are the ones with most customers, and together they weigh under half of what is
     needed. So only the others are joined to their customers; the light ones are checked per candidate.
     """
+    weight = F.col("weight")
     weights = customers.groupBy("vendor").agg((1 / F.count("*")).cast("decimal(20,16)").alias("weight"))
-    weighted = materialize(lookup(orphaned, weights, ["vendor"]))
+    weighted = materialize(lookup(orphaned, weights, ["vendor"], "left"))
     needs = weighted.groupBy("program").agg(
         F.count("*").alias("vendors"),
-        F.sum("weight").alias("all_weight"),
-        F.greatest(F.sum("weight") * MIN_SHARE, F.lit(MIN_WEIGHT)).alias("needed"),
+        F.sum(weight).alias("all_weight"),
+        F.greatest(F.sum(weight) * MIN_SHARE, F.lit(MIN_WEIGHT)).alias("needed"),
     )
     weighted = lookup(weighted, needs, ["program"])
-    heavy = weighted.where(F.col("weight") * F.col("vendors") * 2 >= F.col("needed"))
+    in_handover = (F.col("since") - F.col("last_month")).between(*HANDOVER_MONTHS)
+    market_shares = customers.groupBy("entity_id").agg((F.count("*") / max(customers.count(), 1)).alias("market_share"))
     candidates = (
-        heavy.join(customers, "vendor")
-        .where(_in_handover())
+        weighted.where(weight * F.col("vendors") * 2 >= F.col("needed"))
+        .join(customers, "vendor")
+        .where(in_handover)
         .groupBy("program", "entity_id", "needed")
-        .agg(F.sum("weight").alias("taken"))
+        .agg(F.sum(weight).alias("taken"))
         .where(F.col("taken") * 2 >= F.col("needed"))
+        .join(market_shares, "entity_id")
+        .select("program", "entity_id", "market_share")
     )
+
+    by_chance = -F.expm1(-F.col("market_share") / weight)
+    support = F.log1p(TAKEOVER_RATE / (1 - TAKEOVER_RATE) / by_chance).cast("decimal(20,9)")
     return (
-        weighted.join(candidates.select("program", "entity_id"), "program")
+        weighted.join(candidates, "program")
         .join(customers, ["vendor", "entity_id"])
-        .where(_in_handover())
-        .groupBy("program", "entity_id", "needed", "all_weight")
-        .agg(F.sum("weight").alias("taken"), F.count("*").alias("shared_vendors"))
+        .where(in_handover)
+        .groupBy("program", "entity_id", "vendors", "needed", "all_weight")
+        .agg(F.sum(weight).alias("taken"), F.count("*").alias("shared_vendors"), F.sum(support).alias("support"))
         .where((F.col("taken") >= F.col("needed")) & (F.col("shared_vendors") >= MIN_VENDORS))
         .withColumn("vendor_share", F.col("taken").cast("double") / F.col("all_weight"))
+        .withColumn("log_odds", F.col("support") + F.col("vendors") * math.log(1 - TAKEOVER_RATE))
     )
 
 
-def _leading_candidates(takeovers: DataFrame) -> DataFrame:
-    """Per program, the best candidate and the share of the second best."""
-    place = F.col("place")
+def _likeliest(takeovers: DataFrame, schools: int) -> DataFrame:
+    """Per program, the best candidate and its probability against the second best and against no successor.
+
+    Beforehand, having no successor counts as likely as all ``schools`` together.
+    """
+    place, best = F.col("place"), F.max("log_odds")
+    second = F.max(F.when(place == 2, F.col("log_odds")))
     return (
-        top_rows(takeovers, ["program"], [F.desc("vendor_share"), "entity_id"], 2, "place")
+        top_rows(takeovers, ["program"], [F.desc("log_odds"), "entity_id"], 2, "place")
         .groupBy("program")
         .agg(
             F.min_by("entity_id", place).alias("candidate_id"),
-            F.min_by("shared_vendors", place).alias("shared_vendors"),
-            F.max("vendor_share").alias("vendor_share"),
-            or_zero(F.max(F.when(place == 2, F.col("vendor_share")))).alias("runner_up_share"),
+            *(F.min_by(name, place).alias(name) for name in ("shared_vendors", "vendor_share")),
+            F.round(1 / (1 + or_zero(F.exp(second - best)) + F.exp(-best) * schools), 6).alias("probability"),
         )
     )

@@ -237,14 +237,15 @@ def infer_successor_schools(result: Result) -> None:
                        sum(weight) OVER (PARTITION BY program) AS all_weight
                 FROM (SELECT DISTINCT program, payee, weight FROM dated JOIN customers USING (payee))
                 JOIN result USING (program)),
-            best AS (
-                SELECT program, max(part) AS part
-                FROM (SELECT program, sum(weight) / all_weight AS part FROM orphaned JOIN customers USING (payee)
-                      WHERE since - closure BETWEEN -2 AND 18 GROUP BY program, entity_id, all_weight
-                      HAVING sum(weight) >= greatest(0.25, 0.1 * all_weight) - 1e-12 AND count(*) >= 2)
-                GROUP BY program)
-            FROM result LEFT JOIN best USING (program)
-            WHERE basis IS DISTINCT FROM 'crosswalk' AND abs(coalesce(vendor_share, 0) - coalesce(part, 0)) > 1e-9"""
+            eligible AS (
+                SELECT program, entity_id AS successor_entity_id, count(*) AS shared, sum(weight) / all_weight AS part
+                FROM orphaned JOIN customers USING (payee) WHERE since - closure BETWEEN -2 AND 18
+                GROUP BY program, entity_id, all_weight
+                HAVING sum(weight) >= greatest(0.25, 0.1 * all_weight) - 1e-12 AND shared >= 2)
+            FROM result LEFT JOIN eligible USING (program, successor_entity_id)
+            WHERE (basis IS NULL AND program IN (SELECT program FROM eligible))
+               OR (basis = 'vendors' AND (shared = shared_vendors AND abs(vendor_share - part) < 1e-9
+                                          AND probability BETWEEN 0 AND 1) IS NOT TRUE)"""
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import replace
 from decimal import Decimal
@@ -121,22 +122,30 @@ def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
         months = [{"year": year, "month_num": month} for year in years for month in range(1, 13)]
         return [payment(program=program, vendor=vendor, **month) for month in months for vendor in [*vendors, "Everyone"]]
 
-    local = ["Baker", "Plumber", "Tutor"]
+    local, occasional = ["Baker", "Plumber", "Tutor", "Printer"], [f"Shop {number}" for number in range(20)]
     payments = spending("Closed", [2012, 2013], [*local, "Coach"]) + spending("Vanished", [2012], ["Own"])
-    payments += spending("Heir", [2012, 2013], []) + spending("Heir", [2014, 2015, 2016], local)
-    payments += spending("Neighbour", range(2012, 2017), ["Coach", *local[:1]])
-    payments += spending("Old name", [2012], []) + spending("New name", range(2013, 2017), [])
-    schools = [building(1, "Heir"), building(2, "Neighbour"), building(3, "New name")]
-    town = books(spark, payments, schools, [("Heir", 1), ("Neighbour", 2), ("New name", 3), ("Old name", 3)])
-
+    payments += spending("Heir", [2012, 2013], []) + spending("Heir", [2014, 2015], local)
+    payments += spending("Neighbour", range(2012, 2016), ["Coach", *local[:2]])
+    payments += spending("Old name", [2012], []) + spending("New name", range(2013, 2016), [])
+    payments += spending("Unrelated", [2013], occasional) + spending("Neighbour", [2014], occasional[:2])
+    others = [f"School {number}" for number in range(20)]
+    payments += [row for name in others for row in spending(name, [2015], [f"{name} Supplies"])]
+    schools = [building(number, name) for number, name in enumerate(["Heir", "Neighbour", "New name", *others], 1)]
+    town = books(spark, payments, schools, [*((row["entity"], row["entity_id"]) for row in schools), ("Old name", 3)])
+
+    # The heir has 5 of the 52 ties between the 23 current schools and their vendors. Of the closed
+    # program's six vendors it took over two with one customer and two with two.
+    odds = math.prod(1 + 1 / (1 - math.exp(-customers * 5 / 52)) for customers in (1, 1, 2, 2)) / 2**6
     successors = infer_successors(town)
-    assert rows_of(successors, "program", "last_year", "successor_entity_id", "basis", "confident") == [
-        ("Closed", 2013, 1, "vendors", True),
-        ("Old name", 2012, 3, "crosswalk", True),
-        ("Vanished", 2012, None, None, False),
+    assert rows_of(successors, "program", "last_year", "successor_entity_id", "basis", "probability") == [
+        ("Closed", 2013, 1, "vendors", pytest.approx(odds / (odds + 23), abs=1e-6)),
+        ("Old name", 2012, 3, "crosswalk", 1.0),
+        ("Unrelated", 2013, 2, "vendors", pytest.approx(0, abs=1e-4)),
+        ("Vanished", 2012, None, None, None),
     ]
-    joined = replace(town, crosswalk=extend_crosswalk(town.crosswalk, successors))
-    assert rows_of(joined.payments().where("entity_id = 1").select("program").distinct()) == [("Closed",), ("Heir",)]
+    for min_probability, programs in {0.75: [("Closed",), ("Heir",)], 0.95: [("Heir",)]}.items():
+        joined = replace(town, crosswalk=extend_crosswalk(town.crosswalk, successors, min_probability))
+        assert rows_of(joined.payments().where("entity_id = 1").select("program").distinct()) == programs
 
 
 def test_sketches_hold_their_bounds_when_vendors_far_outnumber_their_slots(spark):
