@@ -104,7 +104,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"The {args.name} stream needs --data")
     else:
         crosswalk, entities = (read_table(spark, args.data, name) for name in ("crosswalk", "entities"))
-        books = Books(empty_table(spark, TABLES["ledger"]), crosswalk, entities, Scope(args.department, tuple(args.block)))
+        scope = Scope(args.department, tuple(args.block))
+        books = Books(empty_table(spark, TABLES["ledger"]), crosswalk, entities, scope)
         job = SCHOOL_STREAMS[args.name](books, args.output)
     schema = TABLES["ledger_lines" if args.name == "ingest" else "ledger"]
     job.start(watch_folder(spark, args.inbox, schema), args.interval).awaitTermination()
@@ -137,7 +138,7 @@ def build_parser() -> ArgumentParser:
         "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
         "output": {"required": True, "help": "folder to publish in"},
         "department": {"default": SCHOOLS.department, "help": "exact name of the school department"},
-        "block": {"nargs": "*", "default": SCHOOLS.blocked_terms, "metavar": "TERM", "help": "marks of central offices"},
+        "block": {"nargs": "*", "default": SCHOOLS.blocked_terms, "help": "terms that mark a central office"},
         "run-id": {"help": "name of this run; repeat it to finish a stopped one"},
         "single-file": {"action": "store_true", "help": "write each report as one file"},
         "strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},

@@ -53,7 +53,9 @@ def merge_roster_edition(roster: KeyedTable, lines: DataFrame, quarantine_folder
     return roster.read().join(changes.select("entity_id", "old_headcount", "outcome"), "entity_id")
 
 
-def merge_alias_edits(crosswalk: KeyedTable, edits: DataFrame, entities: DataFrame, quarantine_folder: str) -> DataFrame:
+def merge_alias_edits(
+    crosswalk: KeyedTable, edits: DataFrame, entities: DataFrame, quarantine_folder: str
+) -> DataFrame:
     """Apply edits and publish the new crosswalk. Returns each alias's targets and ``outcome``.
 
     Invalid edits, and latest edits that contradict each other, are set aside for an analyst.

@@ -49,7 +49,10 @@ def run_spending_reports(
     """
     publication = Publication(spark, output, single_file)
     with tidied(spark):
-        steps = [lambda: _judge_exports(spark, ledger_path), lambda: _load_entities(spark, roster_path, ids_by_position)]
+        steps = [
+            lambda: _judge_exports(spark, ledger_path),
+            lambda: _load_entities(spark, roster_path, ids_by_position),
+        ]
         judged, entities = run_together(spark, lambda step: step(), steps)
         if strict:
             ingest.require_all_accepted(judged)

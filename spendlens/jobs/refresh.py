@@ -16,7 +16,8 @@ KEY = ["entity_id", "year"]
 
 def stored_yearly_report(spark: SparkSession, path: str) -> KeyedTable:
     """The report's table. It keeps payment counts to tell an emptied year from one that sums to 0."""
-    return KeyedTable(path, KEY, empty_table(spark, f"entity_id bigint, year int, payments bigint, total {MONEY_TOTAL}"))
+    schema = f"entity_id bigint, year int, payments bigint, total {MONEY_TOTAL}"
+    return KeyedTable(path, KEY, empty_table(spark, schema))
 
 
 def refresh_yearly_report(report: KeyedTable, ledger: KeyedTable, books: Books, rebuild: bool = False) -> None:

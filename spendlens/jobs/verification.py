@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
 from spendlens.jobs.publication import LAYOUTS, Publication
+from spendlens.operators.reports import ENTITY
 from spendlens.schemas import MONEY_TOTAL
 
 # For each report that breaks the summary down: the names of its row count and of its sum.
@@ -39,7 +40,7 @@ def reconcile_reports(publication: Publication) -> DataFrame:
     """Per entity, whether the yearly, monthly and category reports add up to the summary under one name."""
     stacked = reduce(
         DataFrame.unionByName,
-        (publication.read(name).select("entity_id", "entity", "total", F.lit(name).alias("report")) for name in RECONCILED),
+        (publication.read(name).select(*ENTITY, "total", F.lit(name).alias("report")) for name in RECONCILED),
     )
     report = F.col("report")
     sums = {name: F.sum(F.when(report == name, F.col("total"))) for name in RECONCILED}

@@ -39,7 +39,8 @@ def anomaly_scores(books: Books) -> DataFrame:
     contexts = {name: F.xxhash64(F.lit(name), context) for name, (context, _) in _aspects().items()}
     cells = {name: F.xxhash64(contexts[name], value) for name, (_, value) in _aspects().items()}
     observations = [
-        F.struct(F.lit(name).alias("aspect"), contexts[name].alias("context"), cells[name].alias("cell")) for name in cells
+        F.struct(F.lit(name).alias("aspect"), contexts[name].alias("context"), cell.alias("cell"))
+        for name, cell in cells.items()
     ]
     surprises = materialize(_surprises(payments.select(F.inline(F.array(*observations)))))
 

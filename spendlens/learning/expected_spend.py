@@ -30,14 +30,15 @@ def expected_spend(books: Books, folds: int = 5) -> DataFrame:
         .agg(ratio(F.sum("total"), F.count("*")).alias("yearly_spend"))
         .where(F.col("yearly_spend") > 0)
     )
-    logs = schools.withColumns({"log_size": F.log("headcount"), "label": F.log(F.col("yearly_spend") / F.col("headcount"))})
+    spend, headcount = F.col("yearly_spend"), F.col("headcount")
+    logs = schools.withColumns({"log_size": F.log(headcount), "label": F.log(spend / headcount)})
     hashed = FeatureHasher(inputCols=TRAITS, outputCol="traits", numFeatures=TRAIT_SLOTS).transform(logs)
     examples = VectorAssembler(inputCols=["log_size", "traits"], outputCol="features").transform(hashed)
 
     predicted = predict_out_of_fold(examples, "entity_id", _fit_and_predict, folds)
-    expected = F.exp(F.round("prediction", 8)) * F.col("headcount")
+    expected = F.exp(F.round("prediction", 8)) * headcount
     return predicted.select(
-        "entity_id", "yearly_spend", expected.alias("expected_spend"), (F.col("yearly_spend") / expected).alias("spend_index")
+        "entity_id", spend, expected.alias("expected_spend"), (spend / expected).alias("spend_index")
     )
 
 
@@ -47,4 +48,5 @@ def _fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
     if low == high:
         return held_out.withColumn("prediction", F.lit(low or 0.0))
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
-    return model.transform(held_out).withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+    within_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
+    return model.transform(held_out).withColumn("prediction", within_range)

@@ -14,7 +14,7 @@ from spendlens.plans.concurrency import run_together
 def predict_out_of_fold(
     rows: DataFrame, key: str, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], folds: int
 ) -> DataFrame:
-    """Split ``rows`` into folds by a hash of ``key`` and stack ``fit_and_predict(other folds, fold)`` for all of them."""
+    """Split ``rows`` into folds by a hash of ``key`` and stack ``fit_and_predict(other folds, fold)`` of each."""
     fold = F.pmod(F.xxhash64(key), F.lit(folds))
 
     def predict(number: int) -> DataFrame:

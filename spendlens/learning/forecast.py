@@ -81,7 +81,8 @@ def _histories(months: DataFrame) -> DataFrame:
     )
     mean_month = (F.col("last_year") + F.col("year_before")) / 12
     is_established = (F.col("first_age") >= 23) & (F.col("last_year") > 0) & (F.col("year_before") > 0)
-    return histories.withColumn("own_season", F.when(is_established, F.transform("two_years", lambda total: total / mean_month)))
+    own_season = F.transform("two_years", lambda total: total / mean_month)
+    return histories.withColumn("own_season", F.when(is_established, own_season))
 
 
 def _common_pattern(schools: DataFrame) -> tuple[np.ndarray, float, float]:

@@ -25,7 +25,9 @@ SAMPLED_PROFILES = 1000
 NEIGHBOURS = "entity_id bigint, peer_id bigint, similarity double"
 
 
-def nearest_profiles(normalized: DataFrame, peers: int = 5, block_size: int = 1024, orders: int | None = None) -> DataFrame:
+def nearest_profiles(
+    normalized: DataFrame, peers: int = 5, block_size: int = 1024, orders: int | None = None
+) -> DataFrame:
     """Each entity's approximately nearest ``peers`` by the cosine of their ratios, which is itself exact.
 
     More ``orders`` find more of the true nearest; by default their number grows with the logarithm of the roster.
@@ -90,7 +92,8 @@ def _best_in_blocks(members: DataFrame, peers: int) -> DataFrame:
         ids, wanted = block["entity_id"].to_numpy(), min(peers, len(block) - 1)
         axes, columns = np.unique(np.concatenate(block["axes"].to_numpy()), return_inverse=True)
         vectors = np.zeros((len(ids), len(axes)))
-        vectors[np.repeat(np.arange(len(ids)), block["axes"].map(len)), columns] = np.concatenate(block["weights"].to_numpy())
+        rows = np.repeat(np.arange(len(ids)), block["axes"].map(len))
+        vectors[rows, columns] = np.concatenate(block["weights"].to_numpy())
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -np.inf)
         best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]

@@ -38,10 +38,11 @@ def categorize(ledger: DataFrame, open_year: int = OPEN_YEAR) -> DataFrame:
 def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to ``rows`` the likeliest category in ``training``, null only if that is empty."""
     band = size_band(F.col("amount"))
+    grouped_input = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in INPUTS))
     counts = materialize(
         training.withColumn("band", band)
         .groupingSets([[name, "category"] for name in INPUTS], *INPUTS, "category")
-        .agg(F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in INPUTS)).alias("input"), F.count("*").alias("seen"))
+        .agg(grouped_input.alias("input"), F.count("*").alias("seen"))
     )
     sizes = counts.where(F.col("input") == "month_num").groupBy("category").agg(F.sum("seen").alias("seen"))
     classes = sizes.orderBy(F.desc("seen"), "category").take(MAX_CLASSES)
@@ -90,7 +91,10 @@ def _class_counts(counts: DataFrame, labels: Column) -> DataFrame:
         .groupBy("feature", "value", "category")
         .agg(F.sum("seen").cast("double").alias("seen"))
         .groupBy("feature", "value")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "seen"))).alias("seen_with"), F.sum("seen").alias("seen"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "seen"))).alias("seen_with"),
+            F.sum("seen").alias("seen"),
+        )
         .select("feature", "value", F.struct("seen", by_class.alias("by_class")).alias("evidence"))
     )
 

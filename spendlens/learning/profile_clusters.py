@@ -66,7 +66,10 @@ def _profiles(spent: DataFrame) -> DataFrame:
     return materialize(
         lookup(spent, slots, ["category"])
         .groupBy("entity_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", cents))).alias("cents"), F.sum(cents).alias("all_cents"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", cents))).alias("cents"),
+            F.sum(cents).alias("all_cents"),
+        )
         .select("entity_id", shares.alias("profile"))
     )
 

@@ -121,6 +121,6 @@ class Books:
         return by_entity.join(self.roster(), "entity_id")
 
     def trace(self, programs: DataFrame) -> DataFrame:
-        """Add to per-program rows the ``entity_id`` of their alias and the roster's ``entity``, each null if missing."""
+        """Add to per-program rows their alias's ``entity_id`` and the roster's ``entity``, each null if missing."""
         names = self.roster().select("entity_id", "entity")
         return programs.join(alias_targets(self.crosswalk).join(names, "entity_id", "left"), "program", "left")

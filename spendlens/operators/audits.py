@@ -120,6 +120,7 @@ def voucher_sample(books: Books, size: int = 5, seed: int = 0) -> DataFrame:
     """
     vouchers = materialize(tally(books.payments(), "entity_id", "voucher").drop("payments"))
     populations = vouchers.groupBy("entity_id").agg(F.count("*").alias("voucher_count"))
-    drawn = top_rows(vouchers, ["entity_id"], [F.xxhash64(F.lit(seed), "entity_id", "voucher"), "voucher"], size, "draw")
+    lot = F.xxhash64(F.lit(seed), "entity_id", "voucher")
+    drawn = top_rows(vouchers, ["entity_id"], [lot, "voucher"], size, "draw")
     weight = F.col("voucher_count") / F.least("voucher_count", F.lit(size))
     return drawn.drop("draw").join(populations, "entity_id").withColumn("weight", weight)

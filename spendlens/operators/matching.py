@@ -41,8 +41,8 @@ def reconcile_names(books: Books) -> DataFrame:
         )
     )
     reached = ledger_side.select("entity_id").dropna().distinct()
-    left_over = books.roster().join(reached, "entity_id", "left_anti")
-    return ledger_side.unionByName(left_over.select("entity_id", "entity", F.lit("roster_only").alias("status")), True)
+    roster_side = books.roster().select("entity_id", "entity", F.lit("roster_only").alias("status"))
+    return ledger_side.unionByName(roster_side.join(reached, "entity_id", "left_anti"), allowMissingColumns=True)
 
 
 def match_coverage(books: Books) -> DataFrame:
@@ -75,7 +75,8 @@ def audit_crosswalk(books: Books) -> DataFrame:
     aliases = books.crosswalk.select("alias", "entity_id", loose("alias"))
     named = books.ledger.where(books.scope.in_department() & F.col("program").isNotNull())
     programs = materialize(tally(named, F.col("program").alias("alias")))
-    near = roll_up(programs.join(aliases, "alias", "left_anti"), loose("alias")).toDF("loose", "near_rows", "near_total")
+    unmatched = programs.join(aliases, "alias", "left_anti")
+    near = roll_up(unmatched, loose("alias")).toDF("loose", "near_rows", "near_total")
     targets = (
         aliases.groupBy("entity_id")
         .agg((F.count("*") - 1).alias("siblings"))
@@ -110,7 +111,8 @@ def closest_entities(
     offered = materialize(top_rows(named, ["target_set"], ["entity_id"], choices, "_place").drop("_place"))
 
     matches = similar_sets(wanted.select("query_set"), offered.select("target_set"), threshold)
-    best = top_rows(matches.join(offered, "target_set"), ["query_set"], [F.desc("similarity"), "entity_id"], choices, "choice")
+    best_first = [F.desc("similarity"), "entity_id"]
+    best = top_rows(matches.join(offered, "target_set"), ["query_set"], best_first, choices, "choice")
     return lookup(wanted, materialize(best), ["query_set"]).select("program", "choice", "entity_id", "similarity")
 
 

@@ -54,7 +54,7 @@ def magnitude_histogram(ledger: DataFrame) -> DataFrame:
 
 
 def amount_counts(histogram: DataFrame) -> DataFrame:
-    """From a :func:`magnitude_histogram`, one row counting all ``entries``, the ``zero`` ones and the ``small`` ones below 1."""
+    """From a :func:`magnitude_histogram`, the number of all ``entries``, of ``zero`` and of ``small`` ones below 1."""
     return histogram.agg(
         or_zero(F.sum("payments")).alias("entries"),
         sum_if(F.col("amount_sign") == 0, "payments").alias("zero"),

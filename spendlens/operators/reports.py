@@ -61,5 +61,6 @@ def category_sets(books: Books) -> DataFrame:
 def truncated_per_head(books: Books) -> DataFrame:
     """Entities in name order with their whole-dollar total divided by headcount, truncated toward zero."""
     per_head = truncated_quotient(round_whole(F.col("total")), F.col("headcount")).alias("per_head")
-    listed = number_rows(books.spend().where(has_pupils()).select(*ENTITY, per_head), ["entity", "entity_id"], "sort_pos")
+    schools = books.spend().where(has_pupils()).select(*ENTITY, per_head)
+    listed = number_rows(schools, ["entity", "entity_id"], "sort_pos")
     return listed.select("entity_id", "sort_pos", "entity", "per_head")

@@ -62,7 +62,9 @@ def _scaled_factors(cells: DataFrame, factors: DataFrame) -> DataFrame:
     raise RuntimeError("The category factors did not converge")
 
 
-def _newton_factors(cells: DataFrame, categories: list[str | None], observed: np.ndarray, start: np.ndarray) -> DataFrame:
+def _newton_factors(
+    cells: DataFrame, categories: list[str | None], observed: np.ndarray, start: np.ndarray
+) -> DataFrame:
     """Damped Newton steps on the logarithms of the factors: a handful of passes even where scaling crawls."""
     spark = cells.sparkSession
     slots = spark.range(1).select(F.posexplode(F.lit(categories).cast("array<string>")).alias("slot", "category"))

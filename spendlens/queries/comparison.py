@@ -18,7 +18,8 @@ _REQUESTED = f"{_DISPLAY_NAME} IN (SELECT left_name FROM entity_pairs UNION SELE
 _LABELS = "'$' || format('{:,}', per_head) AS per_head_label, '$' || format('{:,}', per_year) AS per_year_label"
 _RESOLVED_PAIRS = f"""
 named AS (
-    SELECT {_DISPLAY_NAME} AS name, * FROM summary QUALIFY row_number() OVER (PARTITION BY name ORDER BY entity_id) = 1),
+    SELECT {_DISPLAY_NAME} AS name, * FROM summary
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY entity_id) = 1),
 resolved AS (
     SELECT pair_id, l.entity_id AS left_id, r.entity_id AS right_id
     FROM entity_pairs JOIN named l ON l.name = left_name JOIN named r ON r.name = right_name)"""
@@ -156,7 +157,8 @@ def compare_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put two schools' complete-year totals side by side for every comparison request."""
     yearly = materialize(reports.yearly_totals(Books.open(spark, data_dir)))
     pairs = read_table(spark, data_dir, "entity_pairs")
-    return present(compare.compare_series(compare.reported_entities(yearly), complete_years(yearly), pairs, "year", "total"))
+    paid = compare.reported_entities(yearly)
+    return present(compare.compare_series(paid, complete_years(yearly), pairs, "year", "total"))
 
 
 COMPARE_YEAR_SERIES_SQL = f"""
@@ -170,7 +172,8 @@ def compare_category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put two schools' normalized category spending side by side for every comparison request."""
     totals = materialize(reports.category_totals(Books.open(spark, data_dir)))
     pairs = read_table(spark, data_dir, "entity_pairs")
-    return compare.compare_series(compare.reported_entities(totals), ratios.normalize(totals), pairs, "category", "ratio")
+    paid = compare.reported_entities(totals)
+    return compare.compare_series(paid, ratios.normalize(totals), pairs, "category", "ratio")
 
 
 COMPARE_CATEGORY_PROFILES_SQL = f"""

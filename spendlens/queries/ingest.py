@@ -137,7 +137,8 @@ def preview_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREVIEW_ENTITIES_SQL = f"""
 WITH {ROSTER_LINES}
-SELECT (row_number() OVER (ORDER BY file_name, line_no))::INT AS sort_pos, * FROM loaded_roster QUALIFY sort_pos <= 10"""
+SELECT (row_number() OVER (ORDER BY file_name, line_no))::INT AS sort_pos, *
+FROM loaded_roster QUALIFY sort_pos <= 10"""
 
 
 def ledger_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

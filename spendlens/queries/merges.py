@@ -30,7 +30,8 @@ def merge_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = merges.stored_ledger(f"{folder}/ledger", read_table(spark, data_dir, "ledger"))
     ledger.replace(ledger.initial)
     merged = merges.merge_exports(ledger, read_table(spark, data_dir, "ledger_lines"), f"{folder}/quarantine")
-    return present(merged, *LINE_KEY, "year", "month_num", "vendor", "category", "dept_name", "program", "amount", "outcome")
+    shown = ["year", "month_num", "vendor", "category", "dept_name", "program", "amount", "outcome"]
+    return present(merged, *LINE_KEY, *shown)
 
 
 MERGE_LEDGER_EXPORTS_SQL = f"""

@@ -36,7 +36,8 @@ WITH shares AS (
            spend::DOUBLE / (sum(spend) OVER (PARTITION BY category, year))::DOUBLE AS part
     FROM ledger WHERE vendor IS NOT NULL AND amount > 0 GROUP BY category, year, vendor)
 SELECT category, year, sum(spend)::DOUBLE AS total, count(*) AS vendor_count,
-       first(vendor ORDER BY spend DESC, vendor) AS top_vendor, max(part) AS top_share, sum(part * part) AS concentration
+       first(vendor ORDER BY spend DESC, vendor) AS top_vendor, max(part) AS top_share,
+       sum(part * part) AS concentration
 FROM shares GROUP BY category, year"""
 
 

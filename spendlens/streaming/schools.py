@@ -65,7 +65,8 @@ class EntitySummary(SchoolJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         spend = self.books.with_ledger(batch).spend("year")
-        accumulate(self.report, spend.select("entity_id", "payments", "total", F.array("year").alias("years")), self._combine, tag)
+        partial = spend.select("entity_id", "payments", "total", F.array("year").alias("years"))
+        accumulate(self.report, partial, self._combine, tag)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("entity_id").agg(
@@ -143,12 +144,14 @@ class SpendAlerts(SchoolJob):
     def _judge(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
         """The alert row of each touched entity-year that could have one, with a null ``crossed_at`` if it has not."""
         total, limit = F.col("total"), F.col("limit")
-        touched = arrived.groupBy(*self.KEY).agg((F.max("headcount").cast("bigint") * self.limit_per_head).alias("limit"))
+        allowed = F.max("headcount").cast("bigint") * self.limit_per_head
+        touched = arrived.groupBy(*self.KEY).agg(allowed.alias("limit"))
         # No running total exceeds the sum of the gains, which spares most entity-years the sort.
         gains = history.groupBy(*self.KEY).agg(sum_if(total > 0, "total").alias("gains"))
         at_risk = materialize(touched.join(gains, list(self.KEY)).where(F.col("gains") > limit))
 
-        totals = lookup(history, at_risk, self.KEY).groupBy(*self.KEY, "limit", "loaded_at").agg(F.sum(total).alias("total"))
+        moments = lookup(history, at_risk, self.KEY).groupBy(*self.KEY, "limit", "loaded_at")
+        totals = moments.agg(F.sum(total).alias("total"))
         running = F.col("before") + total
         return (
             sum_before(totals, self.KEY, ["loaded_at"], total, "before", probe=history)

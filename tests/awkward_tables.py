@@ -117,7 +117,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     crosswalk = [(f"Unit {entity_id}", entity_id) for entity_id in ids[:-3]]
     crosswalk += [("Unit, Annex", ids[0]), ("Unit Officer", ids[1]), ("Spaced ", ids[2]), ("Gone", 999), ("", ids[3])]
     programs = [alias for alias, _ in crosswalk]
-    programs += [None, "Spaced", "UNIT  4", "chief officer", "HQ", "Pine", "Oak High School", "Oaks", "Bracket Dy", "x" * 200]
+    programs += [None, "Spaced", "UNIT  4", "chief officer", "HQ", "Pine", "Oak High School"]
+    programs += ["Oaks", "Bracket Dy", "x" * 200]
     shown = [None, "", "nobody", "Oak High School", "oak high", "A B/C Elementary School", *NAMES[6:]]
     return {
         "entities": entities,
@@ -142,7 +143,8 @@ def _entities(draw: random.Random) -> list[dict]:
             "entity_type": draw.choice([None, "", "Primary", "Secondary"]),
             "band": draw.choice([None, "K-5", "9-12"]),
         }
-        rows.append(building(number * 3 - 5, name, draw.choice([None, 0, -4, 1, 2, 2, 3, 4, 4, 7, 8, 500]), **attributes))
+        headcount = draw.choice([None, 0, -4, 1, 2, 2, 3, 4, 4, 7, 8, 500])
+        rows.append(building(number * 3 - 5, name, headcount, **attributes))
     return rows
 
 
@@ -150,7 +152,8 @@ def _ledger(draw: random.Random, programs: list[str | None]) -> list[dict]:
     rows = []
     for number in range(3000):
         is_hot = number % 3 == 0
-        day = date(2015, 12, 28) + timedelta(draw.choice([0, 0, 1, 7, 8, 180, 181]) if is_hot else draw.randint(-900, 450))
+        days = draw.choice([0, 0, 1, 7, 8, 180, 181]) if is_hot else draw.randint(-900, 450)
+        day = date(2015, 12, 28) + timedelta(days)
         flawed = draw.choice([None, "", "2015-02-30", "3/5/2015", "2015-3-5", "2015-03-05 ", "0000-00-00"])
         fields = {
             "voucher": f"{draw.randint(0, 12 if is_hot else 400):03d}",
@@ -198,7 +201,8 @@ def _roster_lines(draw: random.Random, ids: list[int]) -> list[tuple]:
         }
         entity_id = draw.choice([*ids, 5000, "x", "", "9" * 20])
         name = draw.choice(["Oak High* ", '"Elm, The"', '5" School', "Ash Middle"])
-        lines.append(roster_line(entity_id, name, draw.choice([0, 3, 8, '"1,050"', ""]), draw.choice([31, 34]), **others))
+        headcount = draw.choice([0, 3, 8, '"1,050"', ""])
+        lines.append(roster_line(entity_id, name, headcount, draw.choice([31, 34]), **others))
     draw.shuffle(lines)
     files = {"r10.csv": lines[:6], "r2.csv": lines[6:]}
     return [(name, *line) for name, body in files.items() for line in enumerate([roster_line(1, "Header"), *body], 1)]

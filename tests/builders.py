@@ -72,7 +72,8 @@ def books(spark: SparkSession, payments: list[dict], buildings: list[dict], alia
     """Books in which, unless ``aliases`` says otherwise, every building's name is its alias."""
     if aliases is None:
         aliases = [(row["entity"], row["entity_id"]) for row in buildings]
-    return Books(table(spark, "ledger", payments), table(spark, "crosswalk", aliases), table(spark, "entities", buildings))
+    ledger, entities = table(spark, "ledger", payments), table(spark, "entities", buildings)
+    return Books(ledger, table(spark, "crosswalk", aliases), entities)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

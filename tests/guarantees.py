@@ -36,9 +36,9 @@ class Result:
 
 def size_adjusted_ratios(result: Result) -> None:
     result.assert_columns_equal("SELECT entity_id, category, total::DOUBLE AS total FROM categories WHERE total > 0")
-    result.assert_none("FROM result WHERE NOT coalesce(expected > 0 AND abs(ratio * expected / total - 1) < 1e-12, false)")
+    result.assert_none("FROM result WHERE (expected > 0 AND abs(ratio * expected / total - 1) < 1e-12) IS NOT TRUE")
     for margin in ("entity_id", "category"):
-        result.assert_none(f"SELECT {margin} FROM result GROUP BY ALL HAVING abs(sum(expected) / sum(total) - 1) > 1e-9")
+        result.assert_none(f"SELECT 1 FROM result GROUP BY {margin} HAVING abs(sum(expected) / sum(total) - 1) > 1e-9")
     result.assert_none(
         """SELECT x.category, y.category FROM result x JOIN result y USING (entity_id)
            GROUP BY ALL HAVING max(x.expected / y.expected) / min(x.expected / y.expected) > 1 + 1e-9"""
@@ -82,7 +82,8 @@ def approx_distinct_vendors(result: Result) -> None:
         FROM ledger WHERE vendor IS NOT NULL GROUP BY ROLLUP (dept_name, year) HAVING count(*) > 0)"""
     result.assert_columns_equal(f"SELECT * EXCLUDE vendors FROM {exact}")
     result.assert_none(
-        f"""FROM result r JOIN {exact} e ON (r.grain, r.dept_name, r.year) IS NOT DISTINCT FROM (e.grain, e.dept_name, e.year)
+        f"""FROM result r
+            JOIN {exact} e ON (r.grain, r.dept_name, r.year) IS NOT DISTINCT FROM (e.grain, e.dept_name, e.year)
             WHERE abs(vendor_estimate - vendors) > greatest(2, 0.05 * vendors)"""
     )
 
@@ -98,7 +99,8 @@ def approx_frequent_vendors(result: Result) -> None:
 
 
 def similar_entities(result: Result) -> None:
-    profiles = _matrix(result.frame("SELECT entity_id, hash(category) AS axis, ratio AS value FROM normalized WHERE ratio <> 0"))
+    cells = result.frame("SELECT entity_id, hash(category) AS axis, ratio AS value FROM normalized WHERE ratio <> 0")
+    profiles = _matrix(cells)
     wanted = min(5, max(len(profiles) - 1, 0))
     found = result.frame("FROM result ORDER BY entity_id, similarity DESC, peer_id")
     assert found["entity_id"].tolist() == profiles.index.repeat(wanted).tolist()
@@ -169,7 +171,7 @@ def cluster_spending_profiles(result: Result) -> None:
                FROM categories WHERE total > 0 AND category IS NOT NULL"""
         )
     )
-    rows = result.frame("SELECT result.*, hash(entity_type) AS kind FROM result JOIN entities USING (entity_id) ORDER BY 1")
+    rows = result.frame("SELECT *, hash(entity_type) AS kind FROM result JOIN entities USING (entity_id) ORDER BY 1")
     assert rows["entity_id"].tolist() == profiles.index.tolist()
     if rows.empty:
         return
@@ -219,7 +221,8 @@ def payment_anomaly_scores(result: Result) -> None:
             FROM (SELECT *, {", ".join(bits)} FROM paid)"""
     )
     parts = " + ".join(f"{name}_surprise" for name in aspects)
-    result.assert_none(f"FROM result WHERE abs({parts} - anomaly_score) > 1e-9 OR (main_reason IS NULL) <> ({parts} = 0)")
+    result.assert_none(f"FROM result WHERE abs({parts} - anomaly_score) > 1e-9")
+    result.assert_none("FROM result WHERE (main_reason IS NULL) <> (anomaly_score = 0)")
 
 
 def infer_successor_schools(result: Result) -> None:

@@ -33,7 +33,11 @@ def six_schools(spark):
 def test_command_line_turns_raw_files_into_verified_reports(spark, tmp_path, capsys):
     files = {
         "ledger/a.csv": [LEDGER_HEADER, export_line("$12.50", vendor="Acme, Inc.", dept_name="Schools"), "cut,short"],
-        "ledger/b.csv": [LEDGER_HEADER, *(export_line("1", dept_name="Schools", program=p) for p in ("Oak", "Oak Admin"))],
+        "ledger/b.csv": [
+            LEDGER_HEADER,
+            export_line("1", dept_name="Schools"),
+            export_line("1", dept_name="Schools", program="Oak Admin"),
+        ],
         "roster/r.csv": [roster_line(9, "Header"), roster_line(1, "Old name"), roster_line(1, "Oak High*", 0)],
         "aliases.csv": ["alias,entity_id", "Oak,1", "Oak Admin,1"],
     }
@@ -45,12 +49,13 @@ def test_command_line_turns_raw_files_into_verified_reports(spark, tmp_path, cap
     cli.main(["reports", *arguments, "--department", "Schools", "--block", "Admin", "--single-file"])
 
     locations = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    contents = {name: "".join(part.read_text() for part in Path(path).glob("part-*")) for name, path in locations.items()}
+    contents = {name: next(Path(path).glob("part-*")).read_text() for name, path in locations.items()}
     assert list(contents) == list(LAYOUTS)
     assert contents["years"] == "entity_id,entity,year,total\n1,Oak High School,2015,13.50\n"
     figures = {"headcount": 0, "total": 13.5, "per_head": None, "per_payment": 7, "per_year": 14}
     assert json.loads(contents["avg"]) == {"entity_id": 1, "entity": "Oak High School", **figures}
-    assert rows_of(stored(spark, tmp_path / "out/quarantine"), "file_name", "line_no", "reason") == [("a.csv", 3, "short")]
+    quarantined = stored(spark, tmp_path / "out/quarantine")
+    assert rows_of(quarantined, "file_name", "line_no", "reason") == [("a.csv", 3, "short")]
     cli.main(["verify", "--reports", str(tmp_path / "out")])
     assert "agree" in capsys.readouterr().out
 
@@ -99,7 +104,8 @@ def test_reconciling_flags_changed_renamed_and_missing_entities(spark, six_schoo
     }
     publication.write("years", publication.read("years").withColumns(changes))
     reconciled = rows_of(verification.reconcile_reports(publication), "entity_id", "year_rows", "agrees")
-    assert reconciled == [(0, 1, False), (1, 1, False), (2, 1, False), (3, 0, False), (4, 1, True), (5, 1, True), (99, 1, False)]
+    disagreeing = [(0, 1, False), (1, 1, False), (2, 1, False), (3, 0, False), (99, 1, False)]
+    assert reconciled == sorted([*disagreeing, (4, 1, True), (5, 1, True)])
     with pytest.raises(SystemExit, match="5 entities"):
         cli.main(["verify", "--reports", str(tmp_path)])
 
@@ -141,7 +147,8 @@ def test_refreshing_the_yearly_report_equals_a_rebuild_after_stops_and_repeats(s
     refresh.refresh_yearly_report(report, ledger, school)
 
     # No refresh follows the first merge, as if the job had stopped there.
-    merges.merge_exports(ledger, text_lines(spark, a=[export_line("5", voucher="moved", program="Elm")]), tmp_path / "q")
+    earlier = text_lines(spark, a=[export_line("5", voucher="moved", program="Elm")])
+    merges.merge_exports(ledger, earlier, tmp_path / "q")
     later = text_lines(spark, b=[export_line("0", voucher="zeroed"), export_line(voucher="left", dept_name="Parks")])
     for _ in range(2):
         merges.merge_exports(ledger, later, tmp_path / "q")
@@ -152,8 +159,10 @@ def test_refreshing_the_yearly_report_equals_a_rebuild_after_stops_and_repeats(s
 
 
 def test_merging_a_roster_edition_twice_changes_nothing(spark, tmp_path):
-    roster = merges.stored_roster(tmp_path / "roster", table(spark, "entities", [building(n, "Oak") for n in (1, 2, 3)]))
-    lines = text_lines(spark, r=[roster_line(1, "Oak"), roster_line(2, "Oak", ""), roster_line(4, "Elm"), roster_line("?", "Ash")])
+    entities = table(spark, "entities", [building(number, "Oak") for number in (1, 2, 3)])
+    roster = merges.stored_roster(tmp_path / "roster", entities)
+    edition = [roster_line(1, "Oak"), roster_line(2, "Oak", ""), roster_line(4, "Elm"), roster_line("?", "Ash")]
+    lines = text_lines(spark, r=edition)
     first = merges.merge_roster_edition(roster, lines, tmp_path / "quarantine")
     outcomes = [(1, 10, "unchanged"), (2, None, "updated"), (3, 10, "absent"), (4, 10, "inserted")]
     assert rows_of(first, "entity_id", "headcount", "outcome") == outcomes

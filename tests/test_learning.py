@@ -38,7 +38,11 @@ def with_amounts_tripled(original: Books, condition) -> Books:
     return original.with_ledger(original.ledger.withColumn("amount", amount))
 
 
-@pytest.mark.parametrize("job", [voucher_sample, lambda rows: cluster_profiles(category_totals(rows))], ids=["sample", "clusters"])
+def cluster_schools(schools: Books):
+    return cluster_profiles(category_totals(schools))
+
+
+@pytest.mark.parametrize("job", [voucher_sample, cluster_schools])
 def test_random_choices_do_not_depend_on_row_order(district, job):
     assert rows_of(job(district)) == rows_of(job(district.with_ledger(district.ledger.repartition(7, "vendor"))))
 
@@ -79,7 +83,7 @@ def test_categories_follow_the_vendor_or_its_trade_but_never_the_account(spark):
     vendors = ["HILL DAIRY INC", "Vale Dairy LLC", None]
     current = [payment(vendor=vendor, year=2017, category="Unseen", account=2) for vendor in vendors]
     predicted = categorize(table(spark, "ledger", history + current))
-    assert rows_of(predicted, "vendor", "predicted_category") == [(None, "Books"), (vendors[0], "Milk"), (vendors[1], "Milk")]
+    assert dict(rows_of(predicted, "vendor", "predicted_category")) == dict(zip(vendors, ["Milk", "Milk", "Books"]))
     assert rows_of(categorize(table(spark, "ledger", current)), "predicted_category") == [(None,)] * 3
 
 
@@ -97,7 +101,8 @@ def test_neighbours_are_found_across_many_blocks_and_among_copies(spark):
     vectors = draw.lognormal(size=(3000, 12)) * (draw.random((3000, 12)) < 0.8) + np.eye(12)[0]
     vectors[:1000] = vectors[0]
     profiles = pd.DataFrame(vectors, columns=[f"c{number}" for number in range(12)]).rename_axis("entity_id")
-    normalized = spark.createDataFrame(profiles.reset_index().melt("entity_id", var_name="category", value_name="ratio"))
+    cells = profiles.reset_index().melt("entity_id", var_name="category", value_name="ratio")
+    normalized = spark.createDataFrame(cells)
     found = nearest_profiles(normalized, block_size=200).toPandas()
     assert len(found) == 5 * len(profiles)
     assert recall(profiles, found[found["entity_id"] >= 1000], 5) >= 0.85
@@ -120,7 +125,8 @@ def test_the_planted_oddities_score_highest(spark):
 def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
     def spending(program, years, vendors):
         months = [{"year": year, "month_num": month} for year in years for month in range(1, 13)]
-        return [payment(program=program, vendor=vendor, **month) for month in months for vendor in [*vendors, "Everyone"]]
+        vendors = [*vendors, "Everyone"]
+        return [payment(program=program, vendor=vendor, **month) for month in months for vendor in vendors]
 
     local, occasional = ["Baker", "Plumber", "Tutor", "Printer"], [f"Shop {number}" for number in range(20)]
     payments = spending("Closed", [2012, 2013], [*local, "Coach"]) + spending("Vanished", [2012], ["Own"])
@@ -150,7 +156,7 @@ def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
 
 def test_sketches_hold_their_bounds_when_vendors_far_outnumber_their_slots(spark):
     vendor = F.expr("case when id % 3 = 0 then 'hot' when id % 200 = 1 or id % 300 = 2 then 'warm' else string(id) end")
-    ledger = spark.range(300_000).select(vendor.alias("vendor"), F.lit("Parks").alias("dept_name"), F.lit(2015).alias("year"))
+    ledger = spark.range(300_000).select(vendor, F.lit("Parks"), F.lit(2015)).toDF("vendor", "dept_name", "year")
     exact = dict(ledger.groupBy("vendor").count().where("count > 1").collect())
     assert dict(rows_of(frequent_vendors(ledger), "vendor", "row_estimate")) == pytest.approx(exact, abs=300)
 

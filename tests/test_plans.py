@@ -130,7 +130,7 @@ def test_similarity_join_finds_every_pair(spark, threshold):
         for target in targets
         if query and Fraction(len({*query} & {*target}), len({*query, *target})) >= threshold
     }
-    left, right = (spark.createDataFrame([(list(s),) for s in side], "members array<int>") for side in (queries, targets))
+    left, right = (spark.createDataFrame(map(list, side), "array<int>") for side in (queries, targets))
     found = [(tuple(row.query_set), tuple(row.target_set)) for row in similar_sets(left, right, threshold).collect()]
     assert sorted(found) == sorted(expected)
 

@@ -77,7 +77,8 @@ def test_normalizing_drops_rare_zero_and_outlying_categories_whole(spark):
 
 
 def test_trimming_repeats_until_no_outlier_is_left(spark):
-    trimmed = ratios.trimmed_ratios(category_totals(spark, steep=[10**6, 10**4, 100] + [1] * 30 + [0, -5], rare=[1] * 5))
+    totals = category_totals(spark, steep=[10**6, 10**4, 100] + [1] * 30 + [0, -5], rare=[1] * 5)
+    trimmed = ratios.trimmed_ratios(totals)
     assert set(rows_of(trimmed, "ratio", "excluded_round")) == {(1e6, 1), (1e4, 2), (100.0, 3), (1.0, None)}
     assert trimmed.count() == 33
 

@@ -20,7 +20,7 @@ from tests.builders import rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 SCHEMA = "id int, text string, money decimal(38,2), last string"
-TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\rb", "a\r\nb", "a\\", "#x", "a\x00b", "[é😀", "null"]
+TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\rb", "a\r\nb", "a\\", "#x", "a\0b", "[é😀", "null"]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,11 @@ def test_json_forms_may_share_a_folder(spark, tmp_path):
 def test_lines_are_numbered_per_file_even_when_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    files = {"big a+b%.csv": [f"line {n}" * (n % 3) for n in range(300)], "dos.csv": ["h", "", "x"], "z.csv.gz": ["h", "y"]}
+    files = {
+        "big a+b%.csv": [f"line {number}" * (number % 3) for number in range(300)],
+        "dos.csv": ["h", "", "x"],
+        "z.csv.gz": ["h", "y"],
+    }
     for name, lines in files.items():
         content = "".join(line + ("\r\n" if name == "dos.csv" else "\n") for line in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
@@ -130,5 +134,5 @@ def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(tmp_path, ["id"], spark.range(0))
     table.replace(spark.range(2))
     with pytest.raises(SPARK_ERRORS):
-        table.upsert(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(F.col("id")).alias("id")))
+        table.upsert(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
     assert rows_of(table.read()) == [(0,), (1,)]
