@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,13 @@ def stored_crosswalk(path: str, initial: DataFrame) -> KeyedTable:
     return KeyedTable(path, ["alias"], initial.select("alias", "entity_id"))
 
 
-def merge_exports(ledger: KeyedTable, lines: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Upsert export lines, the last in file order winning per key. Only those rows are written, as loaded now.
+def merge_exports(
+    ledger: KeyedTable, lines: DataFrame, quarantine_folder: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Upsert export lines, the last in file order winning per key. Only those rows are written.
 
-    Returns the stored rows, each with the ``outcome`` of this merge: kept, replaced or inserted.
+    Exports carry no delivery time, so their rows get ``loaded_at``, if given. Returns the stored rows,
+    each with the ``outcome`` of this merge: kept, replaced or inserted.
     """
     before = ledger.version()
     reason = F.coalesce("reason", F.when(F.col("voucher").isNull(), "no_voucher"))
@@ -40,7 +45,7 @@ def merge_exports(ledger: KeyedTable, lines: DataFrame, quarantine_folder: str)
         judged = ingest.parsed_once(ingest.judge_ledger_lines(lines).withColumn("reason", reason))
         quarantine(ingest.rejected(judged), quarantine_folder)
         winners = latest_rows(ingest.accepted(judged), LINE_KEY, LINE_POSITION)
-        ledger.upsert(winners.withColumn("loaded_at", F.localtimestamp()))
+        ledger.upsert(winners.withColumn("loaded_at", F.lit(loaded_at.isoformat() if loaded_at else None)))
     return ledger.read_with_outcomes(since=before)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import size_band
+from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
@@ -16,16 +17,13 @@ from spendlens.schemas import LINE_KEY
 
 SHOWN = ["entity_id", *LINE_KEY, "year", "month_num", "vendor", "category", "amount"]
 
-
-def _aspects() -> dict[str, tuple[Column, Column]]:
-    """For each aspect, the context that a payment is judged in and the value that is judged."""
-    category = F.col("category")
-    return {
-        "vendor": (F.col("vendor"), category),
-        "category": (F.col("entity_id"), category),
-        "timing": (category, F.col("month_num")),
-        "amount": (category, size_band(F.col("amount"))),
-    }
+# For each aspect, the context that a payment is judged in and the value that is judged.
+ASPECTS = {
+    "vendor": ("vendor", "category"),
+    "category": ("entity_id", "category"),
+    "timing": ("category", "month_num"),
+    "amount": ("category", "size_band"),
+}
 
 
 def anomaly_scores(books: Books) -> DataFrame:
@@ -35,20 +33,14 @@ def anomaly_scores(books: Books) -> DataFrame:
     month and the amount's size are for the category. A surprise is the value's information in bits
     beyond the average in its context, so 0 is ordinary and each further bit is twice as rare.
     """
-    payments = books.payments().select(*SHOWN)
-    contexts = {name: F.xxhash64(F.lit(name), context) for name, (context, _) in _aspects().items()}
-    cells = {name: F.xxhash64(contexts[name], value) for name, (_, value) in _aspects().items()}
-    observations = [
-        F.struct(F.lit(name).alias("aspect"), contexts[name].alias("context"), cell.alias("cell"))
-        for name, cell in cells.items()
-    ]
-    surprises = materialize(_surprises(payments.select(F.inline(F.array(*observations)))))
+    payments = books.payments().select(*SHOWN, size_band(F.col("amount")).alias("size_band"))
+    surprises = materialize(_surprises(materialize(_count_cells(payments))))
 
     scored = payments
-    for name, cell in cells.items():
+    for name in ASPECTS:
         table = surprises.where(F.col("aspect") == name).select("cell", F.col("surprise").alias(f"{name}_surprise"))
-        scored = lookup(scored.withColumn("cell", cell), table, ["cell"], "left")
-    parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in cells}
+        scored = lookup(scored.withColumn("cell", _cell(name)), table, ["cell"], "left")
+    parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in ASPECTS}
     score = F.round(reduce(operator.add, parts.values()), 6)
     largest = F.greatest(*(F.struct(part.alias("bits"), F.lit(name).alias("aspect")) for name, part in parts.items()))
     return scored.select(
@@ -59,10 +51,33 @@ def anomaly_scores(books: Books) -> DataFrame:
     )
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
-    """The cells that are rarer than is usual in their context, and by how many bits."""
-    counts = materialize(observations.groupBy("aspect", "context", "cell").count())
-    seen = F.col("count")
-    usual = counts.groupBy("context").agg((F.sum(seen * F.log2(seen)) / F.sum(seen)).alias("usual_bits"))
+def _cell(aspect: str) -> Column:
+    """A compact key for a payment's context and value in one aspect."""
+    context, value = ASPECTS[aspect]
+    return F.xxhash64(F.isnull(context), context, value)
+
+
+def _count_cells(payments: DataFrame) -> DataFrame:
+    """The payments per cell of all aspects, from one scan. Spellings of one vendor share a ``context``."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("aspect"),
+            _cell(name).alias("cell"),
+            F.col(context).cast("string").alias("context"),
+            F.xxhash64(value).alias("value"),
+        )
+        for name, (context, value) in ASPECTS.items()
+    ]
+    pooled = F.when(F.col("aspect") == "vendor", signature(F.col("context"))).otherwise(F.col("context"))
+    counts = payments.select(F.inline(F.array(*cells))).groupBy("aspect", "cell", "context", "value").count()
+    return counts.withColumn("context", F.xxhash64("aspect", pooled))
+
+
+def _surprises(counts: DataFrame) -> DataFrame:
+    """The cells whose value is rarer than is usual in their context, and by how many bits."""
+    seen = F.col("seen")
+    values = counts.groupBy("context", "value").agg(F.sum("count").alias("seen"))
+    usual = values.groupBy("context").agg((F.sum(seen * F.log2(seen)) / F.sum(seen)).alias("usual_bits"))
     surprise = F.round(F.col("usual_bits") - F.log2(seen), 6)
-    return lookup(counts, usual, ["context"]).where(surprise > 0).select("aspect", "cell", surprise.alias("surprise"))
+    rare = lookup(values, usual, ["context"]).where(surprise > 0).select("context", "value", surprise.alias("surprise"))
+    return counts.join(rare, ["context", "value"]).select("aspect", "cell", "surprise")
