@@ -76,16 +76,16 @@ def fold_accents(text: Column) -> Column:
 
 def signature(text: Column) -> Column:
     """Only the ASCII letters and digits, lower-cased, so that case and punctuation stop mattering."""
-    return lower_ascii(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return lower_ascii(F.regexp_replace(text, r"\P{Alnum}+", ""))
 
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters and digits, lower-cased, in order."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit("[a-z0-9]+"), 0)
+    return F.regexp_extract_all(lower_ascii(text), F.lit(r"\p{Alnum}+"), 0)
 
 
 def trigrams(name: Column) -> Column:
     """The sorted set of three-character pieces of a name's non-generic words, each as a base-36 number."""
     telling = F.array_join(F.array_except(words(name), F.lit(list(GENERIC_WORDS))), " ")
-    pieces = F.regexp_extract_all(telling, F.lit("(?=([a-z0-9]{3}))"), 1)
+    pieces = F.regexp_extract_all(telling, F.lit(r"(?=(\p{Alnum}{3}))"), 1)
     return F.sort_array(F.array_distinct(F.transform(pieces, lambda piece: F.conv(piece, 36, 10).cast("int"))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import size_band
 from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books
-from spendlens.plans.joins import lookup
+from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.scratch import materialize
 from spendlens.schemas import LINE_KEY
 
@@ -33,13 +33,14 @@ def anomaly_scores(books: Books) -> DataFrame:
     month and the amount's size are for the category. A surprise is the value's information in bits
     beyond the average in its context, so 0 is ordinary and each further bit is twice as rare.
     """
-    payments = books.payments().select(*SHOWN, size_band(F.col("amount")).alias("size_band"))
+    payments = materialize(books.payments().select(*SHOWN, size_band(F.col("amount")).alias("size_band")))
     surprises = materialize(_surprises(materialize(_count_cells(payments))))
 
-    scored = payments
-    for name in ASPECTS:
-        table = surprises.where(F.col("aspect") == name).select("cell", F.col("surprise").alias(f"{name}_surprise"))
-        scored = lookup(scored.withColumn("cell", _cell(name)), table, ["cell"], "left")
+    def table_of(aspect: str) -> DataFrame:
+        return surprises.where(F.col("aspect") == aspect).drop("aspect").toDF(f"{aspect}_cell", f"{aspect}_surprise")
+
+    keyed = payments.withColumns({f"{name}_cell": _cell(name) for name in ASPECTS})
+    scored = lookup_each(keyed, {f"{name}_cell": table_of(name) for name in ASPECTS}, "left")
     parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in ASPECTS}
     score = F.round(reduce(operator.add, parts.values()), 6)
     largest = F.greatest(*(F.struct(part.alias("bits"), F.lit(name).alias("aspect")) for name, part in parts.items()))

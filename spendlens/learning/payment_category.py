@@ -7,14 +7,15 @@ of counts that is joined to the rows, not an object on one machine.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import or_zero, size_band
+from spendlens.functions.money import size_band
 from spendlens.functions.names import signature, words
 from spendlens.operators.trends import OPEN_YEAR
-from spendlens.plans.joins import lookup
-from spendlens.plans.projection import with_columns_once
+from spendlens.plans.joins import lookup_each
 from spendlens.plans.scratch import materialize
 
 INPUTS = ["vendor", "program", "dept_name", "month_num", "band"]
@@ -48,21 +49,19 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     classes = sizes.orderBy(F.desc("seen"), "category").take(MAX_CLASSES)
     if not classes:
         return rows.withColumn("predicted_category", F.lit(None).cast("string"))
-    labels, examples = F.lit([row.category for row in classes]), sum(row.seen for row in classes)
-    priors = F.lit([row.seen / examples for row in classes])
+    labels = F.lit([row.category for row in classes])
 
     model = materialize(_class_counts(counts, labels))
     values = {f"{feature}_value": value for feature, (_, value) in _features().items()}
     # The rows to predict cluster in the newest files, so they are dealt out before the costly part.
     dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    joined = with_columns_once(dealt.withColumn("band", band), values)
-    for feature in BACK_OFF_ROWS:
-        table = model.where(F.col("feature") == feature).select("value", "evidence").toDF(f"{feature}_value", feature)
-        joined = lookup(joined, table, [f"{feature}_value"], "left")
-
-    scored = with_columns_once(joined, {"scores": F.transform(priors, _score)})
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.select(*rows.columns, F.element_at(labels, best).alias("predicted_category"))
+    tables = {
+        f"{feature}_value": model.where(F.col("feature") == feature).drop("feature").toDF(f"{feature}_value", feature)
+        for feature in BACK_OFF_ROWS
+    }
+    joined = lookup_each(materialize(dealt.withColumn("band", band).withColumns(values)), tables, "left")
+    likeliest = _likeliest_class(np.array([row.seen for row in classes]))
+    return joined.select(*rows.columns, labels[likeliest].alias("predicted_category"))
 
 
 def _features() -> dict[str, tuple[str, Column]]:
@@ -80,31 +79,36 @@ def _features() -> dict[str, tuple[str, Column]]:
 
 
 def _class_counts(counts: DataFrame, labels: Column) -> DataFrame:
-    """Per feature and value, its ``evidence``: how often it was ``seen``, in all and ``by_class``."""
+    """Per feature and value, its ``evidence``: the classes it occurred with, by ``slot``, and how often."""
     derived = [
         F.when(F.col("input") == source, F.struct(F.lit(name).alias("feature"), value.alias("value")))
         for name, (source, value) in _features().items()
     ]
-    by_class = F.transform(labels, lambda label: or_zero(F.try_element_at("seen_with", label)))
+    slot = (F.array_position(labels, F.col("category")) - 1).alias("slot")
     return (
-        counts.select(F.inline(F.array_compact(F.array(*derived))), "category", "seen")
-        .groupBy("feature", "value", "category")
-        .agg(F.sum("seen").cast("double").alias("seen"))
+        counts.select(F.inline(F.array_compact(F.array(*derived))), slot, "seen")
+        .where(F.col("slot") >= 0)
+        .groupBy("feature", "value", "slot")
+        .agg(F.sum("seen").alias("seen"))
         .groupBy("feature", "value")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "seen"))).alias("seen_with"),
-            F.sum("seen").alias("seen"),
-        )
-        .select("feature", "value", F.struct("seen", by_class.alias("by_class")).alias("evidence"))
+        .agg(F.collect_list(F.struct("slot", "seen")).alias("evidence"))
     )
 
 
-def _score(prior: Column, index: Column) -> Column:
-    """The unnormalised probability of the class at ``index``."""
+def _likeliest_class(class_sizes: np.ndarray) -> Column:
+    """The slot of the best class, from a row's evidence columns, which are null for unseen values."""
+    prior = class_sizes / class_sizes.sum()
+
+    @F.arrow_udf("int")
+    def likeliest(evidence: pa.Array) -> pa.Array:
+        def given(feature: str, fallback: np.ndarray) -> np.ndarray:
+            lists, weight = evidence.field(feature), BACK_OFF_ROWS[feature]
+            seen, entries = np.zeros((len(lists), len(prior))), lists.flatten()
+            seen[lists.value_parent_indices(), entries.field("slot")] = entries.field("seen")
+            return (seen + weight * fallback) / (seen.sum(axis=1, keepdims=True) + weight)
 
-    def given(feature: str, fallback: Column) -> Column:
-        evidence, weight = F.col(feature), BACK_OFF_ROWS[feature]
-        return (or_zero(evidence["by_class"][index]) + fallback * weight) / (or_zero(evidence["seen"]) + weight)
+        by_vendor, by_program = given("payee", given("trade", prior)), given("unit", given("department", prior))
+        scores = by_vendor * by_program * given("month", prior) * given("size", prior) / prior**3
+        return pa.array(scores.argmax(axis=1), pa.int32())
 
-    by_vendor, by_program = given("payee", given("trade", prior)), given("unit", given("department", prior))
-    return by_vendor * by_program * given("month", prior) * given("size", prior) / (prior * prior * prior)
+    return likeliest(F.struct(*BACK_OFF_ROWS))

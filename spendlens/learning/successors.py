@@ -118,7 +118,7 @@ def _takeovers(orphaned: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum(weight).alias("all_weight"),
         F.greatest(F.sum(weight) * MIN_SHARE, F.lit(MIN_WEIGHT)).alias("needed"),
     )
-    weighted = lookup(weighted, needs, ["program"])
+    weighted = materialize(lookup(weighted, needs, ["program"]))
     in_handover = (F.col("since") - F.col("last_month")).between(*HANDOVER_MONTHS)
     market_shares = customers.groupBy("entity_id").agg((F.count("*") / max(customers.count(), 1)).alias("market_share"))
     candidates = (

@@ -86,14 +86,13 @@ def duplicate_payments(ledger: DataFrame, max_days: int = 7) -> DataFrame:
 
 def size_outliers(books: Books, max_multiple: int = 20) -> DataFrame:
     """School payments above ``max_multiple`` times the exact lower median of their category's positive amounts."""
-    payments = books.payments().where(F.col("amount") > 0).select("entity_id", *LINE_KEY, "category", "amount")
-    middles = middle_values(distribution(payments, ["category"], "amount"), ["category"], "amount")
-    medians = materialize(middles.select("category", F.col("lower_middle").alias("median_amount")))
-    return (
-        join_null_safe(payments, medians, ["category"])
-        .where(F.col("amount") > F.col("median_amount") * max_multiple)
-        .withColumn("multiple", ratio(F.col("amount"), F.col("median_amount")))
-    )
+    amount, median = F.col("amount"), F.col("median_amount")
+    ranked = distribution(books.where(amount > 0).payments(), ["category"], "amount")
+    medians = middle_values(ranked, ["category"], "amount").select("category", "lower_middle")
+    # Outliers are few, so they are picked before they are attributed.
+    compared = join_null_safe(books.ledger, materialize(medians.toDF("category", "median_amount")), ["category"])
+    outliers = books.with_ledger(compared.where(amount > median * max_multiple)).payments()
+    return outliers.select("entity_id", *LINE_KEY, "category", amount, median, ratio(amount, median).alias("multiple"))
 
 
 def shared_vouchers(books: Books) -> DataFrame:

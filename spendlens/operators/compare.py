@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import format_money
 from spendlens.functions.names import display_name, encode_uri_component
-from spendlens.plans.joins import lookup
+from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.ordering import number_rows
 from spendlens.plans.scratch import materialize
 
@@ -82,9 +82,7 @@ def _look_up_sides(pairs: DataFrame, records: DataFrame, how: str) -> DataFrame:
     """Attach as structs ``left`` and ``right`` the per-entity record that each name denotes, lowest id first."""
     chosen = F.min_by(F.struct(*records.drop("entity").columns), "entity_id").alias("record")
     directory = materialize(with_display_name(records).groupBy("display_name").agg(chosen))
-    for side in SIDES:
-        pairs = lookup(pairs, directory.toDF(f"{side}_name", side), [f"{side}_name"], how)
-    return pairs
+    return lookup_each(pairs, {f"{side}_name": directory.toDF(f"{side}_name", side) for side in SIDES}, how)
 
 
 def compare_summaries(summary: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spendlens.functions.names import BUILDING_LABEL, lower_ascii, school_name,
 from spendlens.operators.attribution import SCHOOLS, Books, Scope, roll_up, tally
 from spendlens.operators.profiling import program_totals
 from spendlens.operators.roster import clean_roster, has_pupils
-from spendlens.plans.joins import lookup
+from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.ordering import top_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
@@ -82,7 +82,7 @@ def audit_crosswalk(books: Books) -> DataFrame:
         .agg((F.count("*") - 1).alias("siblings"))
         .join(books.entities.select("entity_id", F.lit(True).alias("in_roster")), "entity_id", "left")
     )
-    audited = lookup(lookup(aliases, targets, ["entity_id"]), near, ["loose"], "left").join(programs, "alias", "left")
+    audited = lookup_each(aliases, {"entity_id": targets, "loose": near}, "left").join(programs, "alias", "left")
     return audited.select(
         "alias",
         "entity_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.plans.joins import lookup
+from spendlens.plans.joins import lookup_each
 from spendlens.plans.scratch import materialize
 
 
@@ -20,15 +20,15 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         leaders = materialize(_elect_leaders(links, len(passes)))
         passes.append(leaders)
-        links = _distinct_links(_follow(_follow(links, "a", leaders), "b", leaders))
+        links = _distinct_links(_follow(links, leaders, "a", "b"))
 
     rows = rows.withColumn("component", F.col(node))
     if not passes:
         return rows
     final = passes.pop()
     while passes:
-        final = materialize(_follow(passes.pop(), "leader", final))
-    return _follow(rows, "component", final)
+        final = materialize(_follow(passes.pop(), final, "leader"))
+    return _follow(rows, final, "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _elect_leaders(links: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node ids in ``column`` by their leaders, where they have one."""
-    table = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return lookup(rows, table, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node ids in ``columns`` by their leaders, where they have one."""
+    joined = lookup_each(rows, {name: leaders.toDF(name, f"_new_{name}") for name in columns}, "left")
+    return joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns}).select(*rows.columns)

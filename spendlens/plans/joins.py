@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.plans.hot_keys import hot_key_test, route_by_heat
+from spendlens.plans.scratch import materialize
 from spendlens.plans.sizing import automatic_broadcast_bytes, fits_broadcast, planned_bytes
 
 
@@ -17,13 +18,43 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     A table known or measured to be small is broadcast. Otherwise the facts with hot keys stay where
     they are and meet a broadcast of just their partners, and only the evenly spread rest is shuffled.
     """
-    keys = list(keys)
-    automatic = automatic_broadcast_bytes(facts)
+    small = _for_broadcast(table)
+    return _shuffle_lookup(facts, table, list(keys), how) if small is None else facts.join(small, list(keys), how)
+
+
+def lookup_each(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Several lookups, each on the one key column that its table is listed under.
+
+    A large lookup reads its facts more than once, so the result of one is stored before the next.
+    Small tables come last, where their columns burden no shuffle.
+    """
+    small = {key: side for key, table in tables.items() if (side := _for_broadcast(table)) is not None}
+    for number, key in enumerate(key for key in tables if key not in small):
+        facts = _shuffle_lookup(materialize(facts) if number else facts, tables[key], [key], how)
+    for key, side in small.items():
+        facts = facts.join(side, key, how)
+    return facts
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join (inner, left, left_semi or left_anti) on ``keys`` with null equal to null.
+
+    Adaptive execution broadcasts a side that turns out small, and otherwise splits a hot key.
+    """
+    twins = {key: f"_other_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def _for_broadcast(table: DataFrame) -> DataFrame | None:
+    """The table such that a join will broadcast it, or None if it is too large."""
+    automatic = automatic_broadcast_bytes(table)
     if planned_bytes(table) <= automatic:
-        return facts.join(table, keys, how)
-    if automatic >= 0 and fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
+        return table
+    return F.broadcast(table) if automatic >= 0 and fits_broadcast(table) else None
 
+
+def _shuffle_lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     is_hot = hot_key_test(facts, keys)
     if is_hot is not None and not fits_broadcast(table.where(is_hot)):
         # A key that is heavy on both sides is left to adaptive execution, which splits both.
@@ -34,13 +65,3 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         ordinary=lambda rows: rows.join(table, keys, how),
         hot=lambda rows: rows.join(F.broadcast(table.where(is_hot)), keys, how),
     )
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join (inner, left, left_semi or left_anti) on ``keys`` with null equal to null.
-
-    Adaptive execution broadcasts a side that turns out small, and otherwise splits a hot key.
-    """
-    twins = {key: f"_other_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
