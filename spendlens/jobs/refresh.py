@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.attribution import Books, roll_up
-from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import MONEY_TOTAL
 from spendlens.sources.stored_tables import KeyedTable, empty_table
@@ -40,10 +39,10 @@ def refresh_yearly_report(report: KeyedTable, ledger: KeyedTable, books: Books,
         report.replace(yearly(ledger.read(target)), tag=str(target))
         return
 
-    withdrawn = lookup(ledger.read(reflected), restated.keys, ledger.keys, "left_semi")
+    withdrawn = ledger.read(reflected, only=restated.keys)
     with tidied(report.spark):
         moves = materialize(yearly(restated.rows).unionByName(yearly(withdrawn, sign=-1)))
-        revised = roll_up(report.read().join(moves, KEY, "left_semi").unionByName(moves), *KEY)
+        revised = roll_up(report.read(only=moves).unionByName(moves), *KEY)
         report.upsert(revised, remove_if=F.col("payments") == 0, tag=str(target))
 
 

@@ -17,6 +17,7 @@ from spendlens.plans.ordering import top_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
 from spendlens.plans.set_similarity import similar_sets
+from spendlens.plans.sizing import spread
 
 MIN_SIMILARITY = Fraction(2, 5)
 
@@ -121,12 +122,11 @@ def suspect_aliases(crosswalk: DataFrame, entities: DataFrame, threshold: Fracti
 
     A mistyped target silently credits one school with another's spending, and no total reveals it.
     """
-    aliases = lookup(crosswalk, entities.select("entity_id", "entity"), ["entity_id"])
-    own, target = trigrams(F.col("alias")), trigrams(F.col("entity"))
-    sizes = {"shared": F.size(F.array_intersect(own, target)), "either": F.size(F.array_union(own, target))}
-    shared, either = F.col("shared"), F.col("either")
+    aliases = lookup(spread(crosswalk), entities.select("entity_id", "entity"), ["entity_id"])
+    grams = {"own": trigrams(F.col("alias")), "target": trigrams(F.col("entity"))}
+    shared, either = F.size(F.array_intersect("own", "target")), F.size(F.array_union("own", "target"))
     unlike = materialize(
-        with_columns_once(aliases, sizes).where(shared * threshold.denominator < either * threshold.numerator)
+        with_columns_once(aliases, grams).where(shared * threshold.denominator < either * threshold.numerator)
     )
     closest = closest_entities(unlike.select(F.col("alias").alias("program")), entities, 1, threshold)
     better = closest.drop("choice").toDF("alias", "likelier_entity_id", "likelier_similarity")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import ratio
@@ -78,13 +78,11 @@ def _one_edit_links(signatures: DataFrame) -> DataFrame:
     pattern has at most 37 holders, whatever the data. Patterns travel as 128-bit fingerprints.
     """
     text, cut = F.col("signature"), F.col("cut")
+    # Cut 2i inserts the wildcard after i characters, and cut 2i + 1 puts it in place of the next one.
     pattern = F.concat(F.left(text, F.shiftright(cut, 1)), F.lit("*"), F.substr(text, F.shiftright(cut + 3, 1)))
-    return (
+    fingerprints = (
         spread(signatures)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-        .select("node", pattern.alias("pattern"))
-        .groupBy(F.xxhash64("pattern"), F.xxhash64(F.lit(1), "pattern"))
-        .agg(F.collect_list("node").alias("holders"))
-        .where(F.size("holders") > 1)
-        .select(F.array_min("holders").alias("a"), F.explode("holders").alias("b"))
+        .select("node", F.xxhash64(pattern).alias("high"), F.xxhash64(F.lit(1), pattern).alias("low"))
     )
+    return fingerprints.select(F.min("node").over(Window.partitionBy("high", "low")), "node").toDF("a", "b")

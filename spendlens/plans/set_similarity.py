@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.plans.scratch import materialize
+from spendlens.plans.sizing import spread
 
 # Members are integers below 2 ** MEMBER_BITS, which bounds the table of their frequencies.
 MEMBER_BITS = 16
@@ -27,7 +28,7 @@ def similar_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1")
-    ranked = materialize(_rarest_first(queries, targets))
+    ranked = spread(materialize(_rarest_first(queries, targets)))
     left = _signatures(ranked.where(F.col("is_query")), threshold, "query")
     right = _signatures(ranked.where(~F.col("is_query")), threshold, "target")
 
@@ -38,8 +39,9 @@ def similar_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     promising = ((query_size <= target_size) == (F.col("smaller") == "query")) & (
         F.least("query_room", "target_room") * weight >= needed
     )
+    # The planner does not see how much the keys multiply each side, and must not broadcast one.
     return (
-        left.join(right, ["signature", "smaller"])
+        left.join(right.hint("merge"), ["signature", "smaller"])
         .where(promising & (shared * weight >= needed))
         .select("query_set", "target_set")
         .distinct()

@@ -1,4 +1,4 @@
-"""Queries that learn from the tables. Their results are judged by held-out accuracy, not by SQL."""
+"""Queries that learn from the tables. Most are judged by held-out accuracy, not by SQL."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from spendlens.learning.successors import infer_successors
 from spendlens.operators.attribution import Books
 from spendlens.operators.ratios import normalized_categories
 from spendlens.operators.reports import category_totals
-from spendlens.queries.common import present
+from spendlens.queries.common import BOOKS, present, sql_signature
 from spendlens.schemas import LINE_KEY
 from spendlens.sources.tables import read_table
 
@@ -56,6 +56,32 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(anomaly_scores(Books.open(spark, data_dir)))
 
 
+PAYMENT_ANOMALY_SCORES_SQL = f"""
+WITH {BOOKS},
+described AS (
+    SELECT *, {sql_signature("vendor")} AS payee, sign(amount) * len(bin(abs(amount * 100)::BIGINT)) AS size_band
+    FROM paid),
+counted AS (
+    SELECT *, log2(count(*) OVER (PARTITION BY payee, category)) AS vendor_bits,
+           log2(count(*) OVER (PARTITION BY entity_id, category)) AS category_bits,
+           log2(count(*) OVER (PARTITION BY category, month_num)) AS timing_bits,
+           log2(count(*) OVER (PARTITION BY category, size_band)) AS amount_bits
+    FROM described),
+surprised AS (
+    SELECT entity_id, voucher, voucher_line, distribution_line, year, month_num, vendor, category,
+           amount::DOUBLE AS amount,
+           round(greatest(0, avg(vendor_bits) OVER (PARTITION BY payee) - vendor_bits), 6) AS vendor_surprise,
+           round(greatest(0, avg(category_bits) OVER (PARTITION BY entity_id) - category_bits), 6) AS category_surprise,
+           round(greatest(0, avg(timing_bits) OVER (PARTITION BY category) - timing_bits), 6) AS timing_surprise,
+           round(greatest(0, avg(amount_bits) OVER (PARTITION BY category) - amount_bits), 6) AS amount_surprise
+    FROM counted)
+SELECT *, round(vendor_surprise + category_surprise + timing_surprise + amount_surprise, 6) AS anomaly_score,
+       CASE greatest(vendor_surprise, category_surprise, timing_surprise, amount_surprise)
+            WHEN 0 THEN NULL WHEN vendor_surprise THEN 'vendor' WHEN timing_surprise THEN 'timing'
+            WHEN category_surprise THEN 'category' ELSE 'amount' END AS main_reason
+FROM surprised"""
+
+
 def infer_successor_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which current school took over each closed or renamed program, so that histories can be joined."""
     return infer_successors(Books.open(spark, data_dir))

@@ -90,24 +90,28 @@ class KeyedTable:
             with self.folder.publishing(COMPACTED, pending[-1].tag) as path:
                 self.read().write.parquet(path)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after version ``as_of``, where 0 means the initial ones."""
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after version ``as_of``, where 0 means the initial ones.
+
+        With ``only``, just the rows under its keys, which are picked before the versions are merged.
+        """
         base, pending = self._layers(as_of)
         rows = self.spark.read.schema(self.initial.schema).parquet(base.path) if base else self.initial
+        rows = self._narrow(rows, only)
         if not pending:
             return rows
-        changes = self._changes(pending)
+        changes = self._changes(pending, only)
         return join_null_safe(rows, changes.keys, self.keys, "left_anti").unionByName(changes.rows)
 
     def read_with_outcomes(self, since: int) -> DataFrame:
         """The current rows, each marked kept, replaced or inserted by the upserts after version ``since``."""
-        earlier, changes = self.read(since), self.changes_since(since)
+        changes = self.changes_since(since)
         if changes is None:
             raise ValueError(f"The whole table was replaced after version {since}")
-        kept = join_null_safe(earlier, changes.keys, self.keys, "left_anti").withColumn("outcome", F.lit("kept"))
-        known = join_null_safe(earlier.select(*self.keys), changes.keys, self.keys, "left_semi").distinct()
-        upserted = join_null_safe(changes.rows, known.withColumn("outcome", F.lit("replaced")), self.keys, "left")
-        return kept.unionByName(upserted.fillna({"outcome": "inserted"}))
+        kept = join_null_safe(self.read(since), changes.keys, self.keys, "left_anti")
+        known = self.read(since, only=changes.keys).select(*self.keys, F.lit("replaced").alias("outcome")).distinct()
+        upserted = join_null_safe(changes.rows, known, self.keys, "left").fillna({"outcome": "inserted"})
+        return kept.withColumn("outcome", F.lit("kept")).unionByName(upserted)
 
     def version(self) -> int:
         """The number of the newest version, 0 without any."""
@@ -132,7 +136,10 @@ class KeyedTable:
                 base, pending = version, []
         return base, pending
 
-    def _changes(self, versions: Sequence[Version]) -> Changes:
+    def _narrow(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        return rows if only is None else join_null_safe(rows, only.select(*self.keys), self.keys, "left_semi")
+
+    def _changes(self, versions: Sequence[Version], only: DataFrame | None = None) -> Changes:
         if not versions:
             return Changes(self.initial.select(*self.keys).limit(0), self.initial.limit(0))
         schema = StructType(list(self.initial.schema)).add("_removed", "boolean")
@@ -140,6 +147,6 @@ class KeyedTable:
             self.spark.read.schema(schema).parquet(version.path).withColumn("_version", F.lit(version.number))
             for version in versions
         ]
-        stacked = reduce(DataFrame.unionByName, sets)
+        stacked = self._narrow(reduce(DataFrame.unionByName, sets), only)
         newest = latest_rows(stacked, self.keys, ["_version"]) if len(sets) > 1 else stacked
         return Changes(stacked.select(*self.keys), newest.where(~F.col("_removed")).select(*self.initial.columns))

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.plans.joins import join_null_safe
 from spendlens.plans.scratch import materialize, tidied
 from spendlens.sources.stored_tables import KeyedTable
 
@@ -91,6 +90,5 @@ def accumulate(table: KeyedTable, partial: DataFrame, combine: Callable[[DataFra
         return
     if table.version():
         partial = materialize(partial)
-        stored = join_null_safe(table.read(), partial.select(*table.keys), table.keys, "left_semi")
-        partial = partial.unionByName(stored.select(*partial.columns))
+        partial = partial.unionByName(table.read(only=partial).select(*partial.columns))
     table.upsert(combine(partial), tag=tag)

@@ -203,28 +203,6 @@ def forecast_monthly_spend(result: Result) -> None:
         assert abs(rows["forecast"].sum() / rows["actual"].sum() - 1) <= 0.15
 
 
-def payment_anomaly_scores(result: Result) -> None:
-    aspects = {
-        "vendor": (sql_signature("vendor"), "category"),
-        "category": ("entity_id", "category"),
-        "timing": ("category", "month_num"),
-        "amount": ("category", "sign(amount) * len(bin(abs(amount * 100)::BIGINT))"),
-    }
-    bits = [f"log2(count(*) OVER (PARTITION BY {by}, {value})) AS {name}_bits" for name, (by, value) in aspects.items()]
-    surprises = [
-        f"round(greatest(0, avg({name}_bits) OVER (PARTITION BY {by}) - {name}_bits), 6) AS {name}_surprise"
-        for name, (by, _) in aspects.items()
-    ]
-    result.assert_columns_equal(
-        f"""SELECT entity_id, voucher, voucher_line, distribution_line, year, month_num, vendor, category,
-                   amount::DOUBLE AS amount, {", ".join(surprises)}
-            FROM (SELECT *, {", ".join(bits)} FROM paid)"""
-    )
-    parts = " + ".join(f"{name}_surprise" for name in aspects)
-    result.assert_none(f"FROM result WHERE abs({parts} - anomaly_score) > 1e-9")
-    result.assert_none("FROM result WHERE (main_reason IS NULL) <> (anomaly_score = 0)")
-
-
 def infer_successor_schools(result: Result) -> None:
     result.assert_none(
         f"""WITH dated AS (
@@ -270,7 +248,6 @@ GUARANTEES = {
         learn_expected_spend,
         cluster_spending_profiles,
         forecast_monthly_spend,
-        payment_anomaly_scores,
         infer_successor_schools,
     )
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import csv
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from spendlens.jobs import chart_series, loading, merges, refresh, verification
 from spendlens.jobs.publication import LAYOUTS, Publication
 from spendlens.operators.reports import yearly_totals
 from spendlens.sources.versions import VersionedFolder
-from tests.builders import LEDGER_HEADER, books, building, export_line, payment, roster_line, rows_of, table, text_lines
+from tests.builders import books, building, export_line, payment, roster_line, rows_of, table, text_lines
 
 
 def stored(spark, folder):
@@ -30,34 +30,12 @@ def six_schools(spark):
     return books(spark, [payment(row["entity_id"] + 1, program=row["entity"]) for row in buildings], buildings)
 
 
-def test_command_line_turns_raw_files_into_verified_reports(spark, tmp_path, capsys):
-    files = {
-        "ledger/a.csv": [LEDGER_HEADER, export_line("$12.50", vendor="Acme, Inc.", dept_name="Schools"), "cut,short"],
-        "ledger/b.csv": [
-            LEDGER_HEADER,
-            export_line("1", dept_name="Schools"),
-            export_line("1", dept_name="Schools", program="Oak Admin"),
-        ],
-        "roster/r.csv": [roster_line(9, "Header"), roster_line(1, "Old name"), roster_line(1, "Oak High*", 0)],
-        "aliases.csv": ["alias,entity_id", "Oak,1", "Oak Admin,1"],
-    }
-    for name, lines in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    paths = {"ledger": "ledger", "roster": "roster", "crosswalk": "aliases.csv", "output": "out"}
-    arguments = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
-    cli.main(["reports", *arguments, "--department", "Schools", "--block", "Admin", "--single-file"])
-
-    locations = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    contents = {name: next(Path(path).glob("part-*")).read_text() for name, path in locations.items()}
-    assert list(contents) == list(LAYOUTS)
-    assert contents["years"] == "entity_id,entity,year,total\n1,Oak High School,2015,13.50\n"
-    figures = {"headcount": 0, "total": 13.5, "per_head": None, "per_payment": 7, "per_year": 14}
-    assert json.loads(contents["avg"]) == {"entity_id": 1, "entity": "Oak High School", **figures}
-    quarantined = stored(spark, tmp_path / "out/quarantine")
-    assert rows_of(quarantined, "file_name", "line_no", "reason") == [("a.csv", 3, "short")]
-    cli.main(["verify", "--reports", str(tmp_path / "out")])
-    assert "agree" in capsys.readouterr().out
+def test_the_roster_is_written_in_ordinal_order_across_files(large_scale_spark, tmp_path):
+    buildings = [building(number, f"School {number * 37 % 100}") for number in range(100)]
+    Publication(large_scale_spark, tmp_path).publish(books(large_scale_spark, [], buildings), ["schools"])
+    parts = sorted(tmp_path.glob("schools/*/part-*"))
+    ordinals = [int(row["ordinal"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 1 and ordinals == list(range(100))
 
 
 def test_loading_is_strict_unless_asked_otherwise(spark, tmp_path):

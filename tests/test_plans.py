@@ -39,6 +39,14 @@ def test_lookup_finds_the_partners_of_a_hot_key_of_another_integer_type(large_sc
     assert joins.lookup(facts, large_scale_spark.range(5), ["id"]).count() == 100
 
 
+def test_several_large_lookups_do_not_multiply_the_plan(large_scale_spark):
+    facts = large_scale_spark.range(90).selectExpr(*(f"if(id % 3 = 0, 0, id) AS {key}" for key in "abc"))
+    tables = {key: large_scale_spark.range(50).selectExpr(f"id AS {key}", f"-id AS minus_{key}") for key in "abc"}
+    joined = joins.lookup_each(facts, tables, "left")
+    assert physical_plan(joined).count("Join") == 2
+    assert rows_of(joined, "a", "minus_b") == rows_of(facts.selectExpr("a", "if(b < 50, -b, null)"))
+
+
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")

@@ -33,6 +33,10 @@ def test_summary_divides_by_heads_payments_and_active_years(four_schools):
     ]
 
 
+def test_unknown_spend_per_head_can_get_a_placeholder(four_schools):
+    assert rows_of(reports.entity_summary(four_schools, unknown_per_head=-1), "entity", "per_head")[1] == ("B", -1)
+
+
 def test_truncated_spend_per_head_goes_toward_zero(four_schools):
     assert rows_of(reports.truncated_per_head(four_schools)) == [(1, 1, "A", 32), (3, 2, "C", -2)]
 
