@@ -13,10 +13,9 @@ from spendlens.operators.attribution import SCHOOLS, Books, Scope, roll_up, tall
 from spendlens.operators.profiling import program_totals
 from spendlens.operators.roster import clean_roster, has_pupils
 from spendlens.plans.joins import lookup, lookup_each
-from spendlens.plans.ordering import top_rows
 from spendlens.plans.projection import with_columns_once
 from spendlens.plans.scratch import materialize
-from spendlens.plans.set_similarity import similar_sets
+from spendlens.plans.set_similarity import nearest_sets
 from spendlens.plans.sizing import spread
 
 MIN_SIMILARITY = Fraction(2, 5)
@@ -106,15 +105,11 @@ def closest_entities(
     programs: DataFrame, entities: DataFrame, choices: int = 3, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
     """For each distinct ``program``, the entities whose names share the most trigrams with it. The search is exact."""
-    wanted = materialize(programs.select("program", trigrams(F.col("program")).alias("query_set")))
-    # Ties go to the lowest id, so among entities with equal trigrams only the first few can be chosen.
-    named = entities.select("entity_id", trigrams(F.col("entity")).alias("target_set"))
-    offered = materialize(top_rows(named, ["target_set"], ["entity_id"], choices, "_place").drop("_place"))
-
-    matches = similar_sets(wanted.select("query_set"), offered.select("target_set"), threshold)
-    best_first = [F.desc("similarity"), "entity_id"]
-    best = top_rows(matches.join(offered, "target_set"), ["query_set"], best_first, choices, "choice")
-    return lookup(wanted, materialize(best), ["query_set"]).select("program", "choice", "entity_id", "similarity")
+    wanted = materialize(programs.select("program", trigrams(F.col("program")).alias("members")))
+    offered = spread(entities).select(F.col("entity_id").alias("id"), trigrams(F.col("entity")).alias("members"))
+    best = materialize(nearest_sets(wanted, offered, threshold, choices))
+    found = lookup(wanted, best, ["members"])
+    return found.select("program", F.col("place").alias("choice"), F.col("id").alias("entity_id"), "similarity")
 
 
 def suspect_aliases(crosswalk: DataFrame, entities: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:

@@ -1,7 +1,11 @@
-"""An exact Jaccard join that compares only sets which agree on their rarest members.
+"""An exact search for each set's nearest by Jaccard similarity, which compares few of the pairs.
 
-It applies prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008) to pairs of members, which are far more selective than single ones.
+Two sets meet only if they agree on their rarest members. That is prefix and position filtering (Xiao
+et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), applied to pairs of members,
+which are far more selective than single ones.
+
+A large family of targets may be alike through common members alone. Those with the same common members
+and the same size are then equally similar, so only the few with the lowest ids are offered on that ground.
 """
 
 from __future__ import annotations
@@ -11,60 +15,78 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.plans.ordering import top_rows
 from spendlens.plans.scratch import materialize
 from spendlens.plans.sizing import spread
 
-# Members are integers below 2 ** MEMBER_BITS, which bounds the table of their frequencies.
+# Members are integers below 2 ** MEMBER_BITS, which bounds the broadcast table of their frequencies.
 MEMBER_BITS = 16
 
 # Larger sets would have too many pairs of members and meet on single ones.
 MAX_PAIRED_SIZE = 64
 
+# A member is common if at least this share of the sets has it. The value affects only speed.
+COMMON_SHARE = 0.02
+
 
-def similar_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All (``query_set``, ``target_set``, ``similarity``) with a Jaccard similarity of at least ``threshold``.
+def nearest_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
+    """For each distinct query, up to ``limit`` targets with a similarity of at least ``threshold``.
 
-    Each input has one column holding sorted arrays of distinct members. Equal sets are compared once.
+    Both inputs hold ``members``, a sorted array of distinct integers, and targets a unique ``id``. The result
+    has the query's ``members``, and ``place``, ``id`` and ``similarity``. Ties go to the lowest id.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1")
-    ranked = spread(materialize(_rarest_first(queries, targets)))
-    left = _signatures(ranked.where(F.col("is_query")), threshold, "query")
-    right = _signatures(ranked.where(~F.col("is_query")), threshold, "target")
+    offered = top_rows(targets, ["members"], ["id"], limit, "place").select("members", "id")
+    sets = offered.unionByName(queries.select("members").distinct(), allowMissingColumns=True)
+    ranked = materialize(_rarest_first(materialize(sets)))
+    ranked_queries, ranked_targets = ranked.where(F.col("id").isNull()), ranked.where(F.col("id").isNotNull())
+
+    families = ranked_targets.withColumn("size", F.size("members"))
+    heads = top_rows(families, ["common", "size"], ["id"], limit, "place_in_family").select("id", "place_in_family")
+    left = _signatures(spread(ranked_queries), threshold, "query").drop("id")
+    right = _signatures(spread(ranked_targets).join(heads, "id", "left"), threshold, "target").where(
+        F.col("place_in_family").isNotNull() | ~F.array_contains("common", F.col("first"))
+    )
 
     query_size, target_size = F.size("query_set"), F.size("target_set")
     weight = threshold.numerator + threshold.denominator
     needed = (query_size + target_size) * threshold.numerator
     shared = F.size(F.array_intersect("query_set", "target_set"))
-    promising = ((query_size <= target_size) == (F.col("smaller") == "query")) & (
-        F.least("query_room", "target_room") * weight >= needed
-    )
     # The planner does not see how much the keys multiply each side, and must not broadcast one.
-    return (
+    matches = (
         left.join(right.hint("merge"), ["signature", "smaller"])
-        .where(promising & (shared * weight >= needed))
-        .select("query_set", "target_set")
+        .where((query_size <= target_size) == (F.col("smaller") == "query"))
+        .where(F.least("query_room", "target_room") * weight >= needed)
+        .where(shared * weight >= needed)
+        .select("query_set", "id", shared / (query_size + target_size - shared))
+        .toDF("members", "id", "similarity")
         .distinct()
-        .withColumn("similarity", shared / (query_size + target_size - shared))
     )
+    return top_rows(matches, ["members"], [F.desc("similarity"), "id"], limit, "place")
 
 
-def _rarest_first(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each distinct set of either side, with its members also ``ranked`` from rarest to commonest."""
-    sets = queries.toDF("members").withColumn("is_query", F.lit(True))
-    sets = sets.unionByName(targets.toDF("members").withColumn("is_query", F.lit(False))).distinct()
-    exploded = sets.withColumn("member", F.explode("members")).where(F.col("member").isNotNull())
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Add to each non-empty set its members ``ranked`` from rarest to commonest, and the ``common`` ones."""
+    exploded = sets.withColumn("member", F.explode("members"))
     frequencies = F.broadcast(exploded.groupBy("member").count())
-    ranked = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
-    return exploded.join(frequencies, "member").groupBy("members", "is_query").agg(ranked.alias("ranked"))
+    is_common = F.col("count") >= sets.count() * COMMON_SHARE
+    return (
+        exploded.join(frequencies, "member")
+        .groupBy("members", "id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("ranked"),
+            F.sort_array(F.collect_list(F.when(is_common, F.col("member")))).alias("common"),
+        )
+    )
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
-    """The keys under which a set meets its partners.
+    """One row for each key under which a set meets its partners.
 
-    A key stands for "these are the rarest members we share". The set's ``room`` is the overlap it
-    could then still reach, and keys that leave too little are not emitted. A set needs more room
-    against a larger partner than against a smaller one, so the key also says which side is ``smaller``.
+    A key stands for "``first`` and ``last`` are the rarest members we share". The set's room is the
+    overlap it could then still reach, and keys that leave too little are not emitted. A set needs more
+    room against a larger partner than against a smaller one, so the key also says which side is ``smaller``.
     """
     part, whole = threshold.numerator, threshold.denominator
     size, last, position = F.size("ranked"), F.col("last"), F.col("position")
@@ -76,14 +98,11 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
     room = size - position + (F.col("first") != last).cast("int")
     other = "target" if side == "query" else "query"
     smaller = F.when(room * (part + whole) >= size * 2 * part, F.lit([side, other])).otherwise(F.lit([other]))
+    signature = F.shiftleft(F.col("first").cast("bigint"), MEMBER_BITS) + last
     return (
         sets.select("*", F.posexplode("ranked").alias("position", "last"))
         .withColumn("first", F.explode(F.concat(earlier, alone)))
         .where(room * whole >= size * part)
-        .select(
-            (F.shiftleft(F.col("first").cast("bigint"), MEMBER_BITS) + last).alias("signature"),
-            F.explode(smaller).alias("smaller"),
-            F.col("members").alias(f"{side}_set"),
-            room.alias(f"{side}_room"),
-        )
+        .withColumn("smaller", F.explode(smaller))
+        .withColumns({"signature": signature, f"{side}_set": F.col("members"), f"{side}_room": room})
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.plans import joins, ordering, scratch, sizing
 from spendlens.plans.components import with_components
 from spendlens.plans.proximity import sums_within
-from spendlens.plans.set_similarity import similar_sets
+from spendlens.plans.set_similarity import nearest_sets
 from tests.builders import rows_of
 
 
@@ -123,24 +123,27 @@ def test_sums_within_a_distance_are_exact_in_dense_towns_and_at_the_edges_of_the
     assert rows_of(sums_within(rows, 2.0, ["weight"])) == expected
 
 
+@pytest.mark.parametrize("limit", [3, 500])
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(1, 4), Fraction(1)])
-def test_similarity_join_finds_every_pair(spark, threshold):
+def test_nearest_sets_are_exact_at_every_size_and_in_a_large_family(spark, threshold, limit):
     draw = random.Random(4)
 
-    def sets(count):
-        sizes = (draw.choice([0, 1, 2, 3, 5, 8, 12, 26, 40, 64, 65, 90]) for _ in range(count))
-        return [tuple(sorted(draw.sample(range(size * 2), size))) for size in sizes]
-
-    queries, targets = sets(70), sets(70)
-    expected = {
-        (query, target)
-        for query in queries
-        for target in targets
-        if query and Fraction(len({*query} & {*target}), len({*query, *target})) >= threshold
-    }
-    left, right = (spark.createDataFrame(map(list, side), "array<int>") for side in (queries, targets))
-    found = [(tuple(row.query_set), tuple(row.target_set)) for row in similar_sets(left, right, threshold).collect()]
-    assert sorted(found) == sorted(expected)
+    def sets():
+        sizes = [draw.choice([0, 1, 2, 3, 5, 8, 12, 26, 40, 64, 65, 90]) for _ in range(70)]
+        family = [[*range(500, 508), *draw.sample(range(1000, 1400), draw.randint(1, 3))] for _ in range(100)]
+        return [sorted(members) for members in [*(draw.sample(range(size * 2), size) for size in sizes), *family]]
+
+    queries, targets = sets(), sets()
+    expected = []
+    for query in {tuple(query) for query in queries if query}:
+        scores = [(Fraction(len({*query} & {*other}), len({*query, *other})), -n) for n, other in enumerate(targets)]
+        best = enumerate(sorted(scores, reverse=True)[:limit], 1)
+        expected += [(list(query), place, -n, float(score)) for place, (score, n) in best if score >= threshold]
+
+    schema = "id bigint, members array<int>"
+    left, right = (spark.createDataFrame(list(enumerate(side)), schema) for side in (queries, targets))
+    found = nearest_sets(left, right, threshold, limit)
+    assert rows_of(found, "members", "place", "id", "similarity") == sorted(expected)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_new_ones_are_tidied(spark):
