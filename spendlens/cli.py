@@ -21,6 +21,7 @@ from spendlens.sources.report_files import write_csv, write_json_lines
 from spendlens.sources.stored_tables import empty_table
 from spendlens.sources.tables import read_table
 from spendlens.sources.text_files import read_lines
+from spendlens.sources.versions import VersionedFolder
 from spendlens.streaming import ledger, schools
 from spendlens.streaming.replay import watch_folder
 
@@ -112,6 +113,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.read().show(truncate=False)
 
 
+def stale(spark: SparkSession, args: Namespace) -> None:
+    """List what a report's or table's folder no longer needs, for your own clean-up."""
+    for path in VersionedFolder(spark, args.folder).stale_paths():
+        print(path)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         WRITERS[args.format](rows, args.output)
@@ -162,6 +169,7 @@ def build_parser() -> ArgumentParser:
     add(reports, "ledger", "roster", "crosswalk", "output", "department", "block", "run-id", *switches)
     add(verify, "reports")
     add(charts, "reports")
+    add(stale).add_argument("folder")
     add(load, "ledger", "output", "lenient")
     add(profile, "ledger", "department", shows_rows=True).set_defaults(rows=200)
     add(preview, "roster", shows_rows=True)

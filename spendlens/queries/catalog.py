@@ -18,6 +18,7 @@ from spendlens.queries import (
     profiling,
     publishing,
     reports,
+    restatements,
     roster,
     streams,
     trends,
@@ -37,6 +38,7 @@ TOPICS = (
     comparison,
     publishing,
     merges,
+    restatements,
     audits,
     vendors,
     streams,

@@ -12,9 +12,7 @@ from pyspark.sql.types import StructType
 
 from spendlens.plans.joins import join_null_safe
 from spendlens.plans.ordering import latest_rows
-from spendlens.sources.versions import Version, VersionedFolder
-
-FULL, CHANGES, COMPACTED = "full", "changes", "compacted"
+from spendlens.sources.versions import CHANGES, COMPACTED, FULL, Version, VersionedFolder
 
 # Reads merge the pending change sets, so they are folded into one version after this many.
 MAX_PENDING_CHANGES = 16
@@ -40,7 +38,7 @@ class AppendTable:
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows``, unless the batch named ``tag`` is already in."""
         if not self.folder.has(tag):
-            with self.folder.publishing("rows", tag) as path:
+            with self.folder.publishing(CHANGES, tag) as path:
                 rows.select(*_typed(StructType.fromDDL(self.schema))).write.parquet(path)
 
     def read(self, tag: str | None = None) -> DataFrame:
@@ -107,7 +105,7 @@ class KeyedTable:
         """The current rows, each marked kept, replaced or inserted by the upserts after version ``since``."""
         changes = self.changes_since(since)
         if changes is None:
-            raise ValueError(f"The whole table was replaced after version {since}")
+            raise ValueError(f"The changes after version {since} are not known")
         kept = join_null_safe(self.read(since), changes.keys, self.keys, "left_anti")
         known = self.read(since, only=changes.keys).select(*self.keys, F.lit("replaced").alias("outcome")).distinct()
         upserted = join_null_safe(changes.rows, known, self.keys, "left").fillna({"outcome": "inserted"})
@@ -115,12 +113,17 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the newest version, 0 without any."""
-        return max((version.number for version in self.folder.versions()), default=0)
+        return self.folder.latest_number()
 
     def changes_since(self, number: int) -> Changes | None:
-        """The net effect of the upserts after version ``number``, or None if the whole content was replaced."""
-        later = [version for version in self.folder.versions() if version.number > number]
-        if any(version.kind == FULL for version in later):
+        """The net effect of the upserts after version ``number``.
+
+        None if the whole content was replaced since, or if that version is no longer kept.
+        """
+        versions = self.folder.versions()
+        later = [version for version in versions if version.number > number]
+        is_kept = not versions or versions[0].number <= max(number, 1)
+        if not is_kept or any(version.kind == FULL for version in later):
             return None
         return self._changes([version for version in later if version.kind == CHANGES])
 

@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 from spendlens.sources import filesystem
 
 MARKERS = "_published"
+VERSION_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>[a-z]+)-[0-9a-f]{12}-(?P<tag>[A-Za-z0-9_.-]+)")
+
+# A version holds the whole content, either new or compacted from earlier versions, or only changes to it.
+FULL, COMPACTED, CHANGES = "full", "compacted", "changes"
 
 
 @dataclass(frozen=True)
@@ -39,11 +43,8 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        found = []
-        for name in filesystem.list_names(self.spark, f"{self.path}/{MARKERS}"):
-            number, kind, _, tag = name.split("-", 3)
-            found.append(Version(int(number), kind, tag, f"{self.path}/{name}"))
-        return found
+        names = filter(None, map(VERSION_NAME.fullmatch, filesystem.list_names(self.spark, f"{self.path}/{MARKERS}")))
+        return [Version(int(name["number"]), name["kind"], name["tag"], f"{self.path}/{name[0]}") for name in names]
 
     def current(self) -> Version:
         """The newest published version."""
@@ -56,13 +57,33 @@ class VersionedFolder:
         """Whether the run or batch named ``tag`` has published here."""
         return any(version.tag == tag for version in self.versions())
 
+    def stale_paths(self) -> list[str]:
+        """What the current content no longer needs: superseded markers first, then their and stopped attempts' data.
+
+        Nothing is removed here, since a reader or a writer may still be at work.
+        """
+        versions = self.versions()
+        oldest_needed = max((version.number for version in versions if version.kind != CHANGES), default=0)
+        needed = {version.path for version in versions if version.number >= oldest_needed}
+        return [
+            f"{folder}/{name}"
+            for folder in (f"{self.path}/{MARKERS}", self.path)
+            for name in filesystem.list_names(self.spark, folder)
+            if VERSION_NAME.fullmatch(name) and f"{self.path}/{name}" not in needed
+        ]
+
+    def latest_number(self) -> int:
+        """The number of the newest version, 0 without any."""
+        return max((version.number for version in self.versions()), default=0)
+
     @contextmanager
-    def publishing(self, kind: str = "full", tag: str | None = None) -> Iterator[str]:
+    def publishing(self, kind: str = FULL, tag: str | None = None) -> Iterator[str]:
         """Yield a fresh path to write to, and publish it if the block ends without an error."""
-        tag = tag or "untagged"
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):
+        latest = self.latest_number()
+        name = f"{latest + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}-{tag or 'untagged'}"
+        if not VERSION_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}-{tag}"
         yield f"{self.path}/{name}"
+        if self.latest_number() != latest:
+            raise RuntimeError(f"Another writer published in {self.path} meanwhile")
         filesystem.create_marker(self.spark, f"{self.path}/{MARKERS}/{name}")

@@ -47,8 +47,8 @@ class LedgerIngest(StreamingJob):
 class LatestLines(StreamingJob):
     """Keeps one current version of every ledger line while repeats and corrections arrive.
 
-    The result is as large as the ledger, so it is looked up in Spark's state store: a batch costs
-    in proportion to its own rows, not to the stored table.
+    The result is as large as the ledger, so earlier versions are looked up in Spark's state store.
+    A batch thus never reads the stored table, except when it is the one to compact it.
     """
 
     INPUT_COLUMNS = (*LINE_KEY, "loaded_at", "amount")

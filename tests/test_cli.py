@@ -54,6 +54,7 @@ def test_raw_files_become_verified_reports_and_charts(spark, run, tmp_path):
 
     quarantined = spark.read.parquet(VersionedFolder(spark, tmp_path / "out/quarantine").current().path)
     assert rows_of(quarantined, "file_name", "line_no", "reason") == [("a.csv", 3, "short")]
+    assert run("stale {0}/out/years") == ""
     assert run("verify --reports {0}/out") == "The reports agree\n"
     assert [line.split()[0] for line in run("charts --reports {0}/out").splitlines()] == ["cats", "history"]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -101,6 +103,13 @@ def test_a_stopped_attempt_is_never_published(spark, tmp_path):
     assert folder.current().path == first and folder.has("run-1") and not folder.has("run-2")
 
 
+def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+    folder = VersionedFolder(spark, tmp_path)
+    with pytest.raises(RuntimeError), folder.publishing(tag="slow"), folder.publishing(tag="fast"):
+        pass
+    assert [version.tag for version in folder.versions()] == ["fast"]
+
+
 def test_a_tag_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError), VersionedFolder(spark, tmp_path).publishing(tag="../elsewhere"):
         pass
@@ -136,3 +145,17 @@ def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     with pytest.raises(SPARK_ERRORS):
         table.upsert(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
     assert rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_a_table_needs_none_of_its_stale_paths_and_knows_its_history_is_gone(spark, tmp_path):
+    table = KeyedTable(tmp_path, ["id"], spark.range(1))
+    table.upsert(spark.range(1, 2))
+    table.compact()
+    table.upsert(spark.range(2, 3))
+    (tmp_path / "notes.txt").write_text("not a version")
+
+    marker, data = table.folder.stale_paths()
+    os.remove(marker)
+    shutil.rmtree(data)
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    assert table.changes_since(1) is None and rows_of(table.changes_since(2).rows) == [(2,)]
