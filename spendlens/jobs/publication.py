@@ -50,7 +50,7 @@ class Publication:
 
     def __init__(self, spark: SparkSession, root: str, single_file: bool = False):
         self.spark = spark
-        self.root = str(root)
+        self.root = str(root).rstrip("/")
         self.single_file = single_file
 
     def folder(self, name: str) -> VersionedFolder:

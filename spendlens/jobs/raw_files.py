@@ -56,7 +56,7 @@ def run_spending_reports(
         judged, entities = run_together(spark, lambda step: step(), steps)
         if strict:
             ingest.require_all_accepted(judged)
-        quarantine(ingest.rejected(judged), f"{output}/quarantine")
+        quarantine(ingest.rejected(judged), f"{publication.root}/quarantine")
 
         scope = Scope(department, tuple(blocked_terms))
         books = Books(_reported_rows(judged), _read_crosswalk(spark, crosswalk_path), entities, scope)

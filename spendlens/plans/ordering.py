@@ -41,9 +41,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return sliced.withColumn(name, first_in_slice + F.col("_id") % (1 << ROW_BITS)).drop("_id", "_slice")
 
 
-def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[str], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of the whole table, numbered from 1. Only those few meet in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
+    leading = rows.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return leading.select(F.posexplode("rows").alias("index", "row")).select("row.*", (F.col("index") + 1).alias(name))
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:

@@ -45,15 +45,18 @@ def _temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named path inside the shared folder."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return _remember(f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _remember(own_folder: str) -> str:
     if (made := _to_tidy.get()) is not None:
-        made.append(path)
-    return path
+        made.append(own_folder)
+    return own_folder
 
 
 @contextmanager
 def tidied(spark: SparkSession) -> Iterator[None]:
-    """Afterwards remove the folders that :func:`new_folder` made for this block, and nothing else.
+    """Afterwards remove the scratch folders and checkpoints made for this block, and nothing else.
 
     Results are lazy and read from those folders, so consume them inside the block.
     """
@@ -79,4 +82,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    _remember(frozen._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return frozen

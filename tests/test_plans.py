@@ -157,6 +157,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_new_ones_are_tidied(sp
     assert os.path.exists(earlier) and not os.path.exists(inside)
 
 
+def test_checkpoints_are_reliable_ones_and_are_tidied_too(spark):
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    earlier = set(os.listdir(folder))
+    with scratch.tidied(spark):
+        scratch.freeze(spark.range(3))
+        assert len(set(os.listdir(folder)) - earlier) == 1
+    assert set(os.listdir(folder)) <= earlier
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
