@@ -30,7 +30,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def strip_marks(name: Column) -> Column:
     """Remove footnote stars, then spaces and control characters at both ends."""
-    return F.btrim(F.replace(name, F.lit("*")), F.lit("".join(map(chr, range(0x21)))))
+    return F.regexp_replace(F.replace(name, F.lit("*")), r"^[\x00-\x20]+|[\x00-\x20]++\z", "")
 
 
 def complete_suffix(name: Column, endings: Sequence[str] = SHORT_ENDINGS, suffix: str = " School") -> Column:
@@ -62,6 +62,11 @@ def encode_uri_component(text: Column) -> Column:
     return encoded
 
 
+def decode_uri_component(text: Column) -> Column:
+    """Undo percent-encoding. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

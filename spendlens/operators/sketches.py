@@ -17,7 +17,8 @@ MERGE_GROUPS = 256
 
 def amount_quantiles(ledger: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
     """Per department and category, an occurring amount near each percentile."""
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(F.col("amount").cast("double"), shares, math.ceil(1 / rank_error))
     groups = ledger.groupBy("dept_name", "category").agg(F.count("*").alias("payments"), estimates.alias("estimates"))
     return groups.select("*", F.posexplode("estimates").alias("position", "estimate")).select(
         "dept_name", "category", F.lit(list(percents))[F.col("position")].alias("pct"), "payments", "estimate"

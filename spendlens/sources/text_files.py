@@ -1,14 +1,16 @@
 """Folders of raw text exports, as tables of ``file_name``, ``line_no`` and ``line``.
 
-An export is a plain file, or a folder ``file_name=NAME`` whose parts follow each other in name order.
+An export is a plain file, or a folder ``file_name=NAME``, percent-encoded, whose parts follow each other
+in name order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
+from spendlens.functions.names import decode_uri_component, encode_uri_component
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
 from spendlens.schemas import LINE_POSITION
@@ -22,13 +24,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel blocks. The lines are landed once, and a line's number is its
     place in its block plus the size of the blocks before, so no file passes through a single task.
     """
-    files, name = spark.read.text(path, lineSep="\n"), _decoded("_metadata.file_name")
+    files, name = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_name")
     if "file_name" in files.columns:
-        files, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), F.col("file_name")
+        files = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
+        name = F.coalesce("file_name", F.lit(""))
     line = F.col("value")
     landed = materialize(
         files.select(
-            name.alias("file_name"),
+            decode_uri_component(name).alias("file_name"),
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
@@ -45,14 +48,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def _decoded(uri_text: str) -> Column:
-    return F.url_decode(F.replace(F.col(uri_text), F.lit("+"), F.lit("%2B")))
-
-
 def write_lines(lines: DataFrame, path: str) -> None:
     """Restore archived lines as text exports in a new folder. A missing line comes back blank."""
     complete = lines.unionByName(_missing_lines(lines))
-    ordered = complete.repartitionByRange(*LINE_POSITION).sortWithinPartitions(*LINE_POSITION)
+    encoded = complete.withColumn("file_name", encode_uri_component(F.col("file_name")))
+    ordered = encoded.repartitionByRange(*LINE_POSITION).sortWithinPartitions(*LINE_POSITION)
     ordered.select("file_name", "line").write.partitionBy("file_name").text(path, lineSep="\n")
 
 

@@ -65,6 +65,12 @@ def test_a_lone_school_still_gets_an_expectation(spark):
     assert rows_of(expected_spend(books(spark, [payment(50)], [building(1, "Oak")]))) == [(1, 50.0, 10.0, 5.0)]
 
 
+def test_schools_that_differ_in_nothing_but_spend_are_expected_to_spend_in_between(spark):
+    schools = [building(number, f"School {number}") for number in range(12)]
+    payments = [payment(100 + row["entity_id"], program=row["entity"]) for row in schools]
+    assert all(100 < row.expected_spend < 111 for row in expected_spend(books(spark, payments, schools)).collect())
+
+
 def test_matcher_sees_through_slips_and_never_sees_a_names_own_target(spark):
     draw = random.Random(5)
     surnames = ["".join(draw.choices("abdeiklmnorstu", k=9)).title() for _ in range(60)]

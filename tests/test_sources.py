@@ -85,8 +85,8 @@ def test_a_large_export_is_restored_in_parts_and_keeps_its_line_numbers(large_sc
     assert rows_of(read_lines(large_scale_spark, str(tmp_path / "out"))) == sorted(lines + blanks)
 
 
-def test_export_names_that_look_like_numbers_are_kept(spark, tmp_path):
-    lines = [("007", 1, "a"), ("7", 1, "b")]
+def test_any_export_name_is_kept(spark, tmp_path):
+    lines = [("", 1, "a"), ("007", 1, "a"), ("7", 1, "b"), ("_x/y", 1, "c"), ("é😀", 1, "d")]
     write_lines(spark.createDataFrame(lines, TEXT_LINES), str(tmp_path / "out"))
     assert rows_of(read_lines(spark, str(tmp_path / "out"))) == lines
 
