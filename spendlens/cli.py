@@ -16,7 +16,7 @@ from spendlens.operators.attribution import SCHOOLS, Books, Scope
 from spendlens.plans import scratch
 from spendlens.queries.catalog import all_queries
 from spendlens.schemas import TABLES
-from spendlens.session import build_session
+from spendlens.session import build_session, size_shuffles
 from spendlens.sources.report_files import write_csv, write_json_lines
 from spendlens.sources.stored_tables import empty_table
 from spendlens.sources.tables import read_table
@@ -191,5 +191,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    inputs = [getattr(args, option, None) for option in ("ledger", "roster", "reports", "inbox", "data")]
+    if any(inputs):
+        size_shuffles(spark, next(filter(None, inputs)))
     with scratch.tidied(spark):
         args.run(spark, args)

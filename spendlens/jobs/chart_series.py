@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.jobs.publication import Publication
 from spendlens.operators.compare import history_of_profiled, with_display_name
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_each
 
 SERIES = ("cats", "history")
 POINTS = "entity_id bigint, display_name string, category string, year int, point_value double"
@@ -33,7 +33,7 @@ def export_series(publication: Publication) -> None:
         with publication.folder(series).publishing() as path:
             points.orderBy("entity_id", axis).write.parquet(path)
 
-    run_together(publication.spark, export, SERIES)
+    run_each(publication.spark, export, SERIES)
 
 
 def read_series(publication: Publication, entity_id: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spendlens.operators import ratios, reports
 from spendlens.operators.attribution import Books, roll_up
 from spendlens.operators.roster import numbered_roster
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_all, run_each
 from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import MONEY, MONEY_TOTAL, ROSTER_FIELDS, ddl
 from spendlens.sources.report_files import read_csv, read_json, write_csv, write_json_lines
@@ -72,6 +72,10 @@ class Publication:
         read_files = read_json if layout.file_format == "json" else read_csv
         return read_files(self.spark, self.folder(name).current().path, layout.schema)
 
+    def unfinished(self, run_id: str | None, names: Iterable[str] = LAYOUTS) -> list[str]:
+        """Those of the named reports that the run has not yet published; all of them for a run without an id."""
+        return [name for name in names if run_id is None or not self.folder(name).has(run_id)]
+
     def publish(
         self, books: Books, names: Iterable[str] = LAYOUTS, run_id: str | None = None, inspect: Inspection | None = None
     ) -> list[str]:
@@ -80,26 +84,26 @@ class Publication:
         Reports that ``run_id`` has already finished are left untouched, so calling again with the
         same id completes a stopped run. Without an id every report is replaced.
         """
-        due = [name for name in names if run_id is None or not self.folder(name).has(run_id)]
+        due = self.unfinished(run_id, names)
         with tidied(self.spark):
             recipes = _recipes(books, due)
-            run_together(self.spark, lambda name: self.write(name, recipes[name](), run_id, inspect), due)
+            run_each(self.spark, lambda name: self.write(name, recipes[name](), run_id, inspect), due)
         return due
 
 
 def _recipes(books: Books, due: list[str]) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each report, such that those due share one ledger scan by period and one by category."""
-    periods = ("year", "month_num") if "months" in due else ("year",)
-    uses = {
-        periods: sum(name in due for name in ("years", "months", "avg")),
-        ("category",): ("descs" in due) + 2 * ("normalized" in due),
-    }
 
-    def prepare(grain: tuple[str, ...]) -> DataFrame:
-        spend = books.spend(*grain).select(*reports.ENTITY, "headcount", *grain, "payments", "total")
-        return materialize(spend) if uses[grain] > 1 else spend
+    def spend(grain: list[str], is_read_again: bool) -> DataFrame:
+        rows = books.spend(*grain).select(*reports.ENTITY, "headcount", *grain, "payments", "total")
+        return materialize(rows) if is_read_again else rows
 
-    by_period, by_category = run_together(books.ledger.sparkSession, prepare, uses)
+    periods = ["year", "month_num"] if "months" in due else ["year"]
+    by_period, by_category = run_all(
+        books.ledger.sparkSession,
+        lambda: spend(periods, is_read_again=len({"years", "months", "avg"}.intersection(due)) > 1),
+        lambda: spend(["category"], is_read_again="normalized" in due),
+    )
     by_year = roll_up(by_period, *reports.ENTITY, "headcount", "year") if "months" in due else by_period
     return {
         "schools": lambda: numbered_roster(books.entities),

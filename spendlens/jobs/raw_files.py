@@ -13,7 +13,7 @@ from spendlens.jobs.publication import Publication
 from spendlens.operators import ingest
 from spendlens.operators.attribution import SCHOOLS, Books, Scope
 from spendlens.operators.profiling import ledger_profile
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_all
 from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import TABLES
 from spendlens.sources.report_files import read_csv
@@ -48,12 +48,14 @@ def run_spending_reports(
         single_file: Write each report as one file.
     """
     publication = Publication(spark, output, single_file)
+    if not publication.unfinished(run_id):
+        return publication
     with tidied(spark):
-        steps = [
+        judged, entities = run_all(
+            spark,
             lambda: _judge_exports(spark, ledger_path),
             lambda: _load_entities(spark, roster_path, ids_by_position),
-        ]
-        judged, entities = run_together(spark, lambda step: step(), steps)
+        )
         if strict:
             ingest.require_all_accepted(judged)
         quarantine(ingest.rejected(judged), f"{publication.root}/quarantine")

@@ -16,7 +16,7 @@ from spendlens.functions.names import fold_accents, trigrams, words
 from spendlens.learning.folds import predict_out_of_fold
 from spendlens.operators.attribution import Books, alias_targets
 from spendlens.operators.matching import closest_entities, programs_without_alias
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_each
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
 from spendlens.plans.sizing import spread
@@ -80,7 +80,7 @@ def _clues(name: Column) -> Column:
 def _candidates(names: DataFrame, roster: DataFrame) -> DataFrame:
     """Pairs of ``program`` and ``entity_id`` worth scoring, with the ``rarity`` of the best clue they share."""
     sides = [roster.select("entity_id", _clues(F.col("entity"))), names.select("program", _clues(F.col("name")))]
-    held, sought = run_together(names.sparkSession, materialize, sides)
+    held, sought = run_each(names.sparkSession, materialize, sides)
     telling = held.groupBy("clue").agg(F.count("*").alias("holders")).where(F.col("holders") <= MAX_NAMES_PER_CLUE)
     index = materialize(lookup(held, telling, ["clue"]))
     indexed = materialize(

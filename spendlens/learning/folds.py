@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_each
 
 
 def predict_out_of_fold(
@@ -20,4 +20,4 @@ def predict_out_of_fold(
     def predict(number: int) -> DataFrame:
         return fit_and_predict(rows.where(fold != number), rows.where(fold == number))
 
-    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, predict, range(folds)))
+    return reduce(DataFrame.unionByName, run_each(rows.sparkSession, predict, range(folds)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero, ratio
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_each
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import number_rows
 from spendlens.plans.scratch import freeze, materialize
@@ -43,7 +43,7 @@ def cluster_profiles(totals: DataFrame, clusters: int = 6, starts: int = 4) -> D
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster_id", maxIter=50).fit(profiles)
 
-    models = run_together(totals.sparkSession, fit, range(starts))
+    models = run_each(totals.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     assigned = _fill_empty_clusters(best.transform(profiles), clusters)
 

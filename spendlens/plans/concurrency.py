@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to every item at once, under the caller's job group, and return the results in order."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call all ``actions`` at once, under the caller's job group, and return their results in order.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to every item at once, like :func:`run_all`."""
+    return run_all(spark, *(partial(action, item) for item in items))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.spendlens.broadcastBytes"
@@ -11,6 +11,14 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Spark cuts files into splits of at least this size, so a smaller share per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Input files per shuffle partition. Adaptive execution merges partitions where less is shuffled.
+BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough partitions to use every core and to keep each one's share of the input in memory."""
+    return max(spark.sparkContext.defaultParallelism, input_bytes // BYTES_PER_PARTITION)
+
 
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size figure, from file sizes. It costs no job, but is far too high after a join."""

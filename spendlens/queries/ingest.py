@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import parse_amount
 from spendlens.jobs import loading, raw_files
 from spendlens.operators import ingest
-from spendlens.plans.concurrency import run_together
+from spendlens.plans.concurrency import run_each
 from spendlens.plans.scratch import new_folder
 from spendlens.queries.common import LEDGER_LINES, ROSTER_LINES, present, sql_books, sql_rounded, sql_split
 from spendlens.schemas import LINE_POSITION
@@ -172,7 +172,7 @@ FROM sections"""
 
 def spending_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job from raw ledger and roster files to all reports, and return the published summary."""
-    ledger_path, roster_path = run_together(
+    ledger_path, roster_path = run_each(
         spark, lambda table: _as_text_files(spark, data_dir, table), ["ledger_lines", "roster_lines"]
     )
     publication = raw_files.run_spending_reports(

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from spendlens.plans.sizing import partitions_for
+from spendlens.sources.filesystem import total_bytes
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,3 +29,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     conf = SparkConf().setAppName("spendlens")
     conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Unless the session has chosen a number of shuffle partitions, fit it to the size of the input."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions_for(spark, total_bytes(spark, input_path)))

@@ -33,3 +33,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``, which may be a glob pattern; 0 if there are none."""
+    system, location = resolve(spark, path)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or [])

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.plans.scratch import new_folder
-from spendlens.plans.sizing import planned_bytes
+from spendlens.plans.sizing import partitions_for
 from spendlens.sources import filesystem
 from spendlens.streaming.job import StreamingJob
 
-BYTES_PER_PARTITION = 256 * 1024 * 1024
-
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 2**38) -> DataFrame:
     """A stream of the Parquet files that appear under ``path``, at most ``batch_bytes`` of them per batch."""
@@ -30,8 +28,7 @@ def replay(job: StreamingJob, rows: DataFrame, deliveries: int = 3) -> DataFrame
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting)
-    stored = spark.read.schema(rows.schema).parquet(waiting)
-    partitions = max(spark.sparkContext.defaultParallelism, planned_bytes(stored) // BYTES_PER_PARTITION)
+    partitions = partitions_for(spark, filesystem.total_bytes(spark, waiting))
     for name in filesystem.list_names(spark, waiting):
         if name.startswith("delivery="):
             filesystem.move(spark, f"{waiting}/{name}", f"{arrived}/{name}")

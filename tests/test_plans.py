@@ -17,6 +17,7 @@ from spendlens.plans import joins, ordering, scratch, sizing
 from spendlens.plans.components import with_components
 from spendlens.plans.proximity import sums_within
 from spendlens.plans.set_similarity import nearest_sets
+from spendlens.session import size_shuffles
 from tests.builders import rows_of
 
 
@@ -56,6 +57,17 @@ def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
     assert "Broadcast" not in physical_plan(joins.lookup(facts, session.range(500), ["id"]))
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_session_chose(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_PARTITION", 10)
+    (tmp_path / "export.csv").write_text("x" * 50_000)
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(setting) == "8"
+    session.conf.unset(setting)
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(setting) == "5000"
+
+
 def test_rows_are_numbered_across_slices(large_scale_spark):
     rows = large_scale_spark.range(500).select(F.xxhash64("id").alias("key"))
     numbered = ordering.number_rows(rows, [F.desc("key")], "position", start=3)
