@@ -54,7 +54,7 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     model = materialize(_class_counts(counts, labels))
     values = {f"{feature}_value": value for feature, (_, value) in _features().items()}
     # The rows to predict cluster in the newest files, so they are dealt out before the costly part.
-    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.hint("rebalance")
     tables = {
         f"{feature}_value": model.where(F.col("feature") == feature).drop("feature").toDF(f"{feature}_value", feature)
         for feature in BACK_OFF_ROWS

@@ -48,6 +48,7 @@ def cluster_profiles(totals: DataFrame, clusters: int = 6, starts: int = 4) -> D
     assigned = _fill_empty_clusters(best.transform(profiles), clusters)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
+    # One row per cluster.
     means = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda share, centre: F.pow(share - centre, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

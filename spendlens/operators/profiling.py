@@ -73,6 +73,7 @@ def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:
         .where(F.col("inside") | (F.col("section") == "period"))
     )
     numbered = number_rows(counted, ["section", *keys], "position")
+    # One row for each of the three sections.
     starts = F.broadcast(numbered.groupBy("section").agg(F.min("position").alias("start")))
     listed = numbered.join(starts, "section").select(
         "section",

@@ -67,6 +67,7 @@ def _newton_factors(
 ) -> DataFrame:
     """Damped Newton steps on the logarithms of the factors: a handful of passes even where scaling crawls."""
     spark = cells.sparkSession
+    # At most MAX_NEWTON_CATEGORIES rows, as the caller has checked.
     slots = spark.range(1).select(F.posexplode(F.lit(categories).cast("array<string>")).alias("slot", "category"))
     # Entities with the same categories respond alike, so only their summed spend matters.
     patterns = materialize(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
 from spendlens.functions.names import decode_uri_component, encode_uri_component
-from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
 from spendlens.schemas import LINE_POSITION
 
@@ -39,12 +38,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     earlier_blocks = Window.partitionBy("file_name").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
+    lines_before = or_zero(F.sum("lines").over(earlier_blocks))
+    # One row per input split: no more than Spark already holds in memory to schedule the scan.
+    shifts = F.broadcast(
         landed.groupBy("file_name", "part", "block")
         .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-        .select("part", "block", (or_zero(F.sum("lines").over(earlier_blocks)) + 1 - F.col("first_id")).alias("shift"))
+        .select("part", "block", (lines_before + 1 - F.col("first_id")).alias("shift"))
+        .transform(materialize)
     )
-    numbered = lookup(landed, materialize(shifts), ["part", "block"])
+    numbered = landed.join(shifts, ["part", "block"])
     return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
