@@ -1,8 +1,8 @@
 """Learning from the hand-made crosswalk which building a program name means.
 
-Candidates come from an index of the roster's words that tolerates one slip per word. Names that
-this index cannot place go through the exact trigram search. A logistic regression, trained on the
-crosswalk's own right and wrong candidates, then picks among them.
+Every name is compared with the whole roster by the exact trigram search. Buildings that share a rare
+word with it, allowing one slip, are candidates too, however different the rest of the name is. A
+logistic regression, trained on the crosswalk's own right and wrong candidates, then picks among them.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import or_zero
 from spendlens.functions.names import fold_accents, trigrams, words
 from spendlens.learning.folds import predict_out_of_fold
 from spendlens.operators.attribution import Books, alias_targets
 from spendlens.operators.matching import closest_entities, programs_without_alias
-from spendlens.plans.concurrency import run_each
+from spendlens.plans.concurrency import run_all
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
 from spendlens.plans.sizing import spread
@@ -78,18 +79,20 @@ def _clues(name: Column) -> Column:
 
 
 def _candidates(names: DataFrame, roster: DataFrame) -> DataFrame:
-    """Pairs of ``program`` and ``entity_id`` worth scoring, with the ``rarity`` of the best clue they share."""
-    sides = [roster.select("entity_id", _clues(F.col("entity"))), names.select("program", _clues(F.col("name")))]
-    held, sought = run_each(names.sparkSession, materialize, sides)
-    telling = held.groupBy("clue").agg(F.count("*").alias("holders")).where(F.col("holders") <= MAX_NAMES_PER_CLUE)
-    index = materialize(lookup(held, telling, ["clue"]))
-    indexed = materialize(
-        lookup(sought, index, ["clue"])
-        .groupBy("program", "entity_id")
-        .agg((1 / F.min("holders")).alias("rarity"))
+    """Pairs of ``program`` and ``entity_id`` worth scoring, with the ``rarity`` of the best clue they share, or 0."""
+    by_clue, by_trigrams = run_all(
+        names.sparkSession, lambda: _sharing_clues(names, roster), lambda: closest_entities(names, roster)
     )
-    searched = closest_entities(names.join(indexed, "program", "left_anti"), roster)
-    return indexed.unionByName(searched.select("program", "entity_id", F.lit(0.0).alias("rarity")))
+    pairs = by_clue.unionByName(by_trigrams, allowMissingColumns=True)
+    return pairs.groupBy("program", "entity_id").agg(or_zero(1 / F.min("holders")).alias("rarity"))
+
+
+def _sharing_clues(names: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per name, rare clue and building that has it, with the clue's number of ``holders``."""
+    held = materialize(spread(roster).select("entity_id", _clues(F.col("entity"))))
+    sought = materialize(spread(names).select("program", _clues(F.col("name"))))
+    rare = held.groupBy("clue").agg(F.count("*").alias("holders")).where(F.col("holders") <= MAX_NAMES_PER_CLUE)
+    return lookup(sought, materialize(lookup(held, rare, ["clue"])), ["clue"])
 
 
 def _likeness(name: Column, entity: Column, rarity: Column) -> Column:

@@ -40,7 +40,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their ``fields`` as an array."""
-    return with_columns_once(data_lines(lines), {"fields": split_fields(F.col("line"))})
+    return data_lines(lines).withColumn("fields", split_fields(F.col("line")))
 
 
 def ledger_texts(lines: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def audit_export_files(lines: DataFrame) -> DataFrame:
 
 def wide_lines(lines: DataFrame, min_fields: int = ROSTER_MIN_FIELDS) -> DataFrame:
     """The split data lines that are wide enough to be records, unlike footnotes and rows of bare commas."""
-    return split_lines(lines).where(has_fields(F.col("fields"), min_fields))
+    split = with_columns_once(data_lines(lines), {"fields": split_fields(F.col("line"))})
+    return split.where(has_fields(F.col("fields"), min_fields))
 
 
 def load_roster(lines: DataFrame, min_fields: int = ROSTER_MIN_FIELDS) -> DataFrame:
