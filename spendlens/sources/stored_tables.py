@@ -27,6 +27,11 @@ def _typed(schema: StructType) -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in schema]
 
 
+def _is_kept(number: int, versions: Sequence[Version]) -> bool:
+    """Whether the history reaches back to version ``number``; clean-ups remove the oldest first."""
+    return not versions or versions[0].number <= max(number, 1)
+
+
 class AppendTable:
     """A table that grows by named batches, each taken at most once."""
 
@@ -122,15 +127,17 @@ class KeyedTable:
         """
         versions = self.folder.versions()
         later = [version for version in versions if version.number > number]
-        is_kept = not versions or versions[0].number <= max(number, 1)
-        if not is_kept or any(version.kind == FULL for version in later):
+        if not _is_kept(number, versions) or any(version.kind == FULL for version in later):
             return None
         return self._changes([version for version in later if version.kind == CHANGES])
 
     def _layers(self, as_of: int | None = None) -> tuple[Version | None, list[Version]]:
         """The newest complete version and the change sets after it."""
+        versions = self.folder.versions()
+        if as_of is not None and not _is_kept(as_of, versions):
+            raise ValueError(f"Version {as_of} of {self.folder.path} is no longer kept")
         base, pending = None, []
-        for version in self.folder.versions():
+        for version in versions:
             if as_of is not None and version.number > as_of:
                 break
             if version.kind == CHANGES:

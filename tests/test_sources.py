@@ -159,3 +159,5 @@ def test_a_table_needs_none_of_its_stale_paths_and_knows_its_history_is_gone(spa
     shutil.rmtree(data)
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
     assert table.changes_since(1) is None and rows_of(table.changes_since(2).rows) == [(2,)]
+    with pytest.raises(ValueError, match="no longer kept"):
+        table.read(as_of=1)
