@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.plans.joins import lookup_each
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying, supersede
 
 
+@self_tidying
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add a ``component`` that is equal for all rows whose ``node`` ids are connected.
 
@@ -16,11 +17,11 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     its neighbourhood, so the graph shrinks geometrically and no component is ever gathered.
     """
     passes: list[DataFrame] = []
-    links = _distinct_links(links)
+    links = materialize(_distinct_links(links))
     while not links.isEmpty():
         leaders = materialize(_elect_leaders(links, len(passes)))
         passes.append(leaders)
-        links = _distinct_links(_follow(links, leaders, "a", "b"))
+        links = supersede(links, _distinct_links(_follow(links, leaders, "a", "b")))
 
     rows = rows.withColumn("component", F.col(node))
     if not passes:
@@ -33,7 +34,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _elect_leaders(links: DataFrame, number: int) -> DataFrame:

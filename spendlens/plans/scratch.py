@@ -7,9 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +20,10 @@ from spendlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
 _lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _to_tidy: ContextVar[list[str] | None] = ContextVar("folders_to_tidy", default=None)
 
 
@@ -54,6 +60,11 @@ def _remember(own_folder: str) -> str:
     return own_folder
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = filesystem.resolve(spark, own_folder)
+    system.delete(path, True)
+
+
 @contextmanager
 def tidied(spark: SparkSession) -> Iterator[None]:
     """Afterwards remove the scratch folders and checkpoints made for this block, and nothing else.
@@ -67,8 +78,42 @@ def tidied(spark: SparkSession) -> Iterator[None]:
     finally:
         _to_tidy.reset(token)
         for folder in made:
-            system, path = filesystem.resolve(spark, folder)
-            system.delete(path, True)
+            _remove(spark, folder)
+
+
+def self_tidying(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function remove the scratch folders that it made and that its result no longer reads."""
+
+    @wraps(build)
+    def build_and_tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _to_tidy.set(made)
+        try:
+            result = build(*args, **kwargs)
+            sources = " ".join(_source_paths(result)) if made else ""
+            for folder in [folder for folder in made if folder.rpartition("/")[2] not in sources]:
+                _remove(result.sparkSession, folder)
+                made.remove(folder)
+            return result
+        finally:
+            _to_tidy.reset(token)
+            for folder in made:
+                _remember(folder)
+
+    return build_and_tidy
+
+
+def _source_paths(rows: DataFrame) -> Iterator[str]:
+    """The folders and checkpoints that ``rows`` are read from."""
+    listed = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in [plan, *listed(plan.subqueriesAll()).toArray()]:
+        for leaf in listed(part.collectLeaves()).toArray():
+            kind = leaf.nodeName()
+            if kind == "LogicalRDD":
+                yield leaf.rdd().getCheckpointFile().toString()
+            elif kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                yield leaf.relation().location().rootPaths().mkString(" ")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -76,7 +121,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            _remove(table.sparkSession, folder)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next state of ``table``, and release that."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 def freeze(rows: DataFrame) -> DataFrame:
