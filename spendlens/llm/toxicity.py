@@ -27,6 +27,9 @@ SLOT_BITS = 22
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 THRESHOLD = 0.5
 
+# Abuse comes in bursts, so a term's first few repeats in a text are further evidence about it.
+TELLING_REPEATS = 3
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -123,14 +126,12 @@ def train_toxicity(
             return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), machine)
 
         examples = _examples(docs, labelled, settings.examples_per_class)
-        drawn = dict(examples.groupBy("toxic").count().collect())
-        terms = _choose_terms(examples, drawn, settings)
+        terms = _choose_terms(examples, settings)
         vocabulary = Vocabulary(terms["slot"].to_numpy())
         rows, is_toxic = _sparse_examples(examples, vocabulary)
 
-    # The larger class is drawn more thinly, and its weight makes up for that.
-    thinning = {toxic: max(total / settings.examples_per_class, 1) for toxic, total in totals.items()}
-    row_weights = np.where(is_toxic, thinning[True], thinning[False])
+    # A class's examples stand for all its labels, however thinly it was drawn.
+    row_weights = np.where(is_toxic, totals[True] / is_toxic.sum(), totals[False] / (~is_toxic).sum())
     freedom = terms["freedom"].to_numpy()
     return ToxicityModel(vocabulary, fit_machine(rows, is_toxic, row_weights, freedom, settings.rank, settings.steps))
 
@@ -157,37 +158,37 @@ def _families(texts: list[str]) -> np.ndarray:
 
 
 def _count_terms(batches: Batches) -> Iterator[Columns]:
-    """How many clean and how many toxic texts of the partition hold each term."""
-    holders = np.zeros((1 << SLOT_BITS, 2), np.int32)
+    """How often the partition's clean and toxic texts use each term."""
+    uses = np.zeros((1 << SLOT_BITS, 2), np.int32)
     for batch in sliced(batches, "text"):
         keys = [owner << SLOT_BITS | slots for owner, slots in _term_slots(Words(batch["text"].to_pylist()))]
-        keys = np.sort(np.concatenate([np.zeros(0, np.int64), *keys]))
-        owner, slots = np.divmod(keys[np.diff(keys, prepend=-1) > 0], 1 << SLOT_BITS)
-        np.add.at(holders.ravel(), 2 * slots + batch["toxic"].to_numpy(False)[owner], np.int32(1))
-    slots = np.flatnonzero(holders.view(np.int64))
-    yield slots, *holders[slots].T
+        entries, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+        is_toxic = batch["toxic"].to_numpy(False)[entries >> SLOT_BITS]
+        cells = 2 * (entries & (1 << SLOT_BITS) - 1) + is_toxic
+        np.add.at(uses.ravel(), cells, np.minimum(counts, TELLING_REPEATS).astype(np.int32))
+    slots = np.flatnonzero(uses.view(np.int64))
+    yield slots, *uses[slots].T
 
 
-def _choose_terms(examples: DataFrame, drawn: dict[bool, int], settings: TrainingSettings) -> pa.Table:
+def _choose_terms(examples: DataFrame, settings: TrainingSettings) -> pa.Table:
     """The ``slot`` of each kept term, and a ``freedom`` for its weight that grows with the evidence for it."""
     counted = map_batches(examples.select("toxic", "text"), _count_terms, "slot bigint, clean int, toxic int")
-    holders = counted.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic, toxic_share = F.col("clean"), F.col("toxic"), drawn[True] / (drawn[True] + drawn[False])
+    clean, toxic = F.col("clean"), F.col("toxic")
+    uses = materialize(counted.groupBy("slot").agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic")))
+    toxic_share = uses.agg((F.sum(toxic) + 1) / (F.sum(clean + toxic) + 2)).first()[0] or 0.5
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / ((clean + toxic) * share))).otherwise(0.0)
 
-    # The evidence is a log-likelihood ratio. Among thousands of terms, chance alone brings some near 6.
+    # The evidence is a log-likelihood ratio. Among thousands of terms, chance alone brings some near 7.
     leaning = F.log((toxic + toxic_share) / (clean + 1 - toxic_share) * ((1 - toxic_share) / toxic_share))
     evidence = F.signum(leaning) * (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
     belief = 0.5 + 0.5 * F.tanh((evidence - 7) / 2)
-    freedom = 0.03 + 3 * belief * F.greatest(leaning, F.lit(0.0))
-    rated = materialize(
-        holders.select("slot", (clean + toxic).alias("texts"), evidence.alias("evidence"), freedom.alias("freedom"))
-    )
-    telling = rated.where("evidence > 0").orderBy(F.desc("evidence"), "slot").limit(settings.telling_terms)
-    common = rated.orderBy(F.desc("texts"), "slot").limit(settings.common_terms)
-    return telling.union(common).distinct().toArrow().sort_by("slot")
+    freedom = 0.1 + 2 * belief * F.greatest(leaning, F.lit(0.0))
+    telling = uses.where(leaning > 0).withColumn("evidence", evidence).orderBy(F.desc("evidence"), "slot")
+    common = uses.orderBy(F.desc(clean + toxic), "slot").limit(settings.common_terms)
+    kept = telling.limit(settings.telling_terms).drop("evidence").union(common).distinct()
+    return kept.select("slot", freedom.alias("freedom")).toArrow().sort_by("slot")
 
 
 def _sparse_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
