@@ -14,8 +14,8 @@ from spendlens.plans.projection import with_columns_once
 
 UNKNOWN = "unknown"
 
-# Closing punctuation, but not that of "v. 2.0", or a line that holds comment marks at most.
-SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r#*/;-]*\n"
+# Closing punctuation, but not that of "v. 2.0"; a line of comment marks at most; or the end of an SPDX tag's line.
+SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r#*/;-]*\n|\n(?<=SPDX-License-Identifier:[^\n]{1,80}\n)"
 
 
 def scan_licenses(
