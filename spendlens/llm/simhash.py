@@ -135,7 +135,7 @@ def _blocks(distinct: DataFrame, segments: int, block_size: int) -> DataFrame:
 
 
 def _signatures(blocks: DataFrame, hidden_bit: int) -> DataFrame:
-    """Each block under its plain value, where ``wildcard`` is negative, and under every variant that hides such a bit."""
+    """Each block under its plain value, with a negative ``wildcard``, and under each variant hiding such a bit."""
     place = F.col("place")
     variants = blocks.withColumn("place", F.explode(F.sequence(F.lit(-1), F.col("width") - 1)))
     hidden = F.when(place < 0, 0).otherwise(F.expr("value & shiftleft(1L, place)"))

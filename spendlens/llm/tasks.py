@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from spendlens.plans.scratch import shared_folder
-from spendlens.sources import filesystem
+from spendlens.plans.shipping import ship_package
 
 # Vectorised steps make several arrays per input byte, so they see about this many bytes at a time.
 SLICE_BYTES = 256 * 1024
@@ -28,27 +20,6 @@ SLICE_BYTES = 256 * 1024
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
-_lock = threading.Lock()
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed on them."""
-    package = Path(__file__).resolve().parents[1]
-    with _lock:
-        if spark.sparkContext in _supplied or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        system, path = filesystem.resolve(spark, f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip")
-        stream = system.create(path, False)
-        stream.write(content.getvalue())
-        stream.close()
-        spark.sparkContext.addPyFile(system.makeQualified(path).toString())
-        _supplied.add(spark.sparkContext)
-
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
     """Pass each partition's batches through ``step``, which yields lists of columns in the order of ``schema``."""

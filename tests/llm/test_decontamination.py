@@ -26,7 +26,7 @@ def brute_force_tiles(item: list, doc: list, min_match: int) -> list[tuple[int,
         return next(length for length, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while True:
-        runs = [(here, there, shared(here, there)) for here, a in enumerate(item) for there, b in enumerate(doc) if a == b]
+        runs = [(i, j, shared(i, j)) for i, a in enumerate(item) for j, b in enumerate(doc) if a == b]
         here, there, length = max(runs, key=lambda run: run[2], default=(0, 0, 0))
         if length < min_match:
             return tiles

@@ -36,7 +36,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_pattern_spans_follow_their_definition():
     draw = random.Random(1)
-    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "toKen", "AKIA", "Q7Z9K2M4", "0a1b2c3d4e5f", "example", *" =:'\"é😀.x"]
+    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "toKen", "AKIA", "Q7Z9K2M4", "0a1b2c3d4e5f", "example"]
+    pieces += " =:'\"é😀.x"
     texts = ["".join(draw.choices(pieces, k=60)) for _ in range(2000)]
     found = [[span for span in secret_spans(text) if span.kind in PATTERNS] for text in texts]
     assert found == list(map(pattern_spans, texts))
@@ -51,7 +52,8 @@ def test_running_entropy_equals_that_of_each_window():
 
 
 @pytest.mark.parametrize(
-    "alphabet", ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"],
 )
 def test_nearly_all_random_keys_are_found_whole(alphabet):
     draw = random.Random(3)
