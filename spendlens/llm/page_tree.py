@@ -106,7 +106,7 @@ def parse_page(markup: str, site: str) -> Page:
     node = Node(hash_text(site), None, "", "page", PLAIN)
     page, open_tags = Page([node], []), Counter()
     parts = iter(_MARKUP.split(markup))
-    pending, in_link, in_control = [html.unescape(next(parts).lstrip("﻿"))], False, None
+    pending, in_link, in_control = [html.unescape(next(parts).lstrip("\N{BYTE ORDER MARK}"))], False, None
 
     def end_block() -> None:
         if block := " ".join("".join(pending).split()):

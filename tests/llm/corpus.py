@@ -19,7 +19,7 @@ SYLLABLES = ["ba", "de", "fi", "go", "hu", "ka", "lé", "mi", "no", "pü", "ra",
 
 # Pieces of text at which tokenizers and word splitters are most likely to go wrong.
 TRICKY_PIECES = [
-    *"'srlvetaA1!.,<=é×ßİ北😀 \n\t\0\x1c\x85\xa0 ́",
+    *"'srlvetaA1!.,<=é×ßİ北😀 \n\t\0\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}",
     *[" ", "re", "ll", "the", "tion", "aaaa", "23", "|>", "<|end", "<|endoftext|>", "<|startoftext|>"],
 ]
 
