@@ -10,10 +10,10 @@ from spendlens.functions.money import ratio
 from spendlens.operators.attribution import Books, roll_up, tally
 from spendlens.operators.roster import failed_checks
 from spendlens.plans.hot_keys import hot_key_test, route_by_heat
-from spendlens.plans.joins import join_null_safe, lookup
+from spendlens.plans.joins import lookup, lookup_null_safe
 from spendlens.plans.ordering import distribution, last_before, middle_values, top_rows
 from spendlens.plans.projection import with_columns_once
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.schemas import LINE_KEY
 
 REQUIRED_TEXT = ("vendor", "category", "program", "dept_name")
@@ -84,13 +84,14 @@ def duplicate_payments(ledger: DataFrame, max_days: int = 7) -> DataFrame:
     ).where(F.col("days_apart") <= max_days)
 
 
+@self_tidying
 def size_outliers(books: Books, max_multiple: int = 20) -> DataFrame:
     """School payments above ``max_multiple`` times the exact lower median of their category's positive amounts."""
     amount, median = F.col("amount"), F.col("median_amount")
     ranked = distribution(books.where(amount > 0).payments(), ["category"], "amount")
     medians = middle_values(ranked, ["category"], "amount").select("category", "lower_middle")
     # Outliers are few, so they are picked before they are attributed.
-    compared = join_null_safe(books.ledger, materialize(medians.toDF("category", "median_amount")), ["category"])
+    compared = lookup_null_safe(books.ledger, materialize(medians.toDF("category", "median_amount")), ["category"])
     outliers = books.with_ledger(compared.where(amount > median * max_multiple)).payments()
     return outliers.select("entity_id", *LINE_KEY, "category", amount, median, ratio(amount, median).alias("multiple"))
 

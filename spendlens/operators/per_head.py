@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import ratio, rounded_quotient, sum_if
 from spendlens.operators.attribution import Books
 from spendlens.operators.roster import has_pupils, is_located
-from spendlens.plans.joins import join_null_safe, lookup
+from spendlens.plans.joins import lookup, lookup_null_safe
 from spendlens.plans.ordering import distribution, middle_values, sum_before
 from spendlens.plans.proximity import SPOT, sums_within
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 
 
+@self_tidying
 def rank_in_type(books: Books) -> DataFrame:
     """Each school's rank by spend per head among the schools of its type, and the type's median."""
     per_head = rounded_quotient(F.col("total"), F.col("headcount")).alias("per_head")
     schools = materialize(books.spend().where(has_pupils()).select("entity_id", "entity_type", per_head))
     ranked = materialize(distribution(schools, ["entity_type"], "per_head"))
-    standings = join_null_safe(ranked, middle_values(ranked, ["entity_type"], "per_head"), ["entity_type"])
-    return join_null_safe(schools, standings, ["entity_type", "per_head"]).select(
+    medians = materialize(middle_values(ranked, ["entity_type"], "per_head"))
+    standings = lookup_null_safe(ranked, medians, ["entity_type"])
+    return lookup_null_safe(schools, standings, ["entity_type", "per_head"]).select(
         *schools.columns,
         F.col("group_size").alias("peers"),
         (F.col("group_size") - F.col("smaller") - F.col("equal") + 1).alias("type_rank"),
@@ -47,6 +49,7 @@ def spend_rollup(books: Books) -> DataFrame:
     return rolled.select("grain", *rolled.drop("grain").columns)
 
 
+@self_tidying
 def spending_equity(books: Books) -> DataFrame:
     """Per year, the pupil-weighted Gini coefficient of spend per head.
 
@@ -66,6 +69,7 @@ def spending_equity(books: Books) -> DataFrame:
     )
 
 
+@self_tidying
 def nearby_peer_spend(books: Books, radius_km: float = 2.0) -> DataFrame:
     """Each located school's spend per head beside that of all other schools within ``radius_km``."""
     located = books.spend().where(has_pupils() & is_located())

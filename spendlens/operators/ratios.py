@@ -1,7 +1,7 @@
 """Each entity's spend in a category relative to the other entities that have it.
 
 All functions take category totals: one row per ``entity_id`` and ``category``, with its ``total``.
-A category spans most entities, so its figures are aggregated and joined back, never windowed.
+A category spans most entities, so its figures are aggregated, stored and looked up, which moves no total.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import ratio
 from spendlens.operators.attribution import Books
 from spendlens.operators.reports import category_totals
-from spendlens.plans.joins import join_null_safe
-from spendlens.plans.scratch import materialize
+from spendlens.plans.joins import lookup_null_safe
+from spendlens.plans.scratch import materialize, self_tidying
 
 MIN_PEERS = 6
 MAX_RATIO = 10
@@ -30,6 +30,10 @@ def _peer_figures(totals: DataFrame) -> DataFrame:
     )
 
 
+def _with_figures(totals: DataFrame, figures: DataFrame) -> DataFrame:
+    return lookup_null_safe(totals, materialize(figures), ["category"])
+
+
 def _ratio_to_mean() -> Column:
     return ratio(F.col("total") * F.col("peers"), F.col("peer_total")).alias("ratio")
 
@@ -43,7 +47,7 @@ def peer_means(totals: DataFrame) -> DataFrame:
 
 def category_ratios(totals: DataFrame) -> DataFrame:
     """Add each total's ``ratio`` to its category's mean, null where that is 0."""
-    return join_null_safe(totals, _peer_figures(totals), ["category"]).select(*totals.columns, _ratio_to_mean())
+    return _with_figures(totals, _peer_figures(totals)).select(*totals.columns, _ratio_to_mean())
 
 
 def normalize(totals: DataFrame, min_peers: int = MIN_PEERS, max_ratio: int = MAX_RATIO) -> DataFrame:
@@ -54,7 +58,7 @@ def normalize(totals: DataFrame, min_peers: int = MIN_PEERS, max_ratio: int = MA
     comparable = _peer_figures(totals).where(
         (F.col("peers") >= min_peers) & (peer_total != 0) & (extreme * F.col("peers") <= F.abs(peer_total) * max_ratio)
     )
-    return join_null_safe(totals, comparable, ["category"]).select(*totals.drop("total").columns, _ratio_to_mean())
+    return _with_figures(totals, comparable).select(*totals.drop("total").columns, _ratio_to_mean())
 
 
 def normalized_categories(books: Books, min_peers: int = MIN_PEERS, max_ratio: int = MAX_RATIO) -> DataFrame:
@@ -62,6 +66,7 @@ def normalized_categories(books: Books, min_peers: int = MIN_PEERS, max_ratio: i
     return normalize(materialize(category_totals(books)), min_peers, max_ratio)
 
 
+@self_tidying
 def trimmed_ratios(totals: DataFrame, min_peers: int = MIN_PEERS, max_ratio: int = MAX_RATIO) -> DataFrame:
     """Ratios of the positive totals to a mean from which outliers are excluded until none is left.
 
@@ -81,7 +86,7 @@ def trimmed_ratios(totals: DataFrame, min_peers: int = MIN_PEERS, max_ratio: int
         unsettled = passes[-1].where(is_outlier(F.col("greatest"), current))
         if unsettled.isEmpty():
             break
-        remaining = join_null_safe(positive, unsettled, ["category"]).where(~is_outlier(F.col("total"), current))
+        remaining = lookup_null_safe(positive, unsettled, ["category"]).where(~is_outlier(F.col("total"), current))
 
     outcomes = (
         reduce(DataFrame.unionByName, passes)
@@ -94,6 +99,6 @@ def trimmed_ratios(totals: DataFrame, min_peers: int = MIN_PEERS, max_ratio: int
         .where(F.col("peers") >= min_peers)
     )
     exclusion = F.get(F.filter("history", lambda figures: is_outlier(F.col("total"), figures)), 0)
-    return join_null_safe(positive, outcomes, ["category"]).select(
+    return _with_figures(positive, outcomes).select(
         *positive.columns, _ratio_to_mean(), exclusion["number"].alias("excluded_round")
     )

@@ -36,6 +36,13 @@ def lookup_each(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "i
     return facts
 
 
+def lookup_null_safe(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` in which null equals null. Store a computed ``table`` first, so that its size is known."""
+    key = F.struct(*keys)
+    keyed = lookup(facts.withColumn("_key", key), table.withColumn("_key", key).drop(*keys), ["_key"], how)
+    return keyed.drop("_key")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join (inner, left, left_semi or left_anti) on ``keys`` with null equal to null.
 

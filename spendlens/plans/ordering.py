@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
 from spendlens.plans.hot_keys import hot_key_test, route_by_heat
-from spendlens.plans.joins import join_null_safe
-from spendlens.plans.scratch import freeze
+from spendlens.plans.joins import join_null_safe, lookup_null_safe
+from spendlens.plans.scratch import freeze, materialize
 
 Order = Sequence[Column | str]
 
@@ -104,7 +104,7 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct ``value``: how many rows are ``equal``, how many ``smaller``, and the ``group_size``."""
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("equal"))
     ranked = sum_before(counts, by, [value], F.col("equal"), "smaller")
-    return join_null_safe(ranked, ranked.groupBy(*by).agg(F.sum("equal").alias("group_size")), by)
+    return lookup_null_safe(ranked, materialize(ranked.groupBy(*by).agg(F.sum("equal").alias("group_size"))), by)
 
 
 def middle_values(ranked: DataFrame, by: Sequence[str], value: str) -> DataFrame:

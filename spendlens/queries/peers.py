@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import per_head, ratios, size_adjustment
 from spendlens.operators.attribution import Books
 from spendlens.operators.reports import category_totals
+from spendlens.plans.scratch import materialize
 from spendlens.queries.common import BOOKS, present
 
 
@@ -22,7 +23,7 @@ SELECT category, count(*) AS peers, sum(total)::DOUBLE / count(*) AS peer_mean F
 
 def category_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's spend in each category against the peer mean, before any category is dropped."""
-    return present(ratios.category_ratios(category_totals(Books.open(spark, data_dir))))
+    return present(ratios.category_ratios(materialize(category_totals(Books.open(spark, data_dir)))))
 
 
 CATEGORY_RATIO_SQL = f"WITH {BOOKS} SELECT entity_id, entity, category, total::DOUBLE AS total, ratio FROM ratios"

@@ -80,3 +80,27 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted((tuple(row) for row in rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(rows: DataFrame) -> list[str]:
+    """Run the query and give its final physical plan, an operator to a line."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+
+
+def is_shuffled(plan: list[str], scanned_column: str) -> bool:
+    """Whether a shuffle lies above any file scan that reads the named column."""
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    scans = [index for index, line in enumerate(plan) if "FileScan" in line and f"{scanned_column}#" in line]
+    assert scans
+    above = []
+    for index in scans:
+        level = depth(plan[index])
+        for line in reversed(plan[:index]):
+            if depth(line) < level:
+                level = depth(line)
+                above.append(line)
+    return any(" Exchange " in line for line in above)
