@@ -2,114 +2,180 @@
 
 The expected total is an entity factor times a category factor, fitted so that it adds up to the
 observed total for every entity and every category. Given the category factors, each entity's factor
-follows at once, so only the former are searched for.
+follows at once, so only the former are searched for: by Newton steps, each solved by conjugate
+gradients. Spark does every product with the curvature, and only one number per category is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import ratio
-from spendlens.plans.joins import join_null_safe
-from spendlens.plans.scratch import materialize
+from spendlens.plans.joins import lookup, lookup_null_safe
+from spendlens.plans.ordering import number_rows
+from spendlens.plans.scratch import materialize, self_tidying, tidied
+from spendlens.plans.shipping import ship_package
 
-# Newton's method needs a matrix with a row and a column per category; beyond this, plain scaling takes over.
-MAX_NEWTON_CATEGORIES = 512
-MAX_PASSES = 1000
 TOLERANCE = 1e-11
 
+# A Newton step is solved to this share of its residual; the next step removes the rest.
+STEP_TOLERANCE = 1e-6
 
-def size_adjusted_ratios(totals: DataFrame, max_newton_categories: int = MAX_NEWTON_CATEGORIES) -> DataFrame:
-    """For each positive category total, the ``expected`` total and the ``ratio`` of the two."""
-    cells = materialize(totals.where(F.col("total") > 0).select("entity_id", "category", "total"))
-    margins = cells.groupBy("category").agg(
-        F.sum("total").cast("double").alias("observed"), F.avg(F.col("total").cast("double")).alias("factor")
-    )
-    known = margins.orderBy("category").take(max_newton_categories + 1)
-    if 0 < len(known) <= max_newton_categories:
-        categories, observed, start = zip(*known)
-        factors = _newton_factors(cells, list(categories), np.array(observed), np.array(start))
-    else:
-        factors = _scaled_factors(cells, margins.select("category", "factor"))
-    return _with_expected(cells, factors).select(
-        *cells.columns, "expected", ratio(F.col("total"), F.col("expected")).alias("ratio")
-    )
+# Scaling all factors of linked categories changes nothing, so the curvature needs this to be invertible.
+RIDGE = 1e-13
 
 
-def _with_expected(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Share each entity's spend among its categories in proportion to their factors."""
-    weighted = join_null_safe(cells, factors, ["category"])
-    levels = weighted.groupBy("entity_id").agg(ratio(F.sum("total"), F.sum("factor")).alias("level"))
-    return weighted.join(levels, "entity_id").withColumn("expected", F.col("level") * F.col("factor"))
-
-
-def _scaled_factors(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Iterative proportional fitting, for any number of categories."""
-    for _ in range(MAX_PASSES):
-        corrected = materialize(
-            _with_expected(cells, factors)
-            .groupBy("category", "factor")
-            .agg(ratio(F.sum("total"), F.sum("expected")).alias("correction"))
-        )
-        factors = corrected.select("category", (F.col("factor") * F.col("correction")).alias("factor"))
-        if corrected.where(F.abs(F.col("correction") - 1) > TOLERANCE).isEmpty():
-            return factors
-    raise RuntimeError("The category factors did not converge")
-
-
-def _newton_factors(
-    cells: DataFrame, categories: list[str | None], observed: np.ndarray, start: np.ndarray
-) -> DataFrame:
-    """Damped Newton steps on the logarithms of the factors: a handful of passes even where scaling crawls."""
-    spark = cells.sparkSession
-    # At most MAX_NEWTON_CATEGORIES rows, as the caller has checked.
-    slots = spark.range(1).select(F.posexplode(F.lit(categories).cast("array<string>")).alias("slot", "category"))
+@self_tidying
+def size_adjusted_ratios(totals: DataFrame, block_size: int = 1024) -> DataFrame:
+    """For each positive category total, the ``expected`` total and the ``ratio`` of the two.
+
+    The conjugate gradients are preconditioned by exact solutions within blocks of ``block_size``
+    categories, which affects only how many are needed.
+    """
+    ship_package(totals.sparkSession)
+    cells = materialize(totals.where(F.col("total") > 0).select("entity_id", "category", "total"))
+    total = F.col("total")
+    margins = cells.groupBy("category").agg(F.sum(total).cast("double").alias("observed"), F.count("*").alias("peers"))
+    slots = materialize(number_rows(margins, ["category"], "slot", start=0))
+    known = slots.select("slot", "observed", "peers").toArrow().sort_by("slot")
+    slotted = lookup_null_safe(cells, slots.select("category", "slot"), ["category"])
+
     # Entities with the same categories respond alike, so only their summed spend matters.
     patterns = materialize(
-        join_null_safe(cells, F.broadcast(slots), ["category"])
-        .groupBy("entity_id")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"), F.sum("total").alias("spend"))
+        slotted.groupBy("entity_id")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"), F.sum(total).alias("spend"))
         .groupBy("slots")
         .agg(F.sum("spend").cast("double").alias("spend"))
     )
-    factors, scale, last_error = start, np.sqrt(observed), np.inf
-    for _ in range(MAX_PASSES):
-        moments = _share_moments(patterns, factors)
-        fitted = moments.sum(axis=1)
-        curvature = (np.diag(fitted) - moments) / np.outer(scale, scale)
-        step = np.linalg.solve(curvature + 1e-13 * np.eye(len(scale)), (observed - fitted) / scale) / scale
+    observed = known["observed"].to_numpy()
+    factors = _fit_factors(patterns, observed, observed / known["peers"].to_numpy(), block_size)
+
+    fitted = cells.sparkSession.createDataFrame(pa.table({"slot": known["slot"], "factor": factors}))
+    weighted = lookup(slotted, fitted, ["slot"])
+    levels = weighted.groupBy("entity_id").agg(ratio(F.sum(total), F.sum("factor")).alias("level"))
+    expected = (F.col("level") * F.col("factor")).alias("expected")
+    return weighted.join(levels, "entity_id").select(*cells.columns, expected, ratio(total, expected).alias("ratio"))
+
+
+class _Shares:
+    """A batch of patterns as flat entries: each one's ``owner``, ``slot``, ``share`` and ``expected`` spend."""
+
+    def __init__(self, patterns: pd.DataFrame, factors: np.ndarray):
+        lengths = patterns["slots"].map(len).to_numpy()
+        self._starts = np.cumsum(lengths) - lengths
+        self.owner, self.slot = np.repeat(np.arange(len(patterns)), lengths), np.concatenate(list(patterns["slots"]))
+        self.share = factors[self.slot] / self.over_pattern(np.add, factors[self.slot])
+        self.expected = self.share * patterns["spend"].to_numpy()[self.owner]
+
+    def over_pattern(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each entry, the values of its whole pattern combined."""
+        return combine.reduceat(values, self._starts)[self.owner]
+
+
+def _fit_factors(patterns: DataFrame, observed: np.ndarray, factors: np.ndarray, block_size: int) -> np.ndarray:
+    """Damped Newton steps on the logarithms of the factors: few passes even where plain scaling crawls."""
+    last_error = np.inf
+    while len(factors):
+        fitted = _per_category(patterns, factors, lambda shares: shares.expected)
+        step = _newton_step(patterns, factors, fitted, observed - fitted, block_size)
         # Damping by the widest move between two categories of one entity guarantees progress
         # (Sun and Tran-Dinh, "Generalized Self-Concordant Functions", 2019).
-        spread = max(np.abs(step[:, None] - step)[moments > 0].max(), 1e-300)
+        spread = max(_widest_move(patterns, factors, step), 1e-300)
         factors = factors * np.exp((step - step.mean()) * np.log1p(spread) / spread)
         error = np.abs(fitted / observed - 1).max()
+        if not np.isfinite(factors).all():
+            raise ArithmeticError("The category factors span more than a double can hold")
         # A step leaves an error of about its square. Once the margins stop improving, only rounding is left.
         if spread**2 <= TOLERANCE or last_error <= error <= TOLERANCE:
-            return slots.select("category", F.lit(factors.tolist())[F.col("slot")].alias("factor"))
+            break
         last_error = error
-    raise RuntimeError("The category factors did not converge")
-
-
-def _share_moments(patterns: DataFrame, factors: np.ndarray) -> np.ndarray:
-    """The sum over entities of spend times the outer product of their expected category shares."""
-    width = len(factors)
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        moments = np.zeros((width, width))
-        for batch in batches:
-            columns = np.concatenate(batch["slots"].to_numpy())
-            shares = np.zeros((len(batch), width))
-            shares[np.repeat(np.arange(len(batch)), batch["slots"].map(len)), columns] = factors[columns]
-            shares /= shares.sum(axis=1, keepdims=True)
-            moments += shares.T @ (shares * batch["spend"].to_numpy()[:, None])
-        positions = np.flatnonzero(moments)
-        yield pd.DataFrame({"position": positions, "moment": moments.ravel()[positions]})
-
-    summed = patterns.mapInPandas(accumulate, "position bigint, moment double").groupBy("position").sum("moment")
-    positions, values = zip(*summed.collect())
-    return np.bincount(positions, values, width * width).reshape(width, width)
+    return factors
+
+
+def _newton_step(
+    patterns: DataFrame, factors: np.ndarray, fitted: np.ndarray, residual: np.ndarray, block_size: int
+) -> np.ndarray:
+    """Solve curvature times step equals ``residual``, which in exact arithmetic takes a pass per category at most."""
+
+    def curved(direction: np.ndarray) -> np.ndarray:
+        def response(shares: _Shares) -> np.ndarray:
+            moves = direction[shares.slot]
+            return shares.expected * (moves - shares.over_pattern(np.add, shares.share * moves))
+
+        return _per_category(patterns, factors, response) + RIDGE * fitted * direction
+
+    step, direction, last_fit = np.zeros_like(residual), np.zeros_like(residual), 1.0
+    enough = STEP_TOLERANCE**2 * (residual**2 / fitted).sum()
+    with tidied(patterns.sparkSession):
+        moments = materialize(_block_moments(patterns, factors, block_size))
+        for _ in residual:
+            if (residual**2 / fitted).sum() <= enough:
+                break
+            guess = _solve_blocks(moments, fitted, residual, block_size)
+            fit = residual @ guess
+            direction, last_fit = guess + fit / last_fit * direction, fit
+            change = curved(direction)
+            length = fit / (direction @ change)
+            step, residual = step + length * direction, residual - length * change
+    return step
+
+
+def _widest_move(patterns: DataFrame, factors: np.ndarray, step: np.ndarray) -> float:
+    def lead(shares: _Shares) -> np.ndarray:
+        return step[shares.slot] - shares.over_pattern(np.minimum, step[shares.slot])
+
+    return _per_category(patterns, factors, lead, "max").max()
+
+
+def _per_category(
+    patterns: DataFrame, factors: np.ndarray, value: Callable[[_Shares], np.ndarray], combine: str = "sum"
+) -> np.ndarray:
+    """One pass over the patterns that combines a ``value`` of their entries by category."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shares in (_Shares(batch, factors) for batch in batches):
+            entries = pd.DataFrame({"slot": shares.slot, "value": value(shares)})
+            yield entries.groupby("slot", as_index=False).agg(combine)
+
+    return _vector(patterns.mapInPandas(partial, "slot bigint, value double").groupBy("slot").agg({"value": combine}))
+
+
+def _vector(by_slot: DataFrame) -> np.ndarray:
+    return by_slot.toArrow().sort_by("slot")[1].to_numpy()
+
+
+def _block_moments(patterns: DataFrame, factors: np.ndarray, block_size: int) -> DataFrame:
+    """For two categories of one block, the sum over entities of spend times both expected shares."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shares in (_Shares(batch, factors) for batch in batches):
+            for block, entries in pd.Series(shares.slot).groupby(shares.slot // block_size).indices.items():
+                slots, column = np.unique(shares.slot[entries], return_inverse=True)
+                owners, row = np.unique(shares.owner[entries], return_inverse=True)
+                roots = np.zeros((len(owners), len(slots)))
+                roots[row, column] = np.sqrt(shares.share[entries] * shares.expected[entries])
+                moments = roots.T @ roots
+                a, b = np.nonzero(moments)
+                yield pd.DataFrame({"block": block, "a": slots[a], "b": slots[b], "moment": moments[a, b]})
+
+    parts = patterns.mapInPandas(partial, "block bigint, a bigint, b bigint, moment double")
+    return parts.groupBy("block", "a", "b").agg(F.sum("moment").alias("moment"))
+
+
+def _solve_blocks(moments: DataFrame, fitted: np.ndarray, residual: np.ndarray, block_size: int) -> np.ndarray:
+    """The step that would remove ``residual`` if blocks did not affect one another."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        slots = np.unique(block["a"])
+        curvature, scale = np.diag(fitted[slots] * (1 + RIDGE)), np.sqrt(fitted[slots])
+        curvature[block["a"] % block_size, block["b"] % block_size] -= block["moment"]
+        step = np.linalg.solve(curvature / np.outer(scale, scale), residual[slots] / scale) / scale
+        return pd.DataFrame({"slot": slots, "step": step})
+
+    return _vector(moments.groupBy("block").applyInPandas(solve, "slot bigint, step double"))

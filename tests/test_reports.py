@@ -10,7 +10,9 @@ import pytest
 from spendlens import Books, Scope
 from spendlens.operators import profiling, ratios, reports
 from spendlens.operators.size_adjustment import size_adjusted_ratios
-from tests.builders import books, building, payment, rows_of, table
+from spendlens.plans.scratch import materialize
+from spendlens.plans.sizing import BROADCAST_BYTES_SETTING
+from tests.builders import books, building, executed_plan, is_shuffled, payment, rows_of, table
 
 
 def category_totals(spark, **totals):
@@ -87,9 +89,9 @@ def test_trimming_repeats_until_no_outlier_is_left(spark):
     assert trimmed.count() == 33
 
 
-@pytest.mark.parametrize("max_newton_categories", [512, 1])
-def test_size_adjustment_of_a_full_table_is_the_product_of_its_margins(spark, max_newton_categories):
-    adjusted = size_adjusted_ratios(category_totals(spark, a=[10, 30], b=[20, 40]), max_newton_categories)
+@pytest.mark.parametrize("block_size", [1024, 1])
+def test_size_adjustment_of_a_full_table_is_the_product_of_its_margins(spark, block_size):
+    adjusted = size_adjusted_ratios(category_totals(spark, a=[10, 30], b=[20, 40]), block_size)
     assert [row[2] for row in rows_of(adjusted, "entity_id", "category", "expected")] == pytest.approx([12, 18, 28, 42])
 
 
@@ -100,6 +102,26 @@ def test_size_adjustment_converges_across_thin_links_and_separate_groups(spark):
     assert [row.ratio for row in adjusted.collect()] == pytest.approx([1] * 6, rel=1e-7)
 
 
+@pytest.mark.parametrize("block_size", [1024, 400])
+def test_size_adjustment_converges_on_a_thin_chain_of_many_categories(spark, block_size):
+    rows = [(n, f"c{n + step:03d}", Decimal(1000 + step * (n % 3 - 1))) for n in range(599) for step in (0, 1)]
+    rows += [(1000 + n, f"c{n:03d}", Decimal(10**7)) for n in range(600)]
+    totals = spark.createDataFrame(rows, "entity_id bigint, category string, total decimal(38,2)")
+    adjusted = size_adjusted_ratios(totals, block_size).collect()
+    assert [row.ratio for row in adjusted] == pytest.approx([1] * len(rows), rel=1e-7)
+
+
+@pytest.mark.parametrize("report", [ratios.category_ratios, ratios.normalize, ratios.trimmed_ratios])
+def test_totals_too_large_to_broadcast_are_not_shuffled_by_category(spark, report):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    cells = session.range(900).selectExpr("id", "string(nullif(id % 3, 0))", "1.0")
+    totals = materialize(cells.toDF("entity_id", "category", "total"))
+    assert not is_shuffled(executed_plan(report(totals)), "entity_id")
+    session.conf.set(BROADCAST_BYTES_SETTING, "1")
+    assert is_shuffled(executed_plan(unbroadcast := report(totals)), "entity_id") and unbroadcast.count() == 900
+
+
 def test_shallow_and_deep_pages_agree_with_the_list(spark, monkeypatch):
     ledger = table(spark, "ledger", [payment(program=name) for name in (None, "Ua", "UZ", "a", "é")])
     assert rows_of(profiling.program_page(ledger, 1, 3), "sort_pos", "program") == [(1, "UZ"), (2, "Ua")]
