@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.jobs import chart_series, loading, raw_files, verification
+from spendlens.jobs.comparison import look_up_schools
 from spendlens.jobs.publication import LAYOUTS, Publication
-from spendlens.operators.attribution import SCHOOLS, Books, Scope
+from spendlens.jobs.site import LISTS, publish_site
+from spendlens.operators.attribution import SCHOOLS, SCOPE_SETTING, Books, Scope
+from spendlens.operators.trends import OPEN_YEAR
 from spendlens.plans import scratch
 from spendlens.queries.catalog import all_queries
 from spendlens.schemas import TABLES
-from spendlens.session import build_session, size_shuffles
+from spendlens.session import build_session, size_shuffles, temporarily
 from spendlens.sources.report_files import write_csv, write_json_lines
 from spendlens.sources.stored_tables import empty_table
 from spendlens.sources.tables import read_table
@@ -74,6 +77,24 @@ def charts(spark: SparkSession, args: Namespace) -> None:
     _print_locations(publication, chart_series.SERIES)
 
 
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Show the figures, history and category profile of one or two schools from the published reports."""
+    if args.requests:
+        requests = spark.read.schema(TABLES["entity_pairs"]).parquet(args.requests)
+    else:
+        requests = (args.school, args.other) if args.other else args.school
+    answers = look_up_schools(spark, args.reports, requests, args.open_year)
+    _deliver(answers if args.output else answers.orderBy("pair_id", F.desc("measure"), "year", "category"), args)
+
+
+def site(spark: SparkSession, args: Namespace) -> None:
+    """Publish all that the comparison page loads, and count the schools that it cannot show in full."""
+    schools = publish_site(spark, args.reports, args.output, args.single_file)
+    _print_locations(Publication(spark, args.output), [*LISTS, *chart_series.SERIES])
+    for status, count in sorted(schools.where(F.col("status") != "ok").groupBy("status").count().collect()):
+        logging.warning("%d schools have the status %s", count, status)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load raw ledger files into a typed table."""
     typed, rejected = loading.load_exports(read_lines(spark, args.ledger), args.output, strict=not args.lenient)
@@ -94,7 +115,8 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    with temporarily(spark, {SCOPE_SETTING: Scope(args.department, tuple(args.block)).as_setting()}):
+        _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +135,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.read().show(truncate=False)
 
 
+def current(spark: SparkSession, args: Namespace) -> None:
+    """Print the folder that holds a report's current files, for tools that do not know of versions."""
+    print(VersionedFolder(spark, args.folder).current().path)
+
+
 def stale(spark: SparkSession, args: Namespace) -> None:
     """List what a report's or table's folder no longer needs, for your own clean-up."""
     for path in VersionedFolder(spark, args.folder).stale_paths():
@@ -169,11 +196,20 @@ def build_parser() -> ArgumentParser:
     add(reports, "ledger", "roster", "crosswalk", "output", "department", "block", "run-id", *switches)
     add(verify, "reports")
     add(charts, "reports")
+    add(site, "reports", "output", "single-file")
+    command = add(compare, "reports", shows_rows=True)
+    command.set_defaults(rows=200)
+    asked = command.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--school", help="a display name")
+    asked.add_argument("--requests", help="Parquet table of pair_id, left_name and right_name")
+    command.add_argument("--with", dest="other", help="the display name of a second school")
+    command.add_argument("--open-year", type=int, default=OPEN_YEAR, help="first year to leave out of the history")
+    add(current).add_argument("folder")
     add(stale).add_argument("folder")
     add(load, "ledger", "output", "lenient")
     add(profile, "ledger", "department", shows_rows=True).set_defaults(rows=200)
     add(preview, "roster", shows_rows=True)
-    command = add(query, shows_rows=True)
+    command = add(query, "department", "block", shows_rows=True)
     command.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     command.add_argument("--data", required=True, help="folder of NAME.parquet tables")
     command = add(stream, "inbox", "output", "department", "block", "interval")

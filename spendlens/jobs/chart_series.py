@@ -13,8 +13,8 @@ SERIES = ("cats", "history")
 POINTS = "entity_id bigint, display_name string, category string, year int, point_value double"
 
 
-def export_series(publication: Publication) -> None:
-    """From the published normalized and yearly reports, publish the folders ``cats`` and ``history``.
+def export_series(publication: Publication, target: Publication | None = None) -> None:
+    """From the normalized and yearly reports, publish ``cats`` and ``history``, beside them or in ``target``.
 
     A folder per entity would mean millions of tiny files. Parquet sorted by ``entity_id`` lets a
     fetch skip everything but one row group instead.
@@ -30,7 +30,7 @@ def export_series(publication: Publication) -> None:
         points = with_display_name(report).select(
             "entity_id", "display_name", axis, F.col(value).cast("double").alias("point_value")
         )
-        with publication.folder(series).publishing() as path:
+        with (target or publication).folder(series).publishing() as path:
             points.orderBy("entity_id", axis).write.parquet(path)
 
     run_each(publication.spark, export, SERIES)

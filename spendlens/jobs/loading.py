@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.operators import ingest
-from spendlens.plans.scratch import tidied
+from spendlens.sources import filesystem
 from spendlens.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -23,20 +24,31 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 def quarantine(rows: DataFrame, folder: str) -> DataFrame:
     """Store rows that a job cannot use, log their number, and return them as stored."""
-    stored = store(rows, folder)
-    count = stored.count()
+    return _logged(store(rows, folder), folder)
+
+
+def _logged(set_aside: DataFrame, folder: str) -> DataFrame:
+    count = set_aside.count()
     logger.log(logging.WARNING if count else logging.INFO, "%d rows set aside in %s", count, folder)
-    return stored
+    return set_aside
 
 
 def load_exports(lines: DataFrame, output: str, strict: bool = True) -> tuple[DataFrame, DataFrame]:
     """Store the typed rows in ``output/ledger`` and the rejected lines in ``output/quarantine``; return both.
 
-    In strict mode a rejected line fails the job before anything is stored.
+    One write serves both, after which the folder of rejected lines is moved to the quarantine. In
+    strict mode the lines are checked first, and a rejected one fails the job before anything is written.
     """
-    with tidied(lines.sparkSession):
-        judged = ingest.parsed_once(ingest.judge_ledger_lines(lines))
-        if strict:
-            ingest.require_all_accepted(judged)
-        set_aside = quarantine(ingest.rejected(judged), f"{output}/quarantine")
-        return store(ingest.accepted(judged), f"{output}/ledger"), set_aside
+    spark, judged = lines.sparkSession, ingest.judge_ledger_lines(lines)
+    if strict:
+        ingest.require_all_accepted(judged)
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    ledger, set_aside = (VersionedFolder(spark, f"{output}/{name}") for name in ("ledger", "quarantine"))
+    with ledger.publishing() as ledger_path, set_aside.publishing() as set_aside_path:
+        ingest.for_storage(judged).withColumn("status", status).write.partitionBy("status").parquet(ledger_path)
+        for name, pick in (("accepted", ingest.accepted), ("rejected", ingest.rejected)):
+            if f"status={name}" not in filesystem.list_names(spark, ledger_path):
+                pick(judged).limit(0).write.parquet(f"{ledger_path}/status={name}")
+        filesystem.move(spark, f"{ledger_path}/status=rejected", set_aside_path)
+    typed = spark.read.schema(ingest.accepted(judged).schema).parquet(f"{ledger_path}/status=accepted")
+    return typed, _logged(spark.read.schema(ingest.rejected(judged).schema).parquet(set_aside_path), set_aside.path)

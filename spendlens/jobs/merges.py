@@ -11,14 +11,17 @@ from spendlens.jobs.loading import quarantine
 from spendlens.operators import ingest, revisions
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import latest_rows
-from spendlens.plans.scratch import materialize, tidied
+from spendlens.plans.scratch import materialize, self_tidying, tidied
 from spendlens.schemas import LEDGER_COLUMNS, LINE_KEY, LINE_POSITION, ROSTER_FIELDS
 from spendlens.sources.stored_tables import KeyedTable
 
 
 def stored_ledger(path: str, initial: DataFrame) -> KeyedTable:
-    """A stored ledger, keyed by voucher line."""
-    return KeyedTable(path, LINE_KEY, initial.select(*LEDGER_COLUMNS))
+    """A stored ledger, keyed by voucher line. A new one is filled with ``initial``, the only time it is shuffled."""
+    ledger = KeyedTable(path, LINE_KEY, initial.select(*LEDGER_COLUMNS))
+    if not ledger.version():
+        ledger.replace(initial)
+    return ledger
 
 
 def stored_roster(path: str, initial: DataFrame) -> KeyedTable:
@@ -42,13 +45,14 @@ def merge_exports(
     before = ledger.version()
     reason = F.coalesce("reason", F.when(F.col("voucher").isNull(), "no_voucher"))
     with tidied(ledger.spark):
-        judged = ingest.parsed_once(ingest.judge_ledger_lines(lines).withColumn("reason", reason))
+        judged = materialize(ingest.for_storage(ingest.judge_ledger_lines(lines).withColumn("reason", reason)))
         quarantine(ingest.rejected(judged), quarantine_folder)
         winners = latest_rows(ingest.accepted(judged), LINE_KEY, LINE_POSITION)
         ledger.upsert(winners.withColumn("loaded_at", F.lit(loaded_at.isoformat() if loaded_at else None)))
     return ledger.read_with_outcomes(since=before)
 
 
+@self_tidying
 def merge_roster_edition(roster: KeyedTable, lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """Upsert a roster edition. Returns the stored rows, each with its ``old_headcount`` and ``outcome``."""
     loaded = materialize(ingest.load_roster(lines))
@@ -58,6 +62,7 @@ def merge_roster_edition(roster: KeyedTable, lines: DataFrame, quarantine_folder
     return roster.read().join(changes.select("entity_id", "old_headcount", "outcome"), "entity_id")
 
 
+@self_tidying
 def merge_alias_edits(
     crosswalk: KeyedTable, edits: DataFrame, entities: DataFrame, quarantine_folder: str
 ) -> DataFrame:

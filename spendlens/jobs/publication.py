@@ -68,9 +68,10 @@ class Publication:
 
     def read(self, name: str) -> DataFrame:
         """The report's current rows, typed."""
-        layout = LAYOUTS[name]
-        read_files = read_json if layout.file_format == "json" else read_csv
-        return read_files(self.spark, self.folder(name).current().path, layout.schema)
+        layout, path = LAYOUTS[name], self.folder(name).current().path
+        if layout.file_format == "json":
+            return read_json(self.spark, path, layout.schema, arrays=False)
+        return read_csv(self.spark, path, layout.schema)
 
     def unfinished(self, run_id: str | None, names: Iterable[str] = LAYOUTS) -> list[str]:
         """Those of the named reports that the run has not yet published; all of them for a run without an id."""

@@ -14,7 +14,7 @@ from spendlens.operators import ingest
 from spendlens.operators.attribution import SCHOOLS, Books, Scope
 from spendlens.operators.profiling import ledger_profile
 from spendlens.plans.concurrency import run_all
-from spendlens.plans.scratch import materialize, tidied
+from spendlens.plans.scratch import materialize, self_tidying, tidied
 from spendlens.schemas import TABLES
 from spendlens.sources.report_files import read_csv
 from spendlens.sources.text_files import read_lines
@@ -61,17 +61,18 @@ def run_spending_reports(
         quarantine(ingest.rejected(judged), f"{publication.root}/quarantine")
 
         scope = Scope(department, tuple(blocked_terms))
-        books = Books(_reported_rows(judged), _read_crosswalk(spark, crosswalk_path), entities, scope)
+        ledger = judged.where(F.col("reason").isNull()).select(*REPORTED_COLUMNS)
+        books = Books(ledger, _read_crosswalk(spark, crosswalk_path), entities, scope)
         publication.publish(books, run_id=run_id)
     return publication
 
 
 def profile_exports(spark: SparkSession, path: str, department: str = SCHOOLS.department) -> tuple[DataFrame, int]:
     """The profile of the loadable lines under ``path``, and the number of lines that were rejected."""
-    judged = _judge_exports(spark, path)
-    rejected = ingest.rejected(judged).count()
+    profile = _profile(spark, path, department)
+    rejected = profile.where(F.col("section") == "rejected").first().payments
     logger.log(logging.WARNING if rejected else logging.INFO, "%d rejected lines left out of the profile", rejected)
-    return ledger_profile(_reported_rows(judged), Scope(department)), rejected
+    return profile.where(F.col("section") != "rejected"), rejected
 
 
 def preview_roster(spark: SparkSession, path: str, rows: int = 10) -> DataFrame:
@@ -81,7 +82,7 @@ def preview_roster(spark: SparkSession, path: str, rows: int = 10) -> DataFrame:
 
 def _read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES["crosswalk"], line_ending=None)
+        return read_csv(spark, path, TABLES["crosswalk"], multi_line=False)
     return spark.read.schema(TABLES["crosswalk"]).parquet(path)
 
 
@@ -91,8 +92,10 @@ def _load_entities(spark: SparkSession, path: str, ids_by_position: bool) -> Dat
 
 
 def _judge_exports(spark: SparkSession, path: str) -> DataFrame:
-    return ingest.parsed_once(ingest.judge_ledger_lines(read_lines(spark, path)), REPORTED_COLUMNS)
+    return materialize(ingest.for_storage(ingest.judge_ledger_lines(read_lines(spark, path)), REPORTED_COLUMNS))
 
 
-def _reported_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select(*REPORTED_COLUMNS)
+@self_tidying
+def _profile(spark: SparkSession, path: str, department: str) -> DataFrame:
+    judged = ingest.judge_ledger_lines(read_lines(spark, path))
+    return ledger_profile(judged, Scope(department), is_rejected=F.col("reason").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ from spendlens.sources.tables import read_table
 # Program names holding one of these terms are central offices, not schools.
 CENTRAL_OFFICE_TERMS = ("AcadSup", "HQ", "Superintendent", "Officer")
 
+# The session setting that gives the ready-made queries another scope.
+SCOPE_SETTING = "spark.spendlens.scope"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -23,6 +27,16 @@ class Scope:
     department: str = "Education"
     blocked_terms: tuple[str, ...] = CENTRAL_OFFICE_TERMS
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Scope:
+        """The session's scope: a JSON list of the department and the blocked terms, or else the default."""
+        department, *blocked_terms = json.loads(spark.conf.get(SCOPE_SETTING, cls().as_setting()))
+        return cls(department, tuple(blocked_terms))
+
+    def as_setting(self) -> str:
+        """The form that :meth:`of` reads."""
+        return json.dumps([self.department, *self.blocked_terms])
+
     def in_department(self) -> Column:
         """Whether a ledger row's department is exactly this one."""
         return F.col("dept_name").eqNullSafe(self.department)
@@ -83,9 +97,10 @@ class Books:
     scope: Scope = SCHOOLS
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, scope: Scope = SCHOOLS) -> Books:
-        """Read the three tables from a data folder."""
-        return cls(*(read_table(spark, folder, name) for name in ("ledger", "crosswalk", "entities")), scope)
+    def open(cls, spark: SparkSession, folder: str, scope: Scope | None = None) -> Books:
+        """Read the three tables from a data folder. The scope is by default the session's."""
+        tables = (read_table(spark, folder, name) for name in ("ledger", "crosswalk", "entities"))
+        return cls(*tables, scope or Scope.of(spark))
 
     def with_ledger(self, ledger: DataFrame) -> Books:
         """The same crosswalk, roster and scope over other ledger rows."""

@@ -111,3 +111,35 @@ def compare_series(entities: DataFrame, points: DataFrame, pairs: DataFrame, axi
     ticks = F.explode(F.array_union(*(F.map_keys(series_of(side)) for side in SIDES)))
     values = [F.try_element_at(series_of(side), F.col("tick")).alias(f"{side}_{value}") for side in SIDES]
     return _look_up_sides(pairs, records, "inner").withColumn("tick", ticks).select("pair_id", f"tick.{axis}", *values)
+
+
+def compare_schools(summary: DataFrame, yearly: DataFrame, normalized: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Answer each request by ``measure``: three summary figures, ``history`` by year and ``cats`` by category.
+
+    A null or unknown name leaves its side null, and so does a figure that only the other side has.
+    All figures of a school travel as one map, so the fanned-out result is never shuffled.
+    """
+
+    def tick(measure: Column | str, year: Column | None = None, category: Column | None = None) -> Column:
+        fields = F.struct(F.lit(measure), F.lit(year), F.lit(category))
+        return fields.cast("struct<measure: string, year: int, category: string>")
+
+    def points(report: DataFrame, key: Column, value: str) -> DataFrame:
+        return report.select("entity_id", F.struct(key, F.col(value).cast("double")).alias("point"))
+
+    figures = ["headcount", "per_head", "per_year"]
+    series = (
+        points(summary.unpivot("entity_id", figures, "measure", "value"), tick(F.col("measure")), "value")
+        .union(points(yearly, tick("history", year=F.col("year")), "total"))
+        .union(points(normalized, tick("cats", category=F.col("category")), "ratio"))
+        .groupBy("entity_id")
+        .agg(F.map_from_entries(F.collect_list("point")).alias("series"))
+    )
+    answered = _look_up_sides(pairs, summary.select("entity_id", "entity").join(series, "entity_id"), "left")
+    ticks = (F.coalesce(F.map_keys(f"{side}.series"), F.array(*map(tick, figures))) for side in SIDES)
+    return answered.withColumn("tick", F.explode(F.array_union(*ticks))).select(
+        "pair_id",
+        "tick.*",
+        *(F.col(f"{side}.entity_id").alias(f"{side}_entity_id") for side in SIDES),
+        *(F.try_element_at(f"{side}.series", "tick").alias(f"{side}_value") for side in SIDES),
+    )

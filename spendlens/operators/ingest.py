@@ -86,10 +86,10 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def parsed_once(judged: DataFrame, columns: Sequence[str] = tuple(ACCEPTED_COLUMNS)) -> DataFrame:
-    """Keep judged lines for several readers: their typed ``columns``, and the text only of the rejected."""
-    needed = judged.select(*dict.fromkeys([*REJECTED_COLUMNS, *columns]))
-    return materialize(needed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+def for_storage(judged: DataFrame, columns: Sequence[str] = tuple(ACCEPTED_COLUMNS)) -> DataFrame:
+    """What is worth keeping of judged lines: their typed ``columns``, and the text only of the rejected."""
+    needed = judged.select(*dict.fromkeys([*columns, *REJECTED_COLUMNS]))
+    return needed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def require_all_accepted(judged: DataFrame) -> None:

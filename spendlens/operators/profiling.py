@@ -60,21 +60,26 @@ def amount_counts(histogram: DataFrame) -> DataFrame:
     )
 
 
-def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:
-    """All profile sections from one scan. Periods cover every department, the rest that of ``scope``, unblocked."""
+def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS, is_rejected: Column | bool = False) -> DataFrame:
+    """All profile sections from one scan. Periods cover every department, the rest that of ``scope``, unblocked.
+
+    A row that ``is_rejected`` counts only in the section of that name.
+    """
     sections = {"program": ["program"], "period": ["month_num", "year"], "magnitude": ["amount_sign", "magnitude"]}
     keys = [name for names in sections.values() for name in names]
-    sets = [["inside", "program"], sections["period"], ["inside", *sections["magnitude"]]]
     section = F.coalesce(*(F.when(F.grouping(names[0]) == 0, name) for name, names in sections.items()))
+    standing = F.when(F.lit(is_rejected), "rejected").when(scope.in_department(), "inside").otherwise("outside")
     counted = (
-        ledger.withColumns({"inside": scope.in_department(), **_amount_classes()})
-        .groupingSets(sets, "inside", *keys)
+        ledger.withColumns({"standing": standing, **_amount_classes()})
+        .groupingSets([["standing", *names] for names in sections.values()], "standing", *keys)
         .agg(section.alias("section"), F.count("*").alias("payments"), round_whole(F.sum("amount")).alias("total"))
-        .where(F.col("inside") | (F.col("section") == "period"))
+        .where((F.col("standing") == "inside") | (F.col("section") == "period"))
+        .withColumn("section", F.when(F.col("standing") == "rejected", "rejected").otherwise(F.col("section")))
     )
     numbered = number_rows(counted, ["section", *keys], "position")
+    is_listed = F.col("section").isin(*sections)
     # One row for each of the three sections.
-    starts = F.broadcast(numbered.groupBy("section").agg(F.min("position").alias("start")))
+    starts = F.broadcast(numbered.where(is_listed).groupBy("section").agg(F.min("position").alias("start")))
     listed = numbered.join(starts, "section").select(
         "section",
         (F.col("position") - F.col("start") + 1).alias("sort_pos"),
@@ -83,4 +88,5 @@ def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:
         F.when(F.col("section") == "program", F.col("total")).alias("total"),
     )
     counts = amount_counts(numbered.where(F.col("section") == "magnitude")).unpivot([], None, "section", "payments")
-    return listed.unionByName(counts.withColumn("sort_pos", F.lit(1)), allowMissingColumns=True)
+    rejected = numbered.agg(F.lit("rejected"), sum_if(~is_listed, "payments"))
+    return listed.unionByName(counts.union(rejected).withColumn("sort_pos", F.lit(1)), allowMissingColumns=True)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spendlens.jobs.publication import Publication
-from spendlens.operators.attribution import Books
-from spendlens.plans.scratch import new_folder
+from spendlens.jobs.raw_files import run_spending_reports
+from spendlens.operators.attribution import Books, Scope
+from spendlens.plans.concurrency import run_each
+from spendlens.plans.scratch import new_folder, tidied
+from spendlens.sources.tables import read_table, table_path
+from spendlens.sources.text_files import write_lines
 
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
@@ -25,6 +29,22 @@ def published(spark: SparkSession, data_dir: str, *names: str) -> Publication:
     return publication
 
 
+def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Restore a table of archived lines to the text exports it came from, and return their folder."""
+    folder = new_folder(spark, table)
+    write_lines(read_table(spark, data_dir, table), folder)
+    return folder
+
+
+def published_from_files(spark: SparkSession, data_dir: str) -> Publication:
+    """Run the main job on a data folder's ledger and roster exports, publishing to the shared folder."""
+    output, scope = new_folder(spark, "reports"), Scope.of(spark)
+    with tidied(spark):
+        exports = run_each(spark, lambda table: as_text_files(spark, data_dir, table), ["ledger_lines", "roster_lines"])
+        crosswalk = table_path(data_dir, "crosswalk")
+        return run_spending_reports(spark, *exports, crosswalk, output, scope.department, scope.blocked_terms)
+
+
 def sql_rounded(amount: str, divisor: str = "1") -> str:
     """SQL for a quotient rounded to a whole number, halves toward positive infinity."""
     top, bottom = f"(({amount} * 100)::HUGEINT + 50::HUGEINT * {divisor})", f"(100::HUGEINT * {divisor})"

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import chart_series
+from spendlens.jobs.comparison import look_up_schools
+from spendlens.jobs.site import publish_site
 from spendlens.operators import compare, ratios, reports
 from spendlens.operators.attribution import Books
 from spendlens.operators.trends import OPEN_YEAR, complete_years
-from spendlens.plans.scratch import materialize
-from spendlens.queries.common import BOOKS, present, published, sql_displayed
+from spendlens.plans.scratch import materialize, new_folder
+from spendlens.queries.common import (
+    BOOKS,
+    LEDGER_LINES,
+    ROSTER_LINES,
+    present,
+    published,
+    published_from_files,
+    sql_books,
+    sql_displayed,
+)
 from spendlens.sources.tables import read_table
 
 _DISPLAY_NAME = sql_displayed("entity")
@@ -123,9 +134,8 @@ def asset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.asset_manifest(Books.open(spark, data_dir).spend())
 
 
-ASSET_MANIFEST_SQL = rf"""
-WITH {BOOKS},
-names AS (
+_MANIFEST = rf"""
+WITH names AS (
     SELECT entity_id, {_DISPLAY_NAME} AS display_name,
            array_to_string(list_transform(regexp_extract_all(display_name, '(?s).'), lambda c:
                if(regexp_matches(c, '[-A-Za-z0-9_.!~*''()]'), c, regexp_replace(hex(c), '(..)', '%\1', 'g'))), '')
@@ -136,6 +146,8 @@ SELECT entity_id, display_name, display_name || '.png' AS file_name,
        concat('pics/history/v2/', encoded, '.png') AS history_link
 FROM names"""
 
+ASSET_MANIFEST_SQL = f"WITH {BOOKS} FROM ({_MANIFEST})"
+
 
 def compare_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every comparison request with headcount, per-head and per-year spend side by side."""
@@ -181,3 +193,49 @@ WITH {BOOKS}, {_RESOLVED_PAIRS}
 SELECT pair_id, category, max(ratio) FILTER (entity_id = left_id) AS left_ratio,
        max(ratio) FILTER (entity_id = right_id) AS right_ratio
 FROM resolved JOIN normalized ON entity_id IN (left_id, right_id) GROUP BY pair_id, category"""
+
+
+def school_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports from the raw files, and answer every request with figures, history and category profile."""
+    requests = read_table(spark, data_dir, "entity_pairs")
+    return look_up_schools(spark, published_from_files(spark, data_dir).root, requests)
+
+
+_BOOKS_FROM_FILES = f"{LEDGER_LINES}, {ROSTER_LINES}, {sql_books('loaded', 'edition')}"
+
+SCHOOL_COMPARISON_JOB_SQL = f"""
+WITH {_BOOKS_FROM_FILES}, {_RESOLVED_PAIRS},
+sides AS (
+    SELECT pair_id, l.entity_id AS left_entity_id, r.entity_id AS right_entity_id
+    FROM entity_pairs LEFT JOIN named l ON l.name = left_name LEFT JOIN named r ON r.name = right_name),
+points AS (
+    SELECT entity_id, unnest(['headcount', 'per_head', 'per_year']) AS measure,
+           unnest([headcount, per_head, per_year])::DOUBLE AS value
+    FROM summary
+    UNION ALL BY NAME SELECT entity_id, 'history' AS measure, year, total::DOUBLE AS value FROM yearly WHERE year < 2017
+    UNION ALL BY NAME SELECT entity_id, 'cats' AS measure, category, ratio AS value FROM normalized),
+answers AS (
+    SELECT *, unnest(['headcount', 'per_head', 'per_year']) AS measure FROM sides
+    UNION ALL BY NAME SELECT *, value AS on_left FROM sides JOIN points ON entity_id = left_entity_id
+    UNION ALL BY NAME SELECT *, value AS on_right FROM sides JOIN points ON entity_id = right_entity_id)
+SELECT pair_id, measure, year, category, left_entity_id, right_entity_id,
+       max(on_left) AS left_value, max(on_right) AS right_value
+FROM answers GROUP BY ALL"""
+
+
+def publish_site_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw files, publish all that the comparison page loads, and flag the schools that it cannot show."""
+    return present(publish_site(spark, published_from_files(spark, data_dir).root, new_folder(spark, "site")))
+
+
+PUBLISH_SITE_JOB_SQL = f"""
+WITH {_BOOKS_FROM_FILES},
+charts AS (
+    FROM (SELECT entity_id, count(*) AS cats FROM normalized GROUP BY ALL)
+    JOIN (SELECT entity_id, count(*) AS history FROM yearly GROUP BY ALL) USING (entity_id))
+SELECT entity_id, {_DISPLAY_ORDER} AS sort_pos, display_name, headcount, total::DOUBLE AS total,
+       per_head, per_payment, per_year, {_LABELS}, file_name, category_link, history_link,
+       coalesce(cats, 0) AS category_points, coalesce(history, 0) AS history_points,
+       CASE WHEN entity_id > min(entity_id) OVER (PARTITION BY display_name) THEN 'shadowed'
+            WHEN cats IS NULL THEN 'no_charts' ELSE 'ok' END AS status
+FROM summary JOIN ({_MANIFEST}) USING (entity_id) LEFT JOIN charts USING (entity_id)"""

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import parse_amount
 from spendlens.jobs import loading, raw_files
 from spendlens.operators import ingest
-from spendlens.plans.concurrency import run_each
+from spendlens.operators.attribution import Scope
 from spendlens.plans.scratch import new_folder
-from spendlens.queries.common import LEDGER_LINES, ROSTER_LINES, present, sql_books, sql_rounded, sql_split
+from spendlens.queries.common import (
+    LEDGER_LINES,
+    ROSTER_LINES,
+    as_text_files,
+    present,
+    published_from_files,
+    sql_books,
+    sql_rounded,
+    sql_split,
+)
 from spendlens.schemas import LINE_POSITION
-from spendlens.sources.tables import read_table, table_path
-from spendlens.sources.text_files import read_lines, write_lines
-
-
-def _as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Restore a table of archived lines to the text exports it came from, and return their folder."""
-    folder = new_folder(spark, table)
-    write_lines(read_table(spark, data_dir, table), folder)
-    return folder
+from spendlens.sources.tables import read_table
+from spendlens.sources.text_files import read_lines
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of ledger exports as numbered lines, skipping the header of every file."""
-    return ingest.data_lines(read_lines(spark, _as_text_files(spark, data_dir, "ledger_lines")))
+    return ingest.data_lines(read_lines(spark, as_text_files(spark, data_dir, "ledger_lines")))
 
 
 SCAN_LINES_SQL = "SELECT file_name, line_no, line FROM ledger_lines WHERE line_no <> 1"
@@ -132,7 +134,7 @@ INGEST_ENTITIES_SQL = f"WITH {ROSTER_LINES} SELECT * FROM loaded_roster"
 
 def preview_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a raw roster by showing the first ten rows that load from its files."""
-    return raw_files.preview_roster(spark, _as_text_files(spark, data_dir, "roster_lines"))
+    return raw_files.preview_roster(spark, as_text_files(spark, data_dir, "roster_lines"))
 
 
 PREVIEW_ENTITIES_SQL = f"""
@@ -143,7 +145,8 @@ FROM loaded_roster QUALIFY sort_pos <= 10"""
 
 def ledger_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile raw ledger files: totals per program, rows per period, amount sizes, and zero and tiny payments."""
-    profile, _ = raw_files.profile_exports(spark, _as_text_files(spark, data_dir, "ledger_lines"))
+    exports = as_text_files(spark, data_dir, "ledger_lines")
+    profile, _ = raw_files.profile_exports(spark, exports, Scope.of(spark).department)
     return profile
 
 
@@ -172,13 +175,7 @@ FROM sections"""
 
 def spending_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job from raw ledger and roster files to all reports, and return the published summary."""
-    ledger_path, roster_path = run_each(
-        spark, lambda table: _as_text_files(spark, data_dir, table), ["ledger_lines", "roster_lines"]
-    )
-    publication = raw_files.run_spending_reports(
-        spark, ledger_path, roster_path, table_path(data_dir, "crosswalk"), new_folder(spark, "reports")
-    )
-    return present(publication.read("avg"))
+    return present(published_from_files(spark, data_dir).read("avg"))
 
 
 SPENDING_REPORTS_JOB_SQL = f"""

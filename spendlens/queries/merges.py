@@ -28,7 +28,6 @@ def merge_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the export files into a stored copy of the ledger, so that restated lines replace the old ones."""
     folder = new_folder(spark, "merge")
     ledger = merges.stored_ledger(f"{folder}/ledger", read_table(spark, data_dir, "ledger"))
-    ledger.replace(ledger.initial)
     merged = merges.merge_exports(ledger, read_table(spark, data_dir, "ledger_lines"), f"{folder}/quarantine")
     shown = ["year", "month_num", "vendor", "category", "dept_name", "program", "amount", "outcome"]
     return present(merged, *LINE_KEY, *shown)

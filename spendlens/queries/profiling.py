@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import round_whole, rounded_quotient
 from spendlens.operators import profiling
-from spendlens.operators.attribution import SCHOOLS, tally
+from spendlens.operators.attribution import Scope, tally
 from spendlens.plans.ordering import number_rows
 from spendlens.queries.common import BOOKS, present, sql_rounded
 from spendlens.sources.tables import read_table
 
 
 def _department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger").where(SCHOOLS.in_department())
+    return read_table(spark, data_dir, "ledger").where(Scope.of(spark).in_department())
 
 
 def program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted working list of school programs with payment counts and rounded totals."""
-    return profiling.program_list(read_table(spark, data_dir, "ledger"))
+    return profiling.program_list(read_table(spark, data_dir, "ledger"), Scope.of(spark))
 
 
 PROGRAM_TOTALS_SQL = f"""
@@ -31,7 +31,7 @@ FROM scoped GROUP BY program"""
 
 def page_slice(spark: SparkSession, data_dir: str, start: int = 155, end: int = 185) -> DataFrame:
     """One page of the sorted program list."""
-    return profiling.program_page(read_table(spark, data_dir, "ledger"), start, end)
+    return profiling.program_page(read_table(spark, data_dir, "ledger"), start, end, Scope.of(spark))
 
 
 PAGE_SLICE_SQL = f"SELECT * FROM ({PROGRAM_TOTALS_SQL}) WHERE sort_pos >= 155 AND sort_pos < 185"

@@ -65,7 +65,7 @@ def read_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary as the JSON arrays that the comparison page loads, and read those."""
     folder = new_folder(spark, "summary")
     write_json_arrays(reports.entity_summary(Books.open(spark, data_dir)), folder, ["entity", "entity_id"])
-    return present(read_json(spark, folder, LAYOUTS["avg"].schema))
+    return present(read_json(spark, folder, LAYOUTS["avg"].schema, arrays=True))
 
 
 READ_REPORT_JSON_SQL = WRITE_REPORT_JSON_SQL

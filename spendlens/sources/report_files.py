@@ -11,7 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import Order, number_rows
+from spendlens.plans.projection import with_columns_once
+from spendlens.plans.scratch import materialize, tidied
 
 CSV_DIALECT = {
     "header": True,
@@ -31,13 +34,15 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     writer.options(**CSV_DIALECT).csv(path, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_ending: str | None = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV files with headers, failing on a malformed row or on a header that contradicts the schema.
 
-    Without a schema the types are inferred, and without a ``line_ending`` it is detected per file.
+    Without a schema the types are inferred. Unless values are ``multi_line``, lines may end in any
+    way, and a large file is read by many tasks.
     """
     # By default Spark reads a quoted empty value as null too. A null marker that no value equals prevents that.
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    line_ending = "\n" if multi_line else None
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_ending)
 
 
@@ -46,26 +51,38 @@ def write_json_lines(rows: DataFrame, path: str, single_file: bool = False) -> N
     (rows.coalesce(1) if single_file else rows).write.json(path, ignoreNullFields=False)
 
 
-def write_json_arrays(rows: DataFrame, path: str, order: Order, rows_per_file: int = ROWS_PER_JSON_ARRAY) -> None:
-    """Write pages of sorted rows as files that each hold one JSON array, the form a web page loads."""
-    numbered = number_rows(rows, order, "_position", start=0)
-    page = F.sort_array(F.collect_list(F.struct("_position", F.struct(*rows.columns).alias("row"))))["row"]
-    pages = numbered.groupBy(F.floor(F.col("_position") / rows_per_file).alias("page")).agg(
-        F.to_json(page, {"ignoreNullFields": "false", "pretty": "true"}).alias("json")
-    )
-    pages.orderBy("page").select("json").write.option("maxRecordsPerFile", 1).text(path)
-
-
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON Lines files, files holding one JSON array, or a folder with both."""
-    file_name = F.col("_metadata.file_name")
-    opening_lines = spark.read.text(path).where(F.col("value").rlike(r"^\s*\["))
-    array_files = [row[0] for row in opening_lines.select(file_name).distinct().collect()]
+def write_json_arrays(
+    rows: DataFrame, path: str, order: Order, rows_per_file: int | None = ROWS_PER_JSON_ARRAY
+) -> None:
+    """Write pages of sorted rows as files that each hold one JSON array, the form a web page loads.
 
-    def read(whole_files: bool) -> DataFrame:
-        return spark.read.json(path, schema=schema, multiLine=whole_files, mode="FAILFAST")
-
-    if not array_files:
-        return read(whole_files=False)
-    holds_array = file_name.isin(array_files)
-    return read(whole_files=True).where(holds_array).unionByName(read(whole_files=False).where(~holds_array))
+    Without ``rows_per_file`` there is one file, which suits only small reports. No rows give an empty array.
+    """
+    with tidied(rows.sparkSession):
+        numbered = number_rows(rows, order, "_position", start=0)
+        page = F.sort_array(F.collect_list(F.struct("_position", F.struct(*rows.columns).alias("row"))))["row"]
+        text = F.to_json(page, {"ignoreNullFields": "false", "pretty": "true"}).alias("json")
+        if rows_per_file is None or numbered.isEmpty():
+            pages = numbered.agg(text)
+        else:
+            number = F.floor(F.col("_position") / rows_per_file).alias("page")
+            pages = numbered.groupBy(number).agg(text).orderBy("page")
+        pages.select("json").write.option("maxRecordsPerFile", 1).text(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: str, arrays: bool | None = None) -> DataFrame:
+    """Read JSON Lines files or files that hold one of ``arrays`` each. If that is not given, a folder may have both."""
+    if arrays is not None:
+        return spark.read.json(path, schema=schema, multiLine=arrays, mode="FAILFAST")
+
+    # Each reading fails on the other form's files, so errors count only in the files that it keeps.
+    file, malformed = F.col("_metadata.file_path").alias("_file"), F.col("_malformed")
+    array_files = materialize(spark.read.text(path).where(F.col("value").rlike(r"^\s*\[")).select(file).distinct())
+    reader = spark.read.schema(f"{schema}, _malformed string").option("columnNameOfCorruptRecord", "_malformed")
+    whole, by_line = (
+        lookup(reader.json(path, multiLine=is_array).select("*", file), array_files, ["_file"], how)
+        for is_array, how in ((True, "left_semi"), (False, "left_anti"))
+    )
+    is_sound = F.when(malformed.isNull(), True).otherwise(F.raise_error(F.concat(F.lit("Malformed JSON in "), "_file")))
+    checked = with_columns_once(whole.unionByName(by_line), {"_is_sound": is_sound})
+    return checked.where("_is_sound").drop("_file", "_malformed", "_is_sound")

@@ -1,53 +1,70 @@
 """Folders of raw text exports, as tables of ``file_name``, ``line_no`` and ``line``.
 
-An export is a plain file, or a folder ``file_name=NAME``, percent-encoded, whose parts follow each other
-in name order.
+An export is a plain file, named by its path below the input folder, or a folder ``file_name=NAME``,
+percent-encoded, whose parts follow each other in name order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
 from spendlens.functions.names import decode_uri_component, encode_uri_component
+from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize
 from spendlens.schemas import LINE_POSITION
+from spendlens.sources import filesystem
 
 LINES_PER_RUN = 100_000
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every line of every export under ``path``, numbered from 1 within its export.
 
-    Large files are read in parallel blocks. The lines are landed once, and a line's number is its
-    place in its block plus the size of the blocks before, so no file passes through a single task.
+    Large files are read in parallel blocks, and no line is copied. A first scan only counts each
+    block's lines, and a line's number is its place in its block plus the size of the blocks before.
     """
-    files, name = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_name")
-    if "file_name" in files.columns:
-        files = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
-        name = F.coalesce("file_name", F.lit(""))
+    # By default the blocks follow the number of cores, which on an elastic cluster can change between the scans.
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     line = F.col("value")
-    landed = materialize(
-        files.select(
-            decode_uri_component(name).alias("file_name"),
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-        )
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("id"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
-    earlier_blocks = Window.partitionBy("file_name").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = or_zero(F.sum("lines").over(earlier_blocks))
-    # One row per input split: no more than Spark already holds in memory to schedule the scan.
-    shifts = F.broadcast(
-        landed.groupBy("file_name", "part", "block")
+    block = F.xxhash64("part", "offset").alias("block")
+    earlier = Window.partitionBy("file_name").orderBy("part", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = materialize(
+        scanned.groupBy("part", "offset")
         .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-        .select("part", "block", (lines_before + 1 - F.col("first_id")).alias("shift"))
-        .transform(materialize)
+        .withColumn("file_name", _export_name(spark, path, F.col("part")))
+        .select(block, "file_name", "first_id", "lines", or_zero(F.sum("lines").over(earlier)).alias("lines_before"))
+    )
+    place = F.col("id") - F.col("first_id")
+    line_no = F.when((place >= 0) & (place < F.col("lines")), F.col("lines_before") + place + 1).otherwise(
+        F.raise_error("The exports, or the settings that split them, changed while they were being read")
     )
-    numbered = landed.join(shifts, ["part", "block"])
-    return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+    numbered = lookup(scanned.select(block, "id", "line"), blocks, ["block"], "left")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
+
+
+def _export_name(spark: SparkSession, path: str, part: Column) -> Column:
+    """The name of the export that a file belongs to. The input folder is ``path`` up to its first wildcard."""
+    system, location = filesystem.resolve(spark, path)
+    folders = filter(None, system.makeQualified(location).toUri().getPath().split("/"))
+    depth = len(list(takewhile(lambda name: not re.search(r"[*?[{]", name), folders)))
+    relative = F.regexp_replace(part, rf"^[^:/]+:(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
+    archived = "/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]+$"
+    # The name was encoded for writing, again by Spark as a folder's name, and once more as part of a URI.
+    name = decode_uri_component(decode_uri_component(decode_uri_component(F.regexp_extract(part, archived, 1))))
+    return F.when(part.rlike(archived), name).otherwise(decode_uri_component(relative))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

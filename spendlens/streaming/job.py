@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.plans.scratch import materialize, tidied
+from spendlens.session import temporarily
 from spendlens.sources.stored_tables import KeyedTable
 
 # State is never evicted, so it belongs on disk instead of the heap. A session's own choices take precedence.
@@ -60,7 +60,8 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with _starting, _temporarily(spark, settings):
+        # A stream copies the session's settings when it starts.
+        with _starting, temporarily(spark, settings):
             return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
@@ -68,22 +69,6 @@ class StreamingJob(ABC):
             self.store(batch, f"batch{number}")
 
 
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment; a stream copies the session's settings when it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def accumulate(table: KeyedTable, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> None:
     """Combine a batch's partial figures with the stored rows of the same keys and upsert those, once per ``tag``."""
     if table.folder.has(tag):

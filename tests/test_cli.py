@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendlens import cli
 from spendlens.jobs.publication import LAYOUTS
@@ -55,6 +56,7 @@ def test_raw_files_become_verified_reports_and_charts(spark, run, tmp_path):
     quarantined = spark.read.parquet(VersionedFolder(spark, tmp_path / "out/quarantine").current().path)
     assert rows_of(quarantined, "file_name", "line_no", "reason") == [("a.csv", 3, "short")]
     assert run("stale {0}/out/years") == ""
+    assert next(Path(run("current {0}/out/years").strip()).glob("part-*")).read_text() == reports["years"]
     assert run("verify --reports {0}/out") == "The reports agree\n"
     assert [line.split()[0] for line in run("charts --reports {0}/out").splitlines()] == ["cats", "history"]
 
@@ -85,6 +87,63 @@ def test_queries_and_streams_read_a_data_folder(spark, run, tmp_path):
     assert "yearly_totals" in run("list")
     run("query yearly_totals --data {0} --output {0}/years --format json")
     assert rows_of(spark.read.json(str(tmp_path / "years")), "entity", "total") == [("Oak", 7.0)]
+    for narrower in ("--department Parks", "--block Oa"):
+        assert "Oak" not in run(f"query program_totals --data {{0}} {narrower}")
 
     table(spark, "ledger", [payment(9)]).write.parquet(str(tmp_path / "inbox"))
     assert "9.00" in run("stream monthly --inbox {0}/inbox --data {0} --output {0}/live")
+
+
+def test_raw_files_become_a_comparison_and_a_site(spark, run, tmp_path):
+    (tmp_path / "roster/s.csv").write_text(f"header\n{roster_line(1, 'Oak', 2)}\n{roster_line(2, 'Elm', 1)}")
+    (tmp_path / "aliases.csv").write_text("alias,entity_id\nOak,1\nOak Admin,2")
+    run(f"{REPORTS} --department Schools")
+    run("compare --reports {0}/out --school Elm --with Oak --output {0}/answer")
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer")), "measure", "year", "left_value", "right_value") == [
+        ("headcount", None, 1, 2),
+        ("history", 2015, 1, 13.5),
+        ("per_head", None, 1, 7),
+        ("per_year", None, 1, 14),
+    ]
+    alone = run("compare --reports {0}/out --school Oak --open-year 2015")
+    assert "14.0" in alone and "history" not in alone
+
+    run("site --reports {0}/out --output {0}/site")
+    printed = run("site --reports {0}/out --output {0}/site --single-file").splitlines()
+    summary, feed, manifest = map(json.loads, contents("\n".join(printed[:3])).values())
+    assert [(row["display_name"], row["per_year_label"]) for row in feed] == [("Elm", "$1"), ("Oak", "$14")]
+    assert [row["total"] for row in summary] == [13.5, 1] and manifest[1]["file_name"] == "Elm.png"
+
+
+def test_files_of_one_name_in_several_folders_each_have_a_header(run, tmp_path):
+    for year, name in ((2015, "Oak"), (2016, "Elm")):
+        for kind, line in (("ledgers", export_line(year=year)), ("rosters", roster_line("", name))):
+            (tmp_path / f"{kind}/{year}").mkdir(parents=True)
+            (tmp_path / f"{kind}/{year}/export.csv").write_text(f"{roster_line(9, 'Header')}\n{line}\n")
+    assert run("load --ledger {0}/ledgers/* --output {0}/typed") == "2 lines loaded, 0 rejected\n"
+    assert "Header" not in run("preview --roster {0}/rosters")
+    command = REPORTS.replace("/ledger", "/ledgers").replace("/roster", "/rosters")
+    years = contents(run(f"{command} --strict --ids-by-position --single-file"))["years"]
+    assert sorted(years.splitlines()[1:]) == ["1,Oak,2015,10.00", "1,Oak,2016,10.00"]
+
+
+@pytest.mark.parametrize(
+    ("line", "copies"),
+    [
+        ("load --ledger {0}/big --output {0}/out --lenient", 1),
+        ("profile --ledger {0}/big", 0),
+        ("preview --roster {0}/big", 0),
+    ],
+)
+def test_raw_input_is_written_at_most_once(spark, run, tmp_path, monkeypatch, line, copies):
+    (tmp_path / "big").mkdir()
+    (tmp_path / "big/a.csv").write_text("\n".join([LEDGER_HEADER, *[export_line(), roster_line(1, "Oak")] * 200]))
+    write, sizes = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    run(line)
+    assert sum(size >= 200 for size in sizes) == copies
