@@ -14,6 +14,9 @@ MIN_SPLIT_BYTES = 4 * 1024 * 1024
 # Input files per shuffle partition. Adaptive execution merges partitions where less is shuffled.
 BYTES_PER_PARTITION = 256 * 1024 * 1024
 
+# The planner's figure for a table of unknown size lies far above this petabyte.
+UNKNOWN_BYTES = 2**50
+
 
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """Enough partitions to use every core and to keep each one's share of the input in memory."""
@@ -25,6 +28,12 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The planned size of rows that are read straight from files; 0 where the planner has no real figure."""
+    planned = planned_bytes(rows)
+    return planned if planned < UNKNOWN_BYTES else 0
+
+
 def automatic_broadcast_bytes(rows: DataFrame) -> int:
     """The planned size up to which Spark broadcasts a table by itself; negative if the session forbids that."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,4 +1,9 @@
-"""Parquet tables that take appends and upserts safely, writing only the rows that change."""
+"""Parquet tables that take appends and upserts safely, writing only the rows that change.
+
+Every write adds a layer. When there are too many, the newest are merged, together with each older
+one that they have outgrown. So a row is rewritten a logarithmic number of times, and the whole
+table only once as much again has been written.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.plans.joins import join_null_safe
 from spendlens.plans.ordering import latest_rows
-from spendlens.sources.versions import CHANGES, COMPACTED, FULL, Version, VersionedFolder
+from spendlens.plans.sizing import partitions_for, source_bytes
+from spendlens.sources import buckets, filesystem
+from spendlens.sources.versions import CHANGES, COMPACTED, FULL, MERGED, Version, VersionedFolder
 
-# Reads merge the pending change sets, so they are folded into one version after this many.
 MAX_PENDING_CHANGES = 16
 
+# Keys are stored as one struct, which is never null and so joins as the buckets were hashed.
+KEY = "_key"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
@@ -27,29 +35,50 @@ def _typed(schema: StructType) -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in schema]
 
 
-def _is_kept(number: int, versions: Sequence[Version]) -> bool:
-    """Whether the history reaches back to version ``number``; clean-ups remove the oldest first."""
-    return not versions or versions[0].number <= max(number, 1)
+def _due_for_merging(folder: VersionedFolder) -> list[Version]:
+    """The newest layers that should become one before another is added, if any."""
+    layers = folder.layers()
+    if sum(layer.first > 0 for layer in layers) < MAX_PENDING_CHANGES:
+        return []
+    sizes = [filesystem.total_bytes(folder.spark, layer.path) for layer in layers]
+    start = len(layers) - 2
+    while start and sizes[start - 1] <= sum(sizes[start:]):
+        start -= 1
+    return layers[start:]
 
 
 class AppendTable:
-    """A table that grows by named batches, each taken at most once."""
+    """A table that grows by named batches, each taken at most once. Filters on ``partition_by`` skip files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows``, unless the batch named ``tag`` is already in."""
-        if not self.folder.has(tag):
-            with self.folder.publishing(CHANGES, tag) as path:
-                rows.select(*_typed(StructType.fromDDL(self.schema))).write.parquet(path)
+        if self.folder.has(tag):
+            return
+        if due := _due_for_merging(self.folder):
+            self._write(self._read(due), f"{MERGED}{due[0].first}", due[-1].tag)
+        self._write(rows, CHANGES, tag)
 
     def read(self, tag: str | None = None) -> DataFrame:
         """The rows of the batch named ``tag``, or of all batches."""
-        paths = [version.path for version in self.folder.versions() if tag in (None, version.tag)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        if tag is None:
+            return self._read(self.folder.layers())
+        return self._read([batch for batch in self.folder.versions() if (batch.kind, batch.tag) == (CHANGES, tag)])
+
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+        typed = rows.select(*_typed(StructType.fromDDL(self.schema)))
+        dealt = typed.hint("rebalance", *self.partition_by) if self.partition_by else typed
+        with self.folder.publishing(kind, tag) as path:
+            dealt.write.partitionBy(*self.partition_by).parquet(path)
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        parts = (self.spark.read.schema(self.schema).parquet(version.path) for version in versions)
+        return reduce(DataFrame.unionByName, parts, empty_table(self.spark, self.schema))
 
 
 @dataclass(frozen=True)
@@ -63,58 +92,60 @@ class Changes:
 class KeyedTable:
     """A table in which an upserted row replaces every stored row with the same ``keys``.
 
-    ``initial`` gives the schema, and the content for as long as no full version has been written.
+    All layers are bucketed by a hash of the key, so changes meet the stored rows bucket by bucket and
+    those are never shuffled. The first write fixes the number of ``buckets``, by default from the size
+    of ``initial`` and of the cluster. ``initial`` gives the schema, and the content for as long as no
+    full version has been written.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], initial: DataFrame):
+    def __init__(self, path: str, keys: Sequence[str], initial: DataFrame, buckets: int | None = None):
         self.spark = initial.sparkSession
         self.folder = VersionedFolder(self.spark, path)
         self.keys = list(keys)
         self.initial = initial
+        self.buckets = self._stored_buckets() or buckets or partitions_for(self.spark, source_bytes(initial))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content."""
-        with self.folder.publishing(FULL, tag) as path:
-            rows.select(*_typed(self.initial.schema)).write.parquet(path)
+        self._write(self._dealt(self._packed(rows)), FULL, tag)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None, tag: str | None = None) -> None:
         """Store ``rows``, one per key, in a single step. A row that meets ``remove_if`` removes its key instead."""
-        _, pending = self._layers()
-        if len(pending) >= MAX_PENDING_CHANGES:
-            self.compact()
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        with self.folder.publishing(CHANGES, tag) as path:
-            rows.select(*_typed(self.initial.schema), removed.alias("_removed")).write.parquet(path)
+        if due := _due_for_merging(self.folder):
+            if due == self.folder.layers():
+                self.compact()
+            else:
+                self._write(self._net_changes(due), f"{MERGED}{due[0].first}", due[-1].tag)
+        self._write(self._dealt(self._packed(rows, remove_if)), CHANGES, tag)
 
     def compact(self) -> None:
-        """Fold the pending changes into one version, so that reads are plain scans again."""
-        _, pending = self._layers()
-        if pending:
-            with self.folder.publishing(COMPACTED, pending[-1].tag) as path:
-                self.read().write.parquet(path)
+        """Fold all layers into one, so that reads are plain scans again."""
+        layers = self.folder.layers()
+        if layers and layers[-1].first:
+            self._write(self._content(layers), COMPACTED, layers[-1].tag)
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``, where 0 means the initial ones.
 
-        With ``only``, just the rows under its keys, which are picked before the versions are merged.
+        With ``only``, just the rows under its keys, which are read from their own buckets alone.
         """
-        base, pending = self._layers(as_of)
-        rows = self.spark.read.schema(self.initial.schema).parquet(base.path) if base else self.initial
-        rows = self._narrow(rows, only)
-        if not pending:
-            return rows
-        changes = self._changes(pending, only)
-        return join_null_safe(rows, changes.keys, self.keys, "left_anti").unionByName(changes.rows)
+        layers = self.folder.layers(as_of)
+        if only is None:
+            return self._unpacked(self._content(layers))
+        wanted = only.select(self._key())
+        content = self._content(layers, buckets.in_buckets_of(wanted, KEY, self.buckets))
+        return self._unpacked(content.join(self._dealt(wanted), KEY, "left_semi"))
 
     def read_with_outcomes(self, since: int) -> DataFrame:
         """The current rows, each marked kept, replaced or inserted by the upserts after version ``since``."""
-        changes = self.changes_since(since)
-        if changes is None:
+        upserts = self._upserts_since(since)
+        if upserts is None:
             raise ValueError(f"The changes after version {since} are not known")
-        kept = join_null_safe(self.read(since), changes.keys, self.keys, "left_anti")
-        known = self.read(since, only=changes.keys).select(*self.keys, F.lit("replaced").alias("outcome")).distinct()
-        upserted = join_null_safe(changes.rows, known, self.keys, "left").fillna({"outcome": "inserted"})
-        return kept.withColumn("outcome", F.lit("kept")).unionByName(upserted)
+        earlier, changes = self._content(self.folder.layers(since)), self._net_changes(upserts)
+        kept = earlier.join(changes, KEY, "left_anti").withColumn("outcome", F.lit("kept"))
+        known = earlier.join(changes, KEY, "left_semi").select(KEY, F.lit("replaced").alias("outcome")).distinct()
+        upserted = changes.where(~F.col("_removed")).join(known, KEY, "left").fillna({"outcome": "inserted"})
+        return self._unpacked(kept.unionByName(upserted), "outcome")
 
     def version(self) -> int:
         """The number of the newest version, 0 without any."""
@@ -125,38 +156,55 @@ class KeyedTable:
 
         None if the whole content was replaced since, or if that version is no longer kept.
         """
-        versions = self.folder.versions()
-        later = [version for version in versions if version.number > number]
-        if not _is_kept(number, versions) or any(version.kind == FULL for version in later):
+        upserts = self._upserts_since(number)
+        if upserts is None:
             return None
-        return self._changes([version for version in later if version.kind == CHANGES])
+        changes = self._net_changes(upserts)
+        return Changes(changes.select(f"{KEY}.*"), self._unpacked(changes.where(~F.col("_removed"))))
 
-    def _layers(self, as_of: int | None = None) -> tuple[Version | None, list[Version]]:
-        """The newest complete version and the change sets after it."""
+    def _stored_buckets(self) -> int | None:
         versions = self.folder.versions()
-        if as_of is not None and not _is_kept(as_of, versions):
-            raise ValueError(f"Version {as_of} of {self.folder.path} is no longer kept")
-        base, pending = None, []
-        for version in versions:
-            if as_of is not None and version.number > as_of:
-                break
-            if version.kind == CHANGES:
-                pending.append(version)
-            else:
-                base, pending = version, []
-        return base, pending
-
-    def _narrow(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
-        return rows if only is None else join_null_safe(rows, only.select(*self.keys), self.keys, "left_semi")
-
-    def _changes(self, versions: Sequence[Version], only: DataFrame | None = None) -> Changes:
-        if not versions:
-            return Changes(self.initial.select(*self.keys).limit(0), self.initial.limit(0))
-        schema = StructType(list(self.initial.schema)).add("_removed", "boolean")
-        sets = [
-            self.spark.read.schema(schema).parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in versions
-        ]
-        stacked = self._narrow(reduce(DataFrame.unionByName, sets), only)
-        newest = latest_rows(stacked, self.keys, ["_version"]) if len(sets) > 1 else stacked
-        return Changes(stacked.select(*self.keys), newest.where(~F.col("_removed")).select(*self.initial.columns))
+        return buckets.bucket_count(self.spark, versions[-1].path) if versions else None
+
+    def _upserts_since(self, number: int) -> list[Version] | None:
+        versions = {version.number: version for version in self.folder.versions()}
+        later = [versions.get(each) for each in range(number + 1, max(versions, default=0) + 1)]
+        if number not in (0, *versions) or any(version is None or version.kind == FULL for version in later):
+            return None
+        return [version for version in later if version.kind == CHANGES]
+
+    def _key(self) -> Column:
+        return F.struct(*self.keys).cast(self.initial.select(*self.keys).schema.toNullable()).alias(KEY)
+
+    def _packed(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        return rows.select(self._key(), *_typed(self.initial.drop(*self.keys).schema), removed.alias("_removed"))
+
+    def _unpacked(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select(*(f"{KEY}.{name}" if name in self.keys else name for name in self.initial.columns), *others)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, KEY)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        with self.folder.publishing(kind, tag) as path:
+            buckets.write_buckets(rows, path, KEY, self.buckets)
+
+    def _scan(self, version: Version, files: Column | None) -> DataFrame:
+        rows = buckets.read_buckets(self.spark, version.path, self._packed(self.initial).schema, KEY)
+        return rows if files is None else rows.where(files)
+
+    def _net_changes(self, layers: Sequence[Version], files: Column | None = None) -> DataFrame:
+        """The newest change of each key, removals included."""
+        if len(layers) < 2:
+            return self._scan(layers[0], files) if layers else self._packed(self.initial).limit(0)
+        numbered = (self._scan(layer, files).withColumn("_version", F.lit(layer.number)) for layer in layers)
+        return latest_rows(self._dealt(reduce(DataFrame.unionByName, numbered)), [KEY], ["_version"]).drop("_version")
+
+    def _content(self, layers: Sequence[Version], files: Column | None = None) -> DataFrame:
+        pending = [layer for layer in layers if layer.first]
+        rows = self._dealt(self._packed(self.initial)) if pending == layers else self._scan(layers[0], files)
+        if not pending:
+            return rows
+        changes = self._net_changes(pending, files)
+        return rows.join(changes, KEY, "left_anti").unionByName(changes.where(~F.col("_removed")))

@@ -18,17 +18,24 @@ from pyspark.sql import SparkSession
 from spendlens.sources import filesystem
 
 MARKERS = "_published"
-VERSION_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>[a-z]+)-[0-9a-f]{12}-(?P<tag>[A-Za-z0-9_.-]+)")
+VERSION_NAME = re.compile(
+    r"(?P<number>[0-9]{10})-(?P<kind>[a-z]+)(?P<first>[0-9]*)-[0-9a-f]{12}-(?P<tag>[A-Za-z0-9_.-]+)"
+)
 
-# A version holds the whole content, either new or compacted from earlier versions, or only changes to it.
-FULL, COMPACTED, CHANGES = "full", "compacted", "changes"
+# A version holds the whole content, either new or compacted from earlier versions. Or it holds changes,
+# either new or merged from those of a first version and all after it, as in "merged7".
+FULL, COMPACTED, CHANGES, MERGED = "full", "compacted", "changes", "merged"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published subfolder. Its ``tag`` names the run or batch that wrote it."""
+    """One published subfolder. Its ``tag`` names the run or batch that wrote it.
+
+    It stands for all versions from the ``first`` to itself, where 0 means the whole content.
+    """
 
     number: int
+    first: int
     kind: str
     tag: str
     path: str
@@ -44,7 +51,22 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
         names = filter(None, map(VERSION_NAME.fullmatch, filesystem.list_names(self.spark, f"{self.path}/{MARKERS}")))
-        return [Version(int(name["number"]), name["kind"], name["tag"], f"{self.path}/{name[0]}") for name in names]
+        return list(map(self._version, names))
+
+    def _version(self, name: re.Match) -> Version:
+        first = name["number"] if name["kind"] == CHANGES else name["first"] or 0
+        return Version(int(name["number"]), int(first), name["kind"], name["tag"], f"{self.path}/{name[0]}")
+
+    def layers(self, as_of: int | None = None) -> list[Version]:
+        """The versions that make up the content, now or after version ``as_of``, oldest first."""
+        versions = {version.number: version for version in self.versions()}
+        layers, number = [], max(versions, default=0) if as_of is None else as_of
+        while number > 0:
+            if number not in versions:
+                raise ValueError(f"Version {number} of {self.path} is no longer kept")
+            layers.insert(0, versions[number])
+            number = versions[number].first - 1
+        return layers
 
     def current(self) -> Version:
         """The newest published version."""
@@ -62,9 +84,7 @@ class VersionedFolder:
 
         Nothing is removed here, since a reader or a writer may still be at work.
         """
-        versions = self.versions()
-        oldest_needed = max((version.number for version in versions if version.kind != CHANGES), default=0)
-        needed = {version.path for version in versions if version.number >= oldest_needed}
+        needed = {version.path for version in self.layers()}
         return [
             f"{folder}/{name}"
             for folder in (f"{self.path}/{MARKERS}", self.path)

@@ -48,7 +48,7 @@ class LatestLines(StreamingJob):
     """Keeps one current version of every ledger line while repeats and corrections arrive.
 
     The result is as large as the ledger, so earlier versions are looked up in Spark's state store.
-    A batch thus never reads the stored table, except when it is the one to compact it.
+    A batch thus writes only its own keys, and now and then merges the newest layers of the table.
     """
 
     INPUT_COLUMNS = (*LINE_KEY, "loaded_at", "amount")

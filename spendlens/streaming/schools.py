@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import rounded_quotient, sum_if
+from spendlens.functions.money import or_zero, rounded_quotient, sum_if
+from spendlens.functions.names import any_of
 from spendlens.operators.attribution import Books, roll_up, tally
 from spendlens.operators.matching import unmatched_reason
 from spendlens.operators.roster import has_pupils
@@ -114,52 +115,86 @@ class UnmatchedPrograms(SchoolJob):
 class SpendAlerts(SchoolJob):
     """Keeps one alert per entity and fiscal year whose running total has ever passed a limit per head.
 
-    A row that arrives out of order can move or withdraw an alert. So the totals per load moment are
-    stored, and the entity-years that a batch touches are judged again from them.
+    Every entity-year's standing is stored, and rows that arrive in order just carry it forward. A row
+    out of order can move or withdraw an alert. For that the totals per load moment are kept, by
+    fiscal year and entity bucket, and only the partitions of such entity-years are read again.
     """
 
     KEY = ("entity_id", "fiscal_year")
     SCHEMA = (
-        "entity_id bigint, fiscal_year int, crossed_at timestamp_ntz, "
-        f"crossing_total {MONEY_TOTAL}, final_total {MONEY_TOTAL}"
+        f"entity_id bigint, fiscal_year int, crossed_at timestamp_ntz, crossing_total {MONEY_TOTAL}, "
+        f"final_total {MONEY_TOTAL}, gains {MONEY_TOTAL}, last_at timestamp_ntz"
     )
     INPUT_COLUMNS = (*ATTRIBUTION_COLUMNS, "fiscal_year", "loaded_at")
+    ENTITY_BUCKETS = 8
 
     def __init__(self, books: Books, folder: str, limit_per_head: int = 40):
         super().__init__(books, folder)
         self.limit_per_head = limit_per_head
-        schema = f"entity_id bigint, fiscal_year int, loaded_at timestamp_ntz, headcount int, total {MONEY_TOTAL}"
-        self.moments = AppendTable(self.report.spark, f"{folder}/moments", schema)
+        schema = f"entity_id bigint, loaded_at timestamp_ntz, limit bigint, total {MONEY_TOTAL}"
+        self.moments = AppendTable(
+            self.report.spark, f"{folder}/moments", f"{schema}, fiscal_year int, bucket int", ["fiscal_year", "bucket"]
+        )
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        if self.report.folder.has(tag):
+            return
         payments = self.books.with_ledger(batch).payments("headcount").where(has_pupils())
-        self.moments.append(tally(payments, *self.KEY, "loaded_at", "headcount"), tag)
+        limit = (F.col("headcount").cast("bigint") * self.limit_per_head).alias("limit")
+        bucket = F.pmod(F.xxhash64("entity_id"), F.lit(self.ENTITY_BUCKETS))
+        self.moments.append(tally(payments, *self.KEY, "loaded_at", limit).withColumn("bucket", bucket), tag)
 
         arrived = self.moments.read(tag)
-        earliest = arrived.agg(F.min("fiscal_year")).first()[0]
-        if earliest is not None:
-            history = self.moments.read().where(F.col("fiscal_year") >= earliest)
-            self.report.upsert(self._judge(arrived, history), remove_if=F.col("crossed_at").isNull(), tag=tag)
-
-    def _judge(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
-        """The alert row of each touched entity-year that could have one, with a null ``crossed_at`` if it has not."""
-        total, limit = F.col("total"), F.col("limit")
-        allowed = F.max("headcount").cast("bigint") * self.limit_per_head
-        touched = arrived.groupBy(*self.KEY).agg(allowed.alias("limit"))
+        standings = materialize(self._standings(arrived))
+        judged = standings.join(self._crossings(standings, arrived), list(self.KEY), "left")
+        crossing = F.when(F.col("review").isNull(), F.struct("crossed_at", "crossing_total")).otherwise(F.col("found"))
+        revised = judged.withColumn("crossing", crossing)
+        self.report.upsert(revised.select(*self.KEY, "crossing.*", "final_total", "gains", "last_at"), tag=tag)
+
+    def read(self) -> DataFrame:
+        return self.report.read().dropna(subset="crossed_at").drop("gains", "last_at")
+
+    def _standings(self, arrived: DataFrame) -> DataFrame:
+        """The touched entity-years brought up to date, and the moments to ``review``: all, new or none."""
+        news = arrived.groupBy(*self.KEY, "bucket").agg(
+            F.max("limit").alias("limit"),
+            F.sum("total").alias("added"),
+            sum_if(F.col("total") > 0, "total").alias("gained"),
+            F.min("loaded_at").alias("earliest"),
+            F.max("loaded_at").alias("latest"),
+        )
+        gains = or_zero("gains") + F.col("gained")
         # No running total exceeds the sum of the gains, which spares most entity-years the sort.
-        gains = history.groupBy(*self.KEY).agg(sum_if(total > 0, "total").alias("gains"))
-        at_risk = materialize(touched.join(gains, list(self.KEY)).where(F.col("gains") > limit))
+        review = (
+            F.when(gains <= F.col("limit"), None)
+            .when(F.col("earliest") <= F.col("last_at"), "all")
+            .when(F.col("crossed_at").isNull(), "new")
+        )
+        return (
+            news.join(self.report.read(only=arrived), list(self.KEY), "left")
+            .withColumns({"review": review, "opening": or_zero(F.when(review == "new", F.col("final_total")))})
+            .withColumns({"gains": gains, "final_total": or_zero("final_total") + F.col("added")})
+            .withColumn("last_at", F.greatest("last_at", "latest"))
+        )
 
-        moments = lookup(history, at_risk, self.KEY).groupBy(*self.KEY, "limit", "loaded_at")
-        totals = moments.agg(F.sum(total).alias("total"))
-        running = F.col("before") + total
+    def history(self, standings: DataFrame) -> DataFrame:
+        """The stored moments in the partitions of the entity-years that must be reviewed from their start."""
+        partitions = standings.where(F.col("review") == "all").groupBy("fiscal_year").agg(F.collect_set("bucket"))
+        wanted = ((F.col("fiscal_year") == year) & F.col("bucket").isin(used) for year, used in partitions.collect())
+        return self.moments.read().where(any_of(wanted))
+
+    def _crossings(self, standings: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The first moment ``found`` over the limit, for the entity-years under review that have one."""
+        older, newer = (
+            lookup(rows.drop("limit", "bucket"), standings.where(F.col("review") == review), self.KEY)
+            for rows, review in ((self.history(standings), "all"), (arrived, "new"))
+        )
+        moments, total = older.unionByName(newer), F.col("total")
+        totals = moments.groupBy(*self.KEY, "limit", "opening", "loaded_at").agg(F.sum(total).alias("total"))
+        running = (F.col("opening") + F.col("before") + total).alias("crossing_total")
         return (
-            sum_before(totals, self.KEY, ["loaded_at"], total, "before", probe=history)
-            .withColumn("over_at", F.when(running > limit, F.col("loaded_at")))
+            sum_before(totals, self.KEY, ["loaded_at"], total, "before", probe=moments)
+            .where(running > F.col("limit"))
             .groupBy(*self.KEY)
-            .agg(
-                F.min("over_at").alias("crossed_at"),
-                F.min_by(running, "over_at").alias("crossing_total"),
-                F.sum(total).alias("final_total"),
-            )
+            .agg(F.min(F.struct(F.col("loaded_at").alias("crossed_at"), running)).alias("found"))
         )

@@ -18,7 +18,7 @@ from spendlens.sources import report_files, stored_tables
 from spendlens.sources.stored_tables import AppendTable, KeyedTable
 from spendlens.sources.text_files import read_lines, write_lines
 from spendlens.sources.versions import VersionedFolder
-from tests.builders import rows_of
+from tests.builders import executed_plan, is_shuffled, rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 SCHEMA = "id int, text string, money decimal(38,2), last string"
@@ -60,6 +60,9 @@ def test_json_forms_may_share_a_folder(spark, tmp_path):
     (tmp_path / "an array.json").write_text('\n [{"id": 1},\n{"id": 2}]')
     (tmp_path / "lines.json").write_text('{"id": 3}\n{"id": 4}\n')
     assert rows_of(report_files.read_json(spark, str(tmp_path), "id int")) == [(1,), (2,), (3,), (4,)]
+    (tmp_path / "cut.json").write_text('{"id": 5}\n{"id"')
+    with pytest.raises(SPARK_ERRORS, match="cut.json"):
+        report_files.read_json(spark, str(tmp_path), "id int").collect()
 
 
 def test_lines_are_numbered_per_file_even_when_read_in_blocks(spark, tmp_path):
@@ -85,6 +88,32 @@ def test_a_large_export_is_restored_in_parts_and_keeps_its_line_numbers(large_sc
     assert rows_of(read_lines(large_scale_spark, str(tmp_path / "out"))) == sorted(lines + blanks)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "names"),
+    [
+        ("", ["town=a b/x.csv", "town=c/x.csv"]),
+        ("/*", ["town=a b/x.csv", "town=c/x.csv"]),
+        ("/town=c/*.csv", ["x.csv"]),
+        ("/town=c/x.csv", ["x.csv"]),
+    ],
+)
+def test_a_file_is_named_by_its_path_below_the_input_folder(spark, tmp_path, pattern, names):
+    for town in ("town=a b", "town=c"):
+        (tmp_path / town).mkdir()
+        (tmp_path / town / "x.csv").write_text("header\nrow\n")
+    expected = [(name, *line) for name in names for line in ((1, "header"), (2, "row"))]
+    assert rows_of(read_lines(spark, f"{tmp_path}{pattern}")) == expected
+
+
+def test_lines_are_never_misnumbered_when_their_blocks_change(spark, tmp_path):
+    session = spark.newSession()
+    (tmp_path / "x.csv").write_text("a line\n" * 100)
+    lines = read_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    with pytest.raises(SPARK_ERRORS, match="changed while"):
+        lines.collect()
+
+
 def test_any_export_name_is_kept(spark, tmp_path):
     lines = [("", 1, "a"), ("007", 1, "a"), ("7", 1, "b"), ("_x/y", 1, "c"), ("é😀", 1, "d")]
     write_lines(spark.createDataFrame(lines, TEXT_LINES), str(tmp_path / "out"))
@@ -161,3 +190,38 @@ def test_a_table_needs_none_of_its_stale_paths_and_knows_its_history_is_gone(spa
     assert table.changes_since(1) is None and rows_of(table.changes_since(2).rows) == [(2,)]
     with pytest.raises(ValueError, match="no longer kept"):
         table.read(as_of=1)
+
+
+def test_stored_rows_meet_changes_bucket_by_bucket_and_are_not_rewritten(large_scale_spark, tmp_path, monkeypatch):
+    def rows(first, end, note):
+        return large_scale_spark.range(first, end).select("id", F.md5(F.concat("id", F.lit(note))).alias("note"))
+
+    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
+    table = KeyedTable(tmp_path, ["id"], rows(0, 0, ""), buckets=4)
+    table.replace(rows(0, 5000, "old"))
+    stored = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/part-*")}
+    table.upsert(rows(4990, 5010, "new"))
+    assert not is_shuffled(executed_plan(table.read_with_outcomes(since=1)), "_key")
+    assert not is_shuffled(executed_plan(table.read(as_of=1, only=rows(7, 9, ""))), "note")
+
+    for number in (1, 2):
+        table.upsert(rows(number, number + 1, "newer"), remove_if=F.col("id") == 1)
+    assert [layer.kind for layer in table.folder.layers()] == ["full", "merged", "changes"]
+    assert len(list(tmp_path.glob("*5-changes-*/part-*"))) == 1 and table.read().count() == 5009
+    assert len(stored) == 4 and stored == {path: path.stat().st_mtime_ns for path in stored}
+
+    # The other buckets' files are spoiled on purpose: a read of one key must not open them.
+    bucket = next(tmp_path.glob("*5-changes-*/part-*")).name.rpartition("_")[2]
+    for path in stored:
+        if not path.name.endswith(bucket):
+            path.write_text("spoiled")
+    reopened = KeyedTable(tmp_path, ["id"], rows(0, 0, ""))
+    assert rows_of(reopened.read(only=rows(2, 3, ""))) == rows_of(rows(2, 3, "newer"))
+
+
+def test_appended_batches_are_merged_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
+    table = AppendTable(spark, tmp_path, "id bigint, parity int", partition_by=["parity"])
+    for number in (0, 1, 2, 0, 3):
+        table.append(spark.range(number, number + 1).withColumn("parity", F.col("id") % 2), f"batch{number}")
+    assert len(table.folder.layers()) == 2 and rows_of(table.read()) == [(0, 0), (1, 1), (2, 0), (3, 1)]

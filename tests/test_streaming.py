@@ -94,3 +94,14 @@ def test_late_rows_move_and_withdraw_alerts(oak, deliver, tmp_path):
     assert deliver(job, rows) == [(1, 2015, march(20), 81, 31)]
     assert deliver(job, [payment(2, loaded_at=march(5))], crash=True) == [(1, 2015, march(10), 82, 33)]
     assert deliver(job, [payment(-3, loaded_at=march(10))]) == []
+
+
+def test_an_alert_batch_reads_only_the_history_that_it_can_change(oak, deliver, tmp_path):
+    job = SpendAlerts(oak, tmp_path / "job")
+    deliver(job, [payment(70, fiscal_year=year, loaded_at=march(10)) for year in (2012, 2015)])
+    # Spoiled on purpose: rows of that year arrive in order, and only the older year gets a late one.
+    spoiled = list(tmp_path.glob("job/moments/*/fiscal_year=2015/*/part-*"))
+    for path in spoiled:
+        path.write_text("spoiled")
+    later = [payment(20, loaded_at=march(11)), payment(30, fiscal_year=2012, loaded_at=march(1))]
+    assert spoiled and deliver(job, later) == [(1, 2012, march(10), 100, 100), (1, 2015, march(11), 90, 90)]
