@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero, rounded_quotient, sum_if
-from spendlens.functions.names import BUILDING_LABEL, lower_ascii, school_name, trigrams
+from spendlens.functions.names import BUILDING_LABEL, fold_accents, lower_ascii, school_name, trigrams, words
 from spendlens.operators.attribution import SCHOOLS, Books, Scope, roll_up, tally
 from spendlens.operators.profiling import program_totals
 from spendlens.operators.roster import clean_roster, has_pupils
 from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.projection import with_columns_once
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.plans.set_similarity import nearest_sets
 from spendlens.plans.sizing import spread
 
@@ -101,6 +101,7 @@ def programs_without_alias(books: Books) -> DataFrame:
     return programs.join(books.crosswalk.select(F.col("alias").alias("program")), "program", "left_anti")
 
 
+@self_tidying
 def closest_entities(
     programs: DataFrame, entities: DataFrame, choices: int = 3, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
@@ -112,21 +113,27 @@ def closest_entities(
     return found.select("program", F.col("place").alias("choice"), F.col("id").alias("entity_id"), "similarity")
 
 
+@self_tidying
 def suspect_aliases(crosswalk: DataFrame, entities: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The aliases that do not resemble the building they point at, each with the building it does resemble, if any.
 
     A mistyped target silently credits one school with another's spending, and no total reveals it.
+    Accents never matter. An alias resembles a name if enough of the shorter one's trigrams lie in the
+    other, which is their ``similarity`` and allows for abbreviation, or if its leading word is one of
+    the name's but for a slip.
     """
     aliases = lookup(spread(crosswalk), entities.select("entity_id", "entity"), ["entity_id"])
-    grams = {"own": trigrams(F.col("alias")), "target": trigrams(F.col("entity"))}
-    shared, either = F.size(F.array_intersect("own", "target")), F.size(F.array_union("own", "target"))
-    unlike = materialize(
-        with_columns_once(aliases, grams).where(shared * threshold.denominator < either * threshold.numerator)
-    )
-    closest = closest_entities(unlike.select(F.col("alias").alias("program")), entities, 1, threshold)
-    better = closest.drop("choice").toDF("alias", "likelier_entity_id", "likelier_similarity")
-    suspects = clean_roster(unlike).select("alias", "entity_id", "entity", (shared / either).alias("similarity"))
-    return suspects.join(better, "alias", "left")
+    alias, entity = fold_accents(F.col("alias")), fold_accents(F.col("entity"))
+    parts = {"own": trigrams(alias), "target": trigrams(entity), "lead": F.get(words(alias), 0), "words": words(entity)}
+    shared, fewer = F.size(F.array_intersect("own", "target")), F.least(F.size("own"), F.size("target"))
+    has_lead = F.exists("words", lambda word: F.levenshtein(word, "lead") * 3 <= F.least(F.length("lead"), F.lit(6)))
+    is_unlike = (shared * threshold.denominator < fewer * threshold.numerator) & ~has_lead
+    unlike = materialize(with_columns_once(aliases, parts).where(is_unlike).withColumn("program", alias))
+
+    closest = closest_entities(unlike.select("program").distinct(), entities.withColumn("entity", entity), 1, threshold)
+    better = closest.drop("choice").toDF("program", "likelier_entity_id", "likelier_similarity")
+    suspects = clean_roster(unlike).withColumn("similarity", shared / fewer).join(better, "program", "left")
+    return suspects.select("alias", "entity_id", "entity", "similarity", *better.columns[1:])
 
 
 def multi_building_summary(ledger: DataFrame, entities: DataFrame, scope: Scope = SCHOOLS) -> DataFrame:

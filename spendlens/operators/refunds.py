@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.audits import with_entry_date
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import last_before, top_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.schemas import LINE_KEY
 
 ACCOUNT = ["vendor", "program"]
@@ -21,6 +21,7 @@ ACCOUNT_DAY = [*ACCOUNT, "day"]
 CLAIM = [*ACCOUNT, "refund_day", "voucher", "size"]
 
 
+@self_tidying
 def match_refunds(ledger: DataFrame, max_days: int = 180) -> DataFrame:
     """Every refund with the latest payment that covers it, null without one.
 

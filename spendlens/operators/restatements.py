@@ -13,10 +13,11 @@ from spendlens.operators.attribution import Books, alias_targets, roll_up, tally
 from spendlens.operators.revisions import alias_changes, judge_edits
 from spendlens.operators.roster import campus_groups
 from spendlens.plans.ordering import latest_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.schemas import LINE_KEY
 
 
+@self_tidying
 def campus_summary(books: Books) -> DataFrame:
     """Spend and spend per head of every campus with a payment.
 

@@ -12,7 +12,7 @@ from spendlens.functions.names import clean_name, school_name, signature
 from spendlens.plans.components import with_components
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import number_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.schemas import ROSTER_ATTRIBUTES
 
 
@@ -74,6 +74,7 @@ def roster_issues(entities: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
+@self_tidying
 def campus_groups(entities: DataFrame) -> DataFrame:
     """Group the buildings that are chained together by a common school name or a common address."""
     ties = F.array(

@@ -11,7 +11,7 @@ from spendlens.operators.attribution import Books, tally
 from spendlens.plans.components import with_components
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import top_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.plans.sizing import spread
 
 MIN_FUZZY_LENGTH = 8
@@ -45,6 +45,7 @@ def vendor_concentration(ledger: DataFrame) -> DataFrame:
     )
 
 
+@self_tidying
 def vendor_clusters(ledger: DataFrame, min_fuzzy_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
     """Group vendor spellings that are chained by equal signatures or by single-character slips.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import matching
-from spendlens.operators.attribution import SCHOOLS, Books, match_by_name, resolve_aliases
+from spendlens.operators.attribution import Books, Scope, match_by_name, resolve_aliases
 from spendlens.queries.common import BOOKS, present, sql_blocked, sql_lowered, sql_rounded
 from spendlens.schemas import LINE_KEY
 from spendlens.sources.tables import read_table
@@ -14,7 +14,7 @@ from spendlens.sources.tables import read_table
 
 def filter_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ledger rows of the school department."""
-    rows = read_table(spark, data_dir, "ledger").where(SCHOOLS.in_department())
+    rows = read_table(spark, data_dir, "ledger").where(Scope.of(spark).in_department())
     return present(rows, *LINE_KEY, "dept_name", "program", "amount")
 
 
@@ -25,7 +25,7 @@ FROM ledger WHERE dept_name = 'Education'"""
 
 def filter_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the ledger rows whose program names a central office."""
-    rows = read_table(spark, data_dir, "ledger").where(~SCHOOLS.blocks(F.col("program")))
+    rows = read_table(spark, data_dir, "ledger").where(~Scope.of(spark).blocks(F.col("program")))
     return present(rows, *LINE_KEY, "dept_name", "program", "amount")
 
 
@@ -36,7 +36,8 @@ FROM ledger WHERE NOT {sql_blocked("program")}"""
 
 def crosswalk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the program of every row in scope through the crosswalk, keeping the misses."""
-    resolved = resolve_aliases(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "crosswalk"))
+    books = Books.open(spark, data_dir)
+    resolved = resolve_aliases(books.ledger, books.crosswalk, books.scope)
     return present(resolved, *LINE_KEY, "program", "amount", "entity_id")
 
 
@@ -136,11 +137,11 @@ LEFT JOIN (SELECT * FROM department ANTI JOIN crosswalk ON program = alias) AS m
 GROUP BY alias, entity_id"""
 
 
-def _sql_grams(names: str) -> str:
+def _sql_grams(names: str, spelling: str = "name") -> str:
     """SQL that defines ``grams``: the distinct trigrams of the selected names and of all roster names."""
     return f"""
 name_words AS (
-    SELECT name, unnest(regexp_extract_all({sql_lowered("name")}, '[a-z0-9]+')) AS word
+    SELECT name, unnest(regexp_extract_all({sql_lowered(spelling)}, '[a-z0-9]+')) AS word
     FROM ({names} UNION SELECT entity FROM entities)),
 grams AS (
     SELECT name, gram, count(*) OVER (PARTITION BY name) AS size
@@ -175,26 +176,28 @@ def suspect_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUSPECT_ALIASES_SQL = f"""
-WITH {BOOKS}, {_sql_grams("SELECT alias AS name FROM crosswalk")},
+WITH {BOOKS}, {_sql_grams("SELECT alias AS name FROM crosswalk", "strip_accents(name)")},
 compared AS (
-    SELECT alias, entities.entity_id, count(*) / (a.size + e.size - count(*)) AS similarity
+    SELECT alias, entities.entity_id, count(*) / (a.size + e.size - count(*)) AS similarity,
+           count(*) / least(a.size, e.size) AS contained
     FROM crosswalk JOIN grams a ON a.name = alias JOIN grams e USING (gram) JOIN entities ON e.name = entity
     GROUP BY alias, entities.entity_id, a.size, e.size),
 best AS (
     SELECT alias, entity_id AS likelier_entity_id, similarity AS likelier_similarity FROM compared
-    WHERE similarity >= 0.4 QUALIFY row_number() OVER (PARTITION BY alias ORDER BY similarity DESC, entity_id) = 1)
-SELECT alias, entity_id, roster.entity, coalesce(compared.similarity, 0) AS similarity,
-       likelier_entity_id, likelier_similarity
-FROM crosswalk JOIN roster USING (entity_id) JOIN entities USING (entity_id)
+    WHERE similarity >= 0.4 QUALIFY row_number() OVER (PARTITION BY alias ORDER BY similarity DESC, entity_id) = 1),
+led AS (SELECT *, regexp_extract({sql_lowered("strip_accents(alias)")}, '[a-z0-9]+') AS first_word FROM crosswalk)
+SELECT alias, entity_id, roster.entity, coalesce(contained, 0) AS similarity, likelier_entity_id, likelier_similarity
+FROM led JOIN roster USING (entity_id) JOIN entities USING (entity_id)
 LEFT JOIN compared USING (alias, entity_id) LEFT JOIN best USING (alias)
-WHERE coalesce(compared.similarity, 0) < 0.4
-  AND (alias IN (SELECT name FROM grams) OR entities.entity IN (SELECT name FROM grams))"""
+ANTI JOIN name_words ON name = entities.entity AND levenshtein(word, first_word) <= least(len(first_word) // 3, 2)
+WHERE coalesce(contained, 0) < 0.4
+  AND alias IN (SELECT name FROM grams) AND entities.entity IN (SELECT name FROM grams)"""
 
 
 def multi_building_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend per head for schools in several buildings, which the crosswalk leaves out."""
     ledger, entities = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "entities")
-    return present(matching.multi_building_summary(ledger, entities))
+    return present(matching.multi_building_summary(ledger, entities, Scope.of(spark)))
 
 
 MULTI_BUILDING_SUMMARY_SQL = f"""

@@ -178,6 +178,22 @@ def test_checkpoints_are_reliable_ones_and_are_tidied_too(spark):
     assert set(os.listdir(folder)) <= earlier
 
 
+def test_a_function_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    folder = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
+    given = scratch.materialize(spark.range(3))
+
+    @scratch.self_tidying
+    def build():
+        passing = scratch.materialize(given)
+        largest = scratch.materialize(passing.agg(F.max("id"))).scalar()
+        return scratch.materialize(passing).union(scratch.freeze(passing)).where(F.col("id") < largest)
+
+    earlier = set(os.listdir(folder))
+    assert rows_of(build()) == [(0,), (0,), (1,), (1,)] and len(set(os.listdir(folder)) - earlier) == 2
+    scratch.release(spark.read.parquet(*given.inputFiles()))
+    assert given.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
