@@ -1,101 +1,120 @@
 """Learning from the hand-made crosswalk which building a program name means.
 
-Every name is compared with the whole roster by the exact trigram search. Buildings that share a rare
-word with it, allowing one slip, are candidates too, however different the rest of the name is. A
-logistic regression, trained on the crosswalk's own right and wrong candidates, then picks among them.
+Every name is compared with the whole roster by three exact searches: for an equal name, for the most
+trigrams in common, and for the most words in common once slips are corrected. A logistic regression,
+trained on the crosswalk's own right and wrong candidates, then picks among what they find.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import or_zero
-from spendlens.functions.names import fold_accents, trigrams, words
+from spendlens.functions.names import GENERIC_WORDS, clean_name, fold_accents
 from spendlens.learning.folds import predict_out_of_fold
 from spendlens.operators.attribution import Books, alias_targets
 from spendlens.operators.matching import closest_entities, programs_without_alias
 from spendlens.plans.concurrency import run_all
 from spendlens.plans.joins import lookup
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
+from spendlens.plans.set_similarity import nearest_sets
 from spendlens.plans.sizing import spread
 
-# A word that more roster names than this have, such as "elementary", does not identify a building.
-MAX_NAMES_PER_CLUE = 25
+MIN_WORD_SIMILARITY = Fraction(1, 8)
+WORD_CHOICES = 6
 MIN_LENGTH_FOR_SLIPS = 5
 MIN_CONFIDENCE = 0.25
 
 
+@self_tidying
 def match_names(books: Books, folds: int = 3, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Predict the building of every alias, without seeing its target, and of every program that has no alias."""
+    """Predict the building of every alias, without seeing its target, and of every program that has no alias.
+
+    A building whose cleaned name is exactly the program's always wins, and of equally likely ones the lowest id.
+    """
     labelled = alias_targets(books.crosswalk).join(books.entities, "entity_id", "left_semi")
     names = materialize(
         labelled.withColumnRenamed("entity_id", "known_entity_id")
         .unionByName(programs_without_alias(books), allowMissingColumns=True)
-        .withColumn("name", _plain(F.col("program")))
-    )
-    # Buildings whose names read the same cannot be told apart, so the lowest id stands for them.
-    roster = materialize(
-        books.roster().groupBy(_plain(F.col("entity")).alias("entity")).agg(F.min("entity_id").alias("entity_id"))
+        .withColumn("name_words", _words(F.col("program")))
     )
-    pairs = materialize(lookup(_candidates(names, roster).join(names, "program"), roster, ["entity_id"]))
+    roster = materialize(books.roster().select("entity_id", "entity", _words(F.col("entity")).alias("entity_words")))
+    readings = materialize(_readings(names, roster))
+    pairs = _candidates(names, readings, roster).join(names.join(readings, "program", "left"), "program")
+
+    is_exact = clean_name(F.col("program")) == F.col("entity")
     examples = materialize(
-        spread(pairs).select(
+        spread(materialize(lookup(pairs, roster, ["entity_id"]))).select(
             "program",
             "entity_id",
+            is_exact.alias("is_exact"),
             (F.col("entity_id") == F.col("known_entity_id")).cast("double").alias("label"),
-            _likeness(F.col("name"), F.col("entity"), F.col("rarity")).alias("likeness"),
+            _likeness(F.col("name_words"), F.col("entity_words"), F.col("reading"), is_exact).alias("likeness"),
         )
     )
-    scored = predict_out_of_fold(examples, "program", _fit_and_predict, folds)
+    preference = F.struct(~F.col("is_exact"), -F.col("confidence"), "entity_id")
     best = (
-        scored.where(F.col("confidence") >= min_confidence)
+        predict_out_of_fold(examples, "program", _fit_and_predict, folds)
+        .where(F.col("is_exact") | (F.col("confidence") >= min_confidence))
         .groupBy("program")
-        .agg(
-            F.min_by("entity_id", F.struct(-F.col("confidence"), "entity_id")).alias("predicted_entity_id"),
-            F.max("confidence").alias("confidence"),
-        )
+        .agg(F.min_by("entity_id", preference), F.min_by("confidence", preference))
+        .toDF("program", "predicted_entity_id", "confidence")
     )
-    return names.select("program", "known_entity_id").join(best, "program", "left")
+    return materialize(names.select("program", "known_entity_id").join(best, "program", "left"))
 
 
-def _plain(name: Column) -> Column:
-    return F.array_join(words(fold_accents(name)), " ")
+def _words(name: Column) -> Column:
+    """The runs of letters and digits of any script, in lower case and without accents."""
+    return F.regexp_extract_all(F.lower(fold_accents(name)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _clues(name: Column) -> Column:
-    """Generator: the whole name, its pairs of adjacent words, its words, and each longer word less one letter."""
-    parts = F.split(name, " ")
-    adjacent = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda word, following: F.concat(word, following))
+def _telling(words: Column | str) -> Column:
+    return F.array_except(words, F.lit(list(GENERIC_WORDS)))
 
-    def slips(word: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda place: F.overlay(word, F.lit(""), place, 1))
 
-    shortened = F.flatten(F.transform(F.filter(parts, lambda word: F.length(word) >= MIN_LENGTH_FOR_SLIPS), slips))
-    clues = F.array_remove(F.array_compact(F.concat(F.array(name), adjacent, parts, shortened)), "")
-    return F.explode(F.array_distinct(clues)).alias("clue")
+def _spellings(word: Column) -> Column:
+    """Generator: a word and, if it is long enough, the word less each letter. Words a slip apart share one."""
+    shortened = F.transform(F.sequence(F.lit(1), F.length(word)), lambda place: F.overlay(word, F.lit(""), place, 1))
+    slips = F.when(F.length(word) >= MIN_LENGTH_FOR_SLIPS, shortened).otherwise(F.array())
+    return F.explode(F.array_union(F.array(word), slips))
 
 
-def _candidates(names: DataFrame, roster: DataFrame) -> DataFrame:
-    """Pairs of ``program`` and ``entity_id`` worth scoring, with the ``rarity`` of the best clue they share, or 0."""
-    by_clue, by_trigrams = run_all(
-        names.sparkSession, lambda: _sharing_clues(names, roster), lambda: closest_entities(names, roster)
-    )
-    pairs = by_clue.unionByName(by_trigrams, allowMissingColumns=True)
-    return pairs.groupBy("program", "entity_id").agg(or_zero(1 / F.min("holders")).alias("rarity"))
+def _readings(names: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each program's ``reading``: the roster's words in it, up to a slip or a stray space, with their ``holders``."""
+    vocabulary = roster.select(F.explode(_telling("entity_words")).alias("word")).groupBy("word").count()
+    spelled = materialize(vocabulary.withColumn("spelling", _spellings(F.col("word"))))
+    parts = F.col("name_words")
+    adjacent = F.array_compact(F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.concat(a, b)))
+    written = spread(names).select("program", F.explode(_telling(F.concat(parts, adjacent))).alias("written"))
+    found = lookup(written.withColumn("spelling", _spellings(F.col("written"))), spelled, ["spelling"])
+    entry = F.struct("word", F.col("count").alias("holders"))
+    return found.groupBy("program").agg(F.collect_set(entry).alias("reading"))
 
 
-def _sharing_clues(names: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per name, rare clue and building that has it, with the clue's number of ``holders``."""
-    held = materialize(spread(roster).select("entity_id", _clues(F.col("entity"))))
-    sought = materialize(spread(names).select("program", _clues(F.col("name"))))
-    rare = held.groupBy("clue").agg(F.count("*").alias("holders")).where(F.col("holders") <= MAX_NAMES_PER_CLUE)
-    return lookup(sought, materialize(lookup(held, rare, ["clue"])), ["clue"])
+def _candidates(names: DataFrame, readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """The pairs of ``program`` and ``entity_id`` that are worth scoring."""
 
+    def members(words: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word)))).alias("members")
 
-def _likeness(name: Column, entity: Column, rarity: Column) -> Column:
+    def by_words() -> DataFrame:
+        wanted = readings.select("program", members(F.col("reading.word")))
+        offered = roster.select(F.col("entity_id").alias("id"), members(_telling("entity_words")))
+        best = materialize(nearest_sets(wanted, offered, MIN_WORD_SIMILARITY, WORD_CHOICES))
+        return lookup(wanted, best, ["members"]).select("program", "id")
+
+    first_of_name = materialize(roster.groupBy("entity").agg(F.min("entity_id").alias("entity_id")))
+    equal = lookup(names.withColumn("entity", clean_name(F.col("program"))), first_of_name, ["entity"])
+    worded, spelled = run_all(names.sparkSession, by_words, lambda: closest_entities(names, roster))
+    return equal.select("program", "entity_id").union(worded).union(spelled.select("program", "entity_id")).distinct()
+
+
+def _likeness(name_words: Column, entity_words: Column, reading: Column, is_exact: Column) -> Column:
     """The features of a pair, each from 0 for unlike to 1 for alike."""
 
     def spelling(left: Column, right: Column) -> Column:
@@ -105,16 +124,21 @@ def _likeness(name: Column, entity: Column, rarity: Column) -> Column:
         shared = F.size(F.array_intersect(left, right))
         return [shared / F.greatest(F.size(side), F.lit(1)) for side in (left, right)]
 
-    name_words, entity_words = F.split(name, " "), F.split(entity, " ")
-    leading_word = F.array_max(F.transform(entity_words, lambda word: spelling(name_words[0], word)))
-    leading_entity_word = F.array_max(F.transform(name_words, lambda word: spelling(entity_words[0], word)))
+    def trigrams(words: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.array_join(_telling(words), " "), F.lit(r"(?=(\S{3}))")))
+
+    def leading_word(own: Column, other: Column) -> Column:
+        return or_zero(F.array_max(F.transform(other, lambda word: spelling(F.get(own, 0), word))))
+
+    shared_words = F.filter(reading, lambda entry: F.array_contains(entity_words, entry["word"]))
     return F.array(
-        *overlaps(trigrams(name), trigrams(entity)),
+        *overlaps(trigrams(name_words), trigrams(entity_words)),
         *overlaps(name_words, entity_words),
-        spelling(name, entity),
-        leading_word,
-        leading_entity_word,
-        rarity,
+        spelling(F.array_join(name_words, " "), F.array_join(entity_words, " ")),
+        leading_word(name_words, entity_words),
+        leading_word(entity_words, name_words),
+        or_zero(1 / F.array_min(shared_words["holders"])),
+        is_exact.cast("double"),
     )
 
 
@@ -128,4 +152,4 @@ def _fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
         model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training.withColumn("features", features))
         held_out = model.transform(held_out.withColumn("features", features))
         confidence = vector_to_array("probability")[1]
-    return held_out.select("program", "entity_id", F.round(confidence, 6).alias("confidence"))
+    return held_out.select("program", "entity_id", "is_exact", F.round(confidence, 6).alias("confidence"))

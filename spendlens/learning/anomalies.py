@@ -12,7 +12,7 @@ from spendlens.functions.money import size_band
 from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books
 from spendlens.plans.joins import lookup, lookup_each
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.schemas import LINE_KEY
 
 SHOWN = ["entity_id", *LINE_KEY, "year", "month_num", "vendor", "category", "amount"]
@@ -20,18 +20,21 @@ SHOWN = ["entity_id", *LINE_KEY, "year", "month_num", "vendor", "category", "amo
 # For each aspect, the context that a payment is judged in and the value that is judged.
 ASPECTS = {
     "vendor": ("vendor", "category"),
+    "payee": ("category", "vendor"),
     "category": ("entity_id", "category"),
     "timing": ("category", "month_num"),
     "amount": ("category", "size_band"),
 }
 
 
+@self_tidying
 def anomaly_scores(books: Books) -> DataFrame:
     """Every school payment with four surprises, their sum as ``anomaly_score``, and the largest as ``main_reason``.
 
-    The aspects ask how rare the category is for the vendor and for the school, and how rare the
-    month and the amount's size are for the category. A surprise is the value's information in bits
-    beyond the average in its context, so 0 is ordinary and each further bit is twice as rare.
+    They ask how rare the category is for the vendor or the vendor for the category, whichever is
+    more; how rare the category is for the school; and how rare the month and the amount's size are
+    for the category. A surprise is the value's information in bits beyond the average in its context,
+    so 0 is ordinary and each further bit is twice as rare.
     """
     payments = materialize(books.payments().select(*SHOWN, size_band(F.col("amount")).alias("size_band")))
     surprises = materialize(_surprises(materialize(_count_cells(payments))))
@@ -42,6 +45,7 @@ def anomaly_scores(books: Books) -> DataFrame:
     keyed = payments.withColumns({f"{name}_cell": _cell(name) for name in ASPECTS})
     scored = lookup_each(keyed, {f"{name}_cell": table_of(name) for name in ASPECTS}, "left")
     parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in ASPECTS}
+    parts["vendor"] = F.greatest(parts["vendor"], parts.pop("payee"))
     score = F.round(reduce(operator.add, parts.values()), 6)
     largest = F.greatest(*(F.struct(part.alias("bits"), F.lit(name).alias("aspect")) for name, part in parts.items()))
     return scored.select(
@@ -59,19 +63,23 @@ def _cell(aspect: str) -> Column:
 
 
 def _count_cells(payments: DataFrame) -> DataFrame:
-    """The payments per cell of all aspects, from one scan. Spellings of one vendor share a ``context``."""
+    """The payments per cell of all aspects, from one scan. Spellings of one vendor are pooled."""
     cells = [
         F.struct(
             F.lit(name).alias("aspect"),
             _cell(name).alias("cell"),
             F.col(context).cast("string").alias("context"),
-            F.xxhash64(value).alias("value"),
+            F.col(value).cast("string").alias("value"),
         )
         for name, (context, value) in ASPECTS.items()
     ]
-    pooled = F.when(F.col("aspect") == "vendor", signature(F.col("context"))).otherwise(F.col("context"))
+
+    def pooled(column: str, vendor_aspect: str) -> Column:
+        text = F.col(column)
+        return F.xxhash64("aspect", F.when(F.col("aspect") == vendor_aspect, signature(text)).otherwise(text))
+
     counts = payments.select(F.inline(F.array(*cells))).groupBy("aspect", "cell", "context", "value").count()
-    return counts.withColumn("context", F.xxhash64("aspect", pooled))
+    return counts.withColumns({"context": pooled("context", "vendor"), "value": pooled("value", "payee")})
 
 
 def _surprises(counts: DataFrame) -> DataFrame:

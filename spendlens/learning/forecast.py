@@ -12,7 +12,6 @@ from spendlens.operators.attribution import Books
 from spendlens.operators.trends import OPEN_YEAR
 from spendlens.plans.scratch import materialize
 
-HISTORY_YEARS = 4
 HALF_LIFE_MONTHS = 9
 
 # A month counts as at most this many of the school's median months, so one lost decimal point cannot set its level.
@@ -26,20 +25,16 @@ FACTOR_RANGE = (0.8, 1.2)
 
 
 def forecast_months(books: Books, year: int = OPEN_YEAR - 1) -> DataFrame:
-    """Twelve forecasts for every entity paid in the year before ``year``, learned only from earlier payments.
+    """Twelve forecasts for every entity paid in the year before ``year``, learned from all earlier payments.
 
     Each stands beside the month's ``actual`` total and that of ``last_year``, both 0 without payments.
     """
-    dated = books.where(is_month(F.col("month_num")) & F.col("year").between(year - HISTORY_YEARS, year))
-    age = (year * 12 - 1 - month_index(F.col("year"), F.col("month_num"))).cast("int")
+    dated = books.where(is_month(F.col("month_num")) & (F.col("year") <= year))
+    age = year * 12 - 1 - month_index(F.col("year"), F.col("month_num"))
     schools = materialize(_histories(dated.spend("month_num", age.alias("age"))))
     season, growth, uplift = _common_pattern(schools)
 
-    # What a school of level 1 would have spent, with recent months weighted up, since each possible first month.
-    ages = np.arange(HISTORY_YEARS * 12)
-    exposure = np.cumsum(0.5 ** (ages / HALF_LIFE_MONTHS) * season[11 - ages % 12] * growth ** -(ages // 12 + 1.0))
-    level = F.col("weighted") * uplift / F.lit(exposure.tolist())[F.col("first_age")]
-
+    level = F.col("weighted") * uplift / _exposure(F.col("first_age"), season, growth)
     month = F.col("month")
     own_weight = F.when(F.col("own_season").isNotNull(), F.col("payments") / (F.col("payments") + OWN_SEASON_PAYMENTS))
     common = F.lit(season.tolist())[month]
@@ -53,6 +48,17 @@ def forecast_months(books: Books, year: int = OPEN_YEAR - 1) -> DataFrame:
     )
 
 
+def _exposure(first_age: Column, season: np.ndarray, growth: float) -> Column:
+    """What a school of level 1 would have spent since its first month, with recent months weighted up.
+
+    Each year counts a fixed share of the next, so whole years form a geometric series.
+    """
+    latest_year = np.cumsum(0.5 ** (np.arange(12) / HALF_LIFE_MONTHS) * season[::-1] / growth).tolist()
+    share = 0.5 ** (12 / HALF_LIFE_MONTHS) / growth
+    faded = F.pow(F.lit(share), F.floor(first_age / 12))
+    return latest_year[-1] * (1 - faded) / (1 - share) + faded * F.lit(latest_year)[(first_age % 12).cast("int")]
+
+
 def _histories(months: DataFrame) -> DataFrame:
     """One row per entity from its monthly totals, whose ``age`` is 0 for the last month that may be learned from."""
     age = F.col("age")

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.plans.ordering import number_rows, top_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.sources.stored_tables import empty_table
 
 PLANES_PER_ORDER = 48
-SAMPLED_PROFILES = 1000
+PROFILES_PER_STEP = 256
 NEIGHBOURS = "entity_id bigint, peer_id bigint, similarity double"
 
 
+@self_tidying
 def nearest_profiles(
     normalized: DataFrame, peers: int = 5, block_size: int = 1024, orders: int | None = None
 ) -> DataFrame:
@@ -39,7 +40,8 @@ def nearest_profiles(
     blocks = max(1, min(math.ceil(count / block_size), count // (peers + 1)))
     orders = orders or (1 if blocks == 1 else math.ceil(2 + 2 * math.log2(blocks)))
 
-    codes = materialize(_side_codes(profiles, orders)).select("entity_id", F.posexplode("codes").alias("order", "code"))
+    coded = materialize(_side_codes(profiles, count, orders))
+    codes = coded.select("entity_id", F.posexplode("codes").alias("order", "code"))
     placed = number_rows(codes, ["order", "code", F.xxhash64("order", "entity_id"), "entity_id"], "position", start=0)
     block = F.expr(f"cast(position as decimal(19)) * {blocks} div {count}")
     found = _best_in_blocks(placed.select("entity_id", block.alias("block")).join(profiles, "entity_id"), peers)
@@ -59,41 +61,53 @@ def _unit_profiles(normalized: DataFrame) -> DataFrame:
     )
 
 
-def _side_codes(profiles: DataFrame, orders: int) -> DataFrame:
+def _side_codes(profiles: DataFrame, count: int, orders: int) -> DataFrame:
     """Per entity, one number for each order whose bits are its sides of that order's hyperplanes.
 
-    The planes follow the spread of a small sample and each halves it, which keeps the codes balanced.
+    A normal's component on an axis is a hash of the two, so every category counts. The planes pass
+    through the mean of all profiles, which keeps the codes balanced.
     """
-    sampled = profiles.orderBy(F.xxhash64("entity_id")).take(SAMPLED_PROFILES)
-    sample = pd.DataFrame([dict(zip(row.axes, row.weights)) for row in sampled]).fillna(0.0)
-    mixes = np.random.default_rng(0).standard_normal((len(sample), orders * PLANES_PER_ORDER))
-    normals = (sample - sample.mean()).to_numpy().T @ mixes
-    offsets = np.median(sample.to_numpy() @ normals, axis=0)
-    known_axes, bit_values = sample.columns, 1 << np.arange(PLANES_PER_ORDER)
+    planes, bit_values = orders * PLANES_PER_ORDER, 1 << np.arange(PLANES_PER_ORDER)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, np.ndarray]]:
         for batch in batches:
-            # Axes that the sample lacks land in a spare last column, which no plane looks at.
-            vectors = np.zeros((len(batch), len(known_axes) + 1))
-            rows = np.repeat(np.arange(len(batch)), batch["axes"].map(len))
-            columns = known_axes.get_indexer(np.concatenate(batch["axes"].to_numpy()))
-            vectors[rows, columns] = np.concatenate(batch["weights"].to_numpy())
-            sides = (vectors[:, :-1] @ normals > offsets).reshape(len(batch), orders, -1)
-            yield pd.DataFrame({"entity_id": batch["entity_id"], "codes": list(sides @ bit_values)})
+            for first in range(0, len(batch), PROFILES_PER_STEP):
+                step = batch[first : first + PROFILES_PER_STEP]
+                axes, vectors = _dense(step)
+                normals = [np.random.default_rng(axis).standard_normal(planes) for axis in axes.view(np.uint64)]
+                yield step["entity_id"], vectors @ np.array(normals)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum((heights.sum(axis=0) for _, heights in project(batches)), np.zeros(planes))
+        yield pd.DataFrame({"plane": range(planes), "height": total})
+
+    totals = profiles.mapInPandas(add_up, "plane int, height double").groupBy("plane").sum("height").collect()
+    centre = np.round([total / count for _, total in sorted(totals)], 6)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, heights in project(batches):
+            sides = (heights > centre).reshape(len(ids), orders, -1)
+            yield pd.DataFrame({"entity_id": ids, "codes": list(sides @ bit_values)})
 
     return profiles.mapInPandas(encode, "entity_id bigint, codes array<bigint>")
 
 
+def _dense(profiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The axes that some profiles use, and the profiles as a matrix over those."""
+    axes, columns = np.unique(np.concatenate(profiles["axes"].to_numpy()), return_inverse=True)
+    vectors = np.zeros((len(profiles), len(axes)))
+    rows = np.repeat(np.arange(len(profiles)), profiles["axes"].map(len))
+    vectors[rows, columns] = np.concatenate(profiles["weights"].to_numpy())
+    return axes, vectors
+
+
 def _best_in_blocks(members: DataFrame, peers: int) -> DataFrame:
     """Each member's highest cosines with the others of its block."""
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("entity_id")
         ids, wanted = block["entity_id"].to_numpy(), min(peers, len(block) - 1)
-        axes, columns = np.unique(np.concatenate(block["axes"].to_numpy()), return_inverse=True)
-        vectors = np.zeros((len(ids), len(axes)))
-        rows = np.repeat(np.arange(len(ids)), block["axes"].map(len))
-        vectors[rows, columns] = np.concatenate(block["weights"].to_numpy())
+        _, vectors = _dense(block)
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -np.inf)
         best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]

@@ -1,34 +1,34 @@
 """Predicting a payment's category from its vendor, program, department, month and amount.
 
 The model is naive Bayes with back-off: a rarely seen vendor leans on others of its trade, and a rarely
-seen program on its department. Vendors and programs grow with the ledger, so the model is a table
-of counts that is joined to the rows, not an object on one machine.
+seen program on its department. Vendors, programs and categories may be any number, so the model
+is a table of counts that is joined to the rows, not an object on one machine.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import size_band
+from spendlens.functions.money import or_zero, size_band
 from spendlens.functions.names import signature, words
 from spendlens.operators.trends import OPEN_YEAR
-from spendlens.plans.joins import lookup_each
-from spendlens.plans.scratch import materialize
+from spendlens.plans.joins import lookup, lookup_each
+from spendlens.plans.scratch import materialize, self_tidying
+from spendlens.plans.sizing import spread
 
 INPUTS = ["vendor", "program", "dept_name", "month_num", "band"]
 
 # Endings of company names that say nothing about the trade.
 LEGAL_FORMS = ["inc", "llc", "ltd", "co", "corp", "company"]
 
-# The commonest categories are the ones that can be predicted; a chart of accounts has far fewer.
-MAX_CLASSES = 1000
-
 # How many rows of its own it takes for a value to weigh as much as what it backs off to.
 BACK_OFF_ROWS = {"payee": 0.5, "trade": 5.0, "unit": 60.0, "department": 20.0, "month": 200.0, "size": 20.0}
 
+# The categories seen with a row's own vendor and program are its candidates. The broad features, which
+# see nearly all categories, each add only their commonest.
+OWN, BROAD = ("payee", "trade", "unit"), ("department", "month", "size")
+
 
 def categorize(ledger: DataFrame, open_year: int = OPEN_YEAR) -> DataFrame:
     """Learn from the categorized rows before ``open_year``, and return all others with a ``predicted_category``."""
@@ -36,32 +36,22 @@ def categorize(ledger: DataFrame, open_year: int = OPEN_YEAR) -> DataFrame:
     return predict_categories(ledger.where(is_example), ledger.where(~is_example))
 
 
+@self_tidying
 def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to ``rows`` the likeliest category in ``training``, null only if that is empty."""
     band = size_band(F.col("amount"))
-    grouped_input = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in INPUTS))
-    counts = materialize(
-        training.withColumn("band", band)
-        .groupingSets([[name, "category"] for name in INPUTS], *INPUTS, "category")
-        .agg(grouped_input.alias("input"), F.count("*").alias("seen"))
-    )
-    sizes = counts.where(F.col("input") == "month_num").groupBy("category").agg(F.sum("seen").alias("seen"))
-    classes = sizes.orderBy(F.desc("seen"), "category").take(MAX_CLASSES)
-    if not classes:
+    cells = materialize(_count_cells(training.withColumn("band", band)))
+    classes = materialize(cells.where(F.col("feature") == "month").groupBy("category").agg(F.sum("seen").alias("seen")))
+    examples, commonest = classes.agg(F.sum("seen"), _commonest()).first()
+    if not examples:
         return rows.withColumn("predicted_category", F.lit(None).cast("string"))
-    labels = F.lit([row.category for row in classes])
 
-    model = materialize(_class_counts(counts, labels))
-    values = {f"{feature}_value": value for feature, (_, value) in _features().items()}
+    values = F.struct(*(value.alias(f"{feature}_value") for feature, (_, value) in _features().items()))
     # The rows to predict cluster in the newest files, so they are dealt out before the costly part.
-    dealt = rows.hint("rebalance")
-    tables = {
-        f"{feature}_value": model.where(F.col("feature") == feature).drop("feature").toDF(f"{feature}_value", feature)
-        for feature in BACK_OFF_ROWS
-    }
-    joined = lookup_each(materialize(dealt.withColumn("band", band).withColumns(values)), tables, "left")
-    likeliest = _likeliest_class(np.array([row.seen for row in classes]))
-    return joined.select(*rows.columns, labels[likeliest].alias("predicted_category"))
+    cases = materialize(rows.hint("rebalance").withColumn("band", band).withColumn("case", values))
+    priors = classes.select("category", (F.col("seen") / examples).alias("prior"))
+    predictions = materialize(_likeliest(cases.select("case").distinct(), cells, priors, commonest))
+    return lookup(cases, predictions, ["case"]).select(*rows.columns, "predicted_category")
 
 
 def _features() -> dict[str, tuple[str, Column]]:
@@ -78,37 +68,59 @@ def _features() -> dict[str, tuple[str, Column]]:
     return {name: (source, F.coalesce(value.cast("string"), F.lit(""))) for name, (source, value) in features.items()}
 
 
-def _class_counts(counts: DataFrame, labels: Column) -> DataFrame:
-    """Per feature and value, its ``evidence``: the classes it occurred with, by ``slot``, and how often."""
+def _count_cells(training: DataFrame) -> DataFrame:
+    """How often each ``value`` of each ``feature`` was ``seen`` with each category, from one scan."""
+    grouped_input = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in INPUTS))
     derived = [
         F.when(F.col("input") == source, F.struct(F.lit(name).alias("feature"), value.alias("value")))
         for name, (source, value) in _features().items()
     ]
-    slot = (F.array_position(labels, F.col("category")) - 1).alias("slot")
     return (
-        counts.select(F.inline(F.array_compact(F.array(*derived))), slot, "seen")
-        .where(F.col("slot") >= 0)
-        .groupBy("feature", "value", "slot")
+        training.groupingSets([[name, "category"] for name in INPUTS], *INPUTS, "category")
+        .agg(grouped_input.alias("input"), F.count("*").alias("seen"))
+        .select(F.inline(F.array_compact(F.array(*derived))), "category", "seen")
+        .groupBy("feature", "value", "category")
         .agg(F.sum("seen").alias("seen"))
-        .groupBy("feature", "value")
-        .agg(F.collect_list(F.struct("slot", "seen")).alias("evidence"))
     )
 
 
-def _likeliest_class(class_sizes: np.ndarray) -> Column:
-    """The slot of the best class, from a row's evidence columns, which are null for unseen values."""
-    prior = class_sizes / class_sizes.sum()
-
-    @F.arrow_udf("int")
-    def likeliest(evidence: pa.Array) -> pa.Array:
-        def given(feature: str, fallback: np.ndarray) -> np.ndarray:
-            lists, weight = evidence.field(feature), BACK_OFF_ROWS[feature]
-            seen, entries = np.zeros((len(lists), len(prior))), lists.flatten()
-            seen[lists.value_parent_indices(), entries.field("slot")] = entries.field("seen")
-            return (seen + weight * fallback) / (seen.sum(axis=1, keepdims=True) + weight)
+def _commonest() -> Column:
+    return F.min_by("category", F.struct(-F.col("seen"), "category"))
 
-        by_vendor, by_program = given("payee", given("trade", prior)), given("unit", given("department", prior))
-        scores = by_vendor * by_program * given("month", prior) * given("size", prior) / prior**3
-        return pa.array(scores.argmax(axis=1), pa.int32())
 
-    return likeliest(F.struct(*BACK_OFF_ROWS))
+def _likeliest(cases: DataFrame, cells: DataFrame, priors: DataFrame, commonest: str) -> DataFrame:
+    """The best-scoring candidate of each distinct ``case``."""
+    own_cell = F.when(F.col("feature").isin(*OWN), F.struct("category", "seen"))
+    record = F.struct(
+        F.sum("seen").alias("rows"),
+        _commonest().alias("commonest"),
+        F.map_from_entries(F.collect_list(own_cell)).alias("seen"),
+    )
+    records = materialize(cells.groupBy("feature", "value").agg(record.alias("record")))
+
+    def of(table: DataFrame, feature: str) -> DataFrame:
+        return table.where(F.col("feature") == feature).drop("feature")
+
+    tables = {f"{name}_value": of(records, name).toDF(f"{name}_value", name) for name in BACK_OFF_ROWS}
+    described = lookup_each(spread(materialize(cases)).select("case", "case.*"), tables, "left")
+    usual = F.array(F.lit(commonest), *(f"{name}.commonest" for name in BROAD))
+    proposed = F.concat(usual, *(F.coalesce(F.map_keys(f"{name}.seen"), F.array()) for name in OWN))
+    candidates = described.withColumn("category", F.explode(F.array_distinct(F.array_compact(proposed)))).select(
+        "case",
+        "category",
+        *(F.col(f"{name}.rows").alias(f"{name}_rows") for name in BACK_OFF_ROWS),
+        *(F.try_element_at(f"{name}.seen", "category").alias(f"{name}_seen") for name in OWN),
+        *(F.xxhash64(f"{name}_value", "category").alias(name) for name in BROAD),
+    )
+    cell = F.xxhash64("value", "category")
+    broad = {name: of(cells, name).select(cell, "seen").toDF(name, f"{name}_seen") for name in BROAD}
+
+    def given(feature: str, fallback: Column) -> Column:
+        weight = BACK_OFF_ROWS[feature]
+        return (or_zero(f"{feature}_seen") + weight * fallback) / (or_zero(f"{feature}_rows") + weight)
+
+    prior = F.col("prior")
+    by_vendor, by_program = given("payee", given("trade", prior)), given("unit", given("department", prior))
+    score = by_vendor * by_program * given("month", prior) * given("size", prior) / (prior * prior * prior)
+    best = F.min_by("category", F.struct(-score, "category")).alias("predicted_category")
+    return lookup_each(candidates, {"category": priors, **broad}, "left").groupBy("case").agg(best)

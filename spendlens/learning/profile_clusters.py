@@ -14,12 +14,13 @@ from spendlens.functions.money import or_zero, ratio
 from spendlens.plans.concurrency import run_each
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import number_rows
-from spendlens.plans.scratch import freeze, materialize
+from spendlens.plans.scratch import freeze, materialize, self_tidying
 from spendlens.sources.stored_tables import empty_table
 
 PROFILES_PER_PARTITION = 20_000
 
 
+@self_tidying
 def cluster_profiles(totals: DataFrame, clusters: int = 6, starts: int = 4) -> DataFrame:
     """K-means over each entity's shares of its positive category totals, keeping the best of several ``starts``.
 

@@ -1,16 +1,16 @@
 """Which current school took over from a program that stopped spending.
 
-A successor gives itself away by starting to pay the closed program's vendors soon after the closure.
-A vendor weighs one over the number of current schools that pay it, so a local caterer counts for much
-and a supplier of everyone for next to nothing. Large schools pick up new vendors all the time, so the
-schools with enough weight are then judged by how unlikely their overlap would be by chance.
+A successor gives itself away by starting to pay the closed program's vendors soon after the closure,
+and by paying more bills than before. Each vendor counts by how unlikely it is that just this school
+would have started with it just then, so a local caterer tells much and a supplier of everyone little.
+The same search is run with false closure dates, and what it finds there sets the bar to clear.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import is_month, month_index, month_of, year_of
@@ -18,49 +18,58 @@ from spendlens.functions.money import or_zero
 from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books, tally
 from spendlens.plans.joins import lookup
-from spendlens.plans.ordering import top_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.ordering import sum_before
+from spendlens.plans.scratch import materialize, self_tidying
 
 # A program has closed once it is silent for this many months, in which it would have made this many payments.
 SILENT_MONTHS = 12
-MISSED_PAYMENTS = 10
+MISSED_PAYMENTS = 8
 MIN_ACTIVE_MONTHS = 4
 
 # Months from the closure within which a school's first payment to a vendor counts as taking it over.
 HANDOVER_MONTHS = (-2, 18)
 
-# A candidate must take over this many vendors and this much weight, both outright and as a share of the program's.
-MIN_VENDORS = 2
-MIN_WEIGHT = 0.25
-MIN_SHARE = 0.1
+# A false closure lies this many months before the true one, so that their handovers do not overlap.
+FALSE_CLOSURE_MONTHS = 21
 
-# The chance that a true successor takes over any one vendor.
-TAKEOVER_RATE = 0.5
+# "No successor" is given the odds that all but this share of the false closures stay below.
+FALSE_ALARM_SHARE = 0.03
 
+# A vendor weighs one over its new customers. The lightest, up to this share of a program's weight, are not asked.
+IGNORED_WEIGHT = 0.02
 
+# The chance that a true successor takes over any one vendor, and the most that a rise in bills adds to the log odds.
+TAKEOVER_RATE = 0.6
+MAX_RISE_EVIDENCE = 1.5
+
+
+@self_tidying
 def infer_successors(books: Books) -> DataFrame:
-    """One row per closed program, with its likeliest successor, if any, and the ``probability`` of that.
+    """One row per closed program, with its successor and the ``probability`` of that; both null if none is likelier.
 
     ``basis`` is ``crosswalk`` where the program's own building goes on under another name, and
     ``vendors`` where the successor is inferred.
     """
     dated = books.in_scope().where(is_month(F.col("month_num"))).dropna(subset="program")
     dated = dated.withColumn("month", month_index(F.col("year"), F.col("month_num")))
-    programs = materialize(books.trace(_program_lives(dated)))
+    months = materialize(tally(dated, "program", "month").drop("total"))
+    programs = materialize(books.trace(_program_lives(months)))
     closed = programs.where(F.col("is_closed"))
     current = programs.where(F.col("is_current") & F.col("entity").isNotNull()).select("program", "entity_id")
 
-    first_paid = dated.groupBy("program", "vendor").agg(F.min("month").alias("since"))
-    ties = materialize(first_paid.withColumn("vendor", signature(F.col("vendor")))).where(F.col("vendor") != "")
-    customers = materialize(
-        lookup(ties, current, ["program"]).groupBy("vendor", "entity_id").agg(F.min("since").alias("since"))
+    spans = dated.groupBy("program", "vendor").agg(F.min("month").alias("since"), F.max("month").alias("until"))
+    ties = materialize(spans.withColumn("vendor", signature(F.col("vendor")))).where(F.col("vendor") != "")
+    starts = materialize(
+        lookup(ties, current, ["program"]).groupBy("vendor", "entity_id").agg(F.min("since").alias("month"))
     )
-    orphaned = lookup(ties, closed.select("program", "last_month"), ["program"]).drop("since").distinct()
     continuing = current.select("entity_id", F.lit(True).alias("continues")).distinct()
-    inferred = _likeliest(_takeovers(orphaned, customers), schools=continuing.count())
+    prior = math.log(max(continuing.count(), 1))
+    bills = _calendars(lookup(months, current, ["program"]), "entity_id", F.sum("payments"), "bills")
+    takeovers = _takeovers(_orphaned_vendors(ties, closed), starts, bills, prior)
+    inferred = _likeliest(materialize(takeovers), closed, prior)
 
     is_renamed = F.col("continues").isNotNull()
-    return (
+    return materialize(
         closed.join(continuing, "entity_id", "left")
         .join(inferred, "program", "left")
         .select(
@@ -83,9 +92,8 @@ def extend_crosswalk(crosswalk: DataFrame, successors: DataFrame, min_probabilit
     return crosswalk.join(moved, "alias", "left_anti").unionByName(moved)
 
 
-def _program_lives(dated: DataFrame) -> DataFrame:
+def _program_lives(months: DataFrame) -> DataFrame:
     """Per program, its last month and whether it ``is_current`` or ``is_closed``; a sporadic one is neither."""
-    months = materialize(tally(dated, "program", "month").drop("total"))
     # The ledger ends with its last well-filled month, so that a mistyped year does not close every program.
     active = months.groupBy("month").count()
     well_filled = active.where(F.col("count") * 20 >= active.agg(F.max("count")).scalar())
@@ -104,61 +112,114 @@ def _program_lives(dated: DataFrame) -> DataFrame:
     )
 
 
-def _takeovers(orphaned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every closed program and school that took over enough of its vendors, with the log odds against chance.
+def _orphaned_vendors(ties: DataFrame, closed: DataFrame) -> DataFrame:
+    """The vendors of each closed program's last year, in a ``trial`` of its true closure and one of a false."""
+    last = F.col("last_month")
+    yearly_bills = F.col("payments") * 12 / F.greatest(last - F.col("first_month") + 1, F.lit(12))
+    trials = [
+        F.struct("program", F.lit(shift == 0), last - shift, yearly_bills).cast(
+            "struct<program: string, is_true: boolean, closure: bigint, yearly_bills: double>"
+        )
+        for shift in (0, FALSE_CLOSURE_MONTHS)
+    ]
+    recent = lookup(ties, closed, ["program"]).where(F.col("until") > last - 12)
+    return recent.select("vendor", F.explode(F.array(*trials)).alias("trial")).distinct()
+
+
+def _calendars(rows: DataFrame, key: str, count: Column, name: str) -> DataFrame:
+    """Per key, a list of its months with their counts. The calendar bounds its length."""
+    monthly = rows.groupBy(key, "month").agg(count.alias("count"))
+    return monthly.groupBy(key).agg(F.collect_list(F.struct("month", "count")).alias(name))
+
+
+def _around_closure(calendar: Column | str, first: int, last: int) -> Column:
+    """The sum of a calendar's counts from so many months after the trial's closure to so many."""
+    near = F.filter(calendar, lambda entry: (entry["month"] - F.col("trial.closure")).between(first, last))
+    return or_zero(F.aggregate(near, F.lit(0.0), lambda total, entry: total + entry["count"]))
+
 
-    The lightest vendors are the ones with most customers, and together they weigh under half of what is
-    needed. So only the others are joined to their customers; the light ones are checked per candidate.
+def _support(school_starts: Column | int) -> Column:
+    """What taking a vendor over adds to the log odds, for a school that started with so many vendors at that time."""
+    by_chance = -F.expm1(-F.col("new_customers") * school_starts / F.col("all_starts"))
+    return F.log1p(TAKEOVER_RATE / (1 - TAKEOVER_RATE) / by_chance).cast("decimal(20,9)")
+
+
+def _telling_vendors(orphaned: DataFrame, starts: DataFrame, prior: float) -> DataFrame:
+    """The orphaned vendors that are worth joining to their new customers, with their trial's number of ``vendors``.
+
+    The lightest are the ones with most customers. A trial is left out if even the most unlikely
+    school, taking over every vendor, would stay below the ``prior`` odds of no successor.
     """
-    weight = F.col("weight")
-    weights = customers.groupBy("vendor").agg((1 / F.count("*")).cast("decimal(20,16)").alias("weight"))
-    weighted = materialize(lookup(orphaned, weights, ["vendor"], "left"))
-    needs = weighted.groupBy("program").agg(
-        F.count("*").alias("vendors"),
-        F.sum(weight).alias("all_weight"),
-        F.greatest(F.sum(weight) * MIN_SHARE, F.lit(MIN_WEIGHT)).alias("needed"),
+    everyone = _calendars(starts.withColumn("all", F.lit(0)), "all", F.count("*"), "starts").select("starts").scalar()
+    counted = materialize(
+        lookup(orphaned, materialize(_calendars(starts, "vendor", F.count("*"), "starts")), ["vendor"], "left")
+        .withColumn("everyone", everyone)
+        .select("trial", "vendor", *(_around_closure(name, *HANDOVER_MONTHS) for name in ("starts", "everyone")))
+        .toDF("trial", "vendor", "new_customers", "all_starts")
     )
-    weighted = materialize(lookup(weighted, needs, ["program"]))
-    in_handover = (F.col("since") - F.col("last_month")).between(*HANDOVER_MONTHS)
-    market_shares = customers.groupBy("entity_id").agg((F.count("*") / max(customers.count(), 1)).alias("market_share"))
-    candidates = (
-        weighted.where(weight * F.col("vendors") * 2 >= F.col("needed"))
-        .join(customers, "vendor")
-        .where(in_handover)
-        .groupBy("program", "entity_id", "needed")
-        .agg(F.sum(weight).alias("taken"))
-        .where(F.col("taken") * 2 >= F.col("needed"))
-        .join(market_shares, "entity_id")
-        .select("program", "entity_id", "market_share")
+    is_taken = F.col("new_customers") > 0
+    weight = (1 / F.greatest("new_customers", F.lit(1.0))).cast("decimal(20,16)")
+    ordered = sum_before(counted, ["trial"], [F.desc("new_customers"), "vendor"], weight, "lighter", probe=counted)
+    weights = materialize(counted.groupBy("trial").agg(F.sum(weight).alias("all_weight")))
+    asked = materialize(
+        lookup(ordered, weights, ["trial"]).where(F.col("lighter") + weight > F.col("all_weight") * IGNORED_WEIGHT)
     )
+    utmost = F.sum(F.when(is_taken, _support(1))) + F.count("*") * math.log(1 - TAKEOVER_RATE) + MAX_RISE_EVIDENCE
+    promising = asked.groupBy("trial").agg(F.count("*").alias("vendors"), (utmost > prior).alias("is_promising"))
+    return lookup(asked.where(is_taken), materialize(promising.where("is_promising")), ["trial"])
 
-    by_chance = -F.expm1(-F.col("market_share") / weight)
-    support = F.log1p(TAKEOVER_RATE / (1 - TAKEOVER_RATE) / by_chance).cast("decimal(20,9)")
-    return (
-        weighted.join(candidates, "program")
-        .join(customers, ["vendor", "entity_id"])
-        .where(in_handover)
-        .groupBy("program", "entity_id", "vendors", "needed", "all_weight")
-        .agg(F.sum(weight).alias("taken"), F.count("*").alias("shared_vendors"), F.sum(support).alias("support"))
-        .where((F.col("taken") >= F.col("needed")) & (F.col("shared_vendors") >= MIN_VENDORS))
-        .withColumn("vendor_share", F.col("taken").cast("double") / F.col("all_weight"))
-        .withColumn("log_odds", F.col("support") + F.col("vendors") * math.log(1 - TAKEOVER_RATE))
+
+def _takeovers(orphaned: DataFrame, starts: DataFrame, bills: DataFrame, prior: float) -> DataFrame:
+    """Every trial and school that took over any of its vendors, with the ``log_odds`` against chance."""
+    closure, (first, last) = F.col("trial.closure"), HANDOVER_MONTHS
+
+    def half_year(month: Column) -> Column:
+        return F.floor(month / 6)
+
+    periods = F.explode(F.sequence(half_year(closure + first), half_year(closure + last)))
+    met = materialize(
+        _telling_vendors(orphaned, starts, prior)
+        .withColumn("period", periods)
+        .join(starts.withColumn("period", half_year(F.col("month"))), ["vendor", "period"])
+        .where((F.col("month") - closure).between(first, last))
+    )
+    school_starts = materialize(_calendars(starts, "entity_id", F.count("*"), "starts"))
+    candidates = materialize(
+        lookup(met, school_starts, ["entity_id"])
+        .withColumn("support", _support(_around_closure("starts", first, last)))
+        .groupBy("trial", "entity_id", "vendors")
+        .agg(F.count("*").alias("shared_vendors"), F.sum("support").alias("support"))
     )
 
+    # Bills are taken as Poisson counts, which rise by the inherited share or else not at all.
+    before, after = _around_closure("bills", -11, 0), _around_closure("bills", 1, 12)
+    inherited = F.col("trial.yearly_bills") * TAKEOVER_RATE
+    rise = inherited * (after - before - inherited / 2) / (before + after + inherited)
+    by_vendors = F.col("support") + F.col("vendors") * math.log(1 - TAKEOVER_RATE)
+    log_odds = by_vendors + MAX_RISE_EVIDENCE * F.tanh(rise / MAX_RISE_EVIDENCE)
+    return lookup(candidates, materialize(bills), ["entity_id"]).withColumn("log_odds", log_odds).drop("bills")
+
 
-def _likeliest(takeovers: DataFrame, schools: int) -> DataFrame:
-    """Per program, the best candidate and its probability against the second best and against no successor.
+def _likeliest(takeovers: DataFrame, closed: DataFrame, prior: float) -> DataFrame:
+    """Per program, the best candidate, if it is likelier than no successor, with its share of all the odds.
 
-    Beforehand, having no successor counts as likely as all ``schools`` together.
+    Beforehand, having no successor counts as likely as all schools together. Where schools share
+    vendors for other reasons, such as their town, the false closures raise those odds.
     """
-    place, best = F.col("place"), F.max("log_odds")
-    second = F.max(F.when(place == 2, F.col("log_odds")))
+    log_odds, program = F.col("log_odds"), F.col("trial.program").alias("program")
+    alarms = takeovers.where(~F.col("trial.is_true")).select(program, log_odds)
+    highest = closed.select("program", F.lit(prior)).union(alarms).toDF("program", "log_odds").groupBy("program").max()
+    bar = highest.agg(F.percentile_approx(F.round("max(log_odds)", 1), 1 - FALSE_ALARM_SHARE)).first()[0]
+    none = max(prior, bar or prior)
+
+    real = takeovers.where(F.col("trial.is_true")).withColumn("program", program)
+    choice = F.struct(F.col("entity_id").alias("candidate_id"), "shared_vendors", "vendors", log_odds.alias("best"))
+    best = real.groupBy("program").agg(F.min_by(choice, F.struct(-log_odds, "entity_id")).alias("choice"))
+    all_odds = F.sum(F.exp(log_odds - F.col("best"))) + F.exp(none - F.col("best"))
     return (
-        top_rows(takeovers, ["program"], [F.desc("log_odds"), "entity_id"], 2, "place")
-        .groupBy("program")
-        .agg(
-            F.min_by("entity_id", place).alias("candidate_id"),
-            *(F.min_by(name, place).alias(name) for name in ("shared_vendors", "vendor_share")),
-            F.round(1 / (1 + or_zero(F.exp(second - best)) + F.exp(-best) * schools), 6).alias("probability"),
-        )
+        lookup(real.select("program", log_odds), materialize(best.select("program", "choice.*")), ["program"])
+        .where(F.col("best") > none)
+        .groupBy("program", "candidate_id", "shared_vendors", "vendors", "best")
+        .agg(F.round(1 / all_odds, 6).alias("probability"))
+        .withColumn("vendor_share", F.col("shared_vendors") / F.col("vendors"))
     )

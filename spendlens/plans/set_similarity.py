@@ -15,12 +15,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import top_rows
-from spendlens.plans.scratch import materialize
+from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.plans.sizing import spread
 
-# Members are integers below 2 ** MEMBER_BITS, which bounds the broadcast table of their frequencies.
-MEMBER_BITS = 16
+# Members are integers of this many bits, so that two make one join key.
+MEMBER_BITS = 32
 
 # Larger sets would have too many pairs of members and meet on single ones.
 MAX_PAIRED_SIZE = 64
@@ -29,6 +30,7 @@ MAX_PAIRED_SIZE = 64
 COMMON_SHARE = 0.02
 
 
+@self_tidying
 def nearest_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
     """For each distinct query, up to ``limit`` targets with a similarity of at least ``threshold``.
 
@@ -69,10 +71,10 @@ def nearest_sets(queries: DataFrame, targets: DataFrame, threshold: Fraction, li
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Add to each non-empty set its members ``ranked`` from rarest to commonest, and the ``common`` ones."""
     exploded = sets.withColumn("member", F.explode("members"))
-    frequencies = F.broadcast(exploded.groupBy("member").count())
+    frequencies = materialize(exploded.groupBy("member").count())
     is_common = F.col("count") >= sets.count() * COMMON_SHARE
     return (
-        exploded.join(frequencies, "member")
+        lookup(exploded, frequencies, ["member"])
         .groupBy("members", "id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("ranked"),

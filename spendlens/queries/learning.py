@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.learning.alias_matcher import match_names
 from spendlens.learning.anomalies import anomaly_scores
@@ -11,12 +12,15 @@ from spendlens.learning.forecast import forecast_months
 from spendlens.learning.nearest_profiles import nearest_profiles
 from spendlens.learning.payment_category import categorize
 from spendlens.learning.profile_clusters import cluster_profiles
+from spendlens.learning.roster_links import link_buildings
 from spendlens.learning.successors import infer_successors
 from spendlens.operators.attribution import Books
+from spendlens.operators.ingest import load_roster
 from spendlens.operators.ratios import normalized_categories
 from spendlens.operators.reports import category_totals
+from spendlens.plans.concurrency import run_each
 from spendlens.queries.common import BOOKS, present, sql_signature
-from spendlens.schemas import LINE_KEY
+from spendlens.schemas import LINE_KEY, LINE_POSITION
 from spendlens.sources.tables import read_table
 
 
@@ -70,7 +74,8 @@ counted AS (
 surprised AS (
     SELECT entity_id, voucher, voucher_line, distribution_line, year, month_num, vendor, category,
            amount::DOUBLE AS amount,
-           round(greatest(0, avg(vendor_bits) OVER (PARTITION BY payee) - vendor_bits), 6) AS vendor_surprise,
+           round(greatest(0, avg(vendor_bits) OVER (PARTITION BY payee) - vendor_bits,
+                          avg(vendor_bits) OVER (PARTITION BY category) - vendor_bits), 6) AS vendor_surprise,
            round(greatest(0, avg(category_bits) OVER (PARTITION BY entity_id) - category_bits), 6) AS category_surprise,
            round(greatest(0, avg(timing_bits) OVER (PARTITION BY category) - timing_bits), 6) AS timing_surprise,
            round(greatest(0, avg(amount_bits) OVER (PARTITION BY category) - amount_bits), 6) AS amount_surprise
@@ -83,5 +88,18 @@ FROM surprised"""
 
 
 def infer_successor_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer which current school took over each closed or renamed program, so that histories can be joined."""
-    return infer_successors(Books.open(spark, data_dir))
+    """Infer which current school took over each program that stopped in the ledger or in the book of contracts."""
+    books = Books.open(spark, data_dir)
+
+    def infer(book: str) -> DataFrame:
+        successors = infer_successors(books.with_ledger(read_table(spark, data_dir, book)))
+        return successors.select(F.lit(book).alias("book"), "*")
+
+    return DataFrame.unionByName(*run_each(spark, infer, ["ledger", "contract_ledger"]))
+
+
+def link_roster_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise each building of the next roster edition by its attributes, whatever id the edition states."""
+    edition = load_roster(read_table(spark, data_dir, "roster_lines"))
+    linked = link_buildings(edition, read_table(spark, data_dir, "entities"))
+    return linked.select(*LINE_POSITION, F.col("entity_id").alias("stated_entity_id"), "linked_entity_id")

@@ -57,6 +57,7 @@ TEXT_LINES = "file_name string, line_no bigint, line string"
 
 TABLES = {
     "ledger": ddl(LEDGER_COLUMNS),
+    "contract_ledger": ddl(LEDGER_COLUMNS),
     "ledger_lines": TEXT_LINES,
     "entities": ddl(ROSTER_FIELDS),
     "roster_lines": TEXT_LINES,

@@ -128,6 +128,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "roster_lines": _roster_lines(draw, ids),
         "alias_edits": _edits(draw, programs, ids),
         "entity_pairs": [(number, draw.choice(shown), draw.choice(shown)) for number in range(80)],
+        "contract_ledger": _ledger(draw, programs),
     }
 
 

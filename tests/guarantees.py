@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from spendlens.queries.common import BOOKS, sql_signature
+from spendlens.queries.common import BOOKS, ROSTER_LINES, sql_signature
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -204,32 +204,40 @@ def forecast_monthly_spend(result: Result) -> None:
 
 
 def infer_successor_schools(result: Result) -> None:
+    result.assert_none("FROM result WHERE (successor_entity_id IS NULL) <> (basis IS NULL)")
+    result.assert_none("FROM result WHERE probability NOT BETWEEN 0 AND 1")
+    result.assert_none("SELECT book, program FROM result GROUP BY ALL HAVING count(*) > 1")
     result.assert_none(
         f"""WITH dated AS (
-                SELECT program, {sql_signature("vendor")} AS payee, year * 12 + month_num - 1 AS month
-                FROM scoped WHERE month_num BETWEEN 1 AND 12),
-            customers AS (
-                SELECT payee, entity_id, min(month) AS since, 1 / count(*) OVER (PARTITION BY payee) AS weight
-                FROM (FROM dated QUALIFY max(month) OVER (PARTITION BY program) > max(month) OVER () - 12)
-                JOIN crosswalk ON program = alias SEMI JOIN entities USING (entity_id)
-                WHERE payee <> '' GROUP BY payee, entity_id),
-            orphaned AS (
-                SELECT program, payee, last_year * 12 + last_month_num - 1 AS closure,
-                       sum(weight) OVER (PARTITION BY program) AS all_weight
-                FROM (SELECT DISTINCT program, payee, weight FROM dated JOIN customers USING (payee))
-                JOIN result USING (program)),
-            eligible AS (
-                SELECT program, entity_id AS successor_entity_id, count(*) AS shared, sum(weight) / all_weight AS part
-                FROM orphaned JOIN customers USING (payee) WHERE since - closure BETWEEN -2 AND 18
-                GROUP BY program, entity_id, all_weight
-                HAVING sum(weight) >= greatest(0.25, 0.1 * all_weight) - 1e-12 AND shared >= 2)
-            FROM result LEFT JOIN eligible USING (program, successor_entity_id)
-            WHERE (basis IS NULL AND program IN (SELECT program FROM eligible))
-               OR (basis = 'vendors' AND (shared = shared_vendors AND abs(vendor_share - part) < 1e-9
-                                          AND probability BETWEEN 0 AND 1) IS NOT TRUE)"""
+                SELECT book, program, {sql_signature("vendor")} AS payee, year * 12 + month_num AS month
+                FROM (SELECT 'ledger' AS book, * FROM ledger UNION ALL SELECT 'contract_ledger', * FROM contract_ledger)
+                WHERE month_num BETWEEN 1 AND 12),
+            taken AS (
+                SELECT r.book, r.program, count(DISTINCT earlier.payee) AS shared
+                FROM result r JOIN dated earlier USING (book, program) JOIN crosswalk ON entity_id = successor_entity_id
+                JOIN dated later ON (later.book, later.program, later.payee) = (r.book, alias, earlier.payee)
+                WHERE basis = 'vendors' AND later.month - last_year * 12 - last_month_num BETWEEN -2 AND 18
+                GROUP BY ALL)
+            FROM result LEFT JOIN taken USING (book, program)
+            WHERE basis = 'vendors' AND (shared_vendors BETWEEN 1 AND shared) IS NOT TRUE"""
     )
 
 
+def link_roster_editions(result: Result) -> None:
+    loaded = f"(WITH {ROSTER_LINES} FROM loaded_roster)"
+    result.assert_columns_equal(f"SELECT file_name, line_no, entity_id AS stated_entity_id FROM {loaded}")
+    result.assert_none(
+        f"""SELECT entity, address, latitude, longitude, headcount, entity_type, band
+            FROM result JOIN {loaded} USING (file_name, line_no)
+            GROUP BY ALL HAVING count(DISTINCT [linked_entity_id]) > 1"""
+    )
+    rows = result.frame("FROM result LEFT JOIN entities ON entity_id = stated_entity_id")
+    known, new = rows.dropna(subset="entity_id"), rows[rows["entity_id"].isna() & rows["stated_entity_id"].notna()]
+    if known["entity_id"].nunique() >= 100:
+        assert (known["linked_entity_id"] == known["entity_id"]).mean() >= 0.99
+        assert new["linked_entity_id"].notna().mean() <= 0.2
+
+
 def _matrix(cells: pd.DataFrame) -> pd.DataFrame:
     return cells.pivot(index="entity_id", columns="axis", values="value").fillna(0.0)
 
@@ -249,5 +257,6 @@ GUARANTEES = {
         cluster_spending_profiles,
         forecast_monthly_spend,
         infer_successor_schools,
+        link_roster_editions,
     )
 }

@@ -20,10 +20,12 @@ from spendlens.learning.forecast import forecast_months
 from spendlens.learning.nearest_profiles import nearest_profiles
 from spendlens.learning.payment_category import categorize
 from spendlens.learning.profile_clusters import cluster_profiles
+from spendlens.learning.roster_links import link_buildings
 from spendlens.learning.successors import extend_crosswalk, infer_successors
 from spendlens.operators.audits import voucher_sample
 from spendlens.operators.reports import category_totals
 from spendlens.operators.sketches import distinct_vendors, frequent_vendors, vendor_sketches
+from spendlens.sources.tables import read_table
 from tests.builders import books, building, payment, rows_of, table
 from tests.guarantees import recall
 
@@ -52,6 +54,14 @@ def test_forecasts_ignore_the_year_they_predict(district):
     assert rows_of(forecast_months(district).drop("actual")) == rows_of(forecast_months(changed).drop("actual"))
 
 
+def test_a_payment_six_years_back_changes_the_forecast(spark):
+    def january(old_amount):
+        rows = [payment(old_amount, year=2010, month_num=12), *spending("Oak", [2015], [])]
+        return forecast_months(books(spark, rows, [building(1, "Oak")])).where("month_num = 1").first().forecast
+
+    assert january(80) > january(1)
+
+
 def test_a_school_does_not_influence_its_own_expected_spend(district):
     school = district.payments("headcount").where("headcount > 0").first()
     before, after = (
@@ -83,6 +93,23 @@ def test_matcher_sees_through_slips_and_never_sees_a_names_own_target(spark):
     assert [predictions[name] for name in unknown] == [7, None]
 
 
+def test_every_building_is_a_candidate_whatever_its_script_or_how_common_its_words(spark):
+    # Each of these words is in a hundred names, and is too short to have a trigram.
+    words = [first + second for first in "bdfgklmnpr" for second in "aeiou12345"]
+    names = [f"{a} {b[::-1]} School" for a in words for b in words]
+    names += ["St. Anne School", "St Anne School", "上海学校", "北京学校"]
+    aliases = [(names[n].replace("School", "Sch"), n) for n in range(0, 10_000, 167)]
+    programs = {names[4321].upper().replace("SCHOOL", "ES"): 4321, **{names[n]: n for n in range(10_000, 10_004)}}
+    buildings = [building(number, name) for number, name in enumerate(names)]
+    matched = match_names(books(spark, [payment(program=name) for name in programs], buildings, aliases))
+    assert dict(rows_of(matched, "program", "predicted_entity_id")) == {**dict(aliases), **programs}
+
+
+def test_any_number_of_categories_can_be_predicted(spark):
+    rows = [payment(vendor=f"Firm {n}", category=f"Kind {n}", year=year) for n in range(1500) for year in (2016, 2017)]
+    assert categorize(table(spark, "ledger", rows)).where("category = predicted_category").count() == 1500
+
+
 def test_categories_follow_the_vendor_or_its_trade_but_never_the_account(spark):
     history = [payment(vendor="Hill Dairy, Inc.", category="Milk", account=1)] * 20
     history += [payment(vendor="Page Books", category="Books", account=2)] * 30
@@ -114,6 +141,13 @@ def test_neighbours_are_found_across_many_blocks_and_among_copies(spark):
     assert recall(profiles, found[found["entity_id"] >= 1000], 5) >= 0.85
 
 
+def test_a_category_that_few_schools_have_shapes_their_neighbours(spark):
+    cells = [(n, category, ratio) for n in range(2400) for category, ratio in (("all", 1.0), (f"rare {n // 2}", 3.0))]
+    normalized = spark.createDataFrame(cells, "entity_id bigint, category string, ratio double")
+    found = nearest_profiles(normalized, peers=1, block_size=100, orders=3)
+    assert rows_of(found, "entity_id", "peer_id") == [(n, n ^ 1) for n in range(2400)]
+
+
 def test_the_planted_oddities_score_highest(spark):
     usual = [payment(vendor="Hill Dairy", category="Milk", program=name) for name in ("Oak", "Elm")] * 30
     usual += [payment(vendor="Page Books", program=name) for name in ("Oak", "Elm", "Ash")] * 30
@@ -128,12 +162,18 @@ def test_the_planted_oddities_score_highest(spark):
     assert rows_of(flagged, "voucher", "main_reason") == sorted((row["voucher"],) * 2 for row in oddities)
 
 
-def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
-    def spending(program, years, vendors):
-        months = [{"year": year, "month_num": month} for year in years for month in range(1, 13)]
-        vendors = [*vendors, "Everyone"]
-        return [payment(program=program, vendor=vendor, **month) for month in months for vendor in vendors]
+def test_a_one_off_payee_ranks_first(spark):
+    rows = [payment(vendor="Page Books")] * 500 + [payment(vendor="PAGE BOOKS"), payment(vendor="Nobody")]
+    flagged = anomaly_scores(books(spark, rows, [building(1, "Oak")])).where("anomaly_score > 0")
+    assert rows_of(flagged, "vendor", "main_reason") == [("Nobody", "vendor")] and flagged.first().anomaly_score > 8
+
+
+def spending(program, years, vendors):
+    months = [{"year": year, "month_num": month} for year in years for month in range(1, 13)]
+    return [payment(program=program, vendor=vendor, **month) for month in months for vendor in [*vendors, "Everyone"]]
 
+
+def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
     local, occasional = ["Baker", "Plumber", "Tutor", "Printer"], [f"Shop {number}" for number in range(20)]
     payments = spending("Closed", [2012, 2013], [*local, "Coach"]) + spending("Vanished", [2012], ["Own"])
     payments += spending("Heir", [2012, 2013], []) + spending("Heir", [2014, 2015], local)
@@ -145,21 +185,62 @@ def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
     schools = [building(number, name) for number, name in enumerate(["Heir", "Neighbour", "New name", *others], 1)]
     town = books(spark, payments, schools, [*((row["entity"], row["entity_id"]) for row in schools), ("Old name", 3)])
 
-    # The heir has 5 of the 52 ties between the 23 current schools and their vendors. Of the closed
-    # program's six vendors it took over two with one customer and two with two.
-    odds = math.prod(1 + 1 / (1 - math.exp(-customers * 5 / 52)) for customers in (1, 1, 2, 2)) / 2**6
     successors = infer_successors(town)
-    assert rows_of(successors, "program", "last_year", "successor_entity_id", "basis", "probability") == [
-        ("Closed", 2013, 1, "vendors", pytest.approx(odds / (odds + 23), abs=1e-6)),
-        ("Old name", 2012, 3, "crosswalk", 1.0),
-        ("Unrelated", 2013, 2, "vendors", pytest.approx(0, abs=1e-4)),
+    assert rows_of(successors, "program", "last_year", "successor_entity_id", "basis", "shared_vendors") == [
+        ("Closed", 2013, 1, "vendors", 4),
+        ("Old name", 2012, 3, "crosswalk", None),
+        ("Unrelated", 2013, None, None, None),
         ("Vanished", 2012, None, None, None),
     ]
-    for min_probability, programs in {0.75: [("Closed",), ("Heir",)], 0.95: [("Heir",)]}.items():
+    # The heir made 4 of the 46 first payments of that time, to 4 of the 5 vendors that tell anything.
+    # Its bills rose from 12 to 60, where 0.6 of the closed program's 72 were expected. There are 23 schools.
+    rise = 1.5 * math.tanh(43.2 * (48 - 43.2 / 2) / (72 + 43.2) / 1.5)
+    odds = (1 + 1.5 / (1 - math.exp(-4 / 46))) ** 4 * 0.4**5 * math.exp(rise)
+    assert successors.where("basis = 'vendors'").first().probability == pytest.approx(odds / (odds + 23), abs=1e-6)
+    for min_probability, programs in {0.95: [("Closed",), ("Heir",)], 0.999: [("Heir",)]}.items():
         joined = replace(town, crosswalk=extend_crosswalk(town.crosswalk, successors, min_probability))
         assert rows_of(joined.payments().where("entity_id = 1").select("program").distinct()) == programs
 
 
+def test_ten_equal_successors_share_the_probability(spark):
+    local, schools = [f"Shop {n}" for n in range(12)], [building(n, f"School {n}") for n in range(100)]
+    payments = spending("Closed", [2012, 2013], local)
+    for n in range(100):
+        vendors = local if n < 10 else [f"Firm {n} {number}" for number in range(12)]
+        payments += [payment(program=f"School {n}", vendor=vendor) for vendor in vendors]
+    found = rows_of(infer_successors(books(spark, payments, schools)), "successor_entity_id", "probability")
+    assert found == [(0, pytest.approx(0.1, abs=0.001))]
+
+
+def test_planted_successions_are_found_unless_their_dates_are_shuffled(spark, data_dir, district):
+    contracts = district.with_ledger(read_table(spark, data_dir, "contract_ledger"))
+    paid = contracts.payments().where("year = 2017").groupBy("entity_id").agg(F.min("program"), F.count("*"))
+    heirs = [row for row in rows_of(paid) if row[2] < 10][:20]
+    planted = []
+    for n, (_, program, _) in enumerate(heirs):
+        vendors = [f"Planted {n} {trade}" for trade in ("Buses", "Meals", "Music", "Paper")]
+        planted += spending(f"Planted {n}", [2012 if n % 2 else 2014], vendors) + spending(program, [2015], vendors[1:])
+    successors = infer_successors(contracts.with_ledger(contracts.ledger.union(table(spark, "ledger", planted))))
+    found = dict(rows_of(successors, "program", "successor_entity_id"))
+    assert [found[f"Planted {n}"] for n in range(20)] == [None if n % 2 else heir[0] for n, heir in enumerate(heirs)]
+
+
+def test_buildings_are_recognised_after_a_rename_or_a_move_but_not_by_their_ids(spark):
+    site = {"address": "1 Main St.", "latitude": 40.5, "longitude": -100.25, "entity_type": "Public", "band": "K-5"}
+    elsewhere = {**site, "address": "9 Hill Rd", "latitude": 41.0}
+    roster = [building(1, "Oak High*", 100, **site), building(2, "Elm", 400, **site), building(3, "Ash", None)]
+    edition = {
+        1: building(9, "OAK High School", 104, **elsewhere),
+        2: building(1, "Birch", 390, **{**site, "address": "1 main st", "longitude": 100.25}),
+        3: building(8, "Ash", 50, **elsewhere),
+        None: building(2, "Pine", 100, **{**site, "entity_type": "Charter", "band": "9-12"}),
+    }
+    rows = table(spark, "entities", [*edition.values(), building(3, None, None)])
+    linked = link_buildings(rows, table(spark, "entities", roster))
+    expected = {row["entity"]: entity_id for entity_id, row in edition.items()}
+    assert dict(rows_of(linked, "entity", "linked_entity_id")) == {**expected, None: None}
+
+
 def test_sketches_hold_their_bounds_when_vendors_far_outnumber_their_slots(spark):
     vendor = F.expr("case when id % 3 = 0 then 'hot' when id % 200 = 1 or id % 300 = 2 then 'warm' else string(id) end")
     ledger = spark.range(300_000).select(vendor, F.lit("Parks"), F.lit(2015)).toDF("vendor", "dept_name", "year")
