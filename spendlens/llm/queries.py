@@ -124,3 +124,17 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what its site puts around it."""
     extracted = site_style.extract_main_text(spread(read(spark, data_dir, "pages")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+READY_MADE = (
+    hilbert_neighbours,
+    toxicity_scores,
+    benchmark_leaks,
+    license_findings,
+    packed_pieces,
+    simhash_groups,
+    secret_findings,
+    document_token_counts,
+    token_file_contents,
+    page_main_text,
+)

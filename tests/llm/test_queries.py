@@ -14,11 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlens.llm import queries
+from spendlens.llm.__main__ import main
 from tests.builders import rows_of
 from tests.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, library_ids
 from tests.llm.test_neighbours import recall
 from tests.llm.test_secret_scan import pattern_spans
 from tests.llm.test_simhash import all_close_pairs, components, plain_fingerprint
+from tests.test_lost_executors import built_under_losses
 
 
 def column(data_dir: str, table: str, name: str) -> dict[int, object]:
@@ -131,3 +133,13 @@ def test_page_main_text(run, data_dir):
     urls, articles = column(data_dir, "pages", "url"), map(article, column(data_dir, "pages", "html").values())
     expected = [(*page, text, len(text)) for page, text in zip(urls.items(), articles)]
     assert run(queries.page_main_text, "page_id bigint, url string, text string, n_chars bigint") == expected
+
+
+def test_the_command_line_writes_a_result(data_dir, texts, tmp_path):
+    main(["secret_findings", "--data", data_dir, "--output", str(tmp_path / "found")])
+    assert pq.read_table(tmp_path / "found").num_rows == len(texts)
+
+
+@pytest.mark.parametrize("query", [queries.simhash_groups, queries.packed_pieces, queries.token_file_contents])
+def test_results_are_the_same_after_executors_are_lost(spark, data_dir, query):
+    assert rows_of(built_under_losses(spark, query, data_dir)) == rows_of(query(spark, data_dir))
