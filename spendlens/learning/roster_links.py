@@ -55,7 +55,7 @@ def link_buildings(edition: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def _description() -> Column:
-    """A building's attributes without what surveys write differently: case, punctuation, accents and signs."""
+    """A building's attributes without what editions write differently: case, punctuation, accents and signs."""
 
     def plain(text: Column) -> Column:
         return F.nullif(F.regexp_replace(F.lower(fold_accents(text)), r"[^\p{L}\p{N}]+", ""), F.lit(""))

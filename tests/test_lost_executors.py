@@ -21,9 +21,8 @@ def lose_executor(spark) -> None:
         environment.blockManager().removeRdd(rdd_id)
 
 
-@pytest.mark.parametrize("name", ["program_totals", "spending_equity", "vendor_name_clusters", "ledger_profile_job"])
-def test_a_query_survives_losses_while_it_is_built_and_before_it_is_read(spark, data_dir, name):
-    query, finished = all_queries()[name], threading.Event()
+def built_under_losses(spark, query, data_dir):
+    finished = threading.Event()
 
     def keep_losing() -> None:
         for _ in range(LOSSES):
@@ -38,4 +37,10 @@ def test_a_query_survives_losses_while_it_is_built_and_before_it_is_read(spark,
         finished.set()
         saboteur.join()
     lose_executor(spark)
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql_for(query)))
+    return result
+
+
+@pytest.mark.parametrize("name", ["program_totals", "spending_equity", "vendor_name_clusters", "ledger_profile_job"])
+def test_a_query_survives_losses_while_it_is_built_and_before_it_is_read(spark, data_dir, name):
+    query = all_queries()[name]
+    assert_same_rows(built_under_losses(spark, query, data_dir).toArrow(), run_sql(data_dir, sql_for(query)))
