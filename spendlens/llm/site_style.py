@@ -6,6 +6,7 @@ What a site repeats has little entropy, in its layout and its words, and is cut
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ REGION_WEIGHTS = {ARTICLE: 4.0, PLAIN: 1.0, FORM: 0.25, FURNITURE: 0.25}
 BESIDE_ARTICLE_WEIGHT = 0.25
 
 NODES_TYPE = (
-    "array<struct<node: bigint, parent: bigint, label: string, style: bigint,"
+    "array<struct<node: bigint, parent: bigint, label: string, style: bigint, weight: double,"
     " blocks: array<struct<block: bigint, chars: bigint>>>>"
 )
 
@@ -47,20 +48,24 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.4) -> DataFram
     keyed = _keyed(pages)
     outlines = materialize(_outlines(keyed))
     weak = materialize(_merge(outlines).where("importance < 1 AND content IS NOT NULL").select("node", "importance"))
-    on_pages = outlines.select("page", F.explode("nodes.node").alias("node"))
+    # No importance exceeds 1, so a node whose weight alone is too low needs no verdict from the tree.
+    undecided = outlines.select("page", F.inline("nodes")).where(F.col("weight") >= min_importance)
     verdicts = materialize(
-        lookup(on_pages, weak, ["node"])
+        lookup(undecided.select("page", "node", "weight"), weak, ["node"])
+        .where(F.col("importance") * F.col("weight") < min_importance)
         .groupBy("page")
-        .agg(F.collect_set(F.struct("node", F.col("importance").cast("float").alias("importance"))).alias("weak"))
+        .agg(F.collect_set("node").alias("noise"))
     )
 
+    def main_text(html: str, site: str, noise: list[int] | None) -> str:
+        page = parse_page(html, site)
+        kept = {node.key for node, weight in _weights(page).items() if weight >= min_importance}.difference(noise or ())
+        return "\n".join(block for node, block in page.blocks if node.key in kept)
+
     def prune(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches, "html"):
-            texts = [
-                _main_text(parse_page(html, site), dict(map(dict.values, weak or ())), min_importance)
-                for html, site, weak in zip(*(batch[name].to_pylist() for name in ("html", "site", "weak")))
-            ]
-            yield batch["page_id"], batch["url"], texts
+            texts = map(main_text, *(batch[name].to_pylist() for name in ("html", "site", "noise")))
+            yield batch["page_id"], batch["url"], list(texts)
 
     return map_batches(lookup(keyed, verdicts, ["page"], "left"), prune, "page_id bigint, url string, text string")
 
@@ -77,11 +82,10 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
-    html = whole_text("html")
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), HOST, 1)), F.lit(""))
-    site = F.coalesce(host, F.xxhash64(html).cast("string"))
-    sited = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), site.alias("site"))
-    return sited.withColumn("page", F.xxhash64("site", "html"))
+    site = F.coalesce(host, F.xxhash64("html").cast("string"))
+    sited = pages.select(F.col("page_id").cast("long"), "url", "html", site.alias("site"))
+    return sited.withColumns({"page": F.xxhash64("site", "html"), "html": whole_text("html")})
 
 
 def _outlines(keyed: DataFrame) -> DataFrame:
@@ -90,16 +94,27 @@ def _outlines(keyed: DataFrame) -> DataFrame:
     def outline(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches, "html"):
             parsed = list(map(parse_page, batch["html"].to_pylist(), batch["site"].to_pylist()))
-            nodes = [list(map(_outline_node, page.nodes)) for page in parsed]
+            nodes = list(map(_outline_nodes, parsed))
             yield batch["page"], batch["site"], list(map(_digest, parsed)), nodes
 
     schema = f"page bigint, site string, digest bigint, nodes {NODES_TYPE}"
-    return map_batches(keyed.select("page", "site", "html"), outline, schema)
+    outlines = map_batches(keyed.select("page", "site", "html"), outline, schema)
+    return outlines.withColumn("row", F.monotonically_increasing_id())
 
 
-def _outline_node(node: Node) -> tuple:
-    blocks = [(hash_text(block), len(block)) for block in dict.fromkeys(node.blocks)]
-    return node.key, node.parent and node.parent.key, node.label, hash_text(" ".join(node.style)), blocks
+def _outline_nodes(page: Page) -> list[tuple]:
+    weights = _weights(page)
+    return [
+        (
+            node.key,
+            node.parent and node.parent.key,
+            node.label,
+            hash_text(" ".join(node.style)),
+            weights.get(node),
+            [(hash_text(block), len(block)) for block in dict.fromkeys(node.blocks)],
+        )
+        for node in page.nodes
+    ]
 
 
 def _digest(page: Page) -> int:
@@ -107,10 +122,16 @@ def _digest(page: Page) -> int:
     return hash_text(own_text, page.nodes[0].key)
 
 
+def _without_copies(outlines: DataFrame) -> DataFrame:
+    identity = F.struct("page", "row")
+    copied = outlines.groupBy("digest").agg(F.min(identity).alias("first"), F.count("*").alias("copies"))
+    marked = lookup(outlines, materialize(copied.where("copies > 1")), ["digest"], "left")
+    return marked.where(F.col("first").isNull() | (F.col("first") == identity))
+
+
 def _merge(outlines: DataFrame) -> DataFrame:
     """Sum the outlines into the tree. All steps are aggregates, so no host is ever gathered in one task."""
-    distinct = outlines.groupBy("site", "digest").agg(F.min_by("nodes", "page").alias("nodes"))
-    nodes = materialize(distinct.select("site", F.inline("nodes")))
+    nodes = _without_copies(outlines).select("site", F.inline("nodes"))
     count, pages = F.col("count"), F.col("pages")
     place = ["node", "site", "parent", "label"]
     styled = (
@@ -136,14 +157,14 @@ def _merge(outlines: DataFrame) -> DataFrame:
     return styled.join(spread, "node", "left").select("site", "node", "parent", "label", "pages", "styles", *rounded)
 
 
-def _main_text(page: Page, importances: dict[int, float], min_importance: float) -> str:
+def _weights(page: Page) -> dict[Node, float]:
+    """What the page's own markup says about each node that holds text."""
     chars = {node: sum(map(len, node.blocks)) for node in page.nodes if node.blocks}
     core = max((node for node in chars if node.region == ARTICLE), key=chars.get, default=None)
 
     def weight(node: Node) -> float:
         if node.region != PLAIN:
-            return REGION_WEIGHTS[node.region]
+            return math.inf if node is core else REGION_WEIGHTS[node.region]
         return BESIDE_ARTICLE_WEIGHT if core else REGION_WEIGHTS[PLAIN] * (1 - node.linked_chars / chars[node])
 
-    kept = {node for node in chars if node is core or importances.get(node.key, 1.0) * weight(node) >= min_importance}
-    return "\n".join(block for node, block in page.blocks if node in kept)
+    return {node: weight(node) for node in chars}
