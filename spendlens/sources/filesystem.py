@@ -17,7 +17,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    # One string crosses from the JVM, instead of two calls per entry.
+    return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\n", paths).split("\n") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

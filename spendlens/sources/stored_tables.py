@@ -122,7 +122,8 @@ class KeyedTable:
         """Fold all layers into one, so that reads are plain scans again."""
         layers = self.folder.layers()
         if layers and layers[-1].first:
-            self._write(self._content(layers), COMPACTED, layers[-1].tag)
+            rows = self._content(layers)
+            self._write(self._dealt(rows) if layers[0].first else rows, COMPACTED, layers[-1].tag)
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``, where 0 means the initial ones.
@@ -203,7 +204,7 @@ class KeyedTable:
 
     def _content(self, layers: Sequence[Version], files: Column | None = None) -> DataFrame:
         pending = [layer for layer in layers if layer.first]
-        rows = self._dealt(self._packed(self.initial)) if pending == layers else self._scan(layers[0], files)
+        rows = self._packed(self.initial) if pending == layers else self._scan(layers[0], files)
         if not pending:
             return rows
         changes = self._net_changes(pending, files)
