@@ -68,13 +68,14 @@ def ledger_profile(ledger: DataFrame, scope: Scope = SCHOOLS, is_rejected: Colum
     sections = {"program": ["program"], "period": ["month_num", "year"], "magnitude": ["amount_sign", "magnitude"]}
     keys = [name for names in sections.values() for name in names]
     section = F.coalesce(*(F.when(F.grouping(names[0]) == 0, name) for name, names in sections.items()))
-    standing = F.when(F.lit(is_rejected), "rejected").when(scope.in_department(), "inside").otherwise("outside")
+    sets = [["inside", "program"], ["rejected", *sections["period"]], ["inside", *sections["magnitude"]]]
+    flags = {"rejected": F.lit(is_rejected), "inside": scope.in_department() & ~F.lit(is_rejected)}
     counted = (
-        ledger.withColumns({"standing": standing, **_amount_classes()})
-        .groupingSets([["standing", *names] for names in sections.values()], "standing", *keys)
+        ledger.withColumns({**flags, **_amount_classes()})
+        .groupingSets(sets, *flags, *keys)
         .agg(section.alias("section"), F.count("*").alias("payments"), round_whole(F.sum("amount")).alias("total"))
-        .where((F.col("standing") == "inside") | (F.col("section") == "period"))
-        .withColumn("section", F.when(F.col("standing") == "rejected", "rejected").otherwise(F.col("section")))
+        .where(F.col("inside") | (F.col("section") == "period"))
+        .withColumn("section", F.when(F.col("rejected"), "rejected").otherwise(F.col("section")))
     )
     numbered = number_rows(counted, ["section", *keys], "position")
     is_listed = F.col("section").isin(*sections)
