@@ -71,12 +71,14 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     hashed = of_text(docs.sparkSession, fingerprints, "bigint")
     prints = materialize(docs.select(document_key().alias("key"), hashed.alias("fingerprint")))
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("key")))
-
+    distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("key"), F.count("*").alias("rows")))
     linked = materialize(with_components(distinct, "fingerprint", close_links(distinct, max_distance)))
-    leaders = materialize(linked.groupBy("component").agg(first.alias("leader")))
+
+    # Most documents are alone and lead themselves, so only real groups are joined back.
+    groups = linked.groupBy("component").agg(first.alias("leader"), F.sum("rows").alias("size"))
+    leaders = materialize(groups.where("size > 1"))
     led = materialize(lookup(linked, leaders, ["component"]).select("fingerprint", "leader"))
-    return lookup(prints, led, ["fingerprint"])
+    return lookup(prints, led, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "key"))
 
 
 def close_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
