@@ -6,14 +6,11 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from spendlens.schemas import LEDGER_FIELDS, TABLES
 from spendlens.sources.tables import table_path
-from tests.builders import LEDGER_HEADER, building, export_line, payment, roster_line
+from tests.builders import LEDGER_HEADER, arrow_table, building, export_line, payment, roster_line
 
 NAMES = [
     "Oak High* ",
@@ -103,9 +100,7 @@ BROKEN_LINES = [
 def write_tables(folder: str, tables: dict[str, list]) -> str:
     """Write all input tables into ``folder``; those not given are empty."""
     for name, ddl in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(folder, name))
+        pq.write_table(arrow_table(tables.get(name, []), ddl), table_path(folder, name))
     return folder
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spendlens import Books
 from spendlens.schemas import LEDGER_FIELDS, ROSTER_FIELDS, TABLES, TEXT_LINES
@@ -57,15 +60,27 @@ def roster_line(entity_id: object, entity: str, headcount: object = 10, width: i
     return ",".join(fields[:width])
 
 
+def arrow_table(rows: list, ddl: str) -> pa.Table:
+    """Rows, given as tuples or dictionaries, with a Spark schema."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark: SparkSession, rows: list, ddl: str) -> DataFrame:
+    """The same as a DataFrame. Unlike one made from a list, it is scanned without starting Python workers."""
+    return spark.createDataFrame(arrow_table(rows, ddl), ddl)
+
+
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """Rows with the schema of the named input table."""
-    return spark.createDataFrame(rows, TABLES[name]).coalesce(2)
+    return frame(spark, rows, TABLES[name]).coalesce(2)
 
 
 def text_lines(spark: SparkSession, **files: list[str]) -> DataFrame:
     """A lines table in which each file has a header followed by the given lines."""
     numbered = [(name, *line) for name, lines in files.items() for line in enumerate([LEDGER_HEADER, *lines], 1)]
-    return spark.createDataFrame(numbered, TEXT_LINES).coalesce(2)
+    return frame(spark, numbered, TEXT_LINES).coalesce(2)
 
 
 def books(spark: SparkSession, payments: list[dict], buildings: list[dict], aliases: list | None = None) -> Books:
