@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendlens.llm.token_ids import tokenizer_file
+from tests.builders import frame
 
 BYTE_TOKENIZER = tokenizer_file("byte_bpe_50k.json")
 WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
@@ -54,7 +55,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
     """Documents over three partitions, with extra columns whose names clash with the operators' own."""
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3))
+    return with_clashing_columns(frame(spark, rows, "doc_id bigint, text string").coalesce(3))
 
 
 def in_order(rows: list[tuple]) -> list[tuple]:

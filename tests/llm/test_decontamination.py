@@ -10,12 +10,12 @@ import pytest
 
 from spendlens.llm import words
 from spendlens.llm.decontamination import benchmark_matches, drop_contaminated, greedy_tiles
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
 
 def benchmark(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "item_id bigint, text string").coalesce(1))
+    return with_clashing_columns(frame(spark, rows, "item_id bigint, text string").coalesce(1))
 
 
 def brute_force_tiles(item: list, doc: list, min_match: int) -> list[tuple[int, int, int]]:

@@ -9,12 +9,12 @@ import pytest
 
 from spendlens.llm.hilbert import hilbert_keys
 from spendlens.llm.neighbours import SearchSettings, nearest_neighbours
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(2))
+    return with_clashing_columns(frame(spark, rows, "vec_id bigint, embedding array<double>").coalesce(2))
 
 
 def recall(matrix: np.ndarray, found: list[tuple], k: int = 5) -> float:

@@ -6,12 +6,12 @@ import pytest
 
 from spendlens.llm.page_tree import parse_page
 from spendlens.llm.site_style import extract_main_text, site_style_tree
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(2))
+    return with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string").coalesce(2))
 
 
 def story(number: int) -> list[str]:

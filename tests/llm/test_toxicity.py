@@ -10,14 +10,14 @@ import pytest
 
 from spendlens.llm.factorization import FactorizationMachine, SparseRows
 from spendlens.llm.toxicity import TrainingSettings, drop_toxic, score_toxicity, train_toxicity
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
 INSULTS = ["grubnik", "snarfle", "blorpish"]
 
 
 def labels(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, toxic int").coalesce(1))
+    return with_clashing_columns(frame(spark, rows, "doc_id bigint, toxic int").coalesce(1))
 
 
 def insulting(seed: int) -> str:
