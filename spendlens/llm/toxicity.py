@@ -20,7 +20,6 @@ from spendlens.llm.factorization import FactorizationMachine, SparseRows, fit_ma
 from spendlens.llm.tasks import Batches, Columns, map_batches, of_text, sliced, whole_text
 from spendlens.llm.words import Words
 from spendlens.plans.joins import lookup
-from spendlens.plans.ordering import top_rows
 from spendlens.plans.scratch import materialize, tidied
 
 SLOT_BITS = 22
@@ -125,7 +124,7 @@ def train_toxicity(
             machine = FactorizationMachine(5.0 if True in totals else -5.0, np.zeros(0), np.zeros((0, 0)))
             return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), machine)
 
-        examples = _examples(docs, labelled, settings.examples_per_class)
+        examples = _examples(docs, _draw(labelled, totals, settings.examples_per_class))
         terms = _choose_terms(examples, settings)
         vocabulary = Vocabulary(terms["slot"].to_numpy())
         rows, is_toxic = _sparse_examples(examples, vocabulary)
@@ -136,9 +135,20 @@ def train_toxicity(
     return ToxicityModel(vocabulary, fit_machine(rows, is_toxic, row_weights, freedom, settings.rank, settings.steps))
 
 
-def _examples(docs: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
+def _draw(labelled: DataFrame, totals: dict[bool, int], per_class: int) -> DataFrame:
+    """The ``per_class`` labels of each class with the least hashes. A filter first leaves only a few more than that."""
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    clean, toxic = (
+        labelled.where((F.col("toxic") == label) & (place * total <= 1.2 * per_class + 100))
+        .orderBy(place, "doc_id")
+        .limit(per_class)
+        for label, total in sorted(totals.items())
+    )
+    return F.broadcast(clean.union(toxic))
+
+
+def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     """Texts with labels, one per family of near copies: else every word of a much-copied text would look telling."""
-    drawn = F.broadcast(top_rows(labelled, ["toxic"], [F.xxhash64("doc_id")], per_class, "draw"))
     texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
     example = F.xxhash64("doc_id", "text").alias("example")
     family = of_text(docs.sparkSession, _families, "bigint").alias("family")
