@@ -59,9 +59,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, that with the smallest id, with all its columns."""
     key = spare_name(docs, "key")
-    leaders = _with_leaders(docs, shingle_words, max_distance).where(F.col("key") == F.col("leader"))
-    kept = docs.withColumn(key, document_key()).join(leaders.select(F.col("key").alias(key)), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    surplus = materialize(
+        _with_leaders(docs, shingle_words, max_distance)
+        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
+    keyed, repeated_leaders = docs.withColumn(key, document_key()), surplus.where("leads").select(key)
+    kept = lookup(keyed, surplus.select(key), [key], "left_anti")
+    if not repeated_leaders.isEmpty():
+        kept = kept.union(lookup(keyed, repeated_leaders, [key], "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
