@@ -27,6 +27,8 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Iterator[Columns]], s
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # The worker process outlives its tasks, and Arrow would hold on to what earlier ones freed.
+        pa.default_memory_pool().release_unused()
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=fields)
 

@@ -20,7 +20,7 @@ from spendlens.llm.tasks import Batches, Columns, binary_array, flat_bytes, map_
 from spendlens.plans.joins import lookup
 
 TEXT_BYTES_PER_STEP = 2 * 1024 * 1024
-REMEMBERED_FRAGMENTS = 1_000_000
+REMEMBERED_FRAGMENTS = 320_000
 
 # The split pattern of the lower-casing BPE vocabulary with word ends.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -72,7 +72,9 @@ class Encoder:
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
         known, tokenize = self._known, self._tokenizer.model.tokenize
         if len(known) > REMEMBERED_FRAGMENTS:
-            known.clear()
+            # Common words were met first, so the newest quarter makes room.
+            for _ in range(len(known) - REMEMBERED_FRAGMENTS * 3 // 4):
+                known.popitem()
         found = list(map(known.get, fragments))
         for index in [index for index, ids in enumerate(found) if ids is None]:
             text = fragments[index].decode()
