@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.tasks import (
@@ -32,6 +32,9 @@ FILTER_BITS = 27
 # A seed in more items than this is part of their template, such as "which of the following".
 TEMPLATE_ITEMS = 8
 
+# A document may hold a whole benchmark. It is read once for each block of items with about this many bytes.
+ITEM_BLOCK_BYTES = 1024 * 1024
+
 
 class Tile(NamedTuple):
     """A run of words that an item and a document share, by its first word in each."""
@@ -50,7 +53,8 @@ def benchmark_matches(
     An item has leaked if tiles of at least ``min_match`` words, in any order, cover ``min_coverage``
     of its words; case and punctuation play no part. Documents meet items in a join on seeds, the
     hashes of that many words in a row. Pairs whose seeds could cover enough are then tiled, so
-    none that passes the test is missed.
+    none that passes the test is missed. A document meets its items in blocks, and each is tiled
+    against just the passages that hold its seeds, so a dump of many items costs no pass per item.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, longest first, each with its
     first word in the item, its number of words, and its code points in the document.
@@ -82,12 +86,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
 
     def tile(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches, "text"):
-            pairs = zip(batch["item_text"].to_pylist(), batch["text"].to_pylist())
-            coverage, tiles = zip(*(_cover(item, text, min_match) for item, text in pairs))
-            yield batch["doc"], batch["item"], list(coverage), list(tiles)
+            blocks, documents = batch["items"], (_Document(text, min_match) for text in batch["text"].to_pylist())
+            covers = (doc.cover(row["item_text"]) for doc, block in zip(documents, blocks) for row in block.as_py())
+            coverage, tiles = map(list, zip(*covers))
+            yield batch["doc"].take(blocks.value_parent_indices()), blocks.flatten().field("item"), coverage, tiles
 
     candidates = _candidates(texts, _item_seeds(items, item_type, min_match), min_match, min_coverage)
-    pairs = lookup(texts, materialize(lookup(candidates, materialize(items), ["item"])), ["doc"])
+    pairs = lookup(texts, _item_blocks(lookup(candidates, materialize(items), ["item"])), ["doc"])
     tiles = "array<struct<item_word: int, words: int, start: bigint, end: bigint>>"
     tiled = map_batches(pairs, tile, f"doc {DOCUMENT_KEY_TYPE}, item {item_type}, coverage double, tiles {tiles}")
     return materialize(tiled.where(F.col("coverage") >= min_coverage).dropDuplicates(["doc", "item"]))
@@ -162,11 +167,42 @@ def _document_seeds(texts: DataFrame, sought: DataFrame, min_match: int) -> Data
     return map_batches(texts, document_seeds, f"doc {DOCUMENT_KEY_TYPE}, seed bigint")
 
 
-def _cover(item: str, text: str, min_match: int) -> tuple[float, list[tuple[int, int, int, int]]]:
-    item_words, doc_words = Words([item]).hashes(), Words([text])
-    tiles = greedy_tiles(item_words, doc_words.hashes(), min_match)
-    placed = [(tile.item_word, tile.words, *doc_words.span(tile.doc_word, tile.words)) for tile in tiles]
-    return sum(tile.words for tile in tiles) / len(item_words), placed
+def _item_blocks(pairs: DataFrame) -> DataFrame:
+    """Rows of a ``doc`` and its next ``items``: ``ITEM_BLOCK_BYTES`` of their texts, and at most one text more."""
+    so_far = F.sum(F.octet_length("item_text")).over(Window.partitionBy("doc").orderBy("item"))
+    blocks = pairs.withColumn("block", F.floor(so_far / ITEM_BLOCK_BYTES)).groupBy("doc", "block")
+    return materialize(blocks.agg(F.collect_list(F.struct("item", "item_text")).alias("items")).drop("block"))
+
+
+class _Document:
+    """A text with its seeds in sorted order, so that an item finds the passages it shares without a scan."""
+
+    def __init__(self, text: str, min_match: int):
+        self._words, self._min_match = Words([text]), min_match
+        self._hashes = self._words.hashes()
+        _, seeds = _Side(self._hashes).windows(min_match)
+        self._places = np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def cover(self, item: str) -> tuple[float, list[tuple[int, int, int, int]]]:
+        """The share of the item that tiles cover, and the tiles with their code points in this text."""
+        item_words = Words([item]).hashes()
+        shared = self._shared_words(item_words)
+        # A word that the item lacks stands for each gap, so that no tile bridges one.
+        stranger = np.setdiff1d(np.arange(len(item_words) + 1, dtype=np.uint64), item_words)[0]
+        gaps = np.flatnonzero(np.diff(shared) > 1) + 1
+        tiles = greedy_tiles(item_words, np.insert(self._hashes[shared], gaps, stranger), self._min_match)
+        origin = np.insert(shared, gaps, 0)
+        placed = [(tile.item_word, tile.words, *self._words.span(origin[tile.doc_word], tile.words)) for tile in tiles]
+        return sum(tile.words for tile in tiles) / len(item_words), placed
+
+    def _shared_words(self, item_words: np.ndarray) -> np.ndarray:
+        """The indexes of the words that lie in a seed of the item. No other word can be part of a tile."""
+        wanted = np.unique(_Side(item_words).windows(self._min_match)[1])
+        lows, highs = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        offsets = offsets_of(highs - lows)
+        firsts = self._places[np.arange(offsets[-1]) + np.repeat(lows - offsets[:-1], highs - lows)]
+        return np.unique(firsts[:, None] + np.arange(self._min_match))
 
 
 class _Side:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from spendlens.llm import words
+from spendlens.llm import decontamination, words
 from spendlens.llm.decontamination import benchmark_matches, drop_contaminated, greedy_tiles
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
@@ -89,6 +89,20 @@ def test_reordered_leaks_are_found_among_odd_rows_and_dropped(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_dump_of_the_whole_benchmark_is_tiled_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK_BYTES", 100_000)
+    items = [" ".join(f"item{number}word{place}" for place in range(20)) for number in range(1500)]
+    dumps = ["\n".join(items), "; ".join(reversed(items))]
+    found = benchmark_matches(documents(spark, list(enumerate(dumps))), benchmark(spark, list(enumerate(items))))
+    tiles = rows_of(found.selectExpr("doc_id", "item_id", "inline(tiles)"), "doc_id", "item_id", "start", "end")
+    assert [dumps[doc_id][start:end] for doc_id, _, start, end in tiles] == items * 2
+
+
+def test_no_tile_bridges_words_that_the_item_lacks(spark):
+    docs, items = documents(spark, [(1, "a b c d other words e f g h")]), benchmark(spark, [(1, "a b c d e f g h")])
+    assert list(map(tuple, benchmark_matches(docs, items).first().tiles)) == [(0, 4, 0, 7), (4, 4, 20, 27)]
+
+
 def test_an_empty_table_on_either_side_matches_nothing(spark):
     docs, items = documents(spark, [(1, prose(1, 9))]), benchmark(spark, [(1, prose(1, 9))])
     assert benchmark_matches(docs.limit(0), items).isEmpty()
