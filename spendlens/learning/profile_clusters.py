@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendlens.functions.money import or_zero, ratio
+from spendlens.functions.money import ratio
 from spendlens.plans.concurrency import run_each
 from spendlens.plans.joins import lookup
 from spendlens.plans.ordering import number_rows
@@ -25,9 +25,12 @@ def cluster_profiles(totals: DataFrame, clusters: int = 6, starts: int = 4) -> D
     """K-means over each entity's shares of its positive category totals, keeping the best of several ``starts``.
 
     Returns every entity's ``cluster_id`` and the ``distance`` from its shares to its cluster's mean.
+    Profiles are sparse, so an entity costs as much as the categories it uses, however many others exist.
     """
-    spent = totals.where(F.col("total") > 0).dropna(subset="category")
-    entities = _profiles(materialize(spent.select("entity_id", "category", "total")))
+    positive = totals.where(F.col("total") > 0).dropna(subset="category")
+    spent = materialize(positive.select("entity_id", "category", "total"))
+    slots = number_rows(spent.select("category").distinct(), ["category"], "slot", start=0)
+    entities = _profiles(lookup(spent, slots, ["category"]))
     count = entities.count()
     if not count:
         return empty_table(totals.sparkSession, "entity_id bigint, cluster_id int, distance double")
@@ -39,41 +42,59 @@ def cluster_profiles(totals: DataFrame, clusters: int = 6, starts: int = 4) -> D
         .repartition(math.ceil(count / PROFILES_PER_PARTITION), F.xxhash64("profile"))
         .sortWithinPartitions("profile")
         .withColumn("profile_id", F.monotonically_increasing_id())
-    ).withColumn("features", array_to_vector("profile"))
+    ).withColumn("features", _sparse_vector(F.col("profile"), slots.count()))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster_id", maxIter=50).fit(profiles)
 
     models = run_each(totals.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    assigned = _fill_empty_clusters(best.transform(profiles), clusters)
-
-    mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
-    # One row per cluster.
-    means = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda share, centre: F.pow(share - centre, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    placed = assigned.join(means, "cluster_id").select("profile", "cluster_id", F.round(distance, 12).alias("distance"))
-    return lookup(entities, materialize(placed), ["profile"]).select("entity_id", "cluster_id", "distance")
+    assigned = materialize(best.transform(profiles).drop("features"))
+    placed = materialize(_with_distances(_fill_empty_clusters(assigned, clusters)))
+    return lookup(entities, placed, ["profile"]).select("entity_id", "cluster_id", "distance")
 
 
 def _profiles(spent: DataFrame) -> DataFrame:
-    """Each entity's shares as an array with one slot per category. Whole cents make equal shares equal doubles."""
-    slots = number_rows(spent.select("category").distinct(), ["category"], "slot")
+    """Each entity's pairs of ``slot`` and ``share``, by slot. Whole cents make equal shares equal doubles."""
     cents = F.col("total") * 100
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(slots.count()).cast("bigint")),
-        lambda slot: ratio(or_zero(F.try_element_at("cents", slot)), F.col("all_cents")),
+    cells = F.sort_array(F.collect_list(F.struct("slot", cents.alias("cents"))))
+    summed = spent.groupBy("entity_id").agg(cells.alias("cells"), F.sum(cents).alias("all_cents"))
+
+    def as_share(cell: Column) -> Column:
+        return F.struct(cell["slot"].alias("slot"), ratio(cell["cents"], F.col("all_cents")).alias("share"))
+
+    return materialize(summed.select("entity_id", F.transform("cells", as_share).alias("profile")))
+
+
+def _sparse_vector(profile: Column, size: int) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader does, and it gives doubles back exactly."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": profile["slot"], "values": profile["share"]}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Each ``profile`` with its ``cluster_id`` and its ``distance`` from that cluster's mean."""
+    share, mean = F.col("share"), F.col("mean")
+    cells = assigned.select("profile_id", "cluster_id", "weight", F.inline("profile"))
+    # Both broadcasts have one row per cluster.
+    members = F.broadcast(assigned.groupBy("cluster_id").agg(F.sum("weight").alias("members")))
+    means = materialize(
+        cells.groupBy("cluster_id", "slot")
+        .agg(F.sum(share * F.col("weight")).alias("share"))
+        .join(members, "cluster_id")
+        .select("cluster_id", "slot", (share / F.col("members")).alias("mean"))
     )
-    return materialize(
-        lookup(spent, slots, ["category"])
-        .groupBy("entity_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", cents))).alias("cents"),
-            F.sum(cents).alias("all_cents"),
-        )
-        .select("entity_id", shares.alias("profile"))
+    whole = F.broadcast(means.groupBy("cluster_id").agg(F.count("*").alias("slots"), F.sum(mean**2).alias("squares")))
+    used = (
+        lookup(cells, means, ["cluster_id", "slot"])
+        .groupBy("profile_id")
+        .agg(F.count("*").alias("used"), F.sum(mean**2).alias("used_squares"), F.sum((share - mean) ** 2).alias("gaps"))
     )
+    # In a slot that the profile lacks, the gap is the mean itself.
+    lacking = F.when(F.col("used") < F.col("slots"), F.col("squares") - F.col("used_squares"))
+    distance = F.round(F.sqrt(F.col("gaps") + F.greatest(lacking, F.lit(0.0))), 12).alias("distance")
+    return assigned.join(used, "profile_id").join(whole, "cluster_id").select("profile", "cluster_id", distance)
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:

@@ -129,6 +129,19 @@ def test_six_distinct_profiles_fill_six_clusters_however_often_one_repeats(spark
     assert len({row[1] for row in clustered[:201]}) == 1
 
 
+def test_clusters_are_found_where_most_categories_belong_to_one_school(spark):
+    # As dense vectors, these 12,000 profiles over 60,006 categories would take 5.8 GB.
+    totals = spark.range(12_000 * 6).selectExpr(
+        "id div 6 AS entity_id",
+        "if(id % 6 = 0, concat('main ', id div 6 % 6), concat('own ', id)) AS category",
+        "cast(if(id % 6 = 0, 95, 1) AS decimal(38,2)) AS total",
+    )
+    clustered = rows_of(cluster_profiles(totals))
+    assert len(clustered) == 12_000
+    assert len({(row[0] % 6, row[1]) for row in clustered}) == len({row[1] for row in clustered}) == 6
+    np.testing.assert_allclose([row[2] for row in clustered], 0.01 * math.sqrt(5 * (1 - 1 / 2000)), atol=1e-9)
+
+
 def test_neighbours_are_found_across_many_blocks_and_among_copies(spark):
     draw = np.random.default_rng(6)
     vectors = draw.lognormal(size=(3000, 12)) * (draw.random((3000, 12)) < 0.8) + np.eye(12)[0]
