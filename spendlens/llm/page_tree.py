@@ -30,16 +30,22 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# The marks that count inside a line too. There, "comment" or "header" more often styles code or a heading's link.
+INLINE_MARKS = frozenset("ad ads advert advertisement adverts hidden promo sponsor sponsored".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_UNSEEN = "script|style|title|textarea|noscript|template|iframe|select"
+_UNSEEN = "script|style|title|textarea|noscript|noembed|noframes|template|iframe|select|datalist"
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({_UNSEEN})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_CONTROL_TAGS = frozenset(("button", "svg"))
+_CONTROL_TAGS = frozenset("audio button canvas svg video".split())
+_VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
+_MAY_BE_MARKED = re.compile(r"\s(?:class|id|style|hidden)\b", re.IGNORECASE)
+_CAMEL_HUMP = re.compile(r"(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -75,17 +81,30 @@ def hash_text(text: str, seed: int = 0) -> int:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     """An element's label, without the numbers that differ from page to page, and the words that mark its purpose."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = re.sub(r"\d+", "", " ".join(values.get(name, "") for name in ("id", "class", "role"))).split()
-    words = (re.split(r"[-_]+", name) for name in names)
+    words = (re.split(r"[-_]+", f"{name}-{_CAMEL_HUMP.sub('-', name)}".lower()) for name in names)
     marks = {word for parts in words if not {"has", "with", "no"} & set(parts) for word in parts} & FURNITURE_WORDS
     if tag in FURNITURE_TAGS:
         marks.add(tag)
-    if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
+    if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "").lower()):
         marks.add("hidden")
-    if tag == "main" or values.get("role") == "main":
+    if tag == "main" or values.get("role", "").lower() == "main":
         marks = {"main"}
-    return ".".join([tag, *names]), frozenset(marks)
+    return ".".join([tag, *names]).lower(), frozenset(marks)
+
+
+def _is_silent(tag: str, attributes: str) -> bool:
+    """Whether an inline element's content is no part of the text: a control, an advert or something hidden."""
+    if tag in _CONTROL_TAGS:
+        return True
+    may_be_marked = tag not in _VOID_TAGS and _MAY_BE_MARKED.search(attributes)
+    return bool(may_be_marked and _describe(tag, attributes)[1] & INLINE_MARKS)
+
+
+def _decode(text: str) -> str:
+    """Decode character references. Python refuses numbers of thousands of digits, and eight exceed any code point."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _region(tag: str, marks: frozenset[str], around: str) -> str:
@@ -100,13 +119,14 @@ def _region(tag: str, marks: frozenset[str], around: str) -> str:
 def parse_page(markup: str, site: str) -> Page:
     """Read HTML as leniently as a browser: unclosed elements end with their parent, and stray end tags are ignored.
 
-    Comments, scripts, styles, the title and form controls give no text. In a block, character
+    Comments, scripts, styles, the title and form controls give no text, nor do inline adverts and
+    hidden inline elements, which end with their block at the latest. In a block, character
     references are decoded and every run of white space becomes one space.
     """
     node = Node(hash_text(site), None, "", "page", PLAIN)
     page, open_tags = Page([node], []), Counter()
     parts = iter(_MARKUP.split(markup))
-    pending, in_link, in_control = [html.unescape(next(parts).lstrip("\N{BYTE ORDER MARK}"))], False, None
+    pending, in_link, silent_tags = [_decode(next(parts).lstrip("\N{BYTE ORDER MARK}"))], False, []
 
     def end_block() -> None:
         if block := " ".join("".join(pending).split()):
@@ -127,7 +147,7 @@ def parse_page(markup: str, site: str) -> Page:
             is_end = name[0] == "/"
             tag = name[is_end:].lower()
             if tag in TEXT_TAGS or tag in LAYOUT_TAGS:
-                in_control = None
+                silent_tags.clear()
                 if pending:
                     end_block()
                 if is_end:
@@ -143,12 +163,16 @@ def parse_page(markup: str, site: str) -> Page:
                         node = Node(key, node, tag, label, _region(tag, marks, node.region))
                         page.nodes.append(node)
                         open_tags[tag] += 1
-            elif tag == "a":
+            elif is_end:
+                if silent_tags[-1:] == [tag]:
+                    silent_tags.pop()
+            elif not attributes.endswith("/"):
+                if silent_tags[-1] == tag if silent_tags else _is_silent(tag, attributes):
+                    silent_tags.append(tag)
+            if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
-            elif tag in _CONTROL_TAGS and in_control in (None, tag):
-                in_control = None if is_end or attributes.endswith("/") else tag
-        if text and not in_control:
-            pending.append(html.unescape(text))
+        if text and not silent_tags:
+            pending.append(_decode(text))
             if in_link:
                 node.linked_chars += len(text.strip())
     end_block()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spendlens.llm.page_tree import parse_page
+from spendlens.llm.page_tree import FURNITURE, PLAIN, parse_page
 from spendlens.llm.site_style import extract_main_text, site_style_tree
 from tests.builders import frame, rows_of
 from tests.llm.corpus import in_order, prose, with_clashing_columns
@@ -34,8 +34,11 @@ def unmarked_page(number: int) -> str:
         ("<p title='a > b' class=c>1 < 2</div></p></p>it's<img alt=\"x\"><a href=", ["1 < 2", "it's"]),
         ("<div><ul><li>a<li>b</div>c<button><svg><text>x</text></svg>Go</button>d", ["a", "b", "cd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'1' * 5000};<p>&#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER}", "A"]),
+        ('a <span class="adSlot">x<span>y</span>z</span>b <i STYLE="DISPLAY: none">x</i><img hidden>c', ["a b c"]),
+        ('<p><span class="comment">kept</span><b hidden>x<p><video>No video</video>next', ["kept", "next"]),
     ],
-    ids=["references", "unseen", "broken", "unclosed", "deep"],
+    ids=["references", "unseen", "broken", "unclosed", "deep", "long numbers", "inline", "inline ends"],
 )
 def test_pages_are_read_as_a_browser_would(markup, blocks):
     assert [block for _, block in parse_page(markup, "site").blocks] == blocks
@@ -66,6 +69,12 @@ def test_changing_furniture_goes_by_its_markup_and_a_copied_article_stays(spark)
     assert texts == [(f"Title {n}\n{prose(7, 200)}\nLast",) for n in range(9)]
 
 
+@pytest.mark.parametrize("name", ["cookieBanner", "sideBar", "AdSlot", "NAV", "hasSidebar", "readMore", "xAdQz"])
+def test_class_names_in_camel_case_are_read_word_by_word(name):
+    [(node, _)] = parse_page(f'<div class="{name}">text</div>', "site").blocks
+    assert node.region == (PLAIN if name in ("hasSidebar", "readMore", "xAdQz") else FURNITURE)
+
+
 def test_odd_pages_are_answered_one_for_one(spark):
     lines = [prose(n, 20) for n in range(5000)]
     cases = [
