@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,8 @@ class AppendTable:
         """The rows of the batch named ``tag``, or of all batches."""
         if tag is None:
             return self._read(self.folder.layers())
-        return self._read([batch for batch in self.folder.versions() if (batch.kind, batch.tag) == (CHANGES, tag)])
+        named = (batch for batch in self.folder.history() if (batch.kind, batch.tag) == (CHANGES, tag))
+        return self._read(list(islice(named, 1)))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         typed = rows.select(*_typed(StructType.fromDDL(self.schema)))
@@ -164,11 +166,12 @@ class KeyedTable:
         return Changes(changes.select(f"{KEY}.*"), self._unpacked(changes.where(~F.col("_removed"))))
 
     def _stored_buckets(self) -> int | None:
-        versions = self.folder.versions()
-        return buckets.bucket_count(self.spark, versions[-1].path) if versions else None
+        newest = next(self.folder.history(), None)
+        return buckets.bucket_count(self.spark, newest.path) if newest else None
 
     def _upserts_since(self, number: int) -> list[Version] | None:
-        versions = {version.number: version for version in self.folder.versions()}
+        newer = takewhile(lambda version: version.number >= number, self.folder.history())
+        versions = {version.number: version for version in newer}
         later = [versions.get(each) for each in range(number + 1, max(versions, default=0) + 1)]
         if number not in (0, *versions) or any(version is None or version.kind == FULL for version in later):
             return None

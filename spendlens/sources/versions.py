@@ -3,25 +3,35 @@
 Each attempt writes a subfolder of its own and then creates an empty marker of the same name.
 Readers go by the markers, so a stopped attempt is never seen and the earlier output stays readable.
 A folder has one writer at a time.
+
+Markers are filed in a tree of pages with a hundred entries each, so the cost of a read or a write
+does not grow with the number of batches that a stream has published.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 from spendlens.sources import filesystem
 
 MARKERS = "_published"
+PAGE_NAME = re.compile(r"[0-9]+x+")
 VERSION_NAME = re.compile(
     r"(?P<number>[0-9]{10})-(?P<kind>[a-z]+)(?P<first>[0-9]*)-[0-9a-f]{12}-(?P<tag>[A-Za-z0-9_.-]+)"
 )
 
+# Tags are looked for among this many of the newest markers. Each older one has an empty file to its name.
+RECENT_VERSIONS = 100
+OLDER_TAGS = "_tags"
+
 # A version holds the whole content, either new or compacted from earlier versions. Or it holds changes,
 # either new or merged from those of a first version and all after it, as in "merged7".
 FULL, COMPACTED, CHANGES, MERGED = "full", "compacted", "changes", "merged"
@@ -41,6 +51,12 @@ class Version:
     path: str
 
 
+def _marker_path(name: str) -> str:
+    """Where a version's marker lies: that of 45 at the top, and that of 12345 in ``000001xxxx/00000123xx``."""
+    pages = [name[:digits].ljust(10, "x") for digits in (2, 4, 6, 8) if int(name[:digits])]
+    return "/".join([MARKERS, *pages, name])
+
+
 class VersionedFolder:
     """A folder whose content is a sequence of published versions."""
 
@@ -48,10 +64,20 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def history(self, up_to: float = math.inf) -> Iterator[Version]:
+        """The published versions from number ``up_to`` back to the oldest. Pages are listed as they are reached."""
+        return (self._version(name) for _, name in self._markers(f"{self.path}/{MARKERS}", up_to))
+
     def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        names = filter(None, map(VERSION_NAME.fullmatch, filesystem.list_names(self.spark, f"{self.path}/{MARKERS}")))
-        return list(map(self._version, names))
+        """All published versions, oldest first."""
+        return list(self.history())[::-1]
+
+    def _markers(self, page: str, up_to: float = math.inf) -> Iterator[tuple[str, re.Match]]:
+        for name in reversed(filesystem.list_names(self.spark, page)):
+            if PAGE_NAME.fullmatch(name) and int(name.replace("x", "0")) <= up_to:
+                yield from self._markers(f"{page}/{name}", up_to)
+            elif (marker := VERSION_NAME.fullmatch(name)) and int(marker["number"]) <= up_to:
+                yield page, marker
 
     def _version(self, name: re.Match) -> Version:
         first = name["number"] if name["kind"] == CHANGES else name["first"] or 0
@@ -59,25 +85,32 @@ class VersionedFolder:
 
     def layers(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the content, now or after version ``as_of``, oldest first."""
-        versions = {version.number: version for version in self.versions()}
-        layers, number = [], max(versions, default=0) if as_of is None else as_of
+        layers, number = [], self.latest_number() if as_of is None else as_of
+        history = self.history(number)
         while number > 0:
-            if number not in versions:
+            layer = next((version for version in history if version.number == number), None)
+            if layer is None:
                 raise ValueError(f"Version {number} of {self.path} is no longer kept")
-            layers.insert(0, versions[number])
-            number = versions[number].first - 1
+            layers.insert(0, layer)
+            number = layer.first - 1
+            if layer.first < layer.number:
+                history = self.history(number)
         return layers
 
     def current(self) -> Version:
         """The newest published version."""
-        versions = self.versions()
-        if not versions:
+        newest = next(self.history(), None)
+        if newest is None:
             raise FileNotFoundError(f"Nothing is published in {self.path}")
-        return versions[-1]
+        return newest
 
     def has(self, tag: str) -> bool:
         """Whether the run or batch named ``tag`` has published here."""
-        return any(version.tag == tag for version in self.versions())
+        is_recent = any(version.tag == tag for version in islice(self.history(), RECENT_VERSIONS))
+        return is_recent or filesystem.exists(self.spark, self._tag_path(tag))
+
+    def _tag_path(self, tag: str) -> str:
+        return f"{self.path}/{OLDER_TAGS}/tag-{tag}"
 
     def stale_paths(self) -> list[str]:
         """What the current content no longer needs: superseded markers first, then their and stopped attempts' data.
@@ -85,25 +118,30 @@ class VersionedFolder:
         Nothing is removed here, since a reader or a writer may still be at work.
         """
         needed = {version.path for version in self.layers()}
+        markers = [(page, name[0]) for page, name in self._markers(f"{self.path}/{MARKERS}")]
+        attempts = [(self.path, name) for name in filesystem.list_names(self.spark, self.path)]
         return [
             f"{folder}/{name}"
-            for folder in (f"{self.path}/{MARKERS}", self.path)
-            for name in filesystem.list_names(self.spark, folder)
+            for folder, name in [*reversed(markers), *attempts]
             if VERSION_NAME.fullmatch(name) and f"{self.path}/{name}" not in needed
         ]
 
     def latest_number(self) -> int:
         """The number of the newest version, 0 without any."""
-        return max((version.number for version in self.versions()), default=0)
+        return next((version.number for version in self.history()), 0)
 
     @contextmanager
     def publishing(self, kind: str = FULL, tag: str | None = None) -> Iterator[str]:
         """Yield a fresh path to write to, and publish it if the block ends without an error."""
-        latest = self.latest_number()
+        recent = list(islice(self.history(), RECENT_VERSIONS))
+        latest = recent[0].number if recent else 0
         name = f"{latest + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}-{tag or 'untagged'}"
         if not VERSION_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         yield f"{self.path}/{name}"
+        # A tag is filed before its version ceases to be recent, so a stop in between loses nothing.
+        if len(recent) == RECENT_VERSIONS and not filesystem.exists(self.spark, self._tag_path(recent[-1].tag)):
+            filesystem.create_marker(self.spark, self._tag_path(recent[-1].tag))
         if self.latest_number() != latest:
             raise RuntimeError(f"Another writer published in {self.path} meanwhile")
-        filesystem.create_marker(self.spark, f"{self.path}/{MARKERS}/{name}")
+        filesystem.create_marker(self.spark, f"{self.path}/{_marker_path(name)}")
