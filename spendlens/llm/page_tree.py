@@ -26,12 +26,12 @@ FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 
 # Words in a class, id or role by which sites mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 # The marks that count inside a line too. There, "comment" or "header" more often styles code or a heading's link.
-INLINE_MARKS = frozenset("ad ads advert advertisement adverts hidden promo sponsor sponsored".split())
+INLINE_MARKS = frozenset("ad ads adsbygoogle advert advertisement adverts hidden promo sponsor sponsored".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _UNSEEN = "script|style|title|textarea|noscript|noembed|noframes|template|iframe|select|datalist"
@@ -84,7 +84,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = re.sub(r"\d+", "", " ".join(values.get(name, "") for name in ("id", "class", "role"))).split()
     words = (re.split(r"[-_]+", f"{name}-{_CAMEL_HUMP.sub('-', name)}".lower()) for name in names)
-    marks = {word for parts in words if not {"has", "with", "no"} & set(parts) for word in parts} & FURNITURE_WORDS
+    marks = {word for parts in words if _states_purpose(tag, parts) for word in parts} & FURNITURE_WORDS
     if tag in FURNITURE_TAGS:
         marks.add(tag)
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "").lower()):
@@ -94,6 +94,12 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     return ".".join([tag, *names]).lower(), frozenset(marks)
 
 
+def _states_purpose(tag: str, words: list[str]) -> bool:
+    """Whether a name says what its element is, unlike "has-sidebar", "content-sidebar" or an article's "tag-menu"."""
+    is_topic = tag == "article" and words[0] in ("category", "tag")
+    return not (is_topic or words[:2] == ["content", "sidebar"] or {"has", "with", "no"} & set(words))
+
+
 def _is_silent(tag: str, attributes: str) -> bool:
     """Whether an inline element's content is no part of the text: a control, an advert or something hidden."""
     if tag in _CONTROL_TAGS:

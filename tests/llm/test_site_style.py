@@ -75,6 +75,14 @@ def test_class_names_in_camel_case_are_read_word_by_word(name):
     assert node.region == (PLAIN if name in ("hasSidebar", "readMore", "xAdQz") else FURNITURE)
 
 
+def test_a_blog_post_stays_whatever_its_topics_and_layout_are_called(spark):
+    page = """<div class="content-sidebar-wrap"><div class="category-menu">Soups</div>
+        <article class="post category-social-media tag-menu"><h1>Title</h1><p>Body<ins class="adsbygoogle">Buy</ins>
+        <ol class="commentlist"><li>First!</ol><div id="disqus_thread">Second!</div></article>
+        <div class="sidebar-content">Archive</div></div>"""
+    assert rows_of(extract_main_text(pages(spark, [(1, "//a.example", page)])), "text") == [("Title\nBody",)]
+
+
 def test_odd_pages_are_answered_one_for_one(spark):
     lines = [prose(n, 20) for n in range(5000)]
     cases = [
