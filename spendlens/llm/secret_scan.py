@@ -26,12 +26,17 @@ LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 CONTEXT_LENGTH = 24
 
+# Names in code and paths vary as much as keys do, but words fill this share of each of their windows.
+WORD = re.compile(r"[A-Z]?(?<![a-z])(?=[a-z]*[aeiouy])[a-z]{3,20}(?![a-z])")
+MIN_WORD_SHARE = 0.6
+
 
 @dataclass(frozen=True)
 class CharacterClass:
     """An alphabet of secrets. A window of one of its ``runs`` is random from ``min_bits`` per character on.
 
-    A run must also hold each of the ``required`` patterns, which words and plain numbers do not.
+    A run must also hold each of the ``required`` patterns, which words and plain numbers do not. If
+    the alphabet also ``spells_names``, a run that reads as words from end to end is passed over.
     """
 
     kind: str
@@ -39,12 +44,13 @@ class CharacterClass:
     required: tuple[str, ...]
     window: int
     min_bits: float
+    spells_names: bool = False
 
 
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", r"[0-9A-Fa-f]{24,}", (r"\d", r"[A-Fa-f]"), 24, 3.0),
     CharacterClass("entropy_base32", r"[A-Z0-9]{20,}|[a-z0-9]{20,}", (r"\d\D+\d\D+\d",), 20, 3.5),
-    CharacterClass("entropy_base64", r".+", (r"[a-z][A-Z]", r"[A-Z][A-Z0-9]|\d[A-Za-z]"), 20, 3.9),
+    CharacterClass("entropy_base64", r".+", (r"[a-z][A-Z]", r"[A-Z][A-Z0-9]|\d[A-Za-z]"), 20, 3.9, spells_names=True),
 )
 
 # Candidates that look random and are harmless. Each pattern is searched in the candidate and the few
@@ -149,6 +155,7 @@ def _random_runs(
         for alphabet in classes
         for run in re.finditer(alphabet.runs, text[start:end])
         if all(re.search(pattern, run[0]) for pattern in alphabet.required)
+        and not (alphabet.spells_names and _reads_as_words(run[0], alphabet.window))
         and any(bits >= alphabet.min_bits for bits in window_entropies(run[0], alphabet.window))
     ]
     lead = min(start, CONTEXT_LENGTH)
@@ -156,6 +163,12 @@ def _random_runs(
     return [] if runs and any(match.end() > lead for match in allowed) else runs
 
 
+def _reads_as_words(run: str, window: int) -> bool:
+    blanked = WORD.sub(lambda word: " " * len(word[0]), run)
+    firsts = range(len(run) - window + 1)
+    return all(blanked.count(" ", first, first + window) >= MIN_WORD_SHARE * window for first in firsts)
+
+
 def window_entropies(run: str, window: int) -> Iterator[float]:
     """The Shannon entropy, in bits per character, of each window of a string from left to right.
 

@@ -61,6 +61,20 @@ def test_nearly_all_random_keys_are_found_whole(alphabet):
     assert sum((6, 46) in [span[1:] for span in secret_spans(text)] for text in texts) >= 294
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "AbstractHTTPRequestHandlerFactoryImpl",
+        "getXMLHttpRequestObjectFromWindow",
+        "org/en/latest/UserGuide/HTTPClientOptions2b",
+        "src/main/java/org/acme/JSONParserFactoryUTF8",
+    ],
+)
+def test_names_and_paths_are_no_secrets_unless_they_hold_a_key(name):
+    assert secret_spans(name) == []
+    assert [span.kind for span in secret_spans(f"{name}/{RANDOM_KEY}/{name}")] == ["entropy_base64"]
+
+
 def test_a_random_stretch_is_found_inside_a_dull_string():
     assert secret_spans("z" * 200 + RANDOM_KEY + "z" * 200) == [("entropy_base64", 0, 428)]
 
