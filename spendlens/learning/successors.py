@@ -18,8 +18,8 @@ from spendlens.functions.money import or_zero
 from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books, tally
 from spendlens.plans.joins import lookup
-from spendlens.plans.ordering import sum_before
 from spendlens.plans.scratch import materialize, self_tidying
+from spendlens.plans.sizing import spread
 
 # A program has closed once it is silent for this many months, in which it would have made this many payments.
 SILENT_MONTHS = 12
@@ -35,9 +35,6 @@ FALSE_CLOSURE_MONTHS = 21
 # "No successor" is given the odds that all but this share of the false closures stay below.
 FALSE_ALARM_SHARE = 0.03
 
-# A vendor weighs one over its new customers. The lightest, up to this share of a program's weight, are not asked.
-IGNORED_WEIGHT = 0.02
-
 # The chance that a true successor takes over any one vendor, and the most that a rise in bills adds to the log odds.
 TAKEOVER_RATE = 0.6
 MAX_RISE_EVIDENCE = 1.5
@@ -144,11 +141,11 @@ def _support(school_starts: Column | int) -> Column:
     return F.log1p(TAKEOVER_RATE / (1 - TAKEOVER_RATE) / by_chance).cast("decimal(20,9)")
 
 
-def _telling_vendors(orphaned: DataFrame, starts: DataFrame, prior: float) -> DataFrame:
-    """The orphaned vendors that are worth joining to their new customers, with their trial's number of ``vendors``.
+def _taken_vendors(orphaned: DataFrame, starts: DataFrame, prior: float) -> DataFrame:
+    """Every orphaned vendor that found a new customer, with the number of all its trial's ``vendors``.
 
-    The lightest are the ones with most customers. A trial is left out if even the most unlikely
-    school, taking over every vendor, would stay below the ``prior`` odds of no successor.
+    A trial is left out if even the most unlikely school, taking over every vendor, would stay below
+    the ``prior`` odds of no successor. Such a trial can neither name a school nor raise the bar.
     """
     everyone = _calendars(starts.withColumn("all", F.lit(0)), "all", F.count("*"), "starts").select("starts").scalar()
     counted = materialize(
@@ -158,15 +155,9 @@ def _telling_vendors(orphaned: DataFrame, starts: DataFrame, prior: float) -> Da
         .toDF("trial", "vendor", "new_customers", "all_starts")
     )
     is_taken = F.col("new_customers") > 0
-    weight = (1 / F.greatest("new_customers", F.lit(1.0))).cast("decimal(20,16)")
-    ordered = sum_before(counted, ["trial"], [F.desc("new_customers"), "vendor"], weight, "lighter", probe=counted)
-    weights = materialize(counted.groupBy("trial").agg(F.sum(weight).alias("all_weight")))
-    asked = materialize(
-        lookup(ordered, weights, ["trial"]).where(F.col("lighter") + weight > F.col("all_weight") * IGNORED_WEIGHT)
-    )
     utmost = F.sum(F.when(is_taken, _support(1))) + F.count("*") * math.log(1 - TAKEOVER_RATE) + MAX_RISE_EVIDENCE
-    promising = asked.groupBy("trial").agg(F.count("*").alias("vendors"), (utmost > prior).alias("is_promising"))
-    return lookup(asked.where(is_taken), materialize(promising.where("is_promising")), ["trial"])
+    promising = counted.groupBy("trial").agg(F.count("*").alias("vendors"), (utmost > prior).alias("is_promising"))
+    return lookup(counted.where(is_taken), materialize(promising.where("is_promising")), ["trial"])
 
 
 def _takeovers(orphaned: DataFrame, starts: DataFrame, bills: DataFrame, prior: float) -> DataFrame:
@@ -177,12 +168,9 @@ def _takeovers(orphaned: DataFrame, starts: DataFrame, bills: DataFrame, prior:
         return F.floor(month / 6)
 
     periods = F.explode(F.sequence(half_year(closure + first), half_year(closure + last)))
-    met = materialize(
-        _telling_vendors(orphaned, starts, prior)
-        .withColumn("period", periods)
-        .join(starts.withColumn("period", half_year(F.col("month"))), ["vendor", "period"])
-        .where((F.col("month") - closure).between(first, last))
-    )
+    taken = spread(materialize(_taken_vendors(orphaned, starts, prior))).withColumn("period", periods)
+    customers = lookup(taken, starts.withColumn("period", half_year(F.col("month"))), ["vendor", "period"])
+    met = materialize(customers.where((F.col("month") - closure).between(first, last)))
     school_starts = materialize(_calendars(starts, "entity_id", F.count("*"), "starts"))
     candidates = materialize(
         lookup(met, school_starts, ["entity_id"])

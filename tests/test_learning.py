@@ -205,16 +205,30 @@ def test_the_school_that_inherits_the_vendors_is_the_successor(spark):
         ("Unrelated", 2013, None, None, None),
         ("Vanished", 2012, None, None, None),
     ]
-    # The heir made 4 of the 46 first payments of that time, to 4 of the 5 vendors that tell anything.
+    # The heir made 4 of the 46 first payments of that time, to 4 of the closed program's 6 vendors.
     # Its bills rose from 12 to 60, where 0.6 of the closed program's 72 were expected. There are 23 schools.
     rise = 1.5 * math.tanh(43.2 * (48 - 43.2 / 2) / (72 + 43.2) / 1.5)
-    odds = (1 + 1.5 / (1 - math.exp(-4 / 46))) ** 4 * 0.4**5 * math.exp(rise)
-    assert successors.where("basis = 'vendors'").first().probability == pytest.approx(odds / (odds + 23), abs=1e-6)
+    odds = (1 + 1.5 / (1 - math.exp(-4 / 46))) ** 4 * 0.4**6 * math.exp(rise)
+    # Twenty schools made 2 first payments each, one to the supplier of everyone, and had no bills the year before.
+    rivals = 20 * (1 + 1.5 / (1 - math.exp(-20 * 2 / 46))) * 0.4**6 * math.exp(1.5 * math.tanh(-43.2 / 2 / 1.5))
+    heir = successors.where("basis = 'vendors'").first()
+    assert (heir.vendor_share, heir.probability) == pytest.approx((4 / 6, odds / (odds + rivals + 23)), abs=1e-6)
     for min_probability, programs in {0.95: [("Closed",), ("Heir",)], 0.999: [("Heir",)]}.items():
         joined = replace(town, crosswalk=extend_crosswalk(town.crosswalk, successors, min_probability))
         assert rows_of(joined.payments().where("entity_id = 1").select("program").distinct()) == programs
 
 
+def test_vendors_with_many_new_customers_can_name_the_successor(spark):
+    popular, schools = [f"Chain {n}" for n in range(6)], [building(n, f"School {n}") for n in range(1801)]
+    payments = [row for row in spending("Closed", [2013], [*popular, "Lapsed"]) if row["vendor"] != "Everyone"]
+    payments += [payment(program="School 0", vendor=vendor) for vendor in popular]
+    for n in range(1, 1801):
+        vendors = [popular[n % 6], *(f"Firm {number}" for number in range(20))]
+        payments += [payment(program=f"School {n}", vendor=vendor) for vendor in vendors]
+    found = infer_successors(books(spark, payments, schools))
+    assert rows_of(found, "successor_entity_id", "shared_vendors", "vendor_share") == [(0, 6, 6 / 7)]
+
+
 def test_ten_equal_successors_share_the_probability(spark):
     local, schools = [f"Shop {n}" for n in range(12)], [building(n, f"School {n}") for n in range(100)]
     payments = spending("Closed", [2012, 2013], local)
