@@ -1,8 +1,8 @@
 """Learning from the hand-made crosswalk which building a program name means.
 
-Every name is compared with the whole roster by three exact searches: for an equal name, for the most
-trigrams in common, and for the most words in common once slips are corrected. A logistic regression,
-trained on the crosswalk's own right and wrong candidates, then picks among what they find.
+Every name is compared with the roster's distinct names by three exact searches: for an equal name, for
+enough trigrams in common, and for enough words in common once slips are corrected. A logistic regression,
+trained on the crosswalk's own right and wrong candidates, then scores all that they find.
 """
 
 from __future__ import annotations
@@ -19,14 +19,11 @@ from spendlens.functions.names import GENERIC_WORDS, clean_name, fold_accents
 from spendlens.learning.folds import predict_out_of_fold
 from spendlens.operators.attribution import Books, alias_targets
 from spendlens.operators.matching import closest_entities, programs_without_alias
-from spendlens.plans.concurrency import run_all
-from spendlens.plans.joins import lookup
+from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.scratch import materialize, self_tidying
-from spendlens.plans.set_similarity import nearest_sets
 from spendlens.plans.sizing import spread
 
 MIN_WORD_SIMILARITY = Fraction(1, 8)
-WORD_CHOICES = 6
 MIN_LENGTH_FOR_SLIPS = 5
 MIN_CONFIDENCE = 0.25
 
@@ -44,16 +41,24 @@ def match_names(books: Books, folds: int = 3, min_confidence: float = MIN_CONFID
         .withColumn("name_words", _words(F.col("program")))
     )
     roster = materialize(books.roster().select("entity_id", "entity", _words(F.col("entity")).alias("entity_words")))
-    readings = materialize(_readings(names, roster))
-    pairs = _candidates(names, readings, roster).join(names.join(readings, "program", "left"), "program")
+    targets = roster.select("entity_id", "entity").toDF("known_entity_id", "known_entity")
+    wanted = materialize(
+        lookup(names, targets, ["known_entity_id"], "left")
+        .join(_readings(names, roster), "program", "left")
+        .withColumn("name_trigrams", _trigrams("name_words"))
+    )
+    # Buildings of the very same name score alike, and the lowest id wins a tie, so it stands for them all.
+    first_of_name = roster.groupBy("entity", "entity_words").agg(F.min("entity_id").alias("entity_id"))
+    offered = materialize(first_of_name.withColumn("entity_trigrams", _trigrams("entity_words")))
+    pairs = spread(materialize(_candidates(wanted, offered)))
 
     is_exact = clean_name(F.col("program")) == F.col("entity")
     examples = materialize(
-        spread(materialize(lookup(pairs, roster, ["entity_id"]))).select(
+        lookup_each(pairs, {"program": wanted, "entity_id": offered}).select(
             "program",
             "entity_id",
             is_exact.alias("is_exact"),
-            (F.col("entity_id") == F.col("known_entity_id")).cast("double").alias("label"),
+            (F.col("entity") == F.col("known_entity")).cast("double").alias("label"),
             _likeness(F.col("name_words"), F.col("entity_words"), F.col("reading"), is_exact).alias("likeness"),
         )
     )
@@ -77,6 +82,10 @@ def _telling(words: Column | str) -> Column:
     return F.array_except(words, F.lit(list(GENERIC_WORDS)))
 
 
+def _trigrams(words: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.array_join(_telling(words), " "), F.lit(r"(?=(\S{3}))")))
+
+
 def _spellings(word: Column) -> Column:
     """Generator: a word and, if it is long enough, the word less each letter. Words a slip apart share one."""
     shortened = F.transform(F.sequence(F.lit(1), F.length(word)), lambda place: F.overlay(word, F.lit(""), place, 1))
@@ -96,22 +105,35 @@ def _readings(names: DataFrame, roster: DataFrame) -> DataFrame:
     return found.groupBy("program").agg(F.collect_set(entry).alias("reading"))
 
 
-def _candidates(names: DataFrame, readings: DataFrame, roster: DataFrame) -> DataFrame:
-    """The pairs of ``program`` and ``entity_id`` that are worth scoring."""
+def _candidates(names: DataFrame, roster: DataFrame) -> DataFrame:
+    """Every pair of ``program`` and ``entity_id`` whose names are equal or reach a threshold of similarity."""
+    equal = lookup(names.withColumn("entity", clean_name(F.col("program"))), roster, ["entity"])
+    spelled = closest_entities(names, roster, choices=max(roster.count(), 1))
+    worded, pair = _sharing_words(names, roster), ["program", "entity_id"]
+    return equal.select(*pair).union(worded.select(*pair)).union(spelled.select(*pair)).distinct()
 
-    def members(words: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word)))).alias("members")
 
-    def by_words() -> DataFrame:
-        wanted = readings.select("program", members(F.col("reading.word")))
-        offered = roster.select(F.col("entity_id").alias("id"), members(_telling("entity_words")))
-        best = materialize(nearest_sets(wanted, offered, MIN_WORD_SIMILARITY, WORD_CHOICES))
-        return lookup(wanted, best, ["members"]).select("program", "id")
+def _sharing_words(names: DataFrame, roster: DataFrame) -> DataFrame:
+    """The pairs with enough words in common, counted over their full names or over their telling words alone."""
 
-    first_of_name = materialize(roster.groupBy("entity").agg(F.min("entity_id").alias("entity_id")))
-    equal = lookup(names.withColumn("entity", clean_name(F.col("program"))), first_of_name, ["entity"])
-    worded, spelled = run_all(names.sparkSession, by_words, lambda: closest_entities(names, roster))
-    return equal.select("program", "entity_id").union(worded).union(spelled.select("program", "entity_id")).distinct()
+    def by_word(rows: DataFrame, key: str, words: Column, sizes: str) -> DataFrame:
+        counts = F.struct(F.size(words).alias("full"), F.size(_telling(words)).alias("telling"))
+        return rows.select(key, counts.alias(sizes), F.explode(words).alias("word"))
+
+    def is_similar(kind: str) -> Column:
+        either = F.col("name_sizes")[kind] + F.col("entity_sizes")[kind] - F.col(kind)
+        enough = F.col(kind) * MIN_WORD_SIMILARITY.denominator >= either * MIN_WORD_SIMILARITY.numerator
+        return (F.col(kind) > 0) & enough
+
+    generic = F.array_intersect("name_words", F.lit(list(GENERIC_WORDS)))
+    read = F.array_union(generic, F.coalesce("reading.word", F.array()))
+    offered = by_word(roster, "entity_id", F.array_distinct("entity_words"), "entity_sizes")
+    return (
+        lookup(by_word(spread(names), "program", read, "name_sizes"), materialize(offered), ["word"])
+        .groupBy("program", "entity_id", "name_sizes", "entity_sizes")
+        .agg(F.count("*").alias("full"), F.count_if(~F.col("word").isin(*GENERIC_WORDS)).alias("telling"))
+        .where(is_similar("full") | is_similar("telling"))
+    )
 
 
 def _likeness(name_words: Column, entity_words: Column, reading: Column, is_exact: Column) -> Column:
@@ -124,15 +146,12 @@ def _likeness(name_words: Column, entity_words: Column, reading: Column, is_exac
         shared = F.size(F.array_intersect(left, right))
         return [shared / F.greatest(F.size(side), F.lit(1)) for side in (left, right)]
 
-    def trigrams(words: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.array_join(_telling(words), " "), F.lit(r"(?=(\S{3}))")))
-
     def leading_word(own: Column, other: Column) -> Column:
         return or_zero(F.array_max(F.transform(other, lambda word: spelling(F.get(own, 0), word))))
 
     shared_words = F.filter(reading, lambda entry: F.array_contains(entity_words, entry["word"]))
     return F.array(
-        *overlaps(trigrams(name_words), trigrams(entity_words)),
+        *overlaps(F.col("name_trigrams"), F.col("entity_trigrams")),
         *overlaps(name_words, entity_words),
         spelling(F.array_join(name_words, " "), F.array_join(entity_words, " ")),
         leading_word(name_words, entity_words),

@@ -105,6 +105,15 @@ def test_every_building_is_a_candidate_whatever_its_script_or_how_common_its_wor
     assert dict(rows_of(matched, "program", "predicted_entity_id")) == {**dict(aliases), **programs}
 
 
+def test_every_namesake_is_scored_and_generic_words_tell_them_apart(spark):
+    kinds = ["Elementary School"] * 6 + ["Middle School", "Academy", "Early Years Center", "High School", "High School"]
+    buildings = [building(number, f"Lincoln {kind}") for number, kind in enumerate(kinds, 1)]
+    buildings.append(building(12, "Middle House Academy"))
+    programs = {"Lincoln High Sch": 10, "Lincoln Early Years Ctr": 9, "Lincoln Elementary": 1, "Middle House Acad": 12}
+    matched = match_names(books(spark, [payment(program=name) for name in programs], buildings, []))
+    assert dict(rows_of(matched, "program", "predicted_entity_id")) == programs
+
+
 def test_any_number_of_categories_can_be_predicted(spark):
     rows = [payment(vendor=f"Firm {n}", category=f"Kind {n}", year=year) for n in range(1500) for year in (2016, 2017)]
     assert categorize(table(spark, "ledger", rows)).where("category = predicted_category").count() == 1500
