@@ -17,9 +17,10 @@ class Rule(NamedTuple):
 
 
 # The words by which a text is placed under a licence that they go on to name.
+_VERBS = "licensed|released|distributed|published|available|provided|covered|governed|modify it|subject"
 _UNDER = (
     r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
-    r"\b(?:licensed|released|distributed|published|available|provided|covered|governed|modify it|subject)"
+    rf"\b(?:{_VERBS})"
     r" (?:\w+ ){0,2}?(?:under|by|to) (?:\w+ ){0,8}?"
     r"|\blicenses this file to you under the |\bspdx license identifier (?:\w+ ){0,6}?|^license )"
 )
@@ -112,7 +113,14 @@ RULES = (
     Rule("LicenseRef-All-Rights-Reserved", "copyright? rights-reserved"),
 )
 
-# A sentence is about legal terms if it holds one of these, before normalisation. All others are ignored.
+# Every known sentence holds one of these in any case of letters, so others need not be normalised and compared.
+# They lie within single words, since any run of punctuation may stand between two.
+KEYWORDS = (
+    *(verb.split()[0] for verb in _VERBS.split("|")),
+    *"licen copyright reserved domain permission redistribut advertising endorse".split(),
+)
+
+# A sentence is about legal terms if it holds one of these, before normalisation. It then counts even if unknown.
 LEGAL_CUE = (
     r"(?i)licen[sc]|copyright|rights\W+reserved|redistribut|permission|warrant|public\W+domain|creative\W+commons"
     r"|advertising\W+materials|cc[ -]by\b|cc0\b|gpl|(?:released|distributed|published|available)\W+under"

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.license_rules import LEGAL_CUE, RULES, SENTENCES, Rule
+from spendlens.llm.license_rules import KEYWORDS, LEGAL_CUE, RULES, SENTENCES, Rule
 from spendlens.llm.tasks import whole_text
 from spendlens.plans.projection import with_columns_once
 
@@ -19,23 +19,36 @@ SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r#*/;-]*\n|\n(?<=SPDX-License-Ident
 
 
 def scan_licenses(
-    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES, cue: str = LEGAL_CUE
+    docs: DataFrame,
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
+    cue: str = LEGAL_CUE,
+    keywords: Sequence[str] = KEYWORDS,
 ) -> DataFrame:
     """Each row's ``doc_id``, the ``licenses`` that its text grants, and the ``sentence_ids`` behind them.
 
-    Sentences with a legal ``cue`` are normalised and mapped to the identifiers of the known
-    ``sentences`` that they hold, or to "unknown". The ``rules`` are matched against that sequence
+    Sentences are normalised and mapped to the identifiers of the known ``sentences`` that they hold,
+    or else to "unknown" if they have a legal ``cue``. The ``rules`` are matched against that sequence
     in order, each using up its sentences, so a missing, added or moved clause changes the verdict.
     ``unmatched_ids`` are those that no rule used, for review. Nothing is shuffled.
 
+    The ``keywords`` only save time: every known sentence must hold one. With none, all text is compared.
+
     Licences come once each, in the text's order. A null or empty text has empty lists, and a long
     one is read whole. Every row is answered, even if its id is null or the row is repeated. No
     documents give no rows.
     """
-    text = F.col("text")
-    legal = F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(cue))
-    identified = F.transform(F.transform(legal, _normalize), lambda sentence: _identify(sentence, sentences))
-    sentence_ids = F.when(text.rlike(cue), F.flatten(identified)).otherwise(F.array().cast("array<string>"))
+    text, keyword = F.col("text"), f"(?i){'|'.join(map(re.escape, keywords))}"
+
+    def may_count(part: Column) -> Column:
+        return part.rlike(keyword) | part.rlike(cue)
+
+    def read(sentence: Column) -> Column:
+        return F.struct(_normalize(sentence).alias("words"), sentence.rlike(cue).alias("is_legal"))
+
+    readings = F.transform(F.filter(F.split(text, SENTENCE_END), may_count), read)
+    identified = F.transform(readings, lambda reading: _identify(reading["words"], reading["is_legal"], sentences))
+    sentence_ids = F.when(may_count(text), F.flatten(identified)).otherwise(F.array().cast("array<string>"))
     rows = with_columns_once(docs.select("doc_id", whole_text().alias("text")), {"sentence_ids": sentence_ids})
 
     sequence = F.concat_ws("", F.transform("sentence_ids", lambda name: F.concat(F.lit("<"), name, F.lit(">"))))
@@ -53,9 +66,9 @@ def _normalize(sentence: Column) -> Column:
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 
-def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identify(sentence: Column, is_legal: Column, sentences: Mapping[str, str]) -> Column:
     known = F.concat_ws(" ", *(F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()))
-    return F.split(F.regexp_replace(known, "^$", UNKNOWN), " ")
+    return F.array_remove(F.split(F.regexp_replace(known, "^$", F.when(is_legal, UNKNOWN).otherwise("")), " "), "")
 
 
 def _apply(rules: Sequence[Rule], sequence: Column) -> Column:

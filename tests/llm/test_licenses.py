@@ -35,6 +35,18 @@ CASES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
     "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
     "Copyright (c) 2020 Acme. All rights reserved. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+    "This code is provided under Apache 2.0.": ["Apache-2.0"],
+    "Use is governed by MPL 2.0.": ["MPL-2.0"],
+    "Released freely under MIT.": ["MIT"],
+    "Covered by EPL 2.0. Subject to BSD-3-Clause. You may modify\nit under ISC.": ["EPL-2.0", "BSD-3-Clause", "ISC"],
+    "All _rights_ reserved. Placed in the _public_ domain.": [
+        "LicenseRef-All-Rights-Reserved",
+        "LicenseRef-Public-Domain",
+    ],
+    "\n".join([PERMISSION, SOURCE, BINARY, "Help is available.", 'This software is provided "as is".']): [
+        "BSD-2-Clause"
+    ],
+    "\n".join([PERMISSION, SOURCE, BINARY, ENDORSEMENT.replace("permission", "consent"), AS_IS]): ["BSD-3-Clause"],
     MIT: ["MIT"],
     GNU: ["LGPL-2.1-or-later"],
     "\n".join([PERMISSION, SOURCE, BINARY, ENDORSEMENT, AS_IS]): ["BSD-3-Clause"],
@@ -57,6 +69,11 @@ def test_sentences_in_the_right_order_make_a_licence(findings, text):
     assert findings[text].licenses == CASES[text]
 
 
+def test_results_are_equal_with_and_without_the_prefilter(spark, findings):
+    unfiltered = scan_licenses(documents(spark, list(enumerate(CASES))), keywords=())
+    assert unfiltered.orderBy("doc_id").collect() == list(findings.values())
+
+
 def test_an_added_clause_is_left_for_review(findings):
     altered = next(row for text, row in findings.items() if "Military" in text)
     assert altered.unmatched_ids == ["bsd-permission", "bsd-source", "bsd-binary", "unknown", "as-is"]
