@@ -7,6 +7,7 @@ What a site repeats has little entropy, in its layout and its words, and is cut
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,11 @@ ATTENUATION = 0.9
 
 # Adverts and comments differ from page to page like articles do, and a small site repeats too little to
 # tell. So a node's importance is weighed by the region that the page's own markup puts it in.
-REGION_WEIGHTS = {ARTICLE: 4.0, PLAIN: 1.0, FORM: 0.25, FURNITURE: 0.25}
+REGION_WEIGHTS = {ARTICLE: 4.0, PLAIN: 1.0, FURNITURE: 0.25}
+
+# A form may wrap a whole page, and an article may be a mere teaser. So text in these regions is weighed
+# down only beside an article that is longer than all of it. Elsewhere it counts as plain.
+UNMARKED = (PLAIN, FORM)
 BESIDE_ARTICLE_WEIGHT = 0.25
 
 NODES_TYPE = (
@@ -118,7 +123,8 @@ def _outline_nodes(page: Page) -> list[tuple]:
 
 
 def _digest(page: Page) -> int:
-    own_text = "\n".join(block for node, block in page.blocks if node.region in (ARTICLE, PLAIN))
+    regions = (ARTICLE, PLAIN) if _has_main_article(page) else (ARTICLE, *UNMARKED)
+    own_text = "\n".join(block for node, block in page.blocks if node.region in regions)
     return hash_text(own_text, page.nodes[0].key)
 
 
@@ -157,14 +163,27 @@ def _merge(outlines: DataFrame) -> DataFrame:
     return styled.join(spread, "node", "left").select("site", "node", "parent", "label", "pages", "styles", *rounded)
 
 
+def _has_main_article(page: Page) -> bool:
+    """Whether one marked article holds more text than the unmarked regions do outside their links."""
+    outermost, article_chars, unmarked_chars = {}, Counter(), 0
+    for node in page.nodes:
+        if node.region == ARTICLE:
+            outermost[node] = outermost.get(node.parent, node)
+            article_chars[outermost[node]] += sum(map(len, node.blocks))
+        elif node.region in UNMARKED:
+            unmarked_chars += max(sum(map(len, node.blocks)) - node.linked_chars, 0)
+    return max(article_chars.values(), default=0) > unmarked_chars
+
+
 def _weights(page: Page) -> dict[Node, float]:
     """What the page's own markup says about each node that holds text."""
     chars = {node: sum(map(len, node.blocks)) for node in page.nodes if node.blocks}
     core = max((node for node in chars if node.region == ARTICLE), key=chars.get, default=None)
+    is_beside = _has_main_article(page)
 
     def weight(node: Node) -> float:
-        if node.region != PLAIN:
+        if node.region not in UNMARKED:
             return math.inf if node is core else REGION_WEIGHTS[node.region]
-        return BESIDE_ARTICLE_WEIGHT if core else REGION_WEIGHTS[PLAIN] * (1 - node.linked_chars / chars[node])
+        return BESIDE_ARTICLE_WEIGHT if is_beside else REGION_WEIGHTS[PLAIN] * (1 - node.linked_chars / chars[node])
 
     return {node: weight(node) for node in chars}

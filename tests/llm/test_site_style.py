@@ -69,6 +69,13 @@ def test_changing_furniture_goes_by_its_markup_and_a_copied_article_stays(spark)
     assert texts == [(f"Title {n}\n{prose(7, 200)}\nLast",) for n in range(9)]
 
 
+def test_the_tree_finds_a_story_beside_a_teaser_or_inside_a_form(spark):
+    rows = [(n, "//a.example", f"{unmarked_page(n)}<article>Next: part {n}</article>") for n in range(20)]
+    rows += [(n, "//b.example", f"<form>{unmarked_page(n)}</form>") for n in range(20, 40)]
+    texts = dict(rows_of(extract_main_text(pages(spark, rows)), "page_id", "text"))
+    assert texts == {n: "\n".join(story(n) + [f"Next: part {n}"] * (n < 20)) for n in range(40)}
+
+
 @pytest.mark.parametrize("name", ["cookieBanner", "sideBar", "AdSlot", "NAV", "hasSidebar", "readMore", "xAdQz"])
 def test_class_names_in_camel_case_are_read_word_by_word(name):
     [(node, _)] = parse_page(f'<div class="{name}">text</div>', "site").blocks
