@@ -15,6 +15,7 @@ from spendlens.functions.money import or_zero
 from spendlens.functions.names import any_of, clean_name, fold_accents
 from spendlens.operators.roster import has_coordinates
 from spendlens.plans.joins import lookup
+from spendlens.plans.ordering import last_before
 from spendlens.plans.scratch import materialize, self_tidying
 
 # What agreeing on each attribute adds to a pair's score, and what differing takes away.
@@ -22,7 +23,7 @@ EVIDENCE = {"name": (6, 3), "street": (4, 1), "spot": (3, 1), "entity_type": (1,
 MIN_SCORE = 3
 
 ANCHORS = ("name", "street", "spot")
-DETAILS = ("entity_type", "band", "size")
+DETAILS = ("entity_type", "band")
 
 # Headcounts agree if they differ by at most this share of the larger, and coordinates if equal in so many places.
 SIZE_TOLERANCE = 0.25
@@ -38,11 +39,7 @@ def link_buildings(edition: DataFrame, entities: DataFrame) -> DataFrame:
     """
     described = materialize(edition.withColumn("new", _description()))
     known = materialize(entities.select("entity_id", _description().alias("old")))
-    rows = described.select("new").distinct()
-
-    # Buildings that share a key are alike in it, so the first stands for all; finer keys find the others.
-    firsts = known.select("entity_id", _keys("old")).groupBy("key").agg(F.min("entity_id").alias("entity_id"))
-    met = lookup(rows.select("new", _keys("new")), materialize(firsts), ["key"]).drop("key").distinct()
+    met = _candidates(described.select("new").distinct(), known)
     gap = F.abs(F.col("new.headcount") - F.col("old.headcount"))
     links = (
         lookup(materialize(met), known, ["entity_id"])
@@ -54,6 +51,30 @@ def link_buildings(edition: DataFrame, entities: DataFrame) -> DataFrame:
     return lookup(described, materialize(links), ["new"], "left").select(*edition.columns, "linked_entity_id")
 
 
+def _candidates(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a ``new`` description and an ``entity_id``, among which is each row's best building.
+
+    Buildings form a group if they share a key and lack the same attributes. Under the key of all that a
+    row has in common with its best building, only the headcount can set the others of the group back.
+    So a group offers the nearest headcount on either side, and its lowest id where none can be compared.
+    """
+    group, first = ["key", "lacking"], F.min("entity_id").alias("entity_id")
+    lacking = F.concat_ws(" ", *(F.when(F.col("old")[name].isNull(), name) for name in ANCHORS + DETAILS))
+    keyed = known.select("entity_id", "old.headcount", lacking.alias("lacking"), _keys("old"))
+    sizes = materialize(keyed.groupBy(*group, "headcount").agg(first))
+    is_sized = F.col("headcount").isNotNull().alias("is_sized")
+    groups = materialize(sizes.groupBy(*group, is_sized).agg(first, F.count("*").alias("sizes")))
+    asked = materialize(lookup(rows.select("new", _keys("new")), groups, ["key"]))
+
+    undecided = asked.where(F.col("sizes") > 1).select(*group, "new.headcount", "new")
+    lined_up = materialize(undecided.unionByName(sizes, allowMissingColumns=True).dropna(subset="headcount"))
+    is_row, met = F.col("new").isNotNull(), asked.select("new", "entity_id")
+    for direction in (F.asc, F.desc):
+        scanned = last_before(lined_up, group, [direction("headcount"), is_row], F.col("entity_id"), "near", lined_up)
+        met = met.union(scanned.where(is_row & F.col("near").isNotNull()).select("new", "near"))
+    return met.distinct()
+
+
 def _description() -> Column:
     """A building's attributes without what editions write differently: case, punctuation, accents and signs."""
 
@@ -68,7 +89,6 @@ def _description() -> Column:
         F.when(has_coordinates(), spot).alias("spot"),
         "entity_type",
         "band",
-        F.floor(F.log1p(headcount) / SIZE_TOLERANCE).alias("size"),
         headcount.alias("headcount"),
     )
 
@@ -88,7 +108,7 @@ def _keys(side: str) -> Column:
 
 
 def _score(gap: Column) -> Column:
-    agrees = {name: F.col("new")[name] == F.col("old")[name] for name in EVIDENCE}
+    agrees = {name: F.col("new")[name] == F.col("old")[name] for name in ANCHORS + DETAILS}
     agrees["size"] = gap <= SIZE_TOLERANCE * F.greatest("new.headcount", "old.headcount")
     points = (F.when(agrees[name], gain).when(~agrees[name], -loss) for name, (gain, loss) in EVIDENCE.items())
     return sum(map(or_zero, points))

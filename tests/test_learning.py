@@ -277,6 +277,17 @@ def test_buildings_are_recognised_after_a_rename_or_a_move_but_not_by_their_ids(
     assert dict(rows_of(linked, "entity", "linked_entity_id")) == {**expected, None: None}
 
 
+def test_of_near_twins_the_best_and_then_the_closest_in_headcount_wins(spark):
+    site = {"address": "1 Main St.", "entity_type": "Public", "band": "K-5"}
+    hill = {**site, "address": "9 Hill Rd"}
+    roster = [building(n, f"Twin {n}", size, **site) for n, size in enumerate([92, 100, 106, 106, 112], 1)]
+    roster += [building(6, "Elm", 50, **{**hill, "band": "9-12"}), building(7, "Ash", 50, **{**hill, "band": None})]
+    expected = {101: 2, 103: 2, 105: 3, 106: 3, 120: 5, None: 1, 50: 7}
+    edition = [building(0, "Renamed", size, **(hill if size == 50 else site)) for size in expected]
+    linked = link_buildings(table(spark, "entities", edition), table(spark, "entities", roster))
+    assert dict(rows_of(linked, "headcount", "linked_entity_id")) == expected
+
+
 def test_sketches_hold_their_bounds_when_vendors_far_outnumber_their_slots(spark):
     vendor = F.expr("case when id % 3 = 0 then 'hot' when id % 200 = 1 or id % 300 = 2 then 'warm' else string(id) end")
     ledger = spark.range(300_000).select(vendor, F.lit("Parks"), F.lit(2015)).toDF("vendor", "dept_name", "year")
