@@ -85,8 +85,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     # Most documents are alone and lead themselves, so only real groups are joined back.
     groups = linked.groupBy("component").agg(first.alias("leader"), F.sum("rows").alias("size"))
     leaders = materialize(groups.where("size > 1"))
-    led = materialize(lookup(linked, leaders, ["component"]).select("fingerprint", "leader"))
-    return lookup(prints, led, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "key"))
+    led = materialize(lookup(linked, leaders, ["component"], narrow=True).select("fingerprint", "leader"))
+    return lookup(prints, led, ["fingerprint"], "left", narrow=True).withColumn("leader", F.coalesce("leader", "key"))
 
 
 def close_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -52,5 +52,5 @@ def _elect_leaders(links: DataFrame, number: int) -> DataFrame:
 
 def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     """Replace the node ids in ``columns`` by their leaders, where they have one."""
-    joined = lookup_each(rows, {name: leaders.toDF(name, f"_new_{name}") for name in columns}, "left")
+    joined = lookup_each(rows, {name: leaders.toDF(name, f"_new_{name}") for name in columns}, "left", narrow=True)
     return joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns}).select(*rows.columns)

@@ -117,6 +117,16 @@ def test_components_span_long_chains_and_stars(spark):
     assert sorted([node for _, node in members] for _, members in groupby(labelled, lambda row: row[0])) == expected
 
 
+def test_components_do_not_broadcast_a_table_of_leaders_that_is_near_the_limit(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.set(sizing.BROADCAST_BYTES_SETTING, "50000")
+    nodes = session.range(500).toDF("node")
+    labelled = with_components(nodes, "node", nodes.selectExpr("0L AS a", "node AS b"))
+    assert "Broadcast" not in physical_plan(labelled)
+    assert rows_of(labelled, "node", "component") == [(node, 0) for node in range(500)]
+
+
 def test_sums_within_a_distance_are_exact_in_dense_towns_and_at_the_edges_of_the_map(spark):
     draw = random.Random(3)
     spots = [(40 + draw.gauss(0, 0.01), -100 + draw.gauss(0, 0.01)) for _ in range(500)]
