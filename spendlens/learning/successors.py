@@ -9,7 +9,11 @@ The same search is run with false closure dates, and what it finds there sets th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books, tally
 from spendlens.plans.joins import lookup
 from spendlens.plans.scratch import materialize, self_tidying
-from spendlens.plans.sizing import spread
+from spendlens.plans.shipping import ship_package
 
 # A program has closed once it is silent for this many months, in which it would have made this many payments.
 SILENT_MONTHS = 12
@@ -39,6 +43,16 @@ FALSE_ALARM_SHARE = 0.03
 TAKEOVER_RATE = 0.6
 MAX_RISE_EVIDENCE = 1.5
 
+# Support is summed in whole billionths, so that equal schools tie in whatever order their vendors are added.
+SUPPORT_UNITS = 1e9
+
+# A task weighs a block of schools against a block of trials, which list about this many vendors each.
+VENDORS_PER_BLOCK = 2_000_000
+
+TAKEOVER = pa.schema(
+    {"row": pa.int64(), "entity_id": pa.int64(), "shared_vendors": pa.int64(), "log_odds": "f8", "crowd": "f8"}
+)
+
 
 @self_tidying
 def infer_successors(books: Books) -> DataFrame:
@@ -55,7 +69,8 @@ def infer_successors(books: Books) -> DataFrame:
     current = programs.where(F.col("is_current") & F.col("entity").isNotNull()).select("program", "entity_id")
 
     spans = dated.groupBy("program", "vendor").agg(F.min("month").alias("since"), F.max("month").alias("until"))
-    ties = materialize(spans.withColumn("vendor", signature(F.col("vendor")))).where(F.col("vendor") != "")
+    payee = F.xxhash64(signature(F.coalesce("vendor", F.lit(""))))
+    ties = materialize(spans.withColumn("vendor", payee)).where(F.col("vendor") != F.xxhash64(F.lit("")))
     starts = materialize(
         lookup(ties, current, ["program"]).groupBy("vendor", "entity_id").agg(F.min("since").alias("month"))
     )
@@ -161,31 +176,98 @@ def _taken_vendors(orphaned: DataFrame, starts: DataFrame, prior: float) -> Data
 
 
 def _takeovers(orphaned: DataFrame, starts: DataFrame, bills: DataFrame, prior: float) -> DataFrame:
-    """Every trial and school that took over any of its vendors, with the ``log_odds`` against chance."""
-    closure, (first, last) = F.col("trial.closure"), HANDOVER_MONTHS
-
-    def half_year(month: Column) -> Column:
-        return F.floor(month / 6)
-
-    periods = F.explode(F.sequence(half_year(closure + first), half_year(closure + last)))
-    taken = spread(materialize(_taken_vendors(orphaned, starts, prior))).withColumn("period", periods)
-    customers = lookup(taken, starts.withColumn("period", half_year(F.col("month"))), ["vendor", "period"])
-    met = materialize(customers.where((F.col("month") - closure).between(first, last)))
-    school_starts = materialize(_calendars(starts, "entity_id", F.count("*"), "starts"))
-    candidates = materialize(
-        lookup(met, school_starts, ["entity_id"])
-        .withColumn("support", _support(_around_closure("starts", first, last)))
-        .groupBy("trial", "entity_id", "vendors")
-        .agg(F.count("*").alias("shared_vendors"), F.sum("support").alias("support"))
-    )
+    """Per trial and block of schools, the likeliest that took over any vendor, with its ``log_odds`` against chance.
 
-    # Bills are taken as Poisson counts, which rise by the inherited share or else not at all.
-    before, after = _around_closure("bills", -11, 0), _around_closure("bills", 1, 12)
-    inherited = F.col("trial.yearly_bills") * TAKEOVER_RATE
-    rise = inherited * (after - before - inherited / 2) / (before + after + inherited)
-    by_vendors = F.col("support") + F.col("vendors") * math.log(1 - TAKEOVER_RATE)
-    log_odds = by_vendors + MAX_RISE_EVIDENCE * F.tanh(rise / MAX_RISE_EVIDENCE)
-    return lookup(candidates, materialize(bills), ["entity_id"]).withColumn("log_odds", log_odds).drop("bills")
+    ``crowd`` is the odds of all such schools of the block, as a multiple of the likeliest's. A supplier of
+    everyone pairs most trials with most schools, so pairs are summed where they arise and never become rows.
+    """
+    spark = starts.sparkSession
+    ship_package(spark)
+    trials = materialize(
+        _taken_vendors(orphaned, starts, prior)
+        .groupBy("trial", "vendors", "all_starts")
+        .agg(F.collect_list(F.struct("vendor", "new_customers")).alias("taken"))
+    )
+    listed = trials.agg(F.sum(F.size("taken"))).first()[0] or 0
+    trial_blocks, school_blocks = (1 + count // VENDORS_PER_BLOCK for count in (listed, starts.count()))
+    school_blocks = max(school_blocks, spark.sparkContext.defaultParallelism // trial_blocks)
+
+    def dealt(rows: DataFrame, trial_block: Column, school_block: Column) -> DataFrame:
+        placed = rows.select("*", trial_block.alias("across"), school_block.alias("down"))
+        tile = (F.col("across") * school_blocks + F.col("down")).cast("int")
+        return placed.select(*rows.columns, tile.alias("tile")).repartitionById(trial_blocks * school_blocks, "tile")
+
+    def one_of(blocks: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+    def each_of(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def weigh(trials: pa.Table, schools: pa.Table) -> pa.Table:
+        found = _weigh_block(trials, schools.sort_by("entity_id"), prior) if len(trials) and len(schools) else ()
+        best = pa.Table.from_struct_array(pa.array(list(found), pa.struct(TAKEOVER)))
+        about = trials.select(["trial", "vendors"]).take(best["row"])
+        return pa.table([*about.columns, *best.columns[1:]], [*about.column_names, *best.column_names[1:]])
+
+    first_payments = starts.groupBy("entity_id").agg(F.collect_list(F.struct("vendor", "month")).alias("starts"))
+    schools = dealt(first_payments.join(bills, "entity_id"), each_of(trial_blocks), one_of(school_blocks, "entity_id"))
+    asked = dealt(trials, one_of(trial_blocks, "trial"), each_of(school_blocks))
+    figures = "vendors bigint, entity_id bigint, shared_vendors bigint, log_odds double, crowd double"
+    schema = f"trial {trials.schema['trial'].dataType.simpleString()}, {figures}"
+    return asked.groupBy("tile").cogroup(schools.groupBy("tile")).applyInArrow(weigh, schema)
+
+
+def _entries(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """For lists of structs: the row of every entry, and then each field."""
+    whole = lists.combine_chunks()
+    rows = np.repeat(np.arange(len(whole)), whole.value_lengths().to_numpy())
+    return [rows, *(field.to_numpy(False) for field in whole.flatten().flatten())]
+
+
+def _weigh_block(trials: pa.Table, schools: pa.Table, prior: float) -> Iterator[tuple]:
+    """A ``TAKEOVER`` for each trial that has one. A false closure counts only if it could beat the ``prior``."""
+    starts, ids = _entries(schools["starts"]), schools["entity_id"].to_pylist()
+    by_vendor = np.argsort(starts[1], kind="stable")
+    school, vendor, month = (values[by_vendor] for values in starts)
+    payer, bill_month, bills = _entries(schools["bills"])
+    about, (first, last) = trials["trial"].combine_chunks(), HANDOVER_MONTHS
+    closures, is_true, yearly = (about.field(name).to_numpy(False) for name in ("closure", "is_true", "yearly_bills"))
+    penalties = trials["vendors"].to_numpy() * math.log(1 - TAKEOVER_RATE)
+    floors = np.where(is_true, 0, np.maximum((prior - penalties - MAX_RISE_EVIDENCE) * SUPPORT_UNITS - 1, 0))
+
+    for closure in np.unique(closures):
+        rows = np.flatnonzero(closures == closure)
+        in_handover = (month >= closure + first) & (month <= closure + last)
+        takers, taken = school[in_handover], vendor[in_handover]
+        owner, sought, new_customers = _entries(trials["taken"].take(rows))
+        lows, highs = np.searchsorted(taken, sought), np.searchsorted(taken, sought, "right")
+        is_here = highs > lows
+        owner, lows, highs = owner[is_here], lows[is_here], highs[is_here]
+
+        customers = np.ones(len(taken))
+        customers[lows] = new_customers[is_here]
+        meetings = customers[np.searchsorted(taken, taken)] * np.bincount(takers)[takers]
+        by_chance = -np.expm1(-meetings / trials["all_starts"][rows[0]].as_py())
+        support = np.rint(np.log1p(TAKEOVER_RATE / (1 - TAKEOVER_RATE) / by_chance) * SUPPORT_UNITS)
+        year = (bill_month - closure - 1) // 12
+        before, after = (np.bincount(payer, bills * (year == offset), len(ids)) for offset in (-1, 0))
+        gain, volume = after - before, before + after
+
+        runs = list(map(slice, lows.tolist(), highs.tolist()))
+        for start, end in pairwise([*np.flatnonzero(np.diff(owner, prepend=-1)).tolist(), len(owner)]):
+            row, own = rows[owner[start]], runs[start:end]
+            met = np.concatenate([takers[run] for run in own])
+            totals = np.bincount(met, np.concatenate([support[run] for run in own]))
+            if not len(rivals := np.flatnonzero(totals > floors[row])):
+                continue
+            # Bills are taken as Poisson counts, which rise by the inherited share or else not at all.
+            inherited = yearly[row] * TAKEOVER_RATE
+            rise = inherited * (gain[rivals] - inherited / 2) / (volume[rivals] + inherited)
+            by_vendors = totals[rivals] / SUPPORT_UNITS + penalties[row]
+            log_odds = by_vendors + MAX_RISE_EVIDENCE * np.tanh(rise / MAX_RISE_EVIDENCE)
+            best = log_odds.argmax()
+            crowd = np.exp(log_odds - log_odds[best]).sum()
+            yield row, ids[rivals[best]], np.count_nonzero(met == rivals[best]), log_odds[best], crowd
 
 
 def _likeliest(takeovers: DataFrame, closed: DataFrame, prior: float) -> DataFrame:
@@ -203,9 +285,9 @@ def _likeliest(takeovers: DataFrame, closed: DataFrame, prior: float) -> DataFra
     real = takeovers.where(F.col("trial.is_true")).withColumn("program", program)
     choice = F.struct(F.col("entity_id").alias("candidate_id"), "shared_vendors", "vendors", log_odds.alias("best"))
     best = real.groupBy("program").agg(F.min_by(choice, F.struct(-log_odds, "entity_id")).alias("choice"))
-    all_odds = F.sum(F.exp(log_odds - F.col("best"))) + F.exp(none - F.col("best"))
+    all_odds = F.sum(F.col("crowd") * F.exp(log_odds - F.col("best"))) + F.exp(none - F.col("best"))
     return (
-        lookup(real.select("program", log_odds), materialize(best.select("program", "choice.*")), ["program"])
+        lookup(real.select("program", log_odds, "crowd"), materialize(best.select("program", "choice.*")), ["program"])
         .where(F.col("best") > none)
         .groupBy("program", "candidate_id", "shared_vendors", "vendors", "best")
         .agg(F.round(1 / all_odds, 6).alias("probability"))
