@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.plans.ordering import latest_rows
-from spendlens.plans.sizing import partitions_for, source_bytes
+from spendlens.plans.sizing import partitions_for_parquet, source_bytes
 from spendlens.sources import buckets, filesystem
 from spendlens.sources.versions import CHANGES, COMPACTED, FULL, MERGED, Version, VersionedFolder
 
@@ -105,7 +105,7 @@ class KeyedTable:
         self.folder = VersionedFolder(self.spark, path)
         self.keys = list(keys)
         self.initial = initial
-        self.buckets = self._stored_buckets() or buckets or partitions_for(self.spark, source_bytes(initial))
+        self.buckets = self._stored_buckets() or buckets or partitions_for_parquet(self.spark, source_bytes(initial))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content."""

@@ -13,6 +13,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendlens.plans import sizing
+from spendlens.plans.scratch import materialize
 from spendlens.schemas import TEXT_LINES
 from spendlens.sources import report_files, stored_tables
 from spendlens.sources.stored_tables import AppendTable, KeyedTable
@@ -219,6 +221,16 @@ def test_stored_rows_meet_changes_bucket_by_bucket_and_are_not_rewritten(large_s
     assert rows_of(reopened.read(only=rows(2, 3, ""))) == rows_of(rows(2, 3, "newer"))
 
 
+def test_a_larger_table_gets_more_buckets_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "PARQUET_BYTES_PER_TASK", 8000)
+    rows = materialize(spark.range(3000 * cores).select(F.xxhash64("id").alias("id")))
+    table = KeyedTable(tmp_path, ["id"], rows)
+    table.replace(rows)
+    assert len(list(tmp_path.glob("*/part-*"))) >= 3 * cores
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_appended_batches_are_merged_without_loss(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
     table = AppendTable(spark, tmp_path, "id bigint, parity int", partition_by=["parity"])
