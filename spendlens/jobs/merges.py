@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spendlens.jobs.loading import quarantine
 from spendlens.operators import ingest, revisions
 from spendlens.plans.joins import lookup
-from spendlens.plans.ordering import latest_rows
 from spendlens.plans.scratch import materialize, self_tidying, tidied
 from spendlens.schemas import LEDGER_COLUMNS, LINE_KEY, LINE_POSITION, ROSTER_FIELDS
+from spendlens.session import bounded_tasks
 from spendlens.sources.stored_tables import KeyedTable
 
 
@@ -20,7 +20,8 @@ def stored_ledger(path: str, initial: DataFrame) -> KeyedTable:
     """A stored ledger, keyed by voucher line. A new one is filled with ``initial``, the only time it is shuffled."""
     ledger = KeyedTable(path, LINE_KEY, initial.select(*LEDGER_COLUMNS))
     if not ledger.version():
-        ledger.replace(initial)
+        with bounded_tasks(initial):
+            ledger.replace(initial)
     return ledger
 
 
@@ -47,8 +48,9 @@ def merge_exports(
     with tidied(ledger.spark):
         judged = materialize(ingest.for_storage(ingest.judge_ledger_lines(lines).withColumn("reason", reason)))
         quarantine(ingest.rejected(judged), quarantine_folder)
-        winners = latest_rows(ingest.accepted(judged), LINE_KEY, LINE_POSITION)
-        ledger.upsert(winners.withColumn("loaded_at", F.lit(loaded_at.isoformat() if loaded_at else None)))
+        incoming = ingest.accepted(judged).withColumn("loaded_at", F.lit(loaded_at.isoformat() if loaded_at else None))
+        with bounded_tasks(judged):
+            ledger.upsert(incoming, latest_by=LINE_POSITION)
     return ledger.read_with_outcomes(since=before)
 
 

@@ -111,14 +111,21 @@ class KeyedTable:
         """Make ``rows`` the whole content."""
         self._write(self._dealt(self._packed(rows)), FULL, tag)
 
-    def upsert(self, rows: DataFrame, remove_if: Column | None = None, tag: str | None = None) -> None:
-        """Store ``rows``, one per key, in a single step. A row that meets ``remove_if`` removes its key instead."""
+    def upsert(
+        self, rows: DataFrame, remove_if: Column | None = None, tag: str | None = None, latest_by: Sequence[str] = ()
+    ) -> None:
+        """Store ``rows``, one per key, in a single step. A row that meets ``remove_if`` removes its key instead.
+
+        With ``latest_by``, a key may have several rows, and the greatest in those columns wins.
+        """
         if due := _due_for_merging(self.folder):
             if due == self.folder.layers():
                 self.compact()
             else:
                 self._write(self._net_changes(due), f"{MERGED}{due[0].first}", due[-1].tag)
-        self._write(self._dealt(self._packed(rows, remove_if)), CHANGES, tag)
+        order = [F.struct(*latest_by).alias("_order")] if latest_by else []
+        changes = self._dealt(self._packed(rows, remove_if, *order))
+        self._write(latest_rows(changes, [KEY], ["_order"]).drop("_order") if order else changes, CHANGES, tag)
 
     def compact(self) -> None:
         """Fold all layers into one, so that reads are plain scans again."""
@@ -180,9 +187,10 @@ class KeyedTable:
     def _key(self) -> Column:
         return F.struct(*self.keys).cast(self.initial.select(*self.keys).schema.toNullable()).alias(KEY)
 
-    def _packed(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
+    def _packed(self, rows: DataFrame, remove_if: Column | None = None, *others: Column) -> DataFrame:
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        return rows.select(self._key(), *_typed(self.initial.drop(*self.keys).schema), removed.alias("_removed"))
+        values = _typed(self.initial.drop(*self.keys).schema)
+        return rows.select(self._key(), *values, removed.alias("_removed"), *others)
 
     def _unpacked(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*(f"{KEY}.{name}" if name in self.keys else name for name in self.initial.columns), *others)
