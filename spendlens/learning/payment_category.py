@@ -16,6 +16,7 @@ from spendlens.operators.trends import OPEN_YEAR
 from spendlens.plans.joins import lookup, lookup_each
 from spendlens.plans.scratch import materialize, self_tidying
 from spendlens.plans.sizing import spread
+from spendlens.session import bounded_tasks
 
 INPUTS = ["vendor", "program", "dept_name", "month_num", "band"]
 
@@ -29,11 +30,15 @@ BACK_OFF_ROWS = {"payee": 0.5, "trade": 5.0, "unit": 60.0, "department": 20.0, "
 # see nearly all categories, each add only their commonest.
 OWN, BROAD = ("payee", "trade", "unit"), ("department", "month", "size")
 
+# About how many times as much memory a case's candidates take as the case. It only sizes tasks.
+CANDIDATE_GROWTH = 8
+
 
 def categorize(ledger: DataFrame, open_year: int = OPEN_YEAR) -> DataFrame:
     """Learn from the categorized rows before ``open_year``, and return all others with a ``predicted_category``."""
     is_example = (F.col("year") < open_year) & F.col("category").isNotNull()
-    return predict_categories(ledger.where(is_example), ledger.where(~is_example))
+    with bounded_tasks(ledger):
+        return predict_categories(ledger.where(is_example), ledger.where(~is_example))
 
 
 @self_tidying
@@ -50,7 +55,9 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     # The rows to predict cluster in the newest files, so they are dealt out before the costly part.
     cases = materialize(rows.hint("rebalance").withColumn("band", band).withColumn("case", values))
     priors = classes.select("category", (F.col("seen") / examples).alias("prior"))
-    predictions = materialize(_likeliest(cases.select("case").distinct(), cells, priors, commonest))
+    distinct = materialize(cases.select("case").distinct().withColumn("case_id", F.monotonically_increasing_id()))
+    with bounded_tasks(distinct, CANDIDATE_GROWTH):
+        predictions = materialize(_likeliest(distinct, cells, priors, commonest))
     return lookup(cases, predictions, ["case"]).select(*rows.columns, "predicted_category")
 
 
@@ -89,7 +96,7 @@ def _commonest() -> Column:
 
 
 def _likeliest(cases: DataFrame, cells: DataFrame, priors: DataFrame, commonest: str) -> DataFrame:
-    """The best-scoring candidate of each distinct ``case``."""
+    """The best-scoring candidate of each distinct ``case``, which is stored with a unique ``case_id``."""
     own_cell = F.when(F.col("feature").isin(*OWN), F.struct("category", "seen"))
     record = F.struct(
         F.sum("seen").alias("rows"),
@@ -102,11 +109,14 @@ def _likeliest(cases: DataFrame, cells: DataFrame, priors: DataFrame, commonest:
         return table.where(F.col("feature") == feature).drop("feature")
 
     tables = {f"{name}_value": of(records, name).toDF(f"{name}_value", name) for name in BACK_OFF_ROWS}
-    described = lookup_each(spread(materialize(cases)).select("case", "case.*"), tables, "left")
+    described = lookup_each(spread(cases).select("case_id", "case", "case.*"), tables, "left")
     usual = F.array(F.lit(commonest), *(f"{name}.commonest" for name in BROAD))
     proposed = F.concat(usual, *(F.coalesce(F.map_keys(f"{name}.seen"), F.array()) for name in OWN))
-    candidates = described.withColumn("category", F.explode(F.array_distinct(F.array_compact(proposed)))).select(
-        "case",
+    offers = F.posexplode(F.array_distinct(F.array_compact(proposed))).alias("place", "category")
+    # Candidates are sorted to find the best, so only the first carries the case's texts.
+    candidates = described.select("*", offers).select(
+        "case_id",
+        F.when(F.col("place") == 0, F.col("case")).alias("case"),
         "category",
         *(F.col(f"{name}.rows").alias(f"{name}_rows") for name in BACK_OFF_ROWS),
         *(F.try_element_at(f"{name}.seen", "category").alias(f"{name}_seen") for name in OWN),
@@ -122,5 +132,7 @@ def _likeliest(cases: DataFrame, cells: DataFrame, priors: DataFrame, commonest:
     prior = F.col("prior")
     by_vendor, by_program = given("payee", given("trade", prior)), given("unit", given("department", prior))
     score = by_vendor * by_program * given("month", prior) * given("size", prior) / (prior * prior * prior)
-    best = F.min_by("category", F.struct(-score, "category")).alias("predicted_category")
-    return lookup_each(candidates, {"category": priors, **broad}, "left").groupBy("case").agg(best)
+    counted = lookup_each(candidates, {"category": priors, **broad}, "left")
+    scored = counted.select("case_id", "case", "category", score.alias("score"))
+    best = F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category")
+    return scored.groupBy("case_id").agg(F.first("case", ignorenulls=True).alias("case"), best).drop("case_id")
