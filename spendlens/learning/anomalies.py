@@ -4,28 +4,34 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import size_band
 from spendlens.functions.names import signature
 from spendlens.operators.attribution import Books
-from spendlens.plans.joins import lookup, lookup_each
+from spendlens.plans.hot_keys import hot_key_test, route_by_heat
+from spendlens.plans.joins import lookup, lookup_each, lookup_null_safe
 from spendlens.plans.scratch import materialize, self_tidying
+from spendlens.plans.sizing import partitions_for_parquet, source_bytes
 from spendlens.schemas import LINE_KEY
+from spendlens.session import bounded_tasks
 
 SHOWN = ["entity_id", *LINE_KEY, "year", "month_num", "vendor", "category", "amount"]
 
-# For each aspect, the context that a payment is judged in and the value that is judged.
+# For each aspect that spans schools, the context that a payment is judged in and the value that is judged.
 ASPECTS = {
     "vendor": ("vendor", "category"),
     "payee": ("category", "vendor"),
-    "category": ("entity_id", "category"),
     "timing": ("category", "month_num"),
     "amount": ("category", "size_band"),
 }
 
+# At most this many pairs of vendor and category are broadcast. The payments of all others are joined by a shuffle.
+BROADCAST_PAIRS = 500_000
+
 
 @self_tidying
 def anomaly_scores(books: Books) -> DataFrame:
@@ -36,16 +42,23 @@ def anomaly_scores(books: Books) -> DataFrame:
     for the category. A surprise is the value's information in bits beyond the average in its context,
     so 0 is ordinary and each further bit is twice as rare.
     """
-    payments = materialize(books.payments().select(*SHOWN, size_band(F.col("amount")).alias("size_band")))
-    surprises = materialize(_surprises(materialize(_count_cells(payments))))
+    with bounded_tasks(books.ledger):
+        payments = materialize(books.payments().select(*SHOWN))
+        surprises = materialize(_surprises(materialize(_count_cells(payments))))
+        pairs = materialize(
+            surprises.where(F.col("aspect").isin("vendor", "payee"))
+            .groupBy("cell")
+            .agg(F.max("count").alias("count"), F.max("surprise").alias("vendor_surprise"))
+        )
 
     def table_of(aspect: str) -> DataFrame:
-        return surprises.where(F.col("aspect") == aspect).drop("aspect").toDF(f"{aspect}_cell", f"{aspect}_surprise")
+        rare = surprises.where((F.col("aspect") == aspect) & (F.col("surprise") > 0))
+        return rare.select("cell", "surprise").toDF(f"{aspect}_cell", f"{aspect}_surprise")
 
-    keyed = payments.withColumns({f"{name}_cell": _cell(name) for name in ASPECTS})
-    scored = lookup_each(keyed, {f"{name}_cell": table_of(name) for name in ASPECTS}, "left")
-    parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in ASPECTS}
-    parts["vendor"] = F.greatest(parts["vendor"], parts.pop("payee"))
+    judged, broad = _with_category_surprise(_with_vendor_surprise(payments, pairs), payments), ("timing", "amount")
+    keyed = _banded(judged).withColumns({f"{name}_cell": _cell(name) for name in broad})
+    scored = lookup_each(keyed, {f"{name}_cell": table_of(name) for name in broad}, "left")
+    parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in ("vendor", "category", *broad)}
     score = F.round(reduce(operator.add, parts.values()), 6)
     largest = F.greatest(*(F.struct(part.alias("bits"), F.lit(name).alias("aspect")) for name, part in parts.items()))
     return scored.select(
@@ -56,6 +69,58 @@ def anomaly_scores(books: Books) -> DataFrame:
     )
 
 
+def _with_vendor_surprise(payments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The commonest ``pairs`` of vendor and category hold most payments, which meet them without a shuffle."""
+    levels = sorted(pairs.groupBy(F.floor(F.log2("count")).alias("level")).count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in levels)
+    left_out = [level for (level, _), size in zip(levels, sizes) if size > BROADCAST_PAIRS]
+    is_common = F.floor(F.log2("count")) > max(left_out, default=-1)
+
+    def joined(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table, _cell("vendor") == F.col("cell"), "left").drop("cell", "count")
+
+    met, surprise = joined(payments, F.broadcast(pairs.where(is_common))), F.col("vendor_surprise")
+    if not left_out:
+        return met
+    others = joined(met.where(surprise.isNull()).select(*payments.columns), pairs.where(~is_common & (surprise > 0)))
+    return met.where(surprise.isNotNull()).unionByName(others)
+
+
+def _with_category_surprise(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """One shuffle by school both counts its categories and brings the counts to its ``rows``.
+
+    A school with too many rows for one task is counted in the stored ``payments`` and looked up.
+    """
+    cell, seen = ["entity_id", "category"], F.col("count")
+
+    def windowed(part: DataFrame) -> DataFrame:
+        dealt = part.repartition(partitions_for_parquet(part.sparkSession, source_bytes(payments)), "entity_id")
+        counted = dealt.withColumn("count", F.count("*").over(Window.partitionBy(*cell)))
+        usual = F.avg(F.log2(seen)).over(Window.partitionBy("entity_id"))
+        return counted.withColumn("category_surprise", _surprise(usual, seen)).drop("count")
+
+    def looked_up(part: DataFrame) -> DataFrame:
+        counts = payments.where(is_hot).groupBy(*cell).count()
+        usual = counts.groupBy("entity_id").agg(_usual_bits(seen).alias("usual_bits"))
+        surprise = _surprise(F.col("usual_bits"), seen).alias("category_surprise")
+        return lookup_null_safe(part, materialize(counts.join(usual, "entity_id").select(*cell, surprise)), cell)
+
+    is_hot = hot_key_test(payments, ["entity_id"])
+    return route_by_heat(rows, is_hot, windowed, looked_up)
+
+
+def _usual_bits(seen: Column) -> Column:
+    return F.sum(seen * F.log2(seen)) / F.sum(seen)
+
+
+def _surprise(usual_bits: Column, seen: Column) -> Column:
+    return F.greatest(F.round(usual_bits - F.log2(seen), 6), F.lit(0.0))
+
+
+def _banded(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("size_band", size_band(F.col("amount")))
+
+
 def _cell(aspect: str) -> Column:
     """A compact key for a payment's context and value in one aspect."""
     context, value = ASPECTS[aspect]
@@ -63,30 +128,31 @@ def _cell(aspect: str) -> Column:
 
 
 def _count_cells(payments: DataFrame) -> DataFrame:
-    """The payments per cell of all aspects, from one scan. Spellings of one vendor are pooled."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("aspect"),
-            _cell(name).alias("cell"),
-            F.col(context).cast("string").alias("context"),
-            F.col(value).cast("string").alias("value"),
-        )
-        for name, (context, value) in ASPECTS.items()
-    ]
+    """The payments per cell of all aspects, from one scan. Spellings of one vendor are pooled.
+
+    The payee aspect is the vendor aspect turned around, so it shares its cells and their counts.
+    """
 
-    def pooled(column: str, vendor_aspect: str) -> Column:
-        text = F.col(column)
-        return F.xxhash64("aspect", F.when(F.col("aspect") == vendor_aspect, signature(text)).otherwise(text))
+    def entry(aspect: str, context: Column, value: Column, *others: Column) -> Column:
+        return F.struct(F.lit(aspect).alias("aspect"), context.alias("context"), value.alias("value"), *others)
 
-    counts = payments.select(F.inline(F.array(*cells))).groupBy("aspect", "cell", "context", "value").count()
-    return counts.withColumns({"context": pooled("context", "vendor"), "value": pooled("value", "payee")})
+    cells = [
+        entry(name, *(F.col(column).cast("string") for column in columns), _cell(name).alias("cell"))
+        for name, columns in ASPECTS.items()
+        if name != "payee"
+    ]
+    counts = _banded(payments).select(F.inline(F.array(*cells))).groupBy("aspect", "cell", "context", "value").count()
+    payee, category = signature(F.col("context")), F.col("value")
+    both_ways = F.array(entry("vendor", payee, category), entry("payee", category, payee))
+    readings = F.when(F.col("aspect") == "vendor", both_ways).otherwise(F.array(F.struct("aspect", "context", "value")))
+    read = counts.select("cell", "count", F.inline(readings))
+    return read.withColumns({name: F.xxhash64("aspect", name) for name in ("context", "value")})
 
 
 def _surprises(counts: DataFrame) -> DataFrame:
-    """The cells whose value is rarer than is usual in their context, and by how many bits."""
+    """Every cell with its ``count``, and by how many bits its value is rarer than is usual in its context."""
     seen = F.col("seen")
-    values = counts.groupBy("context", "value").agg(F.sum("count").alias("seen"))
-    usual = values.groupBy("context").agg((F.sum(seen * F.log2(seen)) / F.sum(seen)).alias("usual_bits"))
-    surprise = F.round(F.col("usual_bits") - F.log2(seen), 6)
-    rare = lookup(values, usual, ["context"]).where(surprise > 0).select("context", "value", surprise.alias("surprise"))
-    return counts.join(rare, ["context", "value"]).select("aspect", "cell", "surprise")
+    values = materialize(counts.groupBy("context", "value").agg(F.sum("count").alias("seen")))
+    usual = materialize(values.groupBy("context").agg(_usual_bits(seen).alias("usual_bits")))
+    judged = lookup(values, usual, ["context"]).withColumn("surprise", _surprise(F.col("usual_bits"), seen))
+    return counts.join(judged, ["context", "value"]).select("aspect", "cell", "count", "surprise")
