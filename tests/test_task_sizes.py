@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.jobs import merges
+from spendlens.operators import audits
 from spendlens.plans import sizing
 from spendlens.plans.scratch import materialize
 from spendlens.session import TASK_COUNT_SETTINGS
@@ -43,3 +44,11 @@ def test_a_merge_reads_the_ledger_in_small_splits_and_shuffles_incoming_lines_on
     assert rows_of(merged.where("outcome != 'kept'"), "voucher", "amount", "outcome") == [("0", 2, "replaced")]
     assert shuffles == [1, 1] and int(splits[0]) > 2 * spark.sparkContext.defaultParallelism
     assert [spark.conf.get(name, None) for name in TASK_COUNT_SETTINGS] == [None, "8", None]
+
+
+def test_the_search_for_repeated_keys_spreads_over_more_tasks(spark, ledger, monkeypatch):
+    plans = []
+    monkeypatch.setattr(audits, "materialize", lambda rows: plans.extend(executed_plan(rows)) or materialize(rows))
+    assert rows_of(audits.ledger_issues(ledger).where("issue = 'repeated_key'"), "row_count", "total") == [(4, 40)]
+    tasks = sizing.partitions_for_parquet(spark, sizing.source_bytes(ledger))
+    assert any("hashpartitioning(voucher" in line and f", {tasks})" in line for line in plans)
