@@ -26,11 +26,14 @@ def replay(job: StreamingJob, rows: DataFrame, deliveries: int = 3) -> DataFrame
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    names = [f"delivery={number}" for number in range(deliveries)]
+    # One partitioned write would make each task sort all its rows by delivery.
+    for number, name in enumerate(names):
+        rows.where(delivery == number).write.parquet(f"{waiting}/{name}")
     partitions = partitions_for(spark, filesystem.total_bytes(spark, waiting))
-    for name in filesystem.list_names(spark, waiting):
-        if name.startswith("delivery="):
+    for name in names:
+        if not spark.read.schema(rows.schema).parquet(f"{waiting}/{name}").isEmpty():
             filesystem.move(spark, f"{waiting}/{name}", f"{arrived}/{name}")
             job.start(watch_folder(spark, arrived, rows.schema), partitions=partitions).awaitTermination()
     return job.read()
