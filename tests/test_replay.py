@@ -31,3 +31,10 @@ def test_rows_are_dealt_out_without_the_sort_of_a_partitioned_write(spark, tmp_p
 
 def test_a_delivery_without_rows_is_no_batch(spark, tmp_path):
     assert replay(Recorder(tmp_path, rows_of), spark.range(1)) == [[(0,)]]
+
+
+def test_a_batch_is_read_in_small_splits_and_the_session_keeps_its_own(spark, tmp_path):
+    setting = "spark.sql.files.maxPartitionBytes"
+    job = Recorder(tmp_path, lambda batch: batch.sparkSession.conf.get(setting))
+    assert replay(job, spark.range(1)) == [str(16 * 1024 * 1024)]
+    assert spark.conf.get(setting, None) is None
