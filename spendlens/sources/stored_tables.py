@@ -107,6 +107,10 @@ class KeyedTable:
         self.initial = initial
         self.buckets = self._stored_buckets() or buckets or partitions_for_parquet(self.spark, source_bytes(initial))
 
+    def reserve(self, buckets: int) -> None:
+        """Give a table that has not been written yet at least this many ``buckets``."""
+        self.buckets = self._stored_buckets() or max(self.buckets, buckets)
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content."""
         self._write(self._dealt(self._packed(rows)), FULL, tag)

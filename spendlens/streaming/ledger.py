@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.dates import week_start
 from spendlens.functions.money import sum_if
@@ -58,6 +59,12 @@ class LatestLines(StreamingJob):
         schema = f"{_ledger_schema(self.INPUT_COLUMNS)}, deliveries bigint, corrected boolean"
         self.lines = KeyedTable(f"{folder}/lines", LINE_KEY, empty_table(spark, schema))
 
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """The table holds as many keys as the state, so a new one gets a bucket for each of the ``partitions``."""
+        if partitions is not None:
+            self.lines.reserve(partitions)
+        return super().start(stream, interval, partitions)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         versions = stream.groupBy(*LINE_KEY).agg(
             F.max(F.struct("loaded_at", "amount")).alias("latest"),

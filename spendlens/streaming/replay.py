@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.plans.scratch import new_folder
-from spendlens.plans.sizing import partitions_for
+from spendlens.plans.sizing import partitions_for_parquet
 from spendlens.sources import filesystem
 from spendlens.streaming.job import StreamingJob
 
@@ -31,7 +31,7 @@ def replay(job: StreamingJob, rows: DataFrame, deliveries: int = 3) -> DataFrame
     # One partitioned write would make each task sort all its rows by delivery.
     for number, name in enumerate(names):
         rows.where(delivery == number).write.parquet(f"{waiting}/{name}")
-    partitions = partitions_for(spark, filesystem.total_bytes(spark, waiting))
+    partitions = partitions_for_parquet(spark, filesystem.total_bytes(spark, waiting))
     for name in names:
         if not spark.read.schema(rows.schema).parquet(f"{waiting}/{name}").isEmpty():
             filesystem.move(spark, f"{waiting}/{name}", f"{arrived}/{name}")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
+from spendlens.plans import sizing
 from spendlens.streaming.job import StreamingJob
-from spendlens.streaming.replay import replay
-from tests.builders import rows_of
+from spendlens.streaming.ledger import LatestLines
+from spendlens.streaming.replay import replay, watch_folder
+from tests.builders import payment, rows_of, table
 
 
 class Recorder(StreamingJob):
@@ -38,3 +40,20 @@ def test_a_batch_is_read_in_small_splits_and_the_session_keeps_its_own(spark, tm
     job = Recorder(tmp_path, lambda batch: batch.sparkSession.conf.get(setting))
     assert replay(job, spark.range(1)) == [str(16 * 1024 * 1024)]
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_larger_table_is_replayed_over_more_partitions(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "PARQUET_BYTES_PER_TASK", 8000)
+    job = Recorder(tmp_path, lambda batch: int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    assert min(replay(job, spark.range(4000 * cores).selectExpr("xxhash64(id) AS id"))) >= 4 * cores
+
+
+def test_current_lines_get_a_bucket_per_state_partition_and_keep_them(spark, tmp_path):
+    first, inbox = spark.sparkContext.defaultParallelism + 3, str(tmp_path / "inbox")
+    for amount, partitions in ((1, first), (2, first + 5)):
+        rows = table(spark, "ledger", [payment(amount)])
+        rows.write.mode("append").parquet(inbox)
+        job = LatestLines(spark, tmp_path / "job")
+        job.start(watch_folder(spark, inbox, rows.schema), partitions=partitions).awaitTermination()
+        assert job.lines.buckets == first and rows_of(job.read(), "amount", "deliveries") == [(amount, amount)]
