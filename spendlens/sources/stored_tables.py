@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,15 @@ def _due_for_merging(folder: VersionedFolder) -> list[Version]:
     return layers[start:]
 
 
+def _once_if_changed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows without the repeats of changed keys, which a full join would hold in memory and each match."""
+    # Unlike row_number, a running count needs no order within the key, and so no sort of the stored rows.
+    so_far = Window.partitionBy(KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = stored.withColumn("_copy", F.count("*").over(so_far))
+    is_surplus = (F.col(KEY) == F.col("_changed")) & (F.col("_copy") > 1)
+    return numbered.join(changes.select(F.col(KEY).alias("_changed")), is_surplus, "left_anti").drop("_copy")
+
+
 class AppendTable:
     """A table that grows by named batches, each taken at most once. Filters on ``partition_by`` skip files."""
 
@@ -156,10 +165,14 @@ class KeyedTable:
         if upserts is None:
             raise ValueError(f"The changes after version {since} are not known")
         earlier, changes = self._content(self.folder.layers(since)), self._net_changes(upserts)
-        kept = earlier.join(changes, KEY, "left_anti").withColumn("outcome", F.lit("kept"))
-        known = earlier.join(changes, KEY, "left_semi").select(KEY, F.lit("replaced").alias("outcome")).distinct()
-        upserted = changes.where(~F.col("_removed")).join(known, KEY, "left").fillna({"outcome": "inserted"})
-        return self._unpacked(kept.unionByName(upserted), "outcome")
+        both = _once_if_changed(earlier, changes).alias("old").join(changes.alias("new"), KEY, "full")
+        is_old, is_new = F.col("old._removed").isNotNull(), F.col("new._removed").isNotNull()
+        values = (
+            F.when(is_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+            for name in self.initial.drop(*self.keys).columns
+        )
+        outcome = F.when(~is_new, "kept").when(is_old, "replaced").otherwise("inserted").alias("outcome")
+        return self._unpacked(both.where(~is_new | ~F.col("new._removed")).select(KEY, *values, outcome), "outcome")
 
     def version(self) -> int:
         """The number of the newest version, 0 without any."""

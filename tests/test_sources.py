@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from spendlens.plans import sizing
 from spendlens.plans.scratch import materialize
 from spendlens.schemas import TEXT_LINES
+from spendlens.session import temporarily
 from spendlens.sources import report_files, stored_tables
 from spendlens.sources.stored_tables import AppendTable, KeyedTable
 from spendlens.sources.text_files import read_lines, write_lines
 from spendlens.sources.versions import VersionedFolder
-from tests.builders import executed_plan, is_shuffled, rows_of
+from tests.builders import executed_plan, frame, is_shuffled, rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 SCHEMA = "id int, text string, money decimal(38,2), last string"
@@ -221,6 +222,56 @@ def test_stored_rows_meet_changes_bucket_by_bucket_and_are_not_rewritten(large_s
     assert rows_of(reopened.read(only=rows(2, 3, ""))) == rows_of(rows(2, 3, "newer"))
 
 
+def test_outcomes_take_one_pass_over_the_stored_rows_and_no_sort(large_scale_spark, tmp_path):
+    table = KeyedTable(tmp_path, ["id"], large_scale_spark.range(0), buckets=4)
+    table.replace(large_scale_spark.range(100))
+    table.upsert(large_scale_spark.range(90, 110))
+    with temporarily(large_scale_spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(table.read_with_outcomes(since=1))
+    assert sum("FileScan" in line and "0000000001-full-" in line for line in plan) == 1
+    assert not any(" Sort " in line or " Exchange " in line for line in plan)
+
+
+@pytest.mark.parametrize("is_stored, sorted_scans", [(True, "true"), (True, "false"), (False, "true")])
+def test_outcomes_of_repeated_null_and_removed_keys(spark, tmp_path, is_stored, sorted_scans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", sorted_scans)
+
+    def rows(*pairs):
+        return frame(session, list(pairs), "key string, value int")
+
+    earlier = [(None, 1), (None, 2), ("a", 3), ("a", 3), ("b", None), ("b", 4), ("b", 4), ("c", 5), ("c", 6)]
+    table = KeyedTable(tmp_path, ["key"], rows(*earlier), buckets=2)
+    if is_stored:
+        table.replace(table.initial)
+    before = table.version()
+    untouched = [(*row, "kept") for row in earlier]
+    assert rows_of(table.read_with_outcomes(before)) == untouched
+    table.upsert(rows())
+    assert rows_of(table.read_with_outcomes(before)) == untouched
+
+    table.upsert(rows((None, 7), ("a", None), ("c", 0), ("d", None), ("e", 0)), remove_if=F.col("value") == 0)
+    for since in (before, before + 1):
+        assert rows_of(table.read_with_outcomes(since)) == [
+            (None, 7, "replaced"),
+            ("a", None, "replaced"),
+            ("b", None, "kept"),
+            ("b", 4, "kept"),
+            ("b", 4, "kept"),
+            ("d", None, "inserted"),
+        ]
+    assert session.conf.get("spark.sql.legacy.bucketedTableScan.outputOrdering") == sorted_scans
+
+
+def test_outcomes_are_right_where_a_bucket_has_several_files(spark, tmp_path):
+    table = KeyedTable(tmp_path, ["id"], spark.range(0), buckets=2)
+    with temporarily(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        table.replace(spark.range(20).union(spark.range(20)))
+        table.upsert(spark.range(10, 30))
+    counts = table.read_with_outcomes(since=1).groupBy("outcome").count()
+    assert rows_of(counts) == [("inserted", 10), ("kept", 20), ("replaced", 10)]
+
+
 def test_a_larger_table_gets_more_buckets_instead_of_larger_ones(spark, tmp_path, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(sizing, "PARQUET_BYTES_PER_TASK", 8000)

@@ -14,6 +14,12 @@ from spendlens.sources import buckets
 from tests.builders import executed_plan, export_line, payment, rows_of, table, text_lines
 
 
+@pytest.fixture
+def spark(spark):
+    """A fresh session, since reading text exports fixes the number of splits in the shared one."""
+    return spark.newSession()
+
+
 @pytest.fixture
 def ledger(spark, monkeypatch):
     """A stored ledger that is too large for two tasks per core. Vouchers 0 and 1 occur twice."""
