refund_matching: sift payments early and carry refunds through once

Symptom: Refunds were reduced to distinct claims and joined back at the end, two lists of distinct keys were each computed twice, the search for hot days ran twice, and payments that no refund could reach were stored and read twice.
Evidence: With 6 million ledger rows the job ran 33 stages with 18 scans and 16 shuffles, and stored 1,220,884 payments for 122,287 refunds.
Fix: Each refund keeps its own row to the end, so nothing is deduplicated or joined back. Payments are sifted by a hash of vendor and program and by the days that the account's refunds can reach, and only those of such accounts have their date parsed. Both ordered passes share one search for hot days. The ledger is still scanned once for refunds and once for payments, because a single scan would shuffle every payment.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1056 -> 521 s, shuffle 5.45 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 420 -> 268 MB; at 6 GB of input CPU 4550 -> 2876 s, shuffle 32.90 -> 25.20 GB, spill 1.71 -> 0.00 GB, read 26.50 -> 23.01 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 845 -> 485 s, shuffle 4.04 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.28 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -18,7 +18,7 @@ from spendlens.schemas import LINE_KEY
 
 ACCOUNT = ["vendor", "program"]
 ACCOUNT_DAY = [*ACCOUNT, "day"]
-CLAIM = [*ACCOUNT, "refund_day", "voucher", "size"]
+CLAIM = ["row_id", *LINE_KEY, *ACCOUNT, "refund_day", "size"]
 
 
 @self_tidying
@@ -28,22 +28,38 @@ def match_refunds(ledger: DataFrame, max_days: int = 180) -> DataFrame:
     The payment is under another voucher for the same vendor and program and at most ``max_days``
     older. On the same day the smallest amount wins, then the least voucher.
     """
-    dated = with_entry_date(ledger).withColumns({"day": F.unix_date("entered_on"), "size": F.abs("amount")})
-    refunds = materialize(
-        dated.where(F.col("amount") < 0).select(*LINE_KEY, "amount", *ACCOUNT, F.col("day").alias("refund_day"), "size")
+    claims = materialize(_dated(ledger.where(F.col("amount") < 0)).withColumnRenamed("day", "refund_day").select(CLAIM))
+    payments = materialize(_payments_in_reach(claims, ledger, max_days))
+    return _closest_payments(materialize(_latest_days(claims, payments, max_days)), payments)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """Add the ``day`` of entry, the unsigned ``size`` and a ``row_id`` that tells repeated rows apart."""
+    return with_entry_date(rows).withColumns(
+        {"day": F.unix_date("entered_on"), "size": F.abs("amount"), "row_id": F.monotonically_increasing_id()}
     )
-    claims = refunds.select(*CLAIM).dropna().distinct()
-    paid = lookup(dated.where(F.col("amount") > 0), claims.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-    payments = materialize(paid.select(*ACCOUNT_DAY, "voucher", "size").dropna().distinct())
 
-    matches = _closest_payments(materialize(_latest_days(claims, payments, max_days)), payments)
-    return lookup(refunds, materialize(matches), CLAIM, "left").select(
-        *LINE_KEY, "amount", "paid_voucher", "paid_amount", "days_apart"
+
+def _hashed(keys: list[str]) -> Column:
+    """A narrow key for sifting payments. A collision lets a needless one through; matches compare the real keys."""
+    return F.hash(*keys).alias("_hash")
+
+
+def _payments_in_reach(claims: DataFrame, ledger: DataFrame, max_days: int) -> DataFrame:
+    """The payments of accounts with claims, from ``max_days`` before the first claim up to the last."""
+    spans = (
+        claims.dropna(subset=[*ACCOUNT, "refund_day"])
+        .groupBy(_hashed(ACCOUNT))
+        .agg((F.min("refund_day") - max_days).alias("_from"), F.max("refund_day").alias("_until"))
     )
+    paid = ledger.where(F.col("amount") > 0).select(_hashed(ACCOUNT), *ACCOUNT, "voucher", "entered", "amount").dropna()
+    claimed = _dated(lookup(paid, materialize(spans), ["_hash"]))
+    in_reach = F.col("day").between(F.col("_from"), F.col("_until"))
+    return claimed.where(in_reach).select("row_id", *ACCOUNT_DAY, "voucher", "size")
 
 
 def _latest_days(claims: DataFrame, payments: DataFrame, max_days: int) -> DataFrame:
-    """The claims that can be met, each with the latest ``day`` that holds a candidate."""
+    """Each claim with the latest ``day`` that holds a candidate, null without one."""
 
     def period(day: Column) -> Column:
         return F.floor(day / (max_days + 1))
@@ -61,28 +77,30 @@ def _latest_days(claims: DataFrame, payments: DataFrame, max_days: int) -> DataF
         in_time = peak["day"].between(refund_day - max_days, refund_day)
         return in_time & (peak["size"] >= F.col("size")) & (peak["voucher"] != F.col("voucher"))
 
-    searches = claims.withColumn("period", F.explode(F.sequence(period(refund_day - max_days), period(refund_day))))
-    found = lookup(searches, materialize(calendars), [*ACCOUNT, "period"])
-    return found.groupBy(*CLAIM).agg(F.max(F.array_max(F.filter("peaks", covers)["day"])).alias("day")).dropna()
+    periods = F.sequence(period(refund_day - max_days), period(refund_day))
+    searches = claims.withColumn("period", F.explode_outer(periods))
+    found = lookup(searches, materialize(calendars), [*ACCOUNT, "period"], "left")
+    return found.groupBy(*CLAIM).agg(F.max(F.array_max(F.filter("peaks", covers)["day"])).alias("day"))
 
 
 def _closest_payments(claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """For claims with their ``day``, the smallest covering payment of that day under another voucher."""
-    same_day = lookup(payments, claims.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
+    """Each claim with the smallest covering payment of its ``day`` under another voucher, null without a day."""
+    days = claims.dropna(subset="day").select(_hashed(ACCOUNT_DAY))
+    same_day = lookup(payments.select("*", _hashed(ACCOUNT_DAY)), days, ["_hash"], "left_semi").drop("_hash")
     queue = materialize(claims.unionByName(same_day, allowMissingColumns=True))
-    is_payment = F.col("refund_day").isNull()
-    worst_first = [F.desc("size"), is_payment.desc(), F.desc("voucher"), "refund_day"]
+    is_payment = F.col("refund_day").isNull() & F.col("day").isNotNull()
+    worst_first = [F.desc("size"), is_payment.desc(), F.desc("voucher"), "row_id"]
     other_voucher = F.col("nearest.voucher") != F.col("voucher")
 
     offer = F.when(is_payment, F.struct("voucher", "size"))
-    scanned = last_before(queue, ACCOUNT_DAY, worst_first, offer, "nearest", probe=queue)
     # The payment before the current run of one voucher serves the claims under that very voucher.
     before_run = F.when(is_payment & other_voucher, F.col("nearest"))
-    scanned = last_before(scanned, ACCOUNT_DAY, worst_first, before_run, "runner_up", probe=queue)
+    scanned = last_before(queue, ACCOUNT_DAY, worst_first, offer, "nearest", queue, then={"runner_up": before_run})
 
     match = F.when(other_voucher, F.col("nearest")).otherwise(F.col("runner_up"))
     return scanned.where(~is_payment).select(
-        *CLAIM,
+        *LINE_KEY,
+        (-F.col("size")).alias("amount"),
         match["voucher"].alias("paid_voucher"),
         match["size"].alias("paid_amount"),
         (F.col("refund_day") - F.col("day")).alias("days_apart"),

@@ -6,7 +6,7 @@ spans many slices, and pass only one summary row per slice from one to the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -85,17 +85,31 @@ def sum_before(
 
 
 def last_before(
-    rows: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, probe: DataFrame | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    value: Column,
+    name: str,
+    probe: DataFrame | None = None,
+    then: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the group. See :func:`sum_before` for ``probe``."""
+    """Add the last non-null ``value`` among the earlier rows of the group. See :func:`sum_before` for ``probe``.
+
+    The named values in ``then`` follow in turn. Each may use the results before it, and all share one probe.
+    """
+    steps = {name: value, **(then or {})}
 
     def windowed(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(by, order)))
+        for result, offered in steps.items():
+            part = part.withColumn(result, F.last(offered, ignorenulls=True).over(_earlier(by, order)))
+        return part
 
     def sliced(part: DataFrame) -> DataFrame:
-        placed = F.when(value.isNotNull(), F.struct("_id", value.alias("value")))
-        folded = _fold_slices(part, by, order, placed, F.max)
-        return folded.select(*part.columns, F.coalesce("_inside.value", "_carried.value").alias(name))
+        for result, offered in steps.items():
+            placed = F.when(offered.isNotNull(), F.struct("_id", offered.alias("value")))
+            folded = _fold_slices(part, by, order, placed, F.max)
+            part = folded.select(*part.columns, F.coalesce("_inside.value", "_carried.value").alias(result))
+        return part
 
     return sliced(rows) if probe is None else route_by_heat(rows, hot_key_test(probe, by), windowed, sliced)
 
