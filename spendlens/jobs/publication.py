@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.operators import ratios, reports
@@ -14,6 +15,7 @@ from spendlens.operators.roster import numbered_roster
 from spendlens.plans.concurrency import run_all, run_each
 from spendlens.plans.scratch import materialize, tidied
 from spendlens.schemas import MONEY, MONEY_TOTAL, ROSTER_FIELDS, ddl
+from spendlens.session import bounded_tasks
 from spendlens.sources.report_files import read_csv, read_json, write_csv, write_json_lines
 from spendlens.sources.versions import VersionedFolder
 
@@ -93,19 +95,25 @@ class Publication:
 
 
 def _recipes(books: Books, due: list[str]) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each report, such that those due share one ledger scan by period and one by category."""
+    """How to compute each report, such that those due compute each kind of total once."""
 
-    def spend(grain: list[str], is_read_again: bool) -> DataFrame:
-        rows = books.spend(*grain).select(*reports.ENTITY, "headcount", *grain, "payments", "total")
+    def stored_if(is_read_again: bool, rows: DataFrame) -> DataFrame:
         return materialize(rows) if is_read_again else rows
 
+    periodic = {"years", "months", "avg"}.intersection(due)
     periods = ["year", "month_num"] if "months" in due else ["year"]
-    by_period, by_category = run_all(
-        books.ledger.sparkSession,
-        lambda: spend(periods, is_read_again=len({"years", "months", "avg"}.intersection(due)) > 1),
-        lambda: spend(["category"], is_read_again="normalized" in due),
-    )
-    by_year = roll_up(by_period, *reports.ENTITY, "headcount", "year") if "months" in due else by_period
+    # Monthly totals are too many to share a scan: the wider shuffles would cost more than it saves.
+    if periodic and "months" not in due and {"descs", "normalized"}.intersection(due):
+        by_period, by_category = _spend_by_year_and_by_category(books)
+    else:
+        by_period, by_category = run_all(
+            books.ledger.sparkSession,
+            lambda: stored_if(len(periodic) > 1, _spend(books, *periods)),
+            lambda: stored_if("normalized" in due, _spend(books, "category")),
+        )
+    by_year = by_period
+    if "months" in due:
+        by_year = stored_if({"years", "avg"} <= periodic, roll_up(by_period, *reports.ENTITY, "headcount", "year"))
     return {
         "schools": lambda: numbered_roster(books.entities),
         "years": lambda: by_year,
@@ -115,3 +123,18 @@ def _recipes(books: Books, due: list[str]) -> dict[str, Callable[[], DataFrame]]
         "descs": lambda: by_category,
         "normalized": lambda: ratios.normalize(by_category),
     }
+
+
+def _spend(books: Books, *grain: str) -> DataFrame:
+    return books.spend(*grain).select(*reports.ENTITY, "headcount", *grain, "payments", "total")
+
+
+def _spend_by_year_and_by_category(books: Books) -> tuple[DataFrame, DataFrame]:
+    """Both breakdowns from one scan: as in grouping sets, a row counts once in each, with the other's column null."""
+    is_yearly = F.col("is_yearly")
+    twice = books.ledger.withColumn("is_yearly", F.explode(F.lit([True, False]))).withColumns(
+        {"year": F.when(is_yearly, F.col("year")), "category": F.when(~is_yearly, F.col("category"))}
+    )
+    with bounded_tasks(books.ledger, growth=2):
+        both = materialize(_spend(books.with_ledger(twice), "is_yearly", "year", "category"))
+    return both.where(is_yearly).drop("is_yearly", "category"), both.where(~is_yearly).drop("is_yearly", "year")
